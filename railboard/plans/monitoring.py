@@ -1,0 +1,94 @@
+"""Figures for operators: table sizes, message accounting and reports of timed runs."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from railboard import tables
+from railboard.feeds import POSITION_FEED
+from railboard.functions.times import seconds_between
+from railboard.plans.board import NOT_MEASURED
+from railboard.sources.store import Snapshot
+
+_SAMPLED_COUNTS = ("bronze_rows", "silver_rows", "line_history_rows", "feed_history_rows")
+
+
+def row_counts(store: Snapshot) -> DataFrame:
+    """Count the five main tables. Raw positions of every shape and archived events are included."""
+    raw_positions = store.read(tables.BRONZE).where(F.col("feed") == POSITION_FEED.name)
+    parts = {
+        "bronze_train_positions": [raw_positions, store.read(tables.BRONZE_REPORTS)],
+        tables.EVENTS.name: [store.read(tables.EVENTS), store.read(tables.EVENT_ARCHIVE)],
+        tables.BOARD.name: [store.read(tables.BOARD)],
+        tables.LINE_HISTORY.name: [store.read(tables.LINE_HISTORY)],
+        tables.FEED_HISTORY.name: [store.read(tables.FEED_HISTORY)],
+    }
+    counts = [
+        reduce(DataFrame.union, [frame.select() for frame in frames]).agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count")
+        )
+        for name, frames in parts.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def message_accounting(store: Snapshot, restarted_after_load: int) -> DataFrame:
+    """Count per topic partition where its messages went, before and after a restart.
+
+    Every message must be either in the raw log or among the dead letters, exactly once.
+    """
+    destinations = {
+        "bronze_rows": store.read(tables.BRONZE),
+        "rejected_rows": store.read(tables.DEAD_LETTERS),
+        "event_rows": store.read(tables.EVENTS).union(store.read(tables.EVENT_ARCHIVE)),
+    }
+    rows = reduce(
+        DataFrame.union,
+        [
+            frame.select(*tables.MESSAGE_POSITION, "load_number", F.lit(name).alias("destination"))
+            for name, frame in destinations.items()
+        ],
+    )
+    is_message = F.col("destination") != "event_rows"
+    in_first_run = F.col("load_number") <= restarted_after_load
+    return (
+        rows.where("message_offset IS NOT NULL")
+        .groupBy("topic", "partition_num")
+        .agg(
+            *[F.count_if(F.col("destination") == name).alias(name) for name in destinations],
+            F.count_if(is_message & in_first_run).alias("first_run_rows"),
+            F.count_if(is_message & ~in_first_run).alias("second_run_rows"),
+            F.max("message_offset").alias("last_offset"),
+        )
+    )
+
+
+def timed_run_report(samples: DataFrame) -> DataFrame:
+    """Report the throughput and freshness of each timed run from its monitor samples."""
+
+    def nearest_rank(ages: str, fraction: float) -> Column:
+        measured = f"IF({ages} >= 0, {ages}, NULL)"
+        rank = F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY {measured})")
+        return F.coalesce(rank.cast("int"), F.lit(NOT_MEASURED))
+
+    sample = F.struct("captured_at", "sample_id", *_SAMPLED_COUNTS, "silver_lag_seconds")
+    runs = samples.groupBy("run_id").agg(
+        F.count("*").alias("samples"),
+        F.min(sample).alias("first"),
+        F.max(sample).alias("last"),
+        nearest_rank("age_p50_seconds", 0.5).alias("freshness_p50_seconds"),
+        nearest_rank("age_p95_seconds", 0.95).alias("freshness_p95_seconds"),
+    )
+    elapsed = seconds_between("first.captured_at", "last.captured_at")
+    added = {name: F.col(f"last.{name}") - F.col(f"first.{name}") for name in _SAMPLED_COUNTS}
+    return runs.select(
+        "run_id",
+        "samples",
+        elapsed.alias("elapsed_seconds"),
+        *[rows.alias(f"{name}_added") for name, rows in added.items()],
+        F.try_divide(added["silver_rows"], elapsed).alias("silver_rows_per_second"),
+        F.col("last.silver_lag_seconds").alias("end_lag_seconds"),
+        "freshness_p50_seconds",
+        "freshness_p95_seconds",
+    )
