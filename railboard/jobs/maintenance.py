@@ -1,0 +1,53 @@
+"""Housekeeping: moving old events to the archive and merging small files."""
+
+from collections import Counter
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from railboard import tables
+from railboard.sources.store import Snapshot, Store
+
+
+def archive_events(store: Store) -> None:
+    """Move the events of all days before the newest event's day to the archive.
+
+    The days leave the live table in the same load that archives them, so a stopped move loses and
+    doubles nothing. Events that arrive late for an archived day follow in the next run.
+    """
+    with store.load("archive_events") as load:
+        finished_days = sorted(set(load.partitions(tables.EVENTS)))[:-1]
+        if finished_days:
+            load.append(tables.EVENT_ARCHIVE, load.read(tables.EVENTS, finished_days))
+            load.drop(tables.EVENTS, finished_days)
+
+
+def events_by_tier(store: Snapshot) -> DataFrame:
+    """Measure each day of events, and say whether it is live or archived."""
+    live = store.read(tables.EVENTS).withColumn("tier", F.lit("live"))
+    archived = store.read(tables.EVENT_ARCHIVE).withColumn("tier", F.lit("archive"))
+    return (
+        live.unionByName(archived)
+        .groupBy("fetch_date", "tier")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if("is_valid").alias("valid_events"),
+            F.count_distinct(F.when(F.col("is_valid"), F.col("train_id"))).alias("trains"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+
+
+def compact(store: Store, which: Iterable[tables.Table] = tables.CORE_TABLES) -> None:
+    """Rewrite each partition that several loads have written to as one folder of full-size files.
+
+    A stream leaves a folder per micro-batch, so run this regularly beside it.
+    """
+    with store.load("compact") as load:
+        for table in which:
+            scattered = {name for name, count in Counter(load.partitions(table)).items() if count > 1}
+            if scattered:
+                columns = [partition.name for partition in table.partition_by]
+                load.replace(table, load.read(table, scattered).hint("rebalance", *columns), scattered)
