@@ -83,7 +83,7 @@ def match_circuits(
     return (
         positions.join(broadcast_by_file_size(lookup, routes), keys, "left")
         .withColumns(
-            {"match_kind": kind.otherwise(NO_MATCH), "_place": F.element_at("_places", index)}
+            {"match_kind": kind.otherwise(NO_MATCH), "_place": F.try_element_at("_places", index)}
         )
         .select("*", "_place.*")
         .drop("_place", "_places", "_tracks")
