@@ -1,9 +1,9 @@
 """The fingerprint that tells a redelivered position record from a new one."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railboard.feeds import TRAIN_FIELDS, column_types
+from railboard.feeds import TRAIN_FIELDS
 
 # Records equal in these columns are one event. Service type, car count and times play no part,
 # and the poll does, so a train that stands still is a new event in every poll.
@@ -18,33 +18,41 @@ EVENT_IDENTITY = (
     "seconds_at_location",
 )
 
-_COLUMN_TYPES = {"ingestion_batch_id": "string", **column_types(TRAIN_FIELDS)}
+_NUMBER_COLUMNS = {field.column for field in TRAIN_FIELDS if field.data_type != "string"}
 
 # The characters that JSON writes as a backslash and one letter or sign.
 _SHORT_ESCAPES = {"\b": "b", "\t": "t", "\n": "n", "\f": "f", "\r": "r", '"': '"', "\\": "\\"}
 
 
-def event_hash() -> Column:
-    """Hash a record's identity: the SHA-256 of its values as a compact, ASCII-only JSON array."""
-    values = ", ',', ".join(f"coalesce({_json_value(name)}, 'null')" for name in EVENT_IDENTITY)
-    return F.sha2(F.expr(f"concat('[', {values}, ']')"), 256)
+def with_event_hash(records: DataFrame) -> DataFrame:
+    """Add ``event_hash``: the SHA-256 of the identity as a compact, ASCII-only JSON array.
 
-
-def _json_value(column: str) -> str:
-    """Write the SQL that spells a column as a JSON value. Plain text needs only its quotes."""
-    if _COLUMN_TYPES[column] != "string":
-        return f"CAST({column} AS STRING)"
-    needs_escapes = rf"{column} RLIKE r'[^ !#-\[\]-~]'"
-    return f"""concat('"', IF({needs_escapes}, {_escaped(column)}, {column}), '"')"""
-
-
-def _escaped(column: str) -> str:
-    r"""Write the SQL that escapes any text for an ASCII-only JSON string.
-
-    Every UTF-16 unit first becomes ``\uXXXX``. Those with a short escape then take it, and
-    printable ASCII is turned back into itself by way of percent-decoding.
+    The array is first written with its texts URL-encoded. Nearly always that changes nothing and
+    the array is finished. Otherwise it marks exactly the characters that may need an escape.
+    """
+    quote = F.lit('"')
+    values = [
+        F.col(name).cast("string")
+        if name in _NUMBER_COLUMNS
+        else F.concat(quote, F.url_encode(name), quote)
+        for name in EVENT_IDENTITY
+    ]
+    array = F.concat(F.lit("["), F.array_join(F.array(*values), ",", "null"), F.lit("]"))
+    encoded = F.col("event_hash")
+    text = F.when(encoded.contains("%") | encoded.contains("+"), _json_escaped(encoded))
+    return records.withColumn("event_hash", array).withColumn(
+        "event_hash", F.sha2(text.otherwise(encoded), 256)
+    )
+
+
+def _json_escaped(url_encoded: Column) -> Column:
+    r"""Turn URL escapes into JSON ones.
+
+    After the short escapes are in, every UTF-16 unit is spelled ``\uXXXX``, and those of printable
+    ASCII are turned back into themselves.
     """
-    sql = rf"regexp_replace(lower(hex(encode({column}, 'UTF-16BE'))), '(....)', r'\\u$1')"
     for character, letter in _SHORT_ESCAPES.items():
-        sql = rf"replace({sql}, r'\u{ord(character):04x}', r'\{letter}')"
-    return rf"url_decode(regexp_replace({sql}, r'\\u00([2-6].|7[^f])', '%$1'))"
+        url_encoded = F.replace(url_encoded, F.lit(f"%{ord(character):02X}"), F.lit(f"\\{letter}"))
+    digits = F.lower(F.hex(F.encode(F.url_decode(url_encoded), "UTF-16BE")))
+    units = F.regexp_replace(digits, "(....)", r"\\u$1")
+    return F.url_decode(F.regexp_replace(units, r"\\u00([2-6].|7[0-9a-e])", "%$1"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from railboard import feeds
 from railboard.feeds import POSITION_FEED
 from railboard.functions.documents import with_json_object
-from railboard.functions.fingerprints import EVENT_IDENTITY, event_hash
+from railboard.functions.fingerprints import EVENT_IDENTITY, with_event_hash
 from railboard.functions.validity import has_succeeded, is_valid_position, validation_error
 from railboard.operators.broadcasts import broadcast_by_measured_size
 from railboard.operators.keyed import first_per_key, last_per_key
@@ -77,7 +77,7 @@ def first_copies(records: DataFrame) -> DataFrame:
 
 def position_events(records: DataFrame) -> DataFrame:
     """Turn delivered records into events, valid and invalid ones together."""
-    return with_validity(first_copies(records)).select(event_hash().alias("event_hash"), "*")
+    return with_event_hash(with_validity(first_copies(records)))
 
 
 def latest_events(events: DataFrame) -> DataFrame:
