@@ -4,12 +4,12 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railboard import feeds, tables
-from railboard.jobs import batch, maintenance, publish, serving
-from railboard.plans.monitoring import row_counts
+from railboard.jobs import batch, maintenance, monitor, publish, serving
 from railboard.queries.catalog import QUERIES
 from railboard.session import build_session
 from railboard.settings import DEFAULT_SETTINGS, Settings
@@ -19,6 +19,7 @@ from railboard.sources.landing import read_landed_responses
 from railboard.sources.store import Store
 from railboard.sources.topics import FolderTopics, KafkaTopics, Topics
 from railboard.streaming.feeds import start_position_stream, start_snapshot_stream
+from railboard.streaming.landing import start_publisher, start_refresh
 from railboard.streaming.sink import UNTIL_CAUGHT_UP, await_all
 
 _STREAMS = {
@@ -34,8 +35,12 @@ def import_network(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Load responses through bronze and silver, and rebuild the board and feed health."""
-    store = Store(spark, args.store)
-    batch.refresh(store, _responses(spark, args), _settings(args), args.refresh_reference)
+    store, settings = Store(spark, args.store), _settings(args)
+    if args.follow:
+        responses = read_landed_responses(spark, args.follow, stream=True)
+        await_all([start_refresh(responses, store, settings, args.refresh_reference, **_pace(args))])
+    else:
+        batch.refresh(store, _responses(spark, args), settings, args.refresh_reference)
 
 
 def poll_once(spark: SparkSession, args: Namespace) -> None:
@@ -56,19 +61,24 @@ def rebuild_events(spark: SparkSession, args: Namespace) -> None:
 
 def publish_responses(spark: SparkSession, args: Namespace) -> None:
     """Publish the responses of all four feeds to their topics."""
-    publish.publish_all(_topics(spark, args), _responses(spark, args), _settings(args))
+    topics, settings = _topics(spark, args), _settings(args)
+    if not args.follow:
+        publish.publish_all(topics, _responses(spark, args), settings)
+    elif args.checkpoint:
+        responses = read_landed_responses(spark, args.follow, stream=True)
+        await_all([start_publisher(responses, topics, settings=settings, **_pace(args))])
+    else:
+        raise SystemExit("publish --follow needs --checkpoint")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Consume the position topic, the snapshot topics or all of them into a store."""
     store, topics, settings = Store(spark, args.store), _topics(spark, args), _settings(args)
-    trigger = UNTIL_CAUGHT_UP if args.until_caught_up else {"processingTime": args.every}
     queries = []
     for name in [args.only] if args.only else _STREAMS:
         start, feed_names = _STREAMS[name]
         messages = topics.subscribe([settings.topic(feed) for feed in feed_names])
-        checkpoint = f"{args.checkpoint}/{name}" if args.checkpoint else None
-        queries.append(start(messages, store, settings, checkpoint, trigger))
+        queries.append(start(messages, store, settings, **_pace(args, name)))
     await_all(queries)
 
 
@@ -89,7 +99,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows of a store's five main tables."""
-    return row_counts(Store(spark, args.store).snapshot())
+    return monitor.row_counts(Store(spark, args.store).snapshot())
+
+
+def sample(spark: SparkSession, args: Namespace) -> None:
+    """Record a store's table sizes and lags now, for the report of a timed run."""
+    monitor.record_sample(Store(spark, args.store), args.run_id, args.samples)
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -121,6 +136,13 @@ def _topics(spark: SparkSession, args: Namespace) -> Topics:
     return FolderTopics(spark, args.topics, options)
 
 
+def _pace(args: Namespace, stream_name: str = "landing") -> dict:
+    return {
+        "checkpoint": f"{args.checkpoint}/{stream_name}" if args.checkpoint else None,
+        "trigger": UNTIL_CAUGHT_UP if args.until_caught_up else {"processingTime": args.every},
+    }
+
+
 def _settings(args: Namespace) -> Settings:
     return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
 
@@ -133,10 +155,19 @@ def _add_input(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder of input tables")
 
 
-def _add_responses(parser: ArgumentParser) -> None:
+def _add_responses(parser: ArgumentParser, may_follow: bool = False) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="folder of input tables")
     source.add_argument("--landing", help="folder of responses landed as JSON lines")
+    if may_follow:
+        source.add_argument("--follow", help="landing folder whose new files are taken as they come")
+        _add_pace(parser)
+
+
+def _add_pace(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", help="folder for saved progress; by default in the store")
+    parser.add_argument("--every", default="10 seconds", help="time between micro-batches")
+    parser.add_argument("--until-caught-up", action="store_true", help="stop when nothing is left")
 
 
 def _add_topics(parser: ArgumentParser) -> None:
@@ -176,26 +207,27 @@ def build_parser() -> ArgumentParser:
             add_group(command)
         return command
 
+    add_feed = partial(_add_responses, may_follow=True)
     add("import-network", import_network, _add_input, _add_store)
-    command = add("refresh", refresh, _add_responses, _add_store, _add_settings)
+    command = add("refresh", refresh, add_feed, _add_store, _add_settings)
     command.add_argument(
         "--refresh-reference", action="store_true", help="also load lines, stations and routes"
     )
     add("poll-once", poll_once, _add_responses, _add_store, _add_settings)
     add("backfill", backfill, _add_input, _add_store, _add_settings)
     add("rebuild-events", rebuild_events, _add_store)
-    add("publish", publish_responses, _add_responses, _add_topics, _add_settings)
-    command = add("stream", stream, _add_topics, _add_store, _add_settings)
+    add("publish", publish_responses, add_feed, _add_topics, _add_settings)
+    command = add("stream", stream, _add_topics, _add_store, _add_pace, _add_settings)
     command.add_argument("--only", choices=_STREAMS, help="run just one of the two streams")
-    command.add_argument("--checkpoint", help="folder for saved progress; by default in the store")
-    command.add_argument("--every", default="10 seconds", help="time between micro-batches")
-    command.add_argument("--until-caught-up", action="store_true", help="stop when nothing is left")
     command = add("export", export, _add_store)
     command.add_argument("--jdbc-url", required=True)
     command.add_argument("--since", metavar="DATE", help="export history from this UTC date on")
     add("archive", archive, _add_store)
     add("compact", compact, _add_store)
     add("counts", counts, _add_store, _add_output)
+    command = add("sample", sample, _add_store)
+    command.add_argument("--run-id", type=int, required=True)
+    command.add_argument("--samples", required=True, help="Parquet folder that collects the samples")
     add("report", report, _add_store, _add_output).add_argument("name", choices=serving.REPORTS)
     add("sql", sql, _add_store, _add_output).add_argument("statement")
     command = add("query", query, _add_input, _add_output)

@@ -1,6 +1,6 @@
 """Housekeeping: moving old events to the archive and merging small files."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 from railboard import tables
 from railboard.sources.store import Snapshot, Store
 
+# The tables that gain a folder with every load. The others are rewritten as they change.
+APPENDED_TABLES = (
+    tables.BRONZE,
+    tables.BRONZE_REPORTS,
+    tables.DEAD_LETTERS,
+    tables.EVENTS,
+    tables.EVENT_ARCHIVE,
+    tables.POLL_INDEX,
+)
+SMALL_FOLDER_BYTES = 128 * 2**20
+
 
 def archive_events(store: Store) -> None:
     """Move the events of all days before the newest event's day to the archive.
@@ -16,7 +27,7 @@ def archive_events(store: Store) -> None:
     The days leave the live table in the same load that archives them, so a stopped move loses and
     doubles nothing. Events that arrive late for an archived day follow in the next run.
     """
-    with store.load("archive_events") as load:
+    with store.load("archive_events", only_moves_rows=True) as load:
         finished_days = sorted(set(load.partitions(tables.EVENTS)))[:-1]
         if finished_days:
             load.append(tables.EVENT_ARCHIVE, load.read(tables.EVENTS, finished_days))
@@ -40,14 +51,16 @@ def events_by_tier(store: Snapshot) -> DataFrame:
     )
 
 
-def compact(store: Store, which: Iterable[tables.Table] = tables.CORE_TABLES) -> None:
-    """Rewrite each partition that several loads have written to as one folder of full-size files.
+def compact(store: Store, which: Iterable[tables.Table] = APPENDED_TABLES) -> None:
+    """Merge the small folders of each partition. Large ones are never rewritten.
 
     A stream leaves a folder per micro-batch, so run this regularly beside it.
     """
-    with store.load("compact") as load:
+    with store.load("compact", only_moves_rows=True) as load:
         for table in which:
-            scattered = {name for name, count in Counter(load.partitions(table)).items() if count > 1}
-            if scattered:
-                columns = [partition.name for partition in table.partition_by]
-                load.replace(table, load.read(table, scattered).hint("rebalance", *columns), scattered)
+            small = defaultdict(list)
+            for folder, partition in zip(load.folders(table), load.partitions(table), strict=True):
+                if store.root.size(folder) < SMALL_FOLDER_BYTES:
+                    small[partition].append(folder)
+            if scattered := [name for names in small.values() if len(names) > 1 for name in names]:
+                load.merge_folders(table, scattered)

@@ -1,24 +1,30 @@
-"""Figures for operators: table sizes, message accounting and reports of timed runs."""
+"""An operator's checks on a store: table sizes, freshness and where the messages went."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railboard import tables
 from railboard.feeds import POSITION_FEED
-from railboard.functions.times import seconds_between
-from railboard.plans.board import NOT_MEASURED
-from railboard.sources.store import Snapshot
+from railboard.plans import board
+from railboard.sources.store import Snapshot, Store
 
-_SAMPLED_COUNTS = ("bronze_rows", "silver_rows", "line_history_rows", "feed_history_rows")
+RAW_POSITIONS = "bronze_train_positions"
+
+_SAMPLED_TABLES = {
+    "bronze_rows": RAW_POSITIONS,
+    "silver_rows": tables.EVENTS.name,
+    "line_history_rows": tables.LINE_HISTORY.name,
+    "feed_history_rows": tables.FEED_HISTORY.name,
+}
 
 
 def row_counts(store: Snapshot) -> DataFrame:
     """Count the five main tables. Raw positions of every shape and archived events are included."""
     raw_positions = store.read(tables.BRONZE).where(F.col("feed") == POSITION_FEED.name)
     parts = {
-        "bronze_train_positions": [raw_positions, store.read(tables.BRONZE_REPORTS)],
+        RAW_POSITIONS: [raw_positions, store.read(tables.BRONZE_REPORTS)],
         tables.EVENTS.name: [store.read(tables.EVENTS), store.read(tables.EVENT_ARCHIVE)],
         tables.BOARD.name: [store.read(tables.BOARD)],
         tables.LINE_HISTORY.name: [store.read(tables.LINE_HISTORY)],
@@ -64,31 +70,24 @@ def message_accounting(store: Snapshot, restarted_after_load: int) -> DataFrame:
     )
 
 
-def timed_run_report(samples: DataFrame) -> DataFrame:
-    """Report the throughput and freshness of each timed run from its monitor samples."""
+def freshness_now(store: Snapshot) -> DataFrame:
+    """Measure how old the stored board and the newest stored event are by the time of day."""
+    newest_day = sorted(store.partitions(tables.EVENTS))[-1:]
+    newest_event_at = store.read(tables.EVENTS, newest_day).agg(F.max("fetched_at")).scalar()
+    return board.freshness_summary(store.read(tables.BOARD), F.current_timestamp(), newest_event_at)
 
-    def nearest_rank(ages: str, fraction: float) -> Column:
-        measured = f"IF({ages} >= 0, {ages}, NULL)"
-        rank = F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY {measured})")
-        return F.coalesce(rank.cast("int"), F.lit(NOT_MEASURED))
 
-    sample = F.struct("captured_at", "sample_id", *_SAMPLED_COUNTS, "silver_lag_seconds")
-    runs = samples.groupBy("run_id").agg(
-        F.count("*").alias("samples"),
-        F.min(sample).alias("first"),
-        F.max(sample).alias("last"),
-        nearest_rank("age_p50_seconds", 0.5).alias("freshness_p50_seconds"),
-        nearest_rank("age_p95_seconds", 0.95).alias("freshness_p95_seconds"),
-    )
-    elapsed = seconds_between("first.captured_at", "last.captured_at")
-    added = {name: F.col(f"last.{name}") - F.col(f"first.{name}") for name in _SAMPLED_COUNTS}
-    return runs.select(
-        "run_id",
-        "samples",
-        elapsed.alias("elapsed_seconds"),
-        *[rows.alias(f"{name}_added") for name, rows in added.items()],
-        F.try_divide(added["silver_rows"], elapsed).alias("silver_rows_per_second"),
-        F.col("last.silver_lag_seconds").alias("end_lag_seconds"),
-        "freshness_p50_seconds",
-        "freshness_p95_seconds",
+def record_sample(store: Store, run_id: int, samples_folder: str) -> None:
+    """Append the store's present sizes and lags to the monitor samples of a timed run."""
+    snapshot = store.snapshot()
+    counts = dict(row_counts(snapshot).collect())
+    sample = freshness_now(snapshot).select(
+        F.unix_micros(F.current_timestamp()).alias("sample_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.current_timestamp().alias("captured_at"),
+        *[F.lit(counts[table]).cast("bigint").alias(n) for n, table in _SAMPLED_TABLES.items()],
+        F.col("silver_lag_seconds").cast("int"),
+        F.col("fresh_p50_seconds").cast("int").alias("age_p50_seconds"),
+        F.col("fresh_p95_seconds").cast("int").alias("age_p95_seconds"),
     )
+    sample.write.mode("append").parquet(samples_folder)

@@ -1,13 +1,14 @@
 """Learning normal movement without labels, and flagging the trips that depart from it."""
 
+import math
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railboard.functions.times import gap_exceeds, seconds_between
+from railboard.functions.times import seconds_between
 from railboard.models.learned_table import LearnedTable
-from railboard.operators.sequences import RUN_ID, time_bucket, with_neighbours
+from railboard.operators.sequences import NEAREST, RUN_ID, with_neighbours
 from railboard.plans.movement import (
     MAX_TRIP_GAP_SECONDS,
     TRIP_STATE,
@@ -17,35 +18,49 @@ from railboard.plans.movement import (
 )
 from railboard.plans.network import match_circuits
 
-# A value is abnormal if it lies this many times as far above the median as the 95th percentile.
-_FENCE_WIDTH = 4.0
+# A value is abnormal if it lies this many times as far above the median as the 95th percentile
+# does, and is at least this many times that percentile.
+_FENCE_WIDTH = 4
+_MIN_FENCE_FACTOR = 2
 # A station gets a limit of its own once this many trains have left it.
 _MIN_STATION_DEPARTURES = 30
 
 
 def sighting_steps(reports: DataFrame, routes: DataFrame) -> DataFrame:
-    """Place each sighting on its route, with its ``previous`` and ``next`` one in the same trip."""
+    """Describe each sighting by the paces at which the train must have moved to and from it.
+
+    A pace is in circuits per second, and infinite for a move backwards or to another track. It is
+    null unless both sightings lie on the route and in one trip. ``stood`` is set as a train leaves.
+    """
+    trip = F.xxhash64(F.to_json(F.struct(*TRIP_STATE)))
+    position = ("fetched_at", "trip", "circuit_id", "track_num", "seq_num")
     linked = with_neighbours(
-        match_circuits(sightings(reports), routes).withColumn("trip", F.struct(*TRIP_STATE)),
+        match_circuits(sightings(reports), routes).withColumn("trip", trip),
         ["train_id"],
         ["fetched_at"],
-        time_bucket("fetched_at"),
-        carry=["fetched_at", "trip", "circuit_id", "track_num", "seq_num"],
-        keep=F.lit(True),
+        carry=position,
+        offsets={**NEAREST, "second_last": -2},
     )
 
-    def within_trip(neighbour: str, start: str, end: str) -> Column:
-        same = F.expr(f"{neighbour}.trip = trip") & ~gap_exceeds(start, end, MAX_TRIP_GAP_SECONDS)
-        return F.when(same, F.col(neighbour))
+    def pace(start: str, end: str) -> Column:
+        seconds = seconds_between(f"{start}.fetched_at", f"{end}.fetched_at")
+        advance = F.expr(f"bigint({end}.seq_num) - {start}.seq_num")
+        forwards = F.expr(f"{start}.track_num = {end}.track_num") & (advance >= 0)
+        one_trip = F.expr(f"{start}.trip = {end}.trip") & (seconds <= MAX_TRIP_GAP_SECONDS)
+        return F.when(one_trip & forwards, advance / seconds).when(one_trip & ~forwards, math.inf)
 
     place = F.when(is_at_station(), "station").when(F.isnotnull("seq_num"), "track")
-    return linked.withColumns(
-        {
-            "previous": within_trip("previous", "previous.fetched_at", "fetched_at"),
-            "next": within_trip("next", "fetched_at", "next.fetched_at"),
-            "here": F.struct("fetched_at", "track_num", "seq_num"),
-            "place": place.otherwise("off_route"),
-        }
+    return linked.withColumn("here", F.struct(*position)).select(
+        "train_id",
+        "fetched_at",
+        *TRIP_STATE,
+        "station_code",
+        place.otherwise("off_route").alias("place"),
+        F.expr("IF(next.circuit_id <=> circuit_id, NULL, double(seconds_at_location)) AS stood"),
+        pace("previous", "here").alias("pace_in"),
+        pace("here", "next").alias("pace_out"),
+        pace("previous", "next").alias("pace_skipping_this"),
+        pace("second_last", "here").alias("pace_skipping_previous"),
     )
 
 
@@ -55,44 +70,41 @@ class MovementModel(LearnedTable):
     The limits come from the bulk of the data, so the anomalies among the training rows do not
     widen them. Three things are flagged:
 
-    * a ghost position: one sighting that fits neither neighbour, while these fit each other;
-    * a jump: any other move along a route that goes backwards or too fast;
+    * a ghost position: one sighting that does not fit between two that fit each other;
+    * a jump: a move that goes backwards or too fast, and that no ghost explains;
     * an unusual stop: standing longer than the limit of the station, or of that kind of place.
     """
 
     @classmethod
     def fit(cls, steps: DataFrame) -> Self:
         """Learn from rows of ``sighting_steps``."""
-        advance = F.expr("IF(next.track_num = track_num, next.seq_num - seq_num, NULL)")
-        pace = F.when(advance > 0, advance / seconds_between("fetched_at", "next.fetched_at"))
-        stood = F.when(F.expr("next.circuit_id != circuit_id"), F.col("seconds_at_location"))
-        observations = steps.withColumns({"pace": pace, "stood": stood.cast("double")}).selectExpr(
+        observations = steps.selectExpr(
             """stack(3,
-                'pace', NULL, pace,
+                'pace', NULL, nullif(pace_out, 0),
                 place, NULL, stood,
                 place, station_code, IF(place = 'station', stood, NULL)
             ) AS (subject, station_code, value)"""
         )
         quantiles = F.percentile_approx("value", [0.5, 0.95], 1000)
         median, high = quantiles[0], quantiles[1]
-        limit = F.greatest(median + (high - median) * _FENCE_WIDTH, high * 2)
+        fence = F.greatest(median + (high - median) * _FENCE_WIDTH, high * _MIN_FENCE_FACTOR)
         return cls(
-            observations.where("value >= 0")
+            observations.where((F.col("value") >= 0) & (F.col("value") < math.inf))
             .groupBy("subject", "station_code")
-            .agg(limit.alias("limit"), F.count("*").alias("observations"))
+            .agg(fence.alias("fence"), F.count("*").alias("observations"))
             .where(F.isnull("station_code") | (F.col("observations") >= _MIN_STATION_DEPARTURES))
         )
 
     def score_trips(self, steps: DataFrame) -> DataFrame:
         """Count each trip's anomalies. ``anomaly_score`` is their number per sighting."""
         flags = self._flags()
-        stations = self._lookup("station_code IS NOT NULL", "station_code", "limit AS station_limit")
-        places = self._lookup("station_code IS NULL", "subject AS place", "limit AS place_limit")
-        flagged = steps.join(stations, "station_code", "left").join(places, "place", "left")
-        counts = [F.count("*").alias("sightings"), *[F.count_if(name).alias(name) for name in flags]]
+        stations = self._lookup("station_code IS NOT NULL", "station_code", "fence AS own_fence")
+        places = self._lookup("station_code IS NULL", "subject AS place", "fence AS usual_fence")
+        fenced = steps.join(stations, "station_code", "left").join(places, "place", "left")
+        counts = [F.count_if(name).alias(name) for name in flags]
         anomalies = sum(F.col(name) for name in flags)
         return (
-            trip_pieces(flagged.withColumns(flags), counts)
+            trip_pieces(fenced.withColumns(flags), [F.count("*").alias("sightings"), *counts])
             .groupBy("train_id", *RUN_ID, *TRIP_STATE)
             .agg(
                 F.min("started_at").alias("started_at"),
@@ -100,23 +112,20 @@ class MovementModel(LearnedTable):
                 *[F.sum(name).alias(name) for name in ("sightings", *flags)],
             )
             .drop(*RUN_ID)
-            .withColumns({"anomaly_score": anomalies / F.col("sightings"), "is_anomaly": anomalies > 0})
+            .withColumn("anomaly_score", anomalies / F.col("sightings"))
+            .withColumn("is_anomaly", anomalies > 0)
         )
 
     def _flags(self) -> dict[str, Column]:
-        top_pace = self.parameters.where("subject = 'pace'").select("limit").scalar()
+        top_pace = self.parameters.where("subject = 'pace'").select("fence").scalar()
 
-        def fits(start: str, end: str) -> Column:
-            """Null if either end is off the route. One circuit is allowed however short the time."""
-            advance = F.expr(f"bigint({end}.seq_num) - {start}.seq_num")
-            reach = top_pace * seconds_between(f"{start}.fetched_at", f"{end}.fetched_at") + 1
-            return F.expr(f"{start}.track_num = {end}.track_num") & advance.between(0, reach)
+        def is_normal(pace: str) -> Column:
+            return F.coalesce(F.col(pace) <= top_pace, F.lit(False))
 
-        arrives, leaves = fits("previous", "here"), fits("here", "next")
-        has_left = F.expr("NOT next.circuit_id <=> circuit_id")
+        neighbours_fit = is_normal("pace_skipping_this")
+        explained = neighbours_fit | is_normal("pace_skipping_previous")
         return {
-            "jumps": ~arrives & F.coalesce(~fits("previous", "next"), F.isnull("next")),
-            "ghost_positions": fits("previous", "next") & ~F.coalesce(arrives & leaves, F.lit(False)),
-            "unusual_stops": has_left
-            & (F.col("seconds_at_location") > F.coalesce("station_limit", "place_limit")),
+            "jumps": (F.col("pace_in") > top_pace) & ~explained,
+            "ghost_positions": neighbours_fit & ~(is_normal("pace_in") & is_normal("pace_out")),
+            "unusual_stops": F.col("stood") > F.coalesce("own_fence", "usual_fence"),
         }

@@ -17,6 +17,8 @@ from railboard.session import checkpointed
 
 BUCKET_SECONDS = 15 * MINUTE
 
+NEAREST = {"previous": -1, "next": 1}
+
 # Together with the keys, these columns of ``run_pieces`` identify a run.
 RUN_ID = ("run_lane", "run_number")
 
@@ -30,36 +32,31 @@ def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
     carry: Sequence[str],
-    keep: Column,
+    keep: Column | None = None,
+    offsets: Mapping[str, int] = NEAREST,
 ) -> DataFrame:
-    """Add ``previous`` and ``next``: structs of the ``carry`` columns of a row's neighbours.
+    """Add structs of the ``carry`` columns of each row's neighbours; null beyond the key's ends.
 
-    Each is null at its end of the key. Only rows that satisfy ``keep``, which may mention both
-    structs, are returned; most others are dropped before the second shuffle.
+    ``order`` starts with a timestamp, and ``offsets`` names the neighbours. Only rows that satisfy
+    ``keep``, which may mention them, are returned; most others never reach the second shuffle.
     """
-    carried = F.struct(*carry)
+    keep = F.lit(True) if keep is None else keep
+    reach = max(map(abs, offsets.values()))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    interior = F.isnotnull("previous") & F.isnotnull("next")
+    neighbours = {name: F.lead(F.struct(*carry), n).over(in_bucket) for name, n in offsets.items()}
+    behind, ahead = (F.lead(F.lit(True), n, False).over(in_bucket) for n in (-reach, reach))
     local = (
-        rows.withColumn("_bucket", bucket)
-        .withColumns(
-            {"previous": F.lag(carried).over(in_bucket), "next": F.lead(carried).over(in_bucket)}
-        )
-        .where(~interior | keep)
+        rows.withColumn("_bucket", time_bucket(order[0]))
+        .withColumns({**neighbours, "_interior": behind & ahead})
+        .where(~F.col("_interior") | keep)
     )
     # Rows at the edges of buckets meet in the null bucket, where they are each other's neighbours.
     return (
-        local.withColumn("_bucket", F.when(interior, F.col("_bucket")))
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(carried).over(in_bucket)),
-                "next": F.coalesce("next", F.lead(carried).over(in_bucket)),
-            }
-        )
+        local.withColumn("_bucket", F.when(F.col("_interior"), F.col("_bucket")))
+        .withColumns({name: F.coalesce(name, across) for name, across in neighbours.items()})
         .where(keep)
-        .drop("_bucket")
+        .drop("_bucket", "_interior")
     )
 
 

@@ -10,7 +10,7 @@ from railboard import feeds, tables
 from railboard.functions.documents import with_json_object
 from railboard.functions.validity import has_succeeded, is_usable_response
 from railboard.operators.keyed import last_per_key
-from railboard.operators.sequences import time_bucket, with_neighbours
+from railboard.operators.sequences import with_neighbours
 from railboard.operators.spans import join_spans
 from railboard.plans.bronze import RESPONSE_ORDER
 from railboard.plans.network import match_circuits
@@ -101,7 +101,6 @@ def station_versions(responses: DataFrame) -> DataFrame:
         records.select("station_code", *order, *tracked),
         ["station_code"],
         order,
-        time_bucket("fetched_at"),
         carry=tracked,
         keep=~F.struct(*tracked).eqNullSafe(F.col("previous")),
     )
@@ -125,9 +124,7 @@ def match_circuits_as_of(positions: DataFrame, responses: DataFrame) -> DataFram
         snapshots.where(is_usable_response()).select(*RESPONSE_ORDER).distinct(),
         [],
         RESPONSE_ORDER,
-        time_bucket("fetched_at"),
         carry=["fetched_at"],
-        keep=F.lit(True),
     ).selectExpr(
         "ingestion_batch_id AS route_batch_id",
         "fetched_at AS valid_from",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from railboard.functions.times import gap_exceeds, seconds_between
 from railboard.functions.validity import is_valid_position
 from railboard.operators.keyed import first_per_key
-from railboard.operators.sequences import RUN_ID, run_pieces, time_bucket, with_neighbours
+from railboard.operators.sequences import RUN_ID, run_pieces, with_neighbours
 from railboard.plans.network import adjacent_stations, match_circuits
 from railboard.settings import STALE_AFTER_SECONDS
 
@@ -110,7 +110,6 @@ def segment_runs(
         station_visits(reports, adjacent_stations(routes), ["next_station_code", "next_seq_num"]),
         ["train_id"],
         ["arrived_at"],
-        time_bucket("arrived_at"),
         carry=["arrived_at", "line_code", "track_num", "seq_num", "station_code"],
         keep=reaches_next_station & ~gap_exceeds("departed_at", "next.arrived_at", max_run_seconds),
     )

@@ -8,7 +8,7 @@ from railboard.functions.times import gap_exceeds
 from railboard.functions.validity import is_valid_position
 from railboard.operators.graphs import cheapest_paths, connected_components, nearest_origins
 from railboard.operators.percentiles import exact_percentiles
-from railboard.operators.sequences import time_bucket, with_neighbours
+from railboard.operators.sequences import with_neighbours
 from railboard.plans.movement import sightings
 from railboard.plans.network import with_circuit_lines
 from railboard.session import checkpointed
@@ -115,7 +115,6 @@ def circuit_anchors(
         seen.withColumn("unlisted", F.isnull("circuit_lines")),
         ["train_id"],
         ["fetched_at"],
-        time_bucket("fetched_at"),
         carry=["fetched_at", "circuit_id", "unlisted"],
         keep=F.col("unlisted"),
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railboard import tables
-from railboard.jobs import batch
-from railboard.plans import health, monitoring, presence, quality, traffic
+from railboard.jobs import batch, monitor
+from railboard.plans import health, presence, quality, timed_runs, traffic
 from railboard.queries.workspace import store_with_network, stored
 from railboard.sources.inputs import Inputs
 
@@ -14,12 +14,12 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = store_with_network(spark, inputs)
     batch.backfill(store, inputs.reports(), inputs.responses())
-    return monitoring.row_counts(store.snapshot())
+    return monitor.row_counts(store.snapshot())
 
 
 def benchmark_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the throughput and freshness of each timed run from its monitor samples."""
-    return monitoring.timed_run_report(Inputs(spark, data_dir).table("monitor_samples"))
+    return timed_runs.timed_run_report(Inputs(spark, data_dir).table("monitor_samples"))
 
 
 def micro_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """Add up the bytes of all files below ``name``."""
+        return self._file_system.getContentSummary(self._locate(name)).getLength()
+
     def make(self, name: str) -> None:
         self._file_system.mkdirs(self._locate(name))
 

@@ -4,7 +4,8 @@ A load never touches existing files. It writes new folders, and ends by writing
 that lists the folders of every table::
 
     <root>/<table>/load=<id>/<partition folders>/*.parquet
-    <root>/loads/<load number>/manifest.json
+    <root>/loads/<load number>/_manifest.json
+    <root>/loads/<load number>/entry.json        (who ran the load, for the ledger)
 
 Readers follow the newest manifest, so a load that stops half-way shows nowhere and can simply be
 run again. Of two loads that start from the same manifest, the second to finish fails with
@@ -14,6 +15,7 @@ writers in one application, where they take turns.
 
 import copy
 import json
+import math
 import threading
 import time
 import uuid
@@ -31,6 +33,7 @@ from railboard.tables import Table, as_ddl
 # A wider shuffle is regrouped before a partitioned write, or each task would write to each folder.
 MAX_FILES_PER_PARTITION = 200
 
+_MANIFEST, _ENTRY = "_manifest.json", "entry.json"
 _LEDGER_SCHEMA = (
     "load_number int, writer string, batch_id bigint, status string, finished_at timestamp"
 )
@@ -130,6 +133,12 @@ class Load(Snapshot):
             folder for folder in self.folders(table) if _partition_of(folder) not in partitions
         ]
 
+    def merge_folders(self, table: Table, folders: list[str]) -> None:
+        """Rewrite some of a table's folders as one per partition, with files of full size."""
+        columns = [partition.name for partition in table.partition_by]
+        merged = self._write(table, self._read_folders(table, folders).hint("rebalance", *columns))
+        self.manifest.folders[table.name] = [*set(self.folders(table)) - set(folders), *merged]
+
     def touched_partitions(self, table: Table) -> set[str]:
         """Name the partitions of a table that this load has written to."""
         return {_partition_of(name) for name in self.written_folders & set(self.folders(table))}
@@ -177,15 +186,15 @@ class Store:
         self._retention_seconds = retention_seconds
         self._turn = threading.Lock()
         self._manifest = Manifest()
-        self._own_folders_last_used: dict[str, float] = {}
+        self._own_paths_unused_since: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         """Return all tables as the newest finished load left them."""
         manifest = self._manifest
         number = self._newest_load_number(manifest.load_number)
         if number != manifest.load_number:
-            entry = json.loads(self.root.read_text(_manifest_path(number)))
-            manifest = self._manifest = Manifest(**entry["state"])
+            text = self.root.read_text(f"{_load_folder(number)}/{_MANIFEST}")
+            manifest = self._manifest = Manifest(**json.loads(text))
         return Snapshot(self.spark, self.root, manifest)
 
     def read(self, table: Table) -> DataFrame:
@@ -198,60 +207,85 @@ class Store:
         return reader.json(self.root / "loads")
 
     @contextmanager
-    def load(self, writer: str, batch_id: int | None = None) -> Iterator[Load]:
-        """Open a load. Its changes show together when the block ends, or never if it raises."""
+    def load(
+        self, writer: str, batch_id: int | None = None, only_moves_rows: bool = False
+    ) -> Iterator[Load]:
+        """Open a load. Its changes show together when the block ends, or never if it raises.
+
+        A load that ``only_moves_rows`` between folders may be overtaken by others, provided that
+        they leave those folders alone. So slow housekeeping can run beside a stream.
+        """
         with self._turn:
-            load = Load(self.spark, self.root, self.snapshot().manifest)
-            entry = {"load_number": load.manifest.load_number, "writer": writer, "batch_id": batch_id}
+            base = self.snapshot().manifest
+            load = Load(self.spark, self.root, base)
+            entry = {"writer": writer, "batch_id": batch_id}
             try:
                 yield load
+                if only_moves_rows:
+                    load.manifest = _rebased(load.manifest, base, self.snapshot().manifest)
                 if batch_id is not None:
                     load.manifest.last_batches[writer] = batch_id
                 self._commit(load.manifest, entry)
             except Exception:
-                failure = f"loads/failed-{uuid.uuid4().hex}.json"
-                self.root.write_new_text(failure, _ledger_text(entry, "failed"))
+                failure = _entry_text(load.manifest, entry, "failed")
+                self.root.write_new_text(f"loads/failed-{uuid.uuid4().hex}.json", failure)
                 raise
-            self._expire_own_folders(load)
+            self._expire_own_paths(load)
 
     def _newest_load_number(self, known: int) -> int:
         """Load numbers have no gaps, so growing steps find the last without listing them all."""
         step = 1
         while step:
-            if self.root.exists(_manifest_path(known + step)):
+            if self.root.exists(f"{_load_folder(known + step)}/{_ENTRY}"):
                 known, step = known + step, step * 2
             else:
                 step //= 2
         return known
 
     def _commit(self, manifest: Manifest, entry: dict) -> None:
-        """Rename a draft into place. If the place is taken, the other load's manifest stays."""
-        text = _ledger_text({**entry, "state": asdict(manifest)}, "committed")
-        draft, path = f"loads/_draft-{uuid.uuid4().hex}", _manifest_path(manifest.load_number)
-        self.root.write_new_text(f"{draft}/manifest.json", text)
-        self.root.rename(draft, path.rpartition("/")[0])
-        if self.root.read_text(path) != text:
+        """Rename a draft folder into place. If the place is taken, the other load's files stay."""
+        draft, final = f"loads/_draft-{uuid.uuid4().hex}", _load_folder(manifest.load_number)
+        entry_text = _entry_text(manifest, {**entry, "draft": draft}, "committed")
+        self.root.write_new_text(f"{draft}/{_MANIFEST}", json.dumps(asdict(manifest)))
+        self.root.write_new_text(f"{draft}/{_ENTRY}", entry_text)
+        self.root.rename(draft, final)
+        if self.root.read_text(f"{final}/{_ENTRY}") != entry_text:
             raise ConcurrentLoadError(f"another writer finished load {manifest.load_number} first")
         self._manifest = manifest
 
-    def _expire_own_folders(self, load: Load) -> None:
+    def _expire_own_paths(self, load: Load) -> None:
         now = time.monotonic()
-        in_use = {folder for folders in load.manifest.folders.values() for folder in folders}
-        last_used = self._own_folders_last_used
-        last_used.update(dict.fromkeys(load.written_folders, float("inf")))
-        for folder in last_used.keys() - in_use:
-            last_used[folder] = min(last_used[folder], now)
-            if now - last_used[folder] > self._retention_seconds:
-                self.root.remove(folder)
-                del last_used[folder]
-
-
-def _manifest_path(load_number: int) -> str:
-    return f"loads/{load_number:010d}/manifest.json"
-
-
-def _ledger_text(entry: dict, status: str) -> str:
-    return json.dumps({"status": status, "finished_at": datetime.now(UTC).isoformat(), **entry})
+        manifest_path = f"{_load_folder(load.manifest.load_number)}/{_MANIFEST}"
+        in_use = {manifest_path}.union(*load.manifest.folders.values())
+        unused_since = self._own_paths_unused_since
+        unused_since.update(dict.fromkeys({manifest_path, *load.written_folders}, math.inf))
+        for path in unused_since.keys() - in_use:
+            unused_since[path] = min(unused_since[path], now)
+            if now - unused_since[path] > self._retention_seconds:
+                self.root.remove(path)
+                del unused_since[path]
+
+
+def _rebased(moved: Manifest, base: Manifest, newest: Manifest) -> Manifest:
+    """Make the swaps of folders that led from ``base`` to ``moved`` on the newest manifest."""
+    result = copy.deepcopy(newest)
+    result.load_number += 1
+    for table, folders in moved.folders.items():
+        before, after = set(base.folders.get(table, ())), set(folders)
+        present = set(newest.folders.get(table, ()))
+        if not before - after <= present:
+            raise ConcurrentLoadError(f"another writer changed the rows of {table} being moved")
+        result.folders[table] = sorted((present - (before - after)) | (after - before))
+    return result
+
+
+def _load_folder(load_number: int) -> str:
+    return f"loads/{load_number:010d}"
+
+
+def _entry_text(manifest: Manifest, entry: dict, status: str) -> str:
+    ending = {"status": status, "finished_at": datetime.now(UTC).isoformat()}
+    return json.dumps({"load_number": manifest.load_number, **entry, **ending})
 
 
 def _partition_of(folder: str) -> str:
