@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railboard import feeds, tables
+from railboard import feeds
 from railboard.jobs import batch, maintenance, monitor, publish, serving
 from railboard.queries.catalog import QUERIES
 from railboard.session import build_session
@@ -38,7 +38,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     store, settings = Store(spark, args.store), _settings(args)
     if args.follow:
         responses = read_landed_responses(spark, args.follow, stream=True)
-        await_all([start_refresh(responses, store, settings, args.refresh_reference, **_pace(args))])
+        running = start_refresh(responses, store, settings, args.refresh_reference, **_pace(args))
+        await_all([running])
     else:
         batch.refresh(store, _responses(spark, args), settings, args.refresh_reference)
 
@@ -160,7 +161,9 @@ def _add_responses(parser: ArgumentParser, may_follow: bool = False) -> None:
     source.add_argument("--input", help="folder of input tables")
     source.add_argument("--landing", help="folder of responses landed as JSON lines")
     if may_follow:
-        source.add_argument("--follow", help="landing folder whose new files are taken as they come")
+        source.add_argument(
+            "--follow", help="landing folder whose new files are taken as they come"
+        )
         _add_pace(parser)
 
 
@@ -227,7 +230,9 @@ def build_parser() -> ArgumentParser:
     add("counts", counts, _add_store, _add_output)
     command = add("sample", sample, _add_store)
     command.add_argument("--run-id", type=int, required=True)
-    command.add_argument("--samples", required=True, help="Parquet folder that collects the samples")
+    command.add_argument(
+        "--samples", required=True, help="Parquet folder that collects the samples"
+    )
     add("report", report, _add_store, _add_output).add_argument("name", choices=serving.REPORTS)
     add("sql", sql, _add_store, _add_output).add_argument("statement")
     command = add("query", query, _add_input, _add_output)

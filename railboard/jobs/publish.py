@@ -21,7 +21,9 @@ def publish_snapshots(
     topics.publish(snapshot_messages(responses, settings))
 
 
-def publish_all(topics: Topics, responses: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Publish all four feeds, snapshots first so that consumers can label the trains that follow."""
+def publish_all(
+    topics: Topics, responses: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> None:
+    """Publish all four feeds, snapshots first so that consumers can label the trains after them."""
     publish_snapshots(topics, responses, settings)
     publish_positions(topics, responses, settings)

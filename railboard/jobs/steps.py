@@ -4,7 +4,7 @@ Each step reads what is new and a little stored state, never the whole history,
 again on the same input changes no result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railboard import tables
 from railboard.functions.times import instant, utc_date, utc_month
-from railboard.operators.broadcasts import broadcast_by_measured_size
+from railboard.operators.broadcasts import broadcast_by_file_size, broadcast_by_measured_size
 from railboard.operators.keyed import absent_from
 from railboard.plans import board, bronze, dimensions, envelopes, events, health, history
 from railboard.plans.network import Network
@@ -31,9 +31,10 @@ def stored_network(store: Snapshot) -> Network:
     return Network(*map(store.read, _NETWORK_TABLES))
 
 
-def stored_events(store: Snapshot) -> DataFrame:
-    """Read all events, live and archived."""
-    return store.read(tables.EVENTS).unionByName(store.read(tables.EVENT_ARCHIVE))
+def stored_events(store: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
+    """Read the live and archived events, of all days or of the named ones."""
+    archived = store.read(tables.EVENT_ARCHIVE, partitions)
+    return store.read(tables.EVENTS, partitions).unionByName(archived)
 
 
 def replace_network(load: Load, network: Network) -> None:
@@ -47,13 +48,19 @@ def advance_clock(load: Load, positions: DataFrame) -> None:
     load.advance_clock(positions.agg(F.max(F.unix_micros("fetched_at"))).first()[0])
 
 
+def raw_log_during(store: Snapshot, rows: DataFrame) -> DataFrame:
+    """Read only the months and the range of time of the raw log in which some rows were fetched."""
+    fetched = F.unix_micros("fetched_at")
+    extent = rows.agg(F.collect_set(utc_month("fetched_at")), F.min(fetched), F.max(fetched))
+    months, first, last = extent.first()
+    in_range = F.col("fetched_at").between(instant(first), instant(last))
+    return store.read(tables.BRONZE).where(F.col("fetch_month").isin(months) & in_range)
+
+
 def land_responses(load: Load, responses: DataFrame) -> DataFrame:
     """Append the responses that the raw log lacks, and return them as stored."""
     if load.folders(tables.BRONZE):
-        months = responses.agg(F.collect_set(utc_month("fetched_at"))).first()[0]
-        landed = load.read(tables.BRONZE).where(
-            F.col("fetch_month").isin(months) & F.isnull("message_offset")
-        )
+        landed = raw_log_during(load, responses).where("message_offset IS NULL")
         keys = list(bronze.RESPONSE_KEY)
         new = absent_from(responses.select(*keys).distinct(), landed, keys)
         responses = responses.join(broadcast_by_measured_size(new), keys, "left_semi")
@@ -84,28 +91,25 @@ def add_events(load: Load, records: DataFrame, responses: DataFrame | None = Non
         )
     )
     new_events = events.position_events(records)
-    if (known := _stored_events_of(load, polls)) is not None:
-        new_events = absent_from(new_events, known, ["event_hash"])
-    added, _ = run_together(
-        load.spark,
-        partial(load.append, tables.EVENTS, new_events),
-        partial(load.append, tables.POLL_INDEX, polls),
-    )
-    return added
+    note_polls = partial(load.append, tables.POLL_INDEX, polls)
+    if not load.folders(tables.POLL_INDEX):
+        add_all = partial(load.append, tables.EVENTS, new_events)
+        added, _ = run_together(load.spark, add_all, note_polls)
+        return added
+    earlier_polls = load.read(tables.POLL_INDEX)
+    known = _stored_events_of(load, note_polls(), earlier_polls)
+    return load.append(tables.EVENTS, absent_from(new_events, known, ["event_hash"]))
 
 
-def _stored_events_of(store: Snapshot, polls: DataFrame) -> DataFrame | None:
-    """Read the stored events of some polls, if there are any.
+def _stored_events_of(store: Snapshot, polls: DataFrame, poll_index: DataFrame) -> DataFrame:
+    """Read the stored events of some polls.
 
     A repeat always shares its poll with the original. The poll index says when such originals
     were fetched, so the check is exact for any delay and yet opens only those days and times.
     """
-    if not store.folders(tables.POLL_INDEX):
-        return None
-    poll_ids = broadcast_by_measured_size(polls.select("ingestion_batch_id"))
+    poll_ids = broadcast_by_file_size(polls.select("ingestion_batch_id"), polls)
     dates, first, last = (
-        store.read(tables.POLL_INDEX)
-        .join(poll_ids, "ingestion_batch_id", "left_semi")
+        poll_index.join(poll_ids, "ingestion_batch_id", "left_semi")
         .agg(
             F.collect_set(F.col("fetch_date").cast("string")),
             F.min(F.unix_micros("first_fetched_at")),
@@ -113,11 +117,8 @@ def _stored_events_of(store: Snapshot, polls: DataFrame) -> DataFrame | None:
         )
         .first()
     )
-    if not dates:
-        return None
     return (
-        stored_events(store)
-        .where(F.col("fetch_date").cast("string").isin(dates))
+        stored_events(store, {f"fetch_date={date}" for date in dates})
         .where(F.col("fetched_at").between(instant(first), instant(last)))
         .join(poll_ids, "ingestion_batch_id", "left_semi")
     )
@@ -154,7 +155,8 @@ def update_dimensions(
             rows = dimensions.merged_dimension(load.read(dimension.table), records, dimension)
         writes.append(partial(load.replace, dimension.table, rows))
     if writes:
-        quarantine = partial(load.upsert, tables.REJECTED_RECORDS, reduce(DataFrame.union, rejected))
+        rejects = reduce(DataFrame.union, rejected)
+        quarantine = partial(load.upsert, tables.REJECTED_RECORDS, rejects)
         run_together(load.spark, quarantine, *writes)
 
 

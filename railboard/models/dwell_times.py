@@ -24,14 +24,14 @@ class DwellModel(LearnedTable):
 
         Dwell times are whole seconds, so they are first reduced to a count per value.
         """
+        per_station = ["station_code", "dwell_seconds"]
         counts = (
             visits.where("dwell_seconds >= 0")
-            .groupingSets(
-                [["station_code", "dwell_seconds"], ["dwell_seconds"]], "station_code", "dwell_seconds"
-            )
+            .groupingSets([per_station, ["dwell_seconds"]], *per_station)
             .agg(F.count("*").alias("visits"))
         )
-        usual = F.percentile("dwell_seconds", 0.5, F.col("visits")).over(Window.partitionBy("station_code"))
+        station = Window.partitionBy("station_code")
+        usual = F.percentile("dwell_seconds", 0.5, F.col("visits")).over(station)
         deviation = F.percentile(F.expr("abs(dwell_seconds - usual_seconds)"), 0.5, F.col("visits"))
         spread = F.greatest(deviation * _MAD_TO_SIGMA, F.lit(_MIN_SPREAD_SECONDS))
         return cls(
@@ -42,7 +42,7 @@ class DwellModel(LearnedTable):
         )
 
     def score(self, visits: DataFrame, anomaly_score: float = ANOMALY_SCORE) -> DataFrame:
-        """Score the visits that have a dwell time. Rarely visited stations use the overall baseline."""
+        """Score the visits that have a dwell time. Quiet stations use the overall baseline."""
         baseline = "struct(usual_seconds, spread_seconds) AS baseline"
         stations = self._lookup("station_code IS NOT NULL", "station_code", baseline)
         overall = self.parameters.where("station_code IS NULL").selectExpr(baseline).scalar()

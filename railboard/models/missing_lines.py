@@ -6,7 +6,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railboard.functions.validity import is_valid_position
 from railboard.operators.broadcasts import broadcast_by_file_size
@@ -62,10 +61,15 @@ class LineClassifier:
         ).fit(examples)
         if not labels.labels:
             return None
-        hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(_CLUES), outputCol="features")
+        hasher = FeatureHasher(
+            numFeatures=_HASHED_FEATURES, inputCols=list(_CLUES), outputCol="features"
+        )
         bayes = NaiveBayes(smoothing=_SMOOTHING, weightCol="count")
-        names = IndexToString(inputCol="prediction", outputCol="predicted_line_code", labels=labels.labels)
-        return cls(PipelineModel([hasher, bayes.fit(hasher.transform(labels.transform(examples))), names]))
+        names = IndexToString(
+            inputCol="prediction", outputCol="predicted_line_code", labels=labels.labels
+        )
+        fitted = bayes.fit(hasher.transform(labels.transform(examples)))
+        return cls(PipelineModel([hasher, fitted, names]))
 
     def predict(self, clues: DataFrame) -> DataFrame:
         """Add ``predicted_line_code``. Null and unseen clues are no obstacle."""

@@ -28,9 +28,11 @@ class SegmentTimeModel(LearnedTable):
         return cls(levels.agg(median.alias("seconds"), F.count("*").alias("runs")))
 
     def predict(self, departures: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds`` from the leg and its ``planned_circuits``; null if untrained."""
+        """Add ``predicted_seconds`` from the leg and ``planned_circuits``; null if untrained."""
         legs = self._lookup("from_station_code IS NOT NULL", *_LEG, "seconds AS by_leg", "runs")
-        lengths = self._lookup("planned_circuits IS NOT NULL", "planned_circuits", "seconds AS by_length")
+        lengths = self._lookup(
+            "planned_circuits IS NOT NULL", "planned_circuits", "seconds AS by_length"
+        )
         overall = self.parameters.where("from_station_code IS NULL AND planned_circuits IS NULL")
         prior = F.coalesce("by_length", overall.select("seconds").scalar())
         blended = (F.expr("by_leg * runs") + prior * _PRIOR_RUNS) / (F.col("runs") + _PRIOR_RUNS)

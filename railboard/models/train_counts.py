@@ -44,7 +44,8 @@ def line_slots(reports: DataFrame, known_before: Column) -> DataFrame:
     lines = (
         counts.where(F.isnotnull("line_code") & (F.col("window_start") < known_before))
         .groupBy("line_code")
-        .agg(F.min("window_start").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+        .agg(F.min("window_start").alias("valid_from"))
+        .withColumn("valid_to", F.lit(None).cast("timestamp"))
     )
     by_slot = Window.partitionBy("line_code").orderBy("window_start")
 
@@ -82,13 +83,15 @@ class TrainCountModel:
     @classmethod
     def fit(cls, slots: DataFrame) -> Self:
         """Learn from rows of ``line_slots``. Without any history it learns to expect no change."""
-        changes = slots.where("has_history").selectExpr("trains - previous_trains AS label", *_FEATURES)
+        changes = slots.where("has_history").selectExpr(
+            "trains - previous_trains AS label", *_FEATURES
+        )
         no_change = slots.sparkSession.range(1).select(*[F.lit(0)] * len(changes.columns))
         ridge = LinearRegression(regParam=_RIDGE_PENALTY, fitIntercept=False, solver="normal")
         return cls(ridge.fit(_with_features(changes.union(no_change))))
 
     def predict(self, slots: DataFrame) -> DataFrame:
-        """Give rows of ``line_slots`` their ``predicted_trains``, which only earlier slots inform."""
+        """Give rows of ``line_slots`` their ``predicted_trains``, from earlier slots alone."""
         return self.regression.transform(_with_features(slots)).selectExpr(
             "window_start",
             "line_code",

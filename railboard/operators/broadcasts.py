@@ -22,7 +22,7 @@ def broadcast_by_file_size(lookup: DataFrame, *dimensions: DataFrame) -> DataFra
     """
     files = [path for dimension in dimensions for path in dimension.inputFiles()]
     small = bool(files) and files_fit(lookup.sparkSession, files, MAX_FILE_BYTES)
-    return F.broadcast(lookup) if small else lookup
+    return F.broadcast(lookup) if small else for_skewed_join(lookup)
 
 
 def broadcast_by_measured_size(rows: DataFrame) -> DataFrame:
@@ -31,11 +31,20 @@ def broadcast_by_measured_size(rows: DataFrame) -> DataFrame:
     return broadcast_by_known_size(rows, rows.agg(F.sum(row_bytes())).first()[0] or 0)
 
 
-def broadcast_by_known_size(rows: DataFrame, total_bytes: int) -> DataFrame:
+def broadcast_by_known_size(rows: DataFrame, total_bytes: float) -> DataFrame:
     """Broadcast rows if ``total_bytes``, a bound on their summed ``row_bytes``, is small."""
     return F.broadcast(rows) if total_bytes <= MAX_ROW_BYTES else rows
 
 
+def for_skewed_join(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a shuffle join on its own keys with rows that may have a hot one.
+
+    Spark splits a hot key only if both sides come straight from a shuffle. Left alone, it would
+    reuse the aggregate's partitioning and join the whole key in one task.
+    """
+    return aggregated.hint("rebalance")
+
+
 def row_bytes() -> Column:
     """Measure a row by its JSON text, which grows with its strings as its size in memory does."""
     return F.octet_length(F.to_json(F.struct("*"))).cast("bigint")

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             return components
         leaders = checkpointed(_leaders(edges, seed))
-        components = leaders if seed == 0 else checkpointed(_follow(components, "component", leaders))
+        components = checkpointed(_follow(components, "component", leaders)) if seed else leaders
         contracted = _follow(_follow(edges, "source", leaders), "target", leaders)
         edges = checkpointed(contracted.where("source != target").distinct())
 
@@ -72,12 +72,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Give each reachable ``node`` its least ``cost`` from any ``origin``, and the least such one."""
+    """Give each reachable ``node`` its least ``cost`` from an ``origin``; ties go to the least."""
     return _relax(checkpointed(edges), origins, ["node"])
 
 
 def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Give the least ``cost`` from each ``origin`` to each ``node`` that it reaches, itself included.
+    """Give the least ``cost`` from each ``origin`` to itself and each ``node`` that it reaches.
 
     If the edges are small enough to broadcast, the origins are spread over the cluster and each
     is searched in one go. Otherwise all paths grow together, by one join per edge of the longest.
@@ -113,7 +113,9 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 def _relax(edges: DataFrame, origins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Extend the paths that improved in the last pass by one edge, keeping the best per key."""
     edges = edges.selectExpr("source AS node", "target", "cost AS edge_cost")
-    best = origins.distinct().selectExpr("origin", "origin AS node", "0D AS cost", "true AS improved")
+    best = origins.distinct().selectExpr(
+        "origin", "origin AS node", "0D AS cost", "true AS improved"
+    )
     while True:
         offers = (
             best.where("improved")

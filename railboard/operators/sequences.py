@@ -4,7 +4,9 @@ A window partitioned by train alone would send the whole history of a placeholde
 These operators split each key into buckets along its order, work within the buckets, and then
 repair the seams from one or two rows per bucket. The results are those of the plain window.
 
-``bucket`` must never decrease along ``order``, and ``order`` must have no ties within a key.
+``order`` must have no ties within a key, and starts with the timestamp that the buckets divide.
+Their width changes no result. Where many pollers run side by side, narrow it in the session with
+``spark.railboard.bucketSeconds``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from railboard.functions.times import MINUTE, gap_exceeds, period_number
 from railboard.session import checkpointed
 
-BUCKET_SECONDS = 15 * MINUTE
+BUCKET_SECONDS_SETTING = "spark.railboard.bucketSeconds"
+DEFAULT_BUCKET_SECONDS = 10 * MINUTE
 
 NEAREST = {"previous": -1, "next": 1}
 
@@ -23,11 +26,6 @@ NEAREST = {"previous": -1, "next": 1}
 RUN_ID = ("run_lane", "run_number")
 
 
-def time_bucket(time: Column | str) -> Column:
-    """Give the usual bucket of rows that are ordered by a time."""
-    return period_number(time, BUCKET_SECONDS)
-
-
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -38,8 +36,8 @@ def with_neighbours(
 ) -> DataFrame:
     """Add structs of the ``carry`` columns of each row's neighbours; null beyond the key's ends.
 
-    ``order`` starts with a timestamp, and ``offsets`` names the neighbours. Only rows that satisfy
-    ``keep``, which may mention them, are returned; most others never reach the second shuffle.
+    ``offsets`` names the neighbours. Only rows that satisfy ``keep``, which may mention them, are
+    returned; most others never reach the second shuffle.
     """
     keep = F.lit(True) if keep is None else keep
     reach = max(map(abs, offsets.values()))
@@ -47,13 +45,13 @@ def with_neighbours(
     neighbours = {name: F.lead(F.struct(*carry), n).over(in_bucket) for name, n in offsets.items()}
     behind, ahead = (F.lead(F.lit(True), n, False).over(in_bucket) for n in (-reach, reach))
     local = (
-        rows.withColumn("_bucket", time_bucket(order[0]))
+        _in_buckets(rows, keys, _time_bucket(rows, order[0]), order)
         .withColumns({**neighbours, "_interior": behind & ahead})
         .where(~F.col("_interior") | keep)
     )
     # Rows at the edges of buckets meet in the null bucket, where they are each other's neighbours.
     return (
-        local.withColumn("_bucket", F.when(F.col("_interior"), F.col("_bucket")))
+        _in_buckets(local, keys, F.when(F.col("_interior"), F.col("_bucket")), order)
         .withColumns({name: F.coalesce(name, across) for name, across in neighbours.items()})
         .where(keep)
         .drop("_bucket", "_interior")
@@ -70,9 +68,9 @@ def run_pieces(
 ) -> DataFrame:
     """Find runs of consecutive rows with equal ``state`` and no longer gap between them.
 
-    ``order`` starts with a timestamp. A run comes back as one piece per time bucket, with the
-    keys, ``RUN_ID``, the state, ``started_at``, ``ended_at`` and the aggregates in ``measures``.
-    Grouping the pieces by the keys and ``RUN_ID`` needs no further shuffle.
+    A run comes back as one piece per time bucket, with the keys, ``RUN_ID``, the state,
+    ``started_at``, ``ended_at`` and the aggregates in ``measures``. Grouping the pieces by the keys
+    and ``RUN_ID`` needs no further shuffle.
     """
     time = order[0]
 
@@ -84,7 +82,7 @@ def run_pieces(
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     pieces = (
-        rows.withColumn("_bucket", time_bucket(time))
+        _in_buckets(rows, keys, _time_bucket(rows, time), order)
         .withColumns(
             {
                 "_starts": ~continues(time, time, in_bucket),
@@ -113,28 +111,28 @@ def run_pieces(
 
 
 def with_total_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    bucket: Column,
-    columns: Mapping[str, str],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str]
 ) -> DataFrame:
     """Add sums over a key's earlier rows, 0 for its first. ``columns`` maps new names to inputs."""
 
     def add(carried: Column, local: Column) -> Column:
         return F.zeroifnull(carried) + F.zeroifnull(local)
 
-    return _accumulate(rows, keys, order, bucket, columns, F.sum, add)
+    return _accumulate(rows, keys, order, _time_bucket(rows, order[0]), columns, F.sum, add)
 
 
 def with_greatest_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
     columns: Mapping[str, str],
+    bucket: Column | None = None,
 ) -> DataFrame:
-    """Add maxima over a key's earlier rows, ignoring nulls. ``columns`` maps new names to inputs."""
+    """Add maxima over a key's earlier rows, nulls aside. ``columns`` maps new names to inputs.
+
+    An ``order`` that is not by time needs a ``bucket`` that never decreases along it.
+    """
+    bucket = _time_bucket(rows, order[0]) if bucket is None else bucket
     return _accumulate(rows, keys, order, bucket, columns, F.max, F.greatest)
 
 
@@ -163,6 +161,19 @@ def _accumulate(
     return rows.join(carried_in, [*keys, "_bucket"]).withColumns(accumulated).drop("_bucket")
 
 
+def _time_bucket(rows: DataFrame, time: str) -> Column:
+    seconds = rows.sparkSession.conf.get(BUCKET_SECONDS_SETTING, None) or DEFAULT_BUCKET_SECONDS
+    return period_number(time, int(seconds))
+
+
+def _in_buckets(
+    rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str]
+) -> DataFrame:
+    """Shuffle and sort ahead of a window, so that the structs it builds go through neither."""
+    bucketed = rows.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    return bucketed.sortWithinPartitions(*keys, "_bucket", *order)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

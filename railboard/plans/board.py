@@ -123,12 +123,13 @@ def anomaly_flags(board: DataFrame) -> DataFrame:
 
 def headline_figures(board: DataFrame) -> DataFrame:
     """Sum the board up in one row. An empty board gives zeros."""
+    service_line = F.when(~is_unassigned(), F.col("line_code"))
     return board.agg(
         F.count("*").alias("active_trains"),
         F.count_if(is_stale()).alias("stale_trains"),
         _stale_share().alias("stale_share"),
         labels.percent_label(_stale_share()).alias("stale_share_label"),
-        F.count_distinct(F.when(~is_unassigned(), F.col("line_code"))).alias("service_lines_active"),
+        F.count_distinct(service_line).alias("service_lines_active"),
         F.count_if(is_unassigned()).alias("unassigned_trains"),
     )
 
@@ -153,7 +154,9 @@ def route_reliability(board: DataFrame) -> DataFrame:
 def line_activity(board: DataFrame) -> DataFrame:
     """Count each line's trains by freshness, location and service. The counts overlap."""
     conditions = {**activity_conditions(), "stale_trains": is_stale()}
-    counts = [F.count_if(conditions[name]).cast("int").alias(name) for name in tables.ACTIVITY_COUNTS]
+    counts = [
+        F.count_if(conditions[name]).cast("int").alias(name) for name in tables.ACTIVITY_COUNTS
+    ]
     return board.groupBy("line_code").agg(F.max("line_name").alias("line_name"), *counts)
 
 

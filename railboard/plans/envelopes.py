@@ -68,7 +68,9 @@ def position_messages(responses: DataFrame, settings: Settings = DEFAULT_SETTING
     return (
         _publishable(responses, [POSITION_FEED.name], "record")
         .select(
-            "ingestion_batch_id", "header", F.posexplode(record_texts).alias("record_index", "record")
+            "ingestion_batch_id",
+            "header",
+            F.posexplode(record_texts).alias("record_index", "record"),
         )
         .withColumn("message_key", F.coalesce(non_empty(train_id), "ingestion_batch_id"))
         .select(
@@ -119,7 +121,8 @@ def _publishable(responses: DataFrame, feed_names: Sequence[str], payload_kind:
 
 def _envelope_text(payload_members: Column) -> Column:
     """Splice members that are JSON already into the end of the header object."""
-    return F.concat(F.rtrim("header", F.lit("}")), F.lit(","), payload_members, F.lit("}"))
+    open_header = F.expr("trim(TRAILING '}' FROM header)")
+    return F.concat(open_header, F.lit(","), payload_members, F.lit("}"))
 
 
 def open_position_envelopes(messages: DataFrame) -> DataFrame:
@@ -176,7 +179,7 @@ def dead_letters(opened: DataFrame) -> DataFrame:
 
 
 def position_log_rows(opened: DataFrame) -> DataFrame:
-    """Shape accepted train messages for the raw log: the whole envelope is the body of one record."""
+    """Shape accepted train messages for the raw log: each envelope is the body of one record."""
     return _log_rows(
         opened,
         F.lit(POSITION_FEED.name).alias("source_name"),

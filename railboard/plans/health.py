@@ -15,7 +15,7 @@ from railboard.functions.validity import (
 )
 from railboard.operators.keyed import last_per_key
 from railboard.operators.listings import top_listing
-from railboard.operators.sequences import RUN_ID, run_pieces, time_bucket, with_greatest_before
+from railboard.operators.sequences import RUN_ID, run_pieces, with_greatest_before
 from railboard.plans.bronze import RESPONSE_ORDER, distinct_responses, response_summaries
 from railboard.settings import DEFAULT_SETTINGS, STALE_AFTER_SECONDS, Settings
 
@@ -64,7 +64,7 @@ def health_history(raw_log: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     earlier = {f"earlier_{feed}": feed for feed in FEED_NAMES}
     in_force = F.array(*[F.coalesce(feed, carried) for carried, feed in earlier.items()])
     return (
-        with_greatest_before(timeline, [], ["observed_at"], time_bucket("observed_at"), earlier)
+        with_greatest_before(timeline, [], ["observed_at"], earlier)
         .where(F.isnotnull(POSITION_FEED.name))
         .select("observed_at", F.inline(in_force))
         .where("source_name IS NOT NULL")
@@ -85,7 +85,7 @@ def recent_health(history: DataFrame, limit: int = RECENT_ROWS) -> DataFrame:
 
 
 def outages(responses: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
-    """Find the gaps above the threshold between one feed's usable responses, and what fell in them."""
+    """Find the long gaps between one feed's usable responses, and count the failures in them."""
     outcome = F.col("outcome")
     outcomes = distinct_responses(
         responses.select("source_name", *RESPONSE_ORDER, response_outcome().alias("outcome"))
@@ -100,9 +100,7 @@ def outages(responses: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS
         for name in ("http_errors", "unreadable_responses")
     ]
     return (
-        with_greatest_before(
-            moments, [], ["fetched_at"], time_bucket("fetched_at"), {"started_at": "usable_at"}
-        )
+        with_greatest_before(moments, [], ["fetched_at"], {"started_at": "usable_at"})
         .groupBy("started_at")
         .agg(
             F.max("usable_at").alias("ended_at"),

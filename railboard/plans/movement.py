@@ -56,7 +56,9 @@ def stays(
     Only stays at the places that satisfy ``where`` are returned, with their matched ``track_num``,
     ``seq_num`` and ``route_columns``. All other places count as one, which keeps shuffles small.
     """
-    place = F.struct("circuit_id", "line_code", "direction_num", "track_num", "seq_num", *route_columns)
+    place = F.struct(
+        "circuit_id", "line_code", "direction_num", "track_num", "seq_num", *route_columns
+    )
     pieces = run_pieces(
         match_circuits(sightings(reports), routes, route_columns).withColumn(
             "place", F.when(where, place)

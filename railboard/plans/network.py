@@ -36,7 +36,7 @@ class Network(NamedTuple):
 
 
 def adjacent_stations(routes: DataFrame) -> DataFrame:
-    """Add each route circuit's ``previous_station_code``, ``next_station_code`` and ``next_seq_num``.
+    """Add each circuit's ``previous_station_code``, ``next_station_code`` and ``next_seq_num``.
 
     A station is its own previous station. Circuits may share a ``seq_num``, hence the range
     frames. Looking ahead sorts backwards, as Spark rescans a frame with an open end for every row.

@@ -12,7 +12,7 @@ from railboard.functions.times import HOUR, MINUTE, period_start, seconds_betwee
 from railboard.functions.validity import MISSING_CIRCUIT_ID, MISSING_TRAIN_ID, validation_error
 from railboard.operators.keyed import absent_from
 from railboard.operators.percentiles import exact_percentiles
-from railboard.operators.sequences import time_bucket, with_greatest_before
+from railboard.operators.sequences import with_greatest_before
 from railboard.plans.dimensions import DIMENSIONS, rejected_records, snapshot_records
 from railboard.plans.network import Network
 from railboard.settings import STALE_AFTER_SECONDS
@@ -30,9 +30,9 @@ def load_ledger(reports: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("observed_at"),
         period_start(F.max("fetched_at"), MINUTE).alias("window_start"),
     )
-    return with_greatest_before(
-        loads, [], ["loaded_at"], time_bucket("loaded_at"), {"reached": "window_start"}
-    ).selectExpr(*loads.columns, "coalesce(reached > window_start, false) AS rewrites_past")
+    rewrites_past = F.coalesce(F.col("reached") > F.col("window_start"), F.lit(False))
+    compared = with_greatest_before(loads, [], ["loaded_at"], {"reached": "window_start"})
+    return compared.select(*loads.columns, rewrites_past.alias("rewrites_past"))
 
 
 def lag_by_minute(reports: DataFrame, late_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
@@ -107,7 +107,7 @@ def duplicate_rate(reports: DataFrame) -> DataFrame:
 
 
 def constraint_violations(reports: DataFrame, snapshots: DataFrame, network: Network) -> DataFrame:
-    """List what breaks the uniqueness, required-value and lineage rules, which Parquet cannot hold."""
+    """List what breaks the uniqueness, required-value and lineage rules. Parquet enforces none."""
 
     def violations(rows: DataFrame, feed: str, rule: str, *parts: Column | str) -> DataFrame:
         row_ref = F.concat_ws(":", *parts).alias("row_ref")

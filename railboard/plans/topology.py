@@ -27,7 +27,8 @@ def station_complexes(stations: DataFrame) -> DataFrame:
     codes = stations.select("station_code")
     links = (
         stations.selectExpr(
-            "station_code AS source", "explode(array(station_together_1, station_together_2)) AS target"
+            "station_code AS source",
+            "explode(array(station_together_1, station_together_2)) AS target",
         )
         .where("target != ''")
         .join(codes.toDF("target"), "target", "left_semi")
@@ -61,10 +62,11 @@ def fastest_journeys(
     def station_code(name: str) -> Column:
         return F.substr(name, F.lit(len(_STATION) + 1))
 
+    start, end = node(_STATION, "from_station_code"), node(_STATION, "to_station_code")
     platform, concourse = node(_STATION, "station_code"), node(_CONCOURSE, "complex_code")
     interchanges = complexes.where("platforms > 1")
     edges = (
-        legs.select(node(_STATION, "from_station_code"), node(_STATION, "to_station_code"), "leg_seconds")
+        legs.select(start, end, "leg_seconds")
         .union(interchanges.select(platform, concourse, F.lit(float(walk_seconds))))
         .union(interchanges.select(concourse, platform, F.lit(0.0)))
     )
@@ -132,7 +134,7 @@ def circuit_anchors(
         ).agg(F.count("*").alias("sightings"))
     )
     steps = (
-        passages.select("circuit_id", F.explode(F.array("came_from", "went_to")).alias("to"), "sightings")
+        passages.withColumn("to", F.explode(F.array("came_from", "went_to")))
         .where("to IS NOT NULL")
         .groupBy("circuit_id", "to")
         .agg(F.sum("sightings").alias("moves"))

@@ -7,7 +7,7 @@ from railboard.functions.times import MINUTE, period_start, seconds_between
 from railboard.operators.sequences import with_greatest_before
 from railboard.plans.envelopes import accepted, open_position_envelopes
 
-_OFFSETS_PER_BUCKET = 100_000
+_OFFSETS_PER_BUCKET = 20_000
 
 
 def partition_throughput(messages: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def out_of_order_messages(messages: DataFrame) -> DataFrame:
             keyed.select("partition_num", "message_offset", "message_key", "fetched_at"),
             ["partition_num", "message_key"],
             ["message_offset"],
-            F.expr(f"message_offset DIV {_OFFSETS_PER_BUCKET}"),
             {"newest_before": "fetched_at"},
+            bucket=F.expr(f"message_offset DIV {_OFFSETS_PER_BUCKET}"),
         )
         .where("fetched_at < newest_before")
         .select(

@@ -9,7 +9,7 @@ from railboard import feeds, tables
 from railboard.jobs import batch, serving
 from railboard.plans import board, events, history
 from railboard.plans.network import with_line
-from railboard.queries.workspace import contents, new_store, store_with_network
+from railboard.queries.workspace import new_store, store_with_network
 from railboard.session import checkpointed, run_together
 from railboard.settings import STALE_AFTER_SECONDS
 from railboard.sources.database import Database

@@ -10,11 +10,13 @@ REPORT_CLOCK = "SELECT max(fetched_at) FROM position_reports"
 
 ACTIVITY_MEASURES = """max(line_name) AS line_name, count(*)::INT AS active_trains,
     (count(*) FILTER (freshness_status = 'stale'))::INT AS stale_trains,
-    (count(*) FILTER (current_location = 'Location unavailable'))::INT AS location_unavailable_trains,
+    (count(*) FILTER (current_location = 'Location unavailable'))::INT
+        AS location_unavailable_trains,
     (count(*) FILTER (service_status = 'Normal'))::INT AS normal_service_trains,
     (count(*) FILTER (service_status = 'NoPassengers'))::INT AS no_passenger_trains"""
 
-FRESHNESS = f"if({elapsed('fetched_at', 'refreshed_at')} > 45, 'stale', 'fresh') AS freshness_status"
+_AGE = elapsed("fetched_at", "refreshed_at")
+FRESHNESS = f"if({_AGE} > 45, 'stale', 'fresh') AS freshness_status"
 NEWEST_FIRST = "fetched_at DESC, ingestion_batch_id DESC, record_index DESC NULLS LAST"
 
 
@@ -99,7 +101,8 @@ SELECT train_id, line_code, last_seen_at, freshness_status = 'stale' AS is_stale
 FROM ({CURRENT_TRAIN_BOARD}) WHERE anomalies > 0
 """
 
-_TRAIN_COUNTS = "count(*) AS active_trains, count(*) FILTER (freshness_status = 'stale') AS stale_trains"
+_TRAIN_COUNTS = """count(*) AS active_trains,
+    count(*) FILTER (freshness_status = 'stale') AS stale_trains"""
 
 BOARD_KPIS = f"""
 SELECT {_TRAIN_COUNTS}, stale_trains / greatest(active_trains, 1) AS stale_share,

@@ -37,7 +37,8 @@ def segment_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = checkpointed(movement.segment_runs(inputs.reports(), inputs.routes()))
     path = new_work_folder(spark, "segment-time-model")
     SegmentTimeModel.fit(runs.where(F.col("arrived_at") < cutover())).save(path)
-    predicted = SegmentTimeModel.load(spark, path).predict(runs.where(F.col("departed_at") >= cutover()))
+    departures = runs.where(F.col("departed_at") >= cutover())
+    predicted = SegmentTimeModel.load(spark, path).predict(departures)
     return predicted.drop("arrived_at", "track_num", "circuits", "planned_circuits")
 
 
@@ -75,7 +76,7 @@ def missing_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movement_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn normal movement from all history, and flag trips with jumps, ghosts or unusual stops."""
+    """Learn normal movement from all history, and flag trips with jumps, ghosts or long stops."""
     inputs = Inputs(spark, data_dir)
     steps = checkpointed(sighting_steps(inputs.reports(), inputs.routes()))
     path = new_work_folder(spark, "movement-model")

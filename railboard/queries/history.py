@@ -14,7 +14,9 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(tables.FEED_HEALTH, health.health_readings(newest)).orderBy("source_name")
 
 
-def feed_health_history(spark: SparkSession, data_dir: str, newest_first: bool = False) -> DataFrame:
+def feed_health_history(
+    spark: SparkSession, data_dir: str, newest_first: bool = False
+) -> DataFrame:
     """Backfill, store and list every feed's health at each position poll."""
     rows = _feed_history(Inputs(spark, data_dir))
     return health.health_series(stored(tables.FEED_HISTORY, rows), newest_first)
@@ -25,7 +27,9 @@ def recent_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.recent_health(_feed_history(Inputs(spark, data_dir)))
 
 
-def line_activity_history(spark: SparkSession, data_dir: str, newest_first: bool = False) -> DataFrame:
+def line_activity_history(
+    spark: SparkSession, data_dir: str, newest_first: bool = False
+) -> DataFrame:
     """Backfill, store and list the per-minute line history, sampling the board at every poll."""
     inputs = Inputs(spark, data_dir)
     rows = history.line_history(inputs.reports(), inputs.network())

@@ -11,7 +11,7 @@ _MATCH = ("match_kind", "track_num", "seq_num", "station_code")
 
 
 def circuit_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every report on a route: on its own track if possible, else on any track of its line."""
+    """Place every report on a route: on its own track if possible, else on any of its line."""
     inputs = Inputs(spark, data_dir)
     return network.match_circuits(inputs.reports(), inputs.routes()).select("report_id", *_MATCH)
 

@@ -15,8 +15,8 @@ POINT_IN_TIME_CIRCUIT_MATCH = f"""
 WITH snapshots AS (FROM ({USABLE_SNAPSHOTS}) WHERE source_name = 'standard_routes'),
 routes AS MATERIALIZED ({snapshot_routes("FROM snapshots")}),
 dated AS (
-    SELECT *, (SELECT arg_min(source_batch_id, age) FROM snapshots s WHERE s.fetched_at <= p.fetched_at)
-                  AS route_batch_id
+    SELECT *, (SELECT arg_min(source_batch_id, age) FROM snapshots s
+               WHERE s.fetched_at <= p.fetched_at) AS route_batch_id
     FROM position_reports p
 )
 SELECT report_id, route_batch_id, match_kind, track_num, seq_num, station_code
@@ -88,7 +88,8 @@ WITH RECURSIVE complexes AS MATERIALIZED ({STATION_COMPLEXES}), ways AS MATERIAL
     SELECT from_station_code AS a, to_station_code AS b, median(run_seconds) AS took
     FROM ({SEGMENT_RUNS}) GROUP BY 1, 2
     UNION ALL
-    SELECT s.station_code, t.station_code, 120 FROM complexes s JOIN complexes t USING (complex_code)
+    SELECT s.station_code, t.station_code, 120
+    FROM complexes s JOIN complexes t USING (complex_code)
 ), best(a, b, took) USING KEY (a, b) AS (
     SELECT DISTINCT a, a, 0::DOUBLE FROM ways
     UNION ALL

@@ -23,7 +23,7 @@ def benchmark_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def micro_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every load with the time that stamps its history, and flag loads that rewrite the past."""
+    """List every load with the time that stamps its history, flagging any that rewrite the past."""
     return quality.load_ledger(Inputs(spark, data_dir).reports())
 
 

@@ -82,7 +82,8 @@ FROM ({POSITION_EVENTS_LOAD}) GROUP BY 1, 2
 
 DUPLICATE_EVENT_RATE = f"""
 SELECT {floored("loaded_at", 3600)} AS hour_start, count(*) AS reports,
-       count(*) FILTER (is_repeat) AS duplicates, count(*) FILTER (differs) AS conflicting_duplicates,
+       count(*) FILTER (is_repeat) AS duplicates,
+       count(*) FILTER (differs) AS conflicting_duplicates,
        duplicates / reports AS duplicate_rate
 FROM (SELECT loaded_at, row_number() OVER w > 1 AS is_repeat,
              service_type IS DISTINCT FROM first_value(service_type) OVER w
@@ -97,7 +98,8 @@ SELECT started_at, ended_at, {elapsed("started_at", "ended_at")} AS outage_secon
        count(*) FILTER (response_status < 400) AS unreadable_responses
 FROM (SELECT fetched_at AS started_at, lead(fetched_at) OVER (ORDER BY fetched_at) AS ended_at
       FROM position_responses WHERE {IS_USABLE})
-LEFT JOIN (SELECT DISTINCT * FROM position_responses) ON fetched_at > started_at AND fetched_at < ended_at
+LEFT JOIN (SELECT DISTINCT * FROM position_responses)
+    ON fetched_at > started_at AND fetched_at < ended_at
 WHERE outage_seconds > 45 GROUP BY 1, 2
 """
 

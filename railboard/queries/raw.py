@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard import feeds, tables
-from railboard.functions.validity import response_outcome
 from railboard.jobs import publish, steps
 from railboard.plans import bronze, envelopes
 from railboard.queries.workspace import new_store
@@ -21,10 +20,13 @@ _CONTENT = ("record_count", "content_hash")
 
 
 def landed_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all responses as JSON lines, read them back, and say which may go on to silver."""
+    """Land all responses as JSON lines, read them back, and store the usable ones apart."""
     folder = new_work_folder(spark, "landing")
     write_landed_responses(Inputs(spark, data_dir).responses(), folder)
-    return read_landed_responses(spark, folder).withColumn("outcome", response_outcome())
+    store = new_store(spark)
+    with store.load("screen_responses") as load:
+        load.append(tables.SCREENED_RESPONSES, read_landed_responses(spark, folder))
+    return store.read(tables.SCREENED_RESPONSES)
 
 
 def bronze_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,12 @@ def bronze_position_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.load("land_position_messages") as load:
         load.append(tables.BRONZE, envelopes.position_log_rows(opened))
     return store.read(tables.BRONZE).select(
-        "partition_num", "message_offset", *_REQUEST, "response_body", *_CONTENT, "ingestion_batch_id"
+        "partition_num",
+        "message_offset",
+        *_REQUEST,
+        "response_body",
+        *_CONTENT,
+        "ingestion_batch_id",
     )
 
 

@@ -72,7 +72,8 @@ FROM ({_JUDGED_POSITION_MESSAGES}) WHERE reason IS NOT NULL
 BRONZE_POSITION_ENVELOPES = f"""
 SELECT partition_num, message_offset, fetched_at, response_status, endpoint AS request_url,
        coalesce(to_json(map_from_entries(list_sort(map_entries(
-           (envelope -> 'request_params')::MAP(VARCHAR, VARCHAR)))))::VARCHAR, '{{}}') AS request_params,
+           (envelope -> 'request_params')::MAP(VARCHAR, VARCHAR)))))::VARCHAR, '{{}}')
+               AS request_params,
        message_value AS response_body, 1 AS record_count, content_hash, ingestion_batch_id
 FROM ({ACCEPTED_POSITION_MESSAGES})
 """

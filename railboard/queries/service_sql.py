@@ -6,8 +6,9 @@ from railboard.queries.sql_text import DISPLAY_LINE, IS_VALID, SIGHTINGS, elapse
 _HOUR = floored("fetched_at", 3600)
 
 _STAYS = f"""
-SELECT train_id, min(fetched_at) AS arrived_at, max(fetched_at) AS departed_at, line_code, track_num,
-       seq_num, station_code, count(*) AS sightings, max(seconds_at_location) AS dwell_seconds
+SELECT train_id, min(fetched_at) AS arrived_at, max(fetched_at) AS departed_at, line_code,
+       track_num, seq_num, station_code, count(*) AS sightings,
+       max(seconds_at_location) AS dwell_seconds
 FROM ({numbered_runs("circuit_id, line_code, direction_num", 45)})
 GROUP BY train_id, run, line_code, track_num, seq_num, station_code
 """
@@ -28,8 +29,9 @@ WHERE b.line_code = a.line_code AND b.track_num = a.track_num
 """
 
 TRAIN_TRIPS = f"""
-SELECT train_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, line_code, direction_num,
-       destination_station_code, count(*) AS sightings, count(DISTINCT circuit_id) AS circuits,
+SELECT train_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, line_code,
+       direction_num, destination_station_code, count(*) AS sightings,
+       count(DISTINCT circuit_id) AS circuits,
        arg_min(station_code, fetched_at) FILTER (station_code <> '') AS first_station_code,
        arg_max(station_code, fetched_at) FILTER (station_code <> '') AS last_station_code
 FROM ({numbered_runs("line_code, direction_num, destination_station_code", 300)})
@@ -70,7 +72,8 @@ SELECT *, rank() OVER (ORDER BY held_visits DESC) AS hotspot_rank FROM (
 """
 
 TRAIN_BUNCHING = f"""
-SELECT fetched_at, train_id, line_code, track_num, seq_num, lead(train_id) OVER w AS leader_train_id,
+SELECT fetched_at, train_id, line_code, track_num, seq_num,
+       lead(train_id) OVER w AS leader_train_id,
        lead(seq_num) OVER w - seq_num AS gap_circuits
 FROM ({matched(SIGHTINGS)}) WHERE match_kind <> 'none'
 WINDOW w AS (PARTITION BY fetched_at, line_code, track_num ORDER BY seq_num, train_id)
@@ -81,7 +84,8 @@ TRAIN_COUNT_VARIANCE = f"""
 WITH polls AS (
     SELECT DISTINCT ingestion_batch_id, fetched_at, {_HOUR} AS hour_start FROM position_reports
 ), counts AS (
-    SELECT ingestion_batch_id, fetched_at, {DISPLAY_LINE} AS line_code, count(DISTINCT train_id) AS n
+    SELECT ingestion_batch_id, fetched_at, {DISPLAY_LINE} AS line_code,
+           count(DISTINCT train_id) AS n
     FROM position_reports WHERE {IS_VALID} GROUP BY 1, 2, 3
 )
 SELECT hour_start, line_code, count(*) AS polls, min(coalesce(n, 0)) AS min_trains,
@@ -94,8 +98,8 @@ GROUP BY 1, 2
 
 DISRUPTION_CLUSTERS = f"""
 WITH RECURSIVE held AS (
-    SELECT row_number() OVER (ORDER BY arrived_at, train_id) AS n, train_id, arrived_at AS started_at,
-           departed_at AS ended_at, line_code, track_num, seq_num
+    SELECT row_number() OVER (ORDER BY arrived_at, train_id) AS n, train_id,
+           arrived_at AS started_at, departed_at AS ended_at, line_code, track_num, seq_num
     FROM ({_STAYS}) WHERE seq_num IS NOT NULL AND dwell_seconds >= 120
 ), links AS (
     SELECT a.n AS a, b.n AS b FROM held a JOIN held b USING (line_code, track_num)

@@ -95,7 +95,8 @@ def _updated(dimension: dimensions.Dimension, rows: DataFrame, responses: DataFr
         load.replace(dimension.table, rows)
     own = responses.where(F.col("source_name") == dimension.feed.name)
     with store.load("update_dimension") as load:
-        steps.update_dimensions(load, checkpointed(bronze.newest_usable_responses(own)), [dimension])
+        newest = checkpointed(bronze.newest_usable_responses(own))
+        steps.update_dimensions(load, newest, [dimension])
     return contents(store, dimension.table)
 
 

@@ -64,7 +64,8 @@ EVENTS_REBUILD_FROM_BRONZE = f"""
 SELECT DISTINCT ON (event_hash) * FROM (
     SELECT event_hash, 'response' AS shape, * EXCLUDE (event_hash) FROM ({EVENTS_FROM_SNAPSHOTS})
     UNION ALL
-    SELECT event_hash, 'envelope', * EXCLUDE (event_hash, appended_at, partition_num, message_offset)
+    SELECT event_hash, 'envelope',
+           * EXCLUDE (event_hash, appended_at, partition_num, message_offset)
     FROM ({ENVELOPE_EVENTS})
 ) ORDER BY shape DESC
 """

@@ -51,7 +51,7 @@ def _consume_positions(store: Store, replay: Replay) -> Store:
 
 
 def reference_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the snapshot topics into a store of the recorded trains, and show the relabelled board."""
+    """Consume the snapshot topics into a store of the recorded trains, and show the new board."""
     inputs = Inputs(spark, data_dir)
     reports = inputs.reports()
     store = new_store(spark)
@@ -106,7 +106,9 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the message stream into events, storing each once however late it is redelivered."""
     store, replay = new_store(spark), replay_messages(Inputs(spark, data_dir).position_messages())
     play((replay, trains.start_event_stream(replay.stream, store)))
-    return store.read(tables.EVENTS).select("event_hash", "partition_num", "message_offset", *EVENT_VALUES)
+    return store.read(tables.EVENTS).select(
+        "event_hash", "partition_num", "message_offset", *EVENT_VALUES
+    )
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +141,12 @@ def stream_station_last_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return trains.read_platform_view(store.snapshot(), inputs.routes())
 
 
-def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when invalid, repeated or late reports exceed their limits in a sliding five minutes."""
+def stream_quality_alerts(
+    spark: SparkSession, data_dir: str, limits: delivery.QualityLimits = delivery.DEFAULT_LIMITS
+) -> DataFrame:
+    """Alert when invalid, repeated or late reports pass their limits in a sliding period."""
     store, replay = new_store(spark), replay_reports(Inputs(spark, data_dir).reports())
-    play((replay, delivery.start_quality_alerts(replay.stream, store)))
+    play((replay, delivery.start_quality_alerts(replay.stream, store, limits)))
     return delivery.read_quality_alerts(store.snapshot())
 
 

@@ -24,7 +24,9 @@ FROM (SELECT {_ARRIVAL_HOUR} AS taken_at, max(fetched_at) AS observed_at
 """
 
 POSITION_STREAM_LINE_HISTORY = sampled_history(
-    f"SELECT *, {_ARRIVAL_HOUR} AS known_at FROM ({ENVELOPE_EVENTS})", _HOURLY_BATCHES, _LATER_ARRIVAL
+    f"SELECT *, {_ARRIVAL_HOUR} AS known_at FROM ({ENVELOPE_EVENTS})",
+    _HOURLY_BATCHES,
+    _LATER_ARRIVAL,
 )
 
 POSITION_STREAM_FEED_HISTORY = f"""
@@ -65,7 +67,8 @@ FROM position_reports WHERE {IS_VALID} GROUP BY 1, 3
 STREAM_STATION_LAST_TRAIN = f"""
 SELECT line_code, track_num, station_code, train_id, destination_station_code,
        fetched_at AS last_train_at, {elapsed("fetched_at", f"({REPORT_CLOCK})")} AS seconds_since
-FROM (SELECT DISTINCT line_code, track_num, station_code FROM route_circuits WHERE station_code <> '')
+FROM (SELECT DISTINCT line_code, track_num, station_code FROM route_circuits
+      WHERE station_code <> '')
 LEFT JOIN (SELECT DISTINCT ON (line_code, track_num, station_code) *
            FROM ({matched("FROM position_reports")}) WHERE {IS_VALID}
            ORDER BY fetched_at DESC, report_id) USING (line_code, track_num, station_code)
@@ -90,7 +93,8 @@ SELECT ingestion_batch_id, min(fetched_at) AS fetched_at, count(*) AS messages,
        (count(DISTINCT record_index) FILTER (awaited))::INT AS received_records,
        received_records >= expected_records AS is_complete,
        if(is_complete, max(arrived_at) FILTER (awaited), NULL) AS completed_at
-FROM (SELECT *, coalesce(max(record_count) OVER (PARTITION BY ingestion_batch_id), 0) AS expected_records,
+FROM (SELECT *, coalesce(max(record_count) OVER (PARTITION BY ingestion_batch_id), 0)
+                    AS expected_records,
              record_index BETWEEN 0 AND expected_records - 1 AS awaited,
              min(appended_at) OVER (PARTITION BY ingestion_batch_id, record_index) AS arrived_at
       FROM ({ACCEPTED_POSITION_MESSAGES}))

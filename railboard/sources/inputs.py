@@ -52,7 +52,7 @@ class Inputs:
 
     def position_responses(self) -> DataFrame:
         """Landed polls of the position feed."""
-        return self._json_table("position_responses", "ingestion_batch_id")
+        return self._spread(self.table("position_responses"))
 
     def reference_responses(self) -> DataFrame:
         """Landed snapshots of lines, stations and routes."""
@@ -64,7 +64,7 @@ class Inputs:
 
     def position_messages(self) -> DataFrame:
         """The log of the position topic."""
-        return self._json_table("position_messages", "partition_num", "message_offset")
+        return self._spread(self.table("position_messages"), "partition_num", "message_offset")
 
     def reference_messages(self) -> DataFrame:
         """The logs of the three snapshot topics."""
@@ -82,10 +82,9 @@ class Inputs:
     def network(self) -> Network:
         return Network(self.lines(), self.stations(), self.routes())
 
-    def _json_table(self, name: str, *key: str) -> DataFrame:
-        """Spread a small table over the cores for parsing. A large one is never shuffled."""
-        rows = self.table(name)
+    def _spread(self, rows: DataFrame, *unique_key: str) -> DataFrame:
+        """Spread a small table evenly over the cores. A large one is never shuffled for this."""
         cores = self._spark.sparkContext.defaultParallelism
         if files_fit(self._spark, rows.inputFiles(), cores * _SPREAD_BELOW_BYTES_PER_CORE):
-            return rows.repartition(cores, *key)
+            return rows.repartition(cores, *unique_key)
         return rows

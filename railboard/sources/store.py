@@ -124,7 +124,8 @@ class Load(Snapshot):
         touched = {_partition_of(folder) for folder in new_folders}
         if any(_partition_of(folder) in touched for folder in stored_folders):
             incoming = self._read_folders(table, new_folders)
-            self.replace(table, absent_from(self.read(table, touched), incoming, table.key), touched)
+            kept = absent_from(self.read(table, touched), incoming, table.key)
+            self.replace(table, kept, touched)
         self.manifest.folders[table.name] = self.folders(table) + new_folders
 
     def drop(self, table: Table, partitions: Collection[str]) -> None:
@@ -156,7 +157,7 @@ class Load(Snapshot):
             absent["load_number"] = str(self.manifest.load_number)
         columns = {**table.columns, **table.lineage}
         return rows.selectExpr(
-            *[f"CAST({absent.get(name, name)} AS {kind}) AS {name}" for name, kind in columns.items()]
+            [f"CAST({absent.get(name, name)} AS {kind}) {name}" for name, kind in columns.items()]
         )
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

@@ -38,8 +38,8 @@ class FolderTopics:
     def publish(self, messages: DataFrame) -> None:
         """Offsets rise with row order but have gaps, so that all tasks can write at once."""
         stored = self.read()
-        last_offset = stored.agg(F.max("message_offset")).first()[0] if stored.inputFiles() else None
-        first_offset = 0 if last_offset is None else last_offset + 1
+        next_offset = F.zeroifnull(F.max("message_offset") + 1)
+        first_offset = stored.agg(next_offset).first()[0] if stored.inputFiles() else 0
         logged = messages.withColumns(
             {
                 "message_offset": F.monotonically_increasing_id() + first_offset,

@@ -3,7 +3,7 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,13 +11,18 @@ from railboard.functions.fingerprints import EVENT_IDENTITY
 from railboard.functions.times import MINUTE, gap_exceeds, period_number, utc_date
 from railboard.functions.validity import is_valid_position
 from railboard.jobs import steps
-from railboard.operators.broadcasts import broadcast_by_measured_size
+from railboard.operators.broadcasts import broadcast_by_measured_size, for_skewed_join
 from railboard.plans import envelopes
 from railboard.settings import STALE_AFTER_SECONDS
 from railboard.sources.store import Load, Snapshot, Store
 from railboard.streaming.sink import Trigger, cached, start_loading
 from railboard.tables import RECORD_COLUMNS, Partition, Table, by_date
 
+
+def _minute_start(minute_number: Column) -> Column:
+    return F.timestamp_seconds(minute_number * MINUTE)
+
+
 DELIVERIES = Table(
     "silver_deliveries",
     {
@@ -26,7 +31,7 @@ DELIVERIES = Table(
         "is_late": "boolean",
     },
     partition_by=(
-        Partition("load_date", "date", lambda: utc_date(F.timestamp_seconds(F.col("minute") * MINUTE))),
+        Partition("load_date", "date", lambda: utc_date(_minute_start(F.col("minute")))),
     ),
 )
 QUALITY_RATES = Table(
@@ -115,12 +120,13 @@ def _load_quality_rates(load: Load, reports: DataFrame, limits: QualityLimits) -
     if first is None:
         return
     reach = (first - limits.period_minutes + 1, last + limits.period_minutes - 1)
-    dates = [utc_date(F.timestamp_seconds(F.lit(minute * MINUTE))) for minute in reach]
+    dates = [utc_date(_minute_start(F.lit(minute).cast("bigint"))) for minute in reach]
     nearby = load.read(DELIVERIES).where(
         F.col("load_date").between(*dates) & F.col("minute").between(*reach)
     )
     periods = _period_totals(nearby, limits.period_minutes)
-    load.upsert(QUALITY_RATES, _rates(periods.where(F.col("start").between(reach[0], last)), limits))
+    changed = periods.where(F.col("start").between(reach[0], last))
+    load.upsert(QUALITY_RATES, _rates(changed, limits))
 
 
 def _period_totals(deliveries: DataFrame, period_minutes: int) -> DataFrame:
@@ -149,7 +155,7 @@ def _period_totals(deliveries: DataFrame, period_minutes: int) -> DataFrame:
 
 
 def _rates(periods: DataFrame, limits: QualityLimits) -> DataFrame:
-    affected = {"invalid_rate": "invalid", "duplicate_rate": "reports - events", "late_rate": "late"}
+    affected = dict(invalid_rate="invalid", duplicate_rate="reports - events", late_rate="late")
     metrics = [
         F.struct(
             F.lit(metric).alias("metric"),
@@ -160,8 +166,8 @@ def _rates(periods: DataFrame, limits: QualityLimits) -> DataFrame:
     ]
     return (
         periods.select(
-            F.timestamp_seconds(F.col("start") * MINUTE).alias("window_start"),
-            F.timestamp_seconds((F.col("start") + limits.period_minutes) * MINUTE).alias("window_end"),
+            _minute_start(F.col("start")).alias("window_start"),
+            _minute_start(F.col("start") + limits.period_minutes).alias("window_end"),
             "reports",
             F.inline(F.array(*metrics)),
         )
@@ -174,11 +180,13 @@ def start_poll_completeness(
     messages: DataFrame, store: Store, checkpoint: str | None = None, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep, for every poll, whether all of its train messages have arrived, and when."""
-    return start_loading(messages, store, "poll_completeness", _load_poll_status, checkpoint, trigger)
+    return start_loading(
+        messages, store, "poll_completeness", _load_poll_status, checkpoint, trigger
+    )
 
 
 def _load_poll_status(load: Load, messages: DataFrame) -> None:
-    """File each message under the day on which its poll first showed, and judge those polls again."""
+    """File each message under the day its poll first showed, and judge those polls again."""
     key = list(POLL_STATUS.key)
     headers = envelopes.accepted(envelopes.open_position_envelopes(messages)).select(
         "envelope.ingestion_batch_id",
@@ -188,31 +196,39 @@ def _load_poll_status(load: Load, messages: DataFrame) -> None:
         "appended_at",
     )
     with cached(headers) as receipts:
-        polls = broadcast_by_measured_size(receipts.groupBy(*key).agg(F.min("appended_at").alias("now")))
-        known = load.read(POLL_STATUS).join(polls, key, "left_semi").select(*key, "opened_at")
-        opened = polls.join(known, key, "left").select(*key, F.coalesce("opened_at", "now").alias("opened_at"))
-        stored = steps.append_and_reread(load, POLL_RECEIPTS, receipts.join(opened, key), key)
+        polls = receipts.groupBy(*key).agg(F.min("appended_at").alias("first_in_batch"))
+        poll_ids = broadcast_by_measured_size(polls.select(*key))
+        known = load.read(POLL_STATUS).join(poll_ids, key, "left_semi")
+        opened = polls.join(known, key, "left").select(
+            *key, F.coalesce("opened_at", "first_in_batch").alias("opened_at")
+        )
+        filed = receipts.join(for_skewed_join(opened), key)
+        stored = steps.append_and_reread(load, POLL_RECEIPTS, filed, key)
     load.upsert(POLL_STATUS, _poll_status(stored))
 
 
 def _poll_status(receipts: DataFrame) -> DataFrame:
-    polls = receipts.groupBy("ingestion_batch_id").agg(
+    summary = F.struct(
+        "ingestion_batch_id",
         F.min("opened_at").alias("opened_at"),
         F.min("fetched_at").alias("fetched_at"),
         F.count("*").alias("messages"),
         F.zeroifnull(F.max("record_count")).alias("expected_records"),
     )
+    polls = receipts.groupBy("ingestion_batch_id").agg(summary.alias("poll"))
     arrivals = receipts.groupBy("ingestion_batch_id", "record_index").agg(
         F.min("appended_at").alias("arrived_at")
     )
-    awaited = F.expr("IF(record_index >= 0 AND record_index < expected_records, arrived_at, NULL)")
-    is_complete = F.count(awaited) >= F.col("expected_records")
+    expected = F.col("poll.expected_records")
+    awaited = F.when(F.col("record_index").between(0, expected - 1), F.col("arrived_at"))
+    is_complete = F.count(awaited) >= expected
     return (
-        arrivals.join(polls, "ingestion_batch_id")
-        .groupBy(*polls.columns)
+        arrivals.join(for_skewed_join(polls), "ingestion_batch_id")
+        .groupBy("poll")
         .agg(
             F.count(awaited).alias("received_records"),
             is_complete.alias("is_complete"),
             F.when(is_complete, F.max(awaited)).alias("completed_at"),
         )
+        .select("poll.*", "*")
     )

@@ -30,7 +30,7 @@ def start_position_stream(
     checkpoint: str | None = None,
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Keep the raw log, events, board, feed health and both histories current from train messages."""
+    """Keep the raw log, events, board, feed health and histories current from train messages."""
     load_batch = partial(load_position_messages, settings=settings)
     return start_loading(messages, store, "positions", load_batch, checkpoint, trigger)
 

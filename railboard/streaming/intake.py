@@ -1,5 +1,6 @@
 """Letting messages into a store, each offset once."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -31,13 +32,13 @@ def admit(load: Load, opened: DataFrame) -> Intake:
     """
     last_offsets = load.manifest.last_offsets
     partitions = _partition_summaries(opened)
-    if any(row.first_offset <= last_offsets.get(row.name, row.first_offset - 1) for row in partitions):
+    if any(row.first_offset <= last_offsets.get(row.name, -math.inf) for row in partitions):
         key = list(tables.MESSAGE_POSITION)
-        offsets = min(row.first_offset for row in partitions), max(row.last_offset for row in partitions)
-        stored = load.read(tables.BRONZE).select(*key).union(load.read(tables.DEAD_LETTERS).select(*key))
-        opened = checkpointed(
-            absent_from(opened, stored.where(F.col("message_offset").between(*offsets)), key)
-        )
+        offsets = [offset for row in partitions for offset in (row.first_offset, row.last_offset)]
+        landed, rejected = (load.read(table) for table in (tables.BRONZE, tables.DEAD_LETTERS))
+        stored = landed.select(*key).union(rejected.select(*key))
+        in_range = F.col("message_offset").between(min(offsets), max(offsets))
+        opened = checkpointed(absent_from(opened, stored.where(in_range), key))
         partitions = _partition_summaries(opened)
 
     for row in partitions:

@@ -40,5 +40,5 @@ def start_publisher(
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         publish_all(topics, batch, settings)
 
-    query = responses.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
+    query = responses.writeStream.foreachBatch(publish_batch).options(checkpointLocation=checkpoint)
     return (query.trigger(**trigger) if trigger else query).start()

@@ -31,7 +31,7 @@ def start_loading(
 
     Args:
         name: Names the stream in the store's ledger, and its default checkpoint in the store.
-        trigger: Arguments for ``DataStreamWriter.trigger``; by default the query runs until stopped.
+        trigger: Arguments for ``DataStreamWriter.trigger``. By default it runs until stopped.
     """
 
     def load_once(batch: DataFrame, batch_id: int) -> None:

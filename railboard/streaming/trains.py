@@ -93,7 +93,7 @@ PLATFORM_CALLS = Table(
 def start_event_stream(
     messages: DataFrame, store: Store, checkpoint: str | None = None, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Turn train messages into events and nothing else, storing each once however late it repeats."""
+    """Turn train messages into events alone, storing each once however late it is repeated."""
 
     def load_batch(load: Load, batch: DataFrame) -> None:
         opened = envelopes.open_position_envelopes(batch)
@@ -183,7 +183,9 @@ def _load_presence(load: Load, reports: DataFrame, stale_after_seconds: int) ->
     load.replace(PRESENCE_SPANS, presence.merged_spans(spans, stale_after_seconds), affected)
 
 
-def read_stale_episodes(store: Snapshot, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
+def read_stale_episodes(
+    store: Snapshot, stale_after_seconds: int = STALE_AFTER_SECONDS
+) -> DataFrame:
     """List the stored silences, with those that are still going on by the store's clock."""
     clock = instant(store.manifest.clock_micros)
     return presence.stale_episodes(store.read(PRESENCE_SPANS), clock, stale_after_seconds)

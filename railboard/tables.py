@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from railboard import feeds
 from railboard.feeds import column_types
 from railboard.functions.times import utc_date, utc_month
+from railboard.functions.validity import response_outcome
 
 
 def as_ddl(columns: Mapping[str, str]) -> str:
@@ -98,6 +99,12 @@ _BY_FEED = Partition("feed", "string", _feed_folder)
 _BY_FETCH_MONTH = Partition("fetch_month", "string", lambda: utc_month("fetched_at"))
 _BY_FETCH_DATE = by_date("fetch_date", "fetched_at")
 
+# Only the partition of usable responses goes on to silver.
+SCREENED_RESPONSES = Table(
+    "landing_screened_responses",
+    RESPONSE_COLUMNS,
+    partition_by=(Partition("outcome", "string", response_outcome),),
+)
 BRONZE = Table(
     "bronze_feed_log",
     {
@@ -240,7 +247,12 @@ STALE_ALERTS = Table(
 )
 TRAIN_SKETCHES = Table(
     "gold_train_sketches",
-    {"line_code": "string", "hour_start": "timestamp", "reports": "bigint", "train_sketch": "binary"},
+    {
+        "line_code": "string",
+        "hour_start": "timestamp",
+        "reports": "bigint",
+        "train_sketch": "binary",
+    },
     key=("line_code", "hour_start"),
 )
 

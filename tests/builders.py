@@ -58,7 +58,9 @@ def red_line(spark: SparkSession) -> Network:
     """One track with circuits 100 to 105, and stations on 101, 103 and 104."""
     stops = {101: "A01", 103: "A02", 104: "A03"}
     names = {"A01": "Alpha", "A02": "Beta", "A03": "Gamma"}
-    line = dict(line_code="RD", display_name="Red", start_station_code="A01", end_station_code="A03")
+    line = dict(
+        line_code="RD", display_name="Red", start_station_code="A01", end_station_code="A03"
+    )
     circuits = [
         dict(line_code="RD", track_num=1, seq_num=n - 100, circuit_id=n, station_code=stops.get(n))
         for n in range(100, 106)

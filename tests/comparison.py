@@ -19,7 +19,7 @@ def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Demand the same columns and rows, in any order. Only floats may differ, in their last digits."""
+    """Demand the same columns and rows, in any order. Floats may differ in their last digits."""
     got, expected = actual.toArrow(), pa.table(connection.sql(sql))
     assert got.column_names == expected.column_names
     assert got.num_rows == expected.num_rows, f"{got.num_rows} rows, not {expected.num_rows}"

@@ -48,7 +48,9 @@ def invent(seed: int) -> dict[str, list[dict]]:
     return {
         "rail_lines": stored(_lines(random), "line_code"),
         "rail_stations": stored(named, "station_code"),
-        "route_circuits": stored(_routes(random), "line_code", "track_num", "seq_num", "circuit_id"),
+        "route_circuits": stored(
+            _routes(random), "line_code", "track_num", "seq_num", "circuit_id"
+        ),
         "position_reports": _reports(random),
         "position_responses": _landed(random, _position_bodies(random)),
         "reference_responses": _landed(random, snapshots),
@@ -154,7 +156,9 @@ def _reports(random: Random) -> list[dict]:
 
 def _as_record(random: Random, row: dict, fields: tuple[feeds.Field, ...]) -> dict:
     members = {field.member: row.get(field.column) for field in fields}
-    record = {key: value for key, value in members.items() if value is not None or random.random() < 0.5}
+    record = {
+        key: value for key, value in members.items() if value is not None or random.random() < 0.5
+    }
     return _mostly(random, record, record | {"Extra": {"z": [2.0, None], "é": "\x1f/"}}, {})
 
 
@@ -180,7 +184,9 @@ def _snapshots(random: Random, prefix: str) -> list[tuple]:
 
     contents = {
         "lines": lambda: [_as_record(random, row, feeds.LINE_FIELDS) for row in _lines(random)],
-        "stations": lambda: [_as_record(random, s, feeds.STATION_FIELDS) for s in _stations(random)],
+        "stations": lambda: [
+            _as_record(random, s, feeds.STATION_FIELDS) for s in _stations(random)
+        ],
         "standard_routes": routes,
     }
     return [
@@ -268,7 +274,9 @@ def _position_messages(random: Random) -> list[dict]:
                     "partition_num": _mostly(random, _TRAINS.index(record["train_id"]) % 3, 3),
                     "appended_at": time,
                     "message_key": record["train_id"],
-                    "message_value": _envelope_text(random, "train_positions", batch, time, **payload),
+                    "message_value": _envelope_text(
+                        random, "train_positions", batch, time, **payload
+                    ),
                 }
             )
     return _logged(random, rows)

@@ -114,13 +114,17 @@ def test_history_samples_the_whole_board_and_keeps_a_line_that_emptied(spark):
 
 def test_a_late_load_overwrites_an_old_minute_with_the_present_board(spark):
     late = report("U", 5, 101, loaded_at=at(600))
-    replayed = history.line_history_as_loaded(reports(spark, report("T", 0, 101), late), red_line(spark))
+    replayed = history.line_history_as_loaded(
+        reports(spark, report("T", 0, 101), late), red_line(spark)
+    )
     counts = ("window_start", "active_trains", "stale_trains", "refreshed_at")
     assert tuples(replayed, *counts) == [(at(0), 2, 2, at(600))]
 
 
 def test_series_come_in_either_order_and_the_recent_cut_may_split_a_minute(spark):
-    rows = reports(spark, report("T", 0, 101), report("U", 0, 9, line_code="BL"), report("T", 60, 102))
+    rows = reports(
+        spark, report("T", 0, 101), report("U", 0, 9, line_code="BL"), report("T", 60, 102)
+    )
     sampled = history.line_history(rows, red_line(spark))
 
     def keys(series) -> list[tuple]:
@@ -133,7 +137,9 @@ def test_series_come_in_either_order_and_the_recent_cut_may_split_a_minute(spark
 
 
 def test_the_last_usable_snapshot_is_found_behind_a_long_outage(spark):
-    failures = [response(feed, n, {}, status=503) for feed in ("down", "dead") for n in range(2, 200)]
+    failures = [
+        response(feed, n, {}, status=503) for feed in ("down", "dead") for n in range(2, 200)
+    ]
     rows = responses(spark, response("down", 1, {}), response("up", 1, {}), *failures)
     assert tuples(bronze.latest_snapshots(rows), "ingestion_batch_id", "usable_batch_id") == [
         ("dead199", None),

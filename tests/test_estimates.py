@@ -91,7 +91,8 @@ def test_unseen_legs_fall_back_on_their_length_and_then_on_all_runs(spark):
 @pytest.mark.parametrize("data_set", ["large", "odd"])
 def test_forecast_rows_hold_the_true_counts(spark, data_sets, data_set):
     sql = f"""SELECT {floored("fetched_at", 300)} AS slot, count(DISTINCT train_id) AS trains,
-                     if({IS_VALID}, {DISPLAY_LINE}, NULL) AS line FROM position_reports GROUP BY ALL"""
+                     if({IS_VALID}, {DISPLAY_LINE}, NULL) AS line
+                     FROM position_reports GROUP BY ALL"""
     counts = Counter({(r["slot"], r["line"]): r["trains"] for r in fetch(data_sets[data_set], sql)})
     slots = sorted({slot for slot, _ in counts})
     lines = sorted({line for slot, line in counts if line is not None and slot < MIDNIGHT})
@@ -143,11 +144,14 @@ def test_the_line_classifier_beats_each_circuits_commonest_line(spark, data_sets
 
 def test_a_saved_line_classifier_copes_with_nulls_and_unseen_values(spark, tmp_path):
     network = red_line(spark)
-    rows = reports(spark, report("T", 0, 101), report("U", 0, 555, line_code=None, train_number="?"))
+    rows = reports(
+        spark, report("T", 0, 101), report("U", 0, 555, line_code=None, train_number="?")
+    )
     clues = line_clues(rows, network.lines, network.routes)
     LineClassifier.fit(clues).save(str(tmp_path / "model"))
     predicted = LineClassifier.load(str(tmp_path / "model")).predict(clues)
-    assert tuples(predicted, "actual_line_code", "predicted_line_code") == [(None, "RD"), ("RD", "RD")]
+    lines = tuples(predicted, "actual_line_code", "predicted_line_code")
+    assert lines == [(None, "RD"), ("RD", "RD")]
 
 
 def test_planted_jumps_ghosts_and_stops_are_flagged_and_normal_trips_are_not(spark):

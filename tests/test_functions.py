@@ -14,7 +14,8 @@ from tests.builders import at, frame, records, report, reports
 
 def evaluate(spark, schema: str, inputs, column) -> list:
     rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
-    return [row["result"] for row in records(frame(spark, schema, rows).select(column.alias("result")))]
+    results = frame(spark, schema, rows).select(column.alias("result"))
+    return [row["result"] for row in records(results)]
 
 
 def assert_cases(spark, schema: str, column, cases: dict) -> None:
@@ -61,7 +62,8 @@ def test_only_real_iso_times_are_read_and_all_get_one_spelling(spark):
 
 def test_months_and_hours_turn_over_in_utc(spark):
     before, midnight = at(-0.000001), at(0)
-    assert_cases(spark, "t timestamp", times.utc_month("t"), {before: "2025-10", midnight: "2025-11"})
+    month = times.utc_month("t")
+    assert_cases(spark, "t timestamp", month, {before: "2025-10", midnight: "2025-11"})
     hour = times.period_start("t", times.HOUR)
     assert_cases(spark, "t timestamp", hour, {before: at(-3600), midnight: midnight})
 

@@ -92,7 +92,7 @@ def test_runs_are_joined_across_buckets(spark, series, max_gap):
 )
 def test_running_values_carry_across_buckets(spark, series, operator, fold):
     rows = frame(spark, SERIES_SCHEMA, series)
-    result = operator(rows, ["key"], ["time"], sequences.time_bucket("time"), {"before": "value"})
+    result = operator(rows, ["key"], ["time"], {"before": "value"})
     assert tuples(result, "key", "time", "before") == [
         (key, time, fold([row[2] for row in group[:index] if row[2] is not None]))
         for group in per_key(series)
@@ -126,7 +126,9 @@ def test_listings_number_rows_across_partitions_and_deliver_them_in_order(spark)
 
 def test_percentiles_equal_linear_interpolation(spark):
     random = Random(5)
-    groups = {size: [random.randrange(-40, 400) / 8 for _ in range(size)] for size in (1, 2, 21, 900)}
+    groups = {
+        size: [random.randrange(-40, 400) / 8 for _ in range(size)] for size in (1, 2, 21, 900)
+    }
     rows = [(key, value) for key, values in groups.items() for value in values]
     fractions = {"low": 0, "median": 0.5, "p95": 0.95, "high": 1}
     result = exact_percentiles(frame(spark, "key int, v double", rows), ["key"], "v", fractions, 3)
@@ -162,7 +164,9 @@ def test_components_span_partitions(spark):
 def test_cheapest_paths_equal_floyd_warshall(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(broadcasts, "MAX_ROW_BYTES", broadcast_limit)
     random, size = Random(8), 14
-    edges = [(random.randrange(size), random.randrange(size), random.randrange(9)) for _ in range(28)]
+    edges = [
+        (random.randrange(size), random.randrange(size), random.randrange(9)) for _ in range(28)
+    ]
     best = np.where(np.eye(size), 0, np.inf)
     for source, target, cost in edges:
         best[source, target] = min(best[source, target], cost)

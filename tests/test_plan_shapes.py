@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from railboard import tables
 from railboard.jobs import batch, steps
 from railboard.operators import broadcasts
+from railboard.plans.network import match_circuits
 from railboard.queries import board_sql, location_sql
 from railboard.queries.catalog import QUERIES
 from railboard.sources.store import Load
-from tests.builders import poll, report, reports, responses
+from tests.builders import poll, red_line, report, reports, responses
 from tests.comparison import assert_same_rows, sql_tables
 
 
@@ -57,6 +58,20 @@ def test_sides_are_broadcast_only_while_small(spark, data_sets, plan_of, monkeyp
     assert_same_rows(shuffled, sql_tables(folder), sql)
 
 
+def test_a_hot_circuit_is_split_once_routes_are_too_large_to_broadcast(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 50)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    positions = session.range(60_000, numPartitions=6).selectExpr(
+        "id", "'RD' AS line_code", "1 AS direction_num", "IF(id % 3 = 0, 101, id) AS circuit_id"
+    )
+    matched = match_circuits(positions, red_line(session).routes)
+    assert len(matched.collect()) == 60_000
+    assert "skew=true" in plan_of(matched)
+
+
 def test_validity_reaches_the_scan_and_unused_columns_are_not_read(spark, data_sets, plan_of):
     plan = plan_of(QUERIES["station_visits"](spark, data_sets["small"]))
     assert re.search(r"PushedFilters: \[IsNotNull\(train_id\).*IsNotNull\(circuit_id\)", plan)
@@ -80,17 +95,16 @@ def test_a_month_of_the_raw_log_is_read_on_its_own(spark, store, plan_of):
     assert store.read(tables.BRONZE).count() == 2
 
 
-def test_stored_events_are_opened_only_for_polls_seen_before(spark, store, plan_of, monkeypatch):
-    plans, append = [], Load.append
+def test_stored_events_are_opened_only_for_polls_seen_before(spark, store, monkeypatch):
+    opened_days, append = [], Load.append
 
     def spy(load, table, rows):
         if table is tables.EVENTS:
-            plans.append(plan_of(rows))
+            opened_days.append(set(re.findall(r"fetch_date=([\d-]+)", " ".join(rows.inputFiles()))))
         return append(load, table, rows)
 
     batch.load_events(store, reports(spark, report("T", -10, 101), report("T", 10, 101)))
     monkeypatch.setattr(Load, "append", spy)
     batch.load_events(store, reports(spark, report("T", 20, 101)))
     batch.load_events(store, reports(spark, report("T", -10, 101)))
-    assert tables.EVENTS.name not in plans[0]
-    assert re.search(r"PartitionFilters: .*2025-10-31", plans[1])
+    assert opened_days == [set(), {"2025-10-31"}]

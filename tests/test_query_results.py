@@ -31,7 +31,9 @@ def check_query(spark, name: str, folder: str) -> None:
 @pytest.fixture(scope="module")
 def checks(request, spark, data_sets) -> Iterator[dict[tuple[str, str], Future]]:
     """Start all selected cases, a few at a time: on small tables a query leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data_set"]): pool.submit(

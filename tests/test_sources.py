@@ -42,14 +42,16 @@ def test_folder_topics_keep_each_key_in_poll_order_across_publishes(spark, tmp_p
     assert [value["record"]["CircuitId"] for value in values] == [10, 20, 30, 40, 50, 60]
     assert log.select("topic", "partition_num", "message_offset").distinct().count() == 14
     assert log.where("message_key = 'train_positions10'").count() == 1
-    assert tuples(log.select("topic").distinct()) == [("tram.lines.raw",), ("tram.train_positions.raw",)]
+    assert set(tuples(log, "topic")) == {("tram.lines.raw",), ("tram.train_positions.raw",)}
 
 
 def test_messages_map_to_kafka_records_and_back(spark):
     polls = responses(spark, *[poll(second, train("é", second)) for second in (3, 1, 2)])
     published = position_messages(polls)
     on_the_wire = to_kafka_records(published)
-    assert dict(on_the_wire.dtypes) == dict(topic="string", partition="int", key="binary", value="binary")
+    assert dict(on_the_wire.dtypes) == dict(
+        topic="string", partition="int", key="binary", value="binary"
+    )
     consumed = from_kafka_records(
         on_the_wire.withColumns({"offset": F.lit(0).cast("bigint"), "timestamp": F.lit(at(0))})
     )
@@ -68,7 +70,9 @@ def test_a_database_keeps_odd_text_and_microseconds(spark):
 def test_a_database_upserts_replaces_and_ignores_rows_staged_twice(spark):
     database = Database.embedded(spark)
     database.upsert(NOTES, notes(spark, ("A", at(0), "old"), ("A", at(0.000001), "kept")))
-    database.upsert(NOTES, notes(spark, ("A", at(0), None), ("A", at(0), None), ("B", at(0), "new")))
+    database.upsert(
+        NOTES, notes(spark, ("A", at(0), None), ("A", at(0), None), ("B", at(0), "new"))
+    )
     assert tuples(database.read(NOTES), "note") == [(None,), ("kept",), ("new",)]
 
     broken = notes(spark, ("C", at(0), "")).withColumn("note", F.raise_error("lost").cast("string"))

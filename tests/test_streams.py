@@ -70,7 +70,9 @@ def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(
 
 def test_a_lost_checkpoint_replays_from_the_start_without_doubling(spark, red_line_store, tmp_path):
     store = red_line_store
-    log = messages(spark, train_envelope(0, train("T", 101)), "[]", train_envelope(9, train("T", 102)))
+    log = messages(
+        spark, train_envelope(0, train("T", 101)), "[]", train_envelope(9, train("T", 102))
+    )
     replay = Replay(log, (F.col("message_offset") > 1).cast("int"))
     run(feeds.start_position_stream, replay, store)
     run(feeds.start_position_stream, replay, store, checkpoint=str(tmp_path / "new"))
@@ -94,8 +96,11 @@ def test_a_micro_batch_that_loses_a_race_is_loaded_again(spark, store):
 
 
 def test_a_strict_load_fails_on_a_bad_message_and_stores_nothing(spark, red_line_store):
-    log = messages(spark, train_envelope(0, train("T", 101)), train_envelope(0, None, endpoint=None))
-    with pytest.raises(RejectedMessagesError, match="endpoint"), red_line_store.load("test") as load:
+    log = messages(
+        spark, train_envelope(0, train("T", 101)), train_envelope(0, None, endpoint=None)
+    )
+    store = red_line_store
+    with pytest.raises(RejectedMessagesError, match="endpoint"), store.load("test") as load:
         feeds.load_position_messages(load, log, Settings(strict=True))
     assert red_line_store.read(tables.BRONZE).isEmpty()
 
@@ -113,8 +118,10 @@ def test_late_snapshots_add_what_is_missing_but_override_nothing(spark, red_line
         feeds.load_position_messages(load, messages(spark, train_envelope(0, train("T", 101))))
     history = store.snapshot().folders(tables.LINE_HISTORY)
     new_lines = [{"LineCode": "RD", "DisplayName": "Crimson"}]
-    old_lines = [{"LineCode": "RD", "DisplayName": "Pink"}, {"LineCode": "BL", "DisplayName": "Blue"}]
-    old_routes = [{"LineCode": "RD", "TrackNum": 1, "TrackCircuits": [{"SeqNum": 1, "CircuitId": 1}]}]
+    old_lines = [dict(LineCode="RD", DisplayName="Pink"), dict(LineCode="BL", DisplayName="Blue")]
+    old_routes = [
+        {"LineCode": "RD", "TrackNum": 1, "TrackCircuits": [{"SeqNum": 1, "CircuitId": 1}]}
+    ]
     log = messages(
         spark,
         envelope("lines", 20, response_body={"Lines": new_lines}),
@@ -135,6 +142,24 @@ def test_late_snapshots_add_what_is_missing_but_override_nothing(spark, red_line
     assert store.snapshot().folders(tables.LINE_HISTORY) == history
 
 
+def test_stored_events_are_remembered_across_restarts(spark, store):
+    first = train_envelope(0, train("T", 101, CarCount=8))
+    days_later = dict(first, fetched_at=at(900_000).isoformat(), record=train("T", 101, CarCount=6))
+    replay = one_by_one(messages(spark, first, days_later))
+    run(trains.start_event_stream, replay, store)
+    run(trains.start_event_stream, replay, store)
+    assert tuples(store.read(tables.EVENTS), "fetched_at", "car_count") == [(at(0), 8)]
+
+
+def test_the_latest_state_survives_restarts_and_late_reports(spark, store):
+    rows = reports(spark, report("T", 20, 103), report("T", 10, 101), report("U", -9000, 101))
+    replay = Replay(rows, (F.col("report_id") > 1).cast("int"))
+    run(trains.start_latest_state, replay, store)
+    run(trains.start_latest_state, replay, store)
+    latest = tuples(store.read(tables.LATEST_EVENTS), "train_id", "circuit_id")
+    assert latest == [("T", 103), ("U", 101)]
+
+
 def test_late_reports_split_and_cancel_silences(spark, store):
     seconds = (-100, 80, -10, -55)
     rows = [report("T", second, 101) for second in seconds] + [report(None, 126, None)]
