@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railboard import tables
-from railboard.functions.times import instant, utc_date, utc_month
+from railboard.functions.times import instant, utc_month
 from railboard.operators.broadcasts import broadcast_by_file_size, broadcast_by_measured_size
 from railboard.operators.keyed import absent_from
 from railboard.plans import board, bronze, dimensions, envelopes, events, health, history
@@ -76,22 +76,14 @@ def quarantine_messages(load: Load, opened: DataFrame, settings: Settings) -> No
         raise RejectedMessagesError(f"cannot load message {reject.asDict()}")
 
 
-def add_events(load: Load, records: DataFrame, responses: DataFrame | None = None) -> DataFrame:
+def add_events(load: Load, records: DataFrame, polls: DataFrame | None = None) -> DataFrame:
     """Append the events that are not yet stored, and return them. The first writer wins.
 
-    Pass ``responses`` if the records are the whole of these responses; they are then noted as done.
+    ``polls`` are the records' ``poll_extents``. Pass them if they can be had without parsing JSON.
     """
-    polls = (
-        (records if responses is None else responses)
-        .groupBy("ingestion_batch_id", utc_date("fetched_at").alias("fetch_date"))
-        .agg(
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
-            F.lit(responses is not None).alias("from_response"),
-        )
-    )
-    new_events = events.position_events(records)
+    polls = events.poll_extents(records) if polls is None else polls
     note_polls = partial(load.append, tables.POLL_INDEX, polls)
+    new_events = events.position_events(records)
     if not load.folders(tables.POLL_INDEX):
         add_all = partial(load.append, tables.EVENTS, new_events)
         added, _ = run_together(load.spark, add_all, note_polls)
@@ -101,6 +93,12 @@ def add_events(load: Load, records: DataFrame, responses: DataFrame | None = Non
     return load.append(tables.EVENTS, absent_from(new_events, known, ["event_hash"]))
 
 
+def add_response_events(load: Load, responses: DataFrame) -> DataFrame:
+    """Add the events of whole position responses, and note these responses as flattened."""
+    polls = events.poll_extents(responses, from_response=F.lit(True))
+    return add_events(load, events.response_records(responses), polls)
+
+
 def _stored_events_of(store: Snapshot, polls: DataFrame, poll_index: DataFrame) -> DataFrame:
     """Read the stored events of some polls.
 
@@ -218,5 +216,5 @@ def append_and_reread(
     added = load.append(table, rows)
     if is_first_write:
         return added
-    changed = broadcast_by_measured_size(added.select(*group).distinct())
+    changed = broadcast_by_file_size(added.select(*group).distinct(), added)
     return load.read(table, load.touched_partitions(table)).join(changed, list(group), "left_semi")

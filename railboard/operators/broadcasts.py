@@ -15,12 +15,12 @@ MAX_FILE_BYTES = 8 * 2**20
 MAX_ROW_BYTES = 64 * 2**20
 
 
-def broadcast_by_file_size(lookup: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    """Broadcast a lookup if the files behind the dimensions that it is built from are small.
+def broadcast_by_file_size(lookup: DataFrame, source: DataFrame) -> DataFrame:
+    """Broadcast a lookup if the files behind the table that it is built from are small.
 
-    This costs no Spark job. It suits lookups that hold each dimension row at most once.
+    This costs no Spark job. It suits lookups that hold each row of ``source`` at most once.
     """
-    files = [path for dimension in dimensions for path in dimension.inputFiles()]
+    files = source.inputFiles()
     small = bool(files) and files_fit(lookup.sparkSession, files, MAX_FILE_BYTES)
     return F.broadcast(lookup) if small else for_skewed_join(lookup)
 

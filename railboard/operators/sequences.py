@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railboard.functions.times import MINUTE, gap_exceeds, period_number
-from railboard.session import checkpointed
+from railboard.session import materialized
 
 BUCKET_SECONDS_SETTING = "spark.railboard.bucketSeconds"
 DEFAULT_BUCKET_SECONDS = 10 * MINUTE
@@ -146,19 +146,22 @@ def _accumulate(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Combine what earlier buckets carry in with what precedes a row in its own. No null keys."""
-    rows = checkpointed(rows.withColumn("_bucket", bucket))
+    rows = materialized(rows).withColumn("_bucket", bucket)
     earlier_buckets = _before(Window.partitionBy(*keys).orderBy("_bucket"))
     earlier_rows = _before(Window.partitionBy(*keys, "_bucket").orderBy(*order))
+    carried = {name: f"_carried_{name}" for name in columns}
     carried_in = (
         rows.groupBy(*keys, "_bucket")
-        .agg(*[aggregate(source).alias(name) for name, source in columns.items()])
-        .withColumns({name: aggregate(name).over(earlier_buckets) for name in columns})
+        .agg(*[aggregate(source).alias(carried[name]) for name, source in columns.items()])
+        .withColumns({name: aggregate(name).over(earlier_buckets) for name in carried.values()})
+    )
+    local = {name: aggregate(source).over(earlier_rows) for name, source in columns.items()}
+    return (
+        rows.withColumns(local)
+        .join(carried_in.hint("merge"), [*keys, "_bucket"])
+        .withColumns({name: combine(F.col(carried[name]), F.col(name)) for name in columns})
+        .drop("_bucket", *carried.values())
     )
-    accumulated = {
-        name: combine(F.col(name), aggregate(source).over(earlier_rows))
-        for name, source in columns.items()
-    }
-    return rows.join(carried_in, [*keys, "_bucket"]).withColumns(accumulated).drop("_bucket")
 
 
 def _time_bucket(rows: DataFrame, time: str) -> Column:

@@ -13,6 +13,7 @@ from railboard import feeds
 from railboard.feeds import POSITION_FEED
 from railboard.functions.documents import with_json_object
 from railboard.functions.fingerprints import EVENT_IDENTITY, with_event_hash
+from railboard.functions.times import utc_date
 from railboard.functions.validity import has_succeeded, is_valid_position, validation_error
 from railboard.operators.broadcasts import broadcast_by_measured_size
 from railboard.operators.keyed import first_per_key, last_per_key
@@ -80,6 +81,18 @@ def position_events(records: DataFrame) -> DataFrame:
     return with_event_hash(with_validity(first_copies(records)))
 
 
+def poll_extents(rows: DataFrame, from_response: Column | None = None) -> DataFrame:
+    """Say on which days and between which times the rows of each poll were fetched.
+
+    ``from_response`` tells the rows that are a whole response, and so stand for all of their poll.
+    """
+    return rows.groupBy("ingestion_batch_id", utc_date("fetched_at").alias("fetch_date")).agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.lit(False) if from_response is None else from_response).alias("from_response"),
+    )
+
+
 def latest_events(events: DataFrame) -> DataFrame:
     """Keep each train's newest valid event. Age evicts no train, and invalid events hide none."""
     valid = events.where(is_valid_position())

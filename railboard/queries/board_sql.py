@@ -113,9 +113,9 @@ FROM ({CURRENT_TRAIN_BOARD})
 """
 
 LINE_SUMMARY = f"""
-SELECT line_code, line_name, {_TRAIN_COUNTS}, max(last_seen_at) AS last_seen_at,
+SELECT line_code, max(line_name) AS line_name, {_TRAIN_COUNTS}, max(last_seen_at) AS last_seen_at,
        printf('%.1f%%', round_even(stale_trains / active_trains * 100, 1)) AS stale_pct
-FROM ({CURRENT_TRAIN_BOARD}) GROUP BY 1, 2
+FROM ({CURRENT_TRAIN_BOARD}) GROUP BY 1
 """
 
 ROUTE_RELIABILITY = f"""

@@ -11,7 +11,7 @@ from railboard.models.segment_times import SegmentTimeModel
 from railboard.models.train_counts import TrainCountModel, line_slots
 from railboard.plans import movement, sketches
 from railboard.queries.workspace import cutover, stored
-from railboard.session import checkpointed, new_work_folder
+from railboard.session import checkpointed, materialized, new_work_folder
 from railboard.sources.inputs import Inputs
 
 
@@ -34,7 +34,7 @@ def approx_heavy_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each departing train's running time to the next station."""
     inputs = Inputs(spark, data_dir)
-    runs = checkpointed(movement.segment_runs(inputs.reports(), inputs.routes()))
+    runs = materialized(movement.segment_runs(inputs.reports(), inputs.routes()))
     path = new_work_folder(spark, "segment-time-model")
     SegmentTimeModel.fit(runs.where(F.col("arrived_at") < cutover())).save(path)
     departures = runs.where(F.col("departed_at") >= cutover())
@@ -45,7 +45,7 @@ def segment_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def dwell_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each station's usual dwell time, and flag later visits that are far longer."""
     inputs = Inputs(spark, data_dir)
-    visits = checkpointed(movement.station_visits(inputs.reports(), inputs.routes()))
+    visits = materialized(movement.station_visits(inputs.reports(), inputs.routes()))
     is_training = F.col("arrived_at") < cutover()
     path = new_work_folder(spark, "dwell-model")
     DwellModel.fit(visits.where(is_training)).save(path)
@@ -78,7 +78,7 @@ def missing_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def movement_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal movement from all history, and flag trips with jumps, ghosts or long stops."""
     inputs = Inputs(spark, data_dir)
-    steps = checkpointed(sighting_steps(inputs.reports(), inputs.routes()))
+    steps = materialized(sighting_steps(inputs.reports(), inputs.routes()))
     path = new_work_folder(spark, "movement-model")
     MovementModel.fit(steps).save(path)
     return MovementModel.load(spark, path).score_trips(steps)

@@ -54,7 +54,7 @@ def events_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = Inputs(spark, data_dir).position_responses()
     store = new_store(spark)
     with store.load("add_events") as load:
-        steps.add_events(load, events.response_records(responses), responses)
+        steps.add_response_events(load, responses)
     return contents(store, tables.EVENTS)
 
 

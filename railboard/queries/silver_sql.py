@@ -1,4 +1,4 @@
-"""The results of ``silver`` in DuckDB SQL. Event hashes are stated for printable ASCII text."""
+"""The results of ``silver`` in DuckDB SQL."""
 
 from railboard.queries.raw_sql import ACCEPTED_POSITION_MESSAGES
 from railboard.queries.sql_text import IDENTITY, IS_USABLE, IS_VALID, json_items, json_object
@@ -8,6 +8,13 @@ _VALIDITY = f"""{IS_VALID} AS is_valid,
     CASE WHEN coalesce(train_id, '') = '' THEN 'missing TrainId'
          WHEN circuit_id IS NULL THEN 'missing CircuitId' END AS validation_error"""
 
+_EVENT_HASH = rf"""sha256(array_to_string([
+    CASE WHEN unicode(c) > 65535
+             THEN printf('\u%04x\u%04x', 55232 + (unicode(c) >> 10), 56320 + unicode(c) % 1024)
+         WHEN unicode(c) > 126 THEN printf('\u%04x', unicode(c))
+         WHEN length(c) > 1 THEN lower(c) ELSE c END
+    FOR c IN regexp_extract_all(json_array({IDENTITY}), '\\u....|\\?.')], ''))"""
+
 _TRAIN_MEMBERS = """item ->> 'TrainId' AS train_id, item ->> 'TrainNumber' AS train_number,
     item ->> 'LineCode' AS line_code, (item ->> 'DirectionNum')::INT AS direction_num,
     (item ->> 'CircuitId')::BIGINT AS circuit_id,
@@ -18,7 +25,7 @@ _TRAIN_MEMBERS = """item ->> 'TrainId' AS train_id, item ->> 'TrainNumber' AS tr
 
 def _events(records: str, first: str, lineage: str = "") -> str:
     return f"""
-    SELECT sha256(json_array({IDENTITY})::VARCHAR) AS event_hash, {lineage} ingestion_batch_id,
+    SELECT {_EVENT_HASH} AS event_hash, {lineage} ingestion_batch_id,
            record_index, fetched_at, train_id, train_number, line_code, direction_num, circuit_id,
            destination_station_code, seconds_at_location, service_type, car_count, {_VALIDITY}
     FROM ({records})

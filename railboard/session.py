@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from railboard.sources.files import Folder
+
 # No result depends on these. They keep timestamps prunable in Parquet and planning quick.
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -57,6 +59,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but for many rows: as Parquet, which is compact and read by column.
+
+    The folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, new_work_folder(spark, "intermediate"))
+    rows.write.parquet(folder.path)
+    folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and return their results.
 

@@ -59,6 +59,10 @@ class Folder:
         """Remove a folder that the caller made earlier in this run."""
         self._file_system.delete(self._locate(name), True)
 
+    def remove_on_exit(self) -> None:
+        """Have this folder, which the caller has just made, removed when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path(self.path))
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 

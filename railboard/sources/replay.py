@@ -34,12 +34,18 @@ class Replay:
         name = f"slice={self.waiting.pop(0)}"
         self._folder.rename(f"waiting/{name}", f"inbox/{name}")
 
+    def close(self) -> None:
+        """Remove the copy of the table that this replay made."""
+        self._folder.remove("waiting")
+        self._folder.remove("inbox")
+
 
 def replay_in_order(rows: DataFrame, arrival: Column, slices: int = DEFAULT_SLICES) -> Replay:
     """Cut a table into equal ranges of a number that rises with arrival."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     first, last = first or 0, last or 0
-    return Replay(rows, F.floor((arrival - first) / ((last - first) // slices + 1)))
+    share = (arrival.cast("double") - first) / float(last - first + 1)
+    return Replay(rows, F.least(F.floor(share * slices), F.lit(slices - 1)))
 
 
 def replay_reports(reports: DataFrame, slices: int = DEFAULT_SLICES) -> Replay:
@@ -61,5 +67,6 @@ def play(*feeds: tuple[Replay, StreamingQuery]) -> None:
             for _, query in due:
                 query.processAllAvailable()
     finally:
-        for _, query in feeds:
+        for replay, query in feeds:
             query.stop()
+            replay.close()

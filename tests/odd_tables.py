@@ -18,7 +18,7 @@ from tests.builders import arrow_table, at
 _LINES = ["AM", "AM", "AM", "CO", "CO", "CO ", "XP", "", None]
 _STATIONS = ["S0", "S1", "S2", "S3", "S4", "S5", "S6", "S7", "s1", ""]
 _NAMES = ["Quay", "Mill", " Mill ", "Café \U0001f686", 'The "Yard"\n', ""]
-_TRAINS = ["000", "000", "000", "0", "7", " 7", "8", "9", "10", "a", "B", "", None]
+_TRAINS = ["000", "000", "000", "0", "7", " 7", "8", "9", "10", "～", '🚆"\x1f', "", None]
 _POLL_GAPS = [0, 0.000001, 5, 10, 10, 10, 10, 15, 15, 15, 15, 30, 45, 45.000001]
 _PAUSES = [60, 300, 300.000001, 1800]
 _DAMAGED = [None, "", "[]", "null", "<html>busy</html>", '{"cut":[1,', "{} trailing", "{'a':1}"]
