@@ -46,7 +46,8 @@ def sighting_steps(reports: DataFrame, routes: DataFrame) -> DataFrame:
         seconds = seconds_between(f"{start}.fetched_at", f"{end}.fetched_at")
         advance = F.expr(f"bigint({end}.seq_num) - {start}.seq_num")
         forwards = F.expr(f"{start}.track_num = {end}.track_num") & (advance >= 0)
-        one_trip = F.expr(f"{start}.trip = {end}.trip") & (seconds <= MAX_TRIP_GAP_SECONDS)
+        in_time = seconds <= MAX_TRIP_GAP_SECONDS
+        one_trip = F.expr(f"{start}.trip = trip AND {end}.trip = trip") & in_time
         return F.when(one_trip & forwards, advance / seconds).when(one_trip & ~forwards, math.inf)
 
     place = F.when(is_at_station(), "station").when(F.isnotnull("seq_num"), "track")

@@ -18,6 +18,7 @@ from railboard.settings import STALE_AFTER_SECONDS
 
 MAX_TRIP_GAP_SECONDS = 300
 MAX_RUN_SECONDS = 1800
+HANDOVER_WITHIN_CIRCUITS = 3
 
 TRIP_STATE = ("line_code", "direction_num", "destination_station_code")
 VISIT_COLUMNS = (
@@ -129,6 +130,67 @@ def segment_runs(
     )
 
 
+def turnarounds(visits: DataFrame, max_gap_seconds: int = MAX_RUN_SECONDS) -> DataFrame:
+    """Measure each layover: from reaching a station to leaving it on another track of the line."""
+    turns = F.expr(
+        "next.line_code = line_code AND next.station_code = station_code"
+        " AND next.track_num != track_num"
+    )
+    return with_neighbours(
+        visits,
+        ["train_id"],
+        ["arrived_at"],
+        carry=["arrived_at", "departed_at", "line_code", "track_num", "station_code"],
+        keep=turns & ~gap_exceeds("departed_at", "next.arrived_at", max_gap_seconds),
+    ).select(
+        "train_id",
+        "arrived_at",
+        "next.departed_at",
+        "line_code",
+        "station_code",
+        seconds_between("arrived_at", "next.departed_at").alias("layover_seconds"),
+    )
+
+
+def id_handovers(
+    reports: DataFrame,
+    routes: DataFrame,
+    within_circuits: int = HANDOVER_WITHIN_CIRCUITS,
+    max_gap_seconds: int = STALE_AFTER_SECONDS,
+) -> DataFrame:
+    """Find where the feed gave a running train a new id, leaving the old one to turn stale.
+
+    Among the ids of one train number and track, one falls silent and the very next to appear or
+    fall silent is another id appearing, promptly and just ahead.
+    """
+
+    def is_silent(start: str, end: str) -> Column:
+        return F.coalesce(gap_exceeds(start, end, max_gap_seconds), F.lit(True))
+
+    appears = is_silent("previous.fetched_at", "fetched_at")
+    vanishes = is_silent("fetched_at", "next.fetched_at")
+    edges = with_neighbours(
+        sightings(reports), ["train_id"], ["fetched_at"], ["fetched_at"], keep=appears | vanishes
+    ).withColumns({"appears": appears, "vanishes": vanishes})
+    takes_over = F.expr("vanishes AND next.appears AND next.train_id != train_id")
+    just_ahead = F.expr("bigint(next.seq_num) - seq_num").between(0, within_circuits)
+    promptly = ~gap_exceeds("fetched_at", "next.fetched_at", max_gap_seconds)
+    return with_neighbours(
+        match_circuits(edges, routes).where("train_number != '' AND seq_num IS NOT NULL"),
+        ["line_code", "track_num", "train_number"],
+        ["fetched_at", "train_id"],
+        carry=["fetched_at", "train_id", "seq_num", "appears"],
+        keep=takes_over & just_ahead & promptly,
+    ).selectExpr(
+        "train_id AS old_train_id",
+        "fetched_at AS last_seen_at",
+        "next.train_id AS new_train_id",
+        "next.fetched_at AS first_seen_at",
+        "line_code",
+        "train_number",
+    )
+
+
 def trip_pieces(
     train_sightings: DataFrame,
     measures: Sequence[Column],

@@ -38,14 +38,52 @@ FROM ({numbered_runs("line_code, direction_num, destination_station_code", 300)}
 GROUP BY train_id, run, line_code, direction_num, destination_station_code
 """
 
-STATION_HEADWAYS = f"""
+_HEADWAYS = f"""
 SELECT line_code, track_num, station_code, {floored("arrived_at", 3600)} AS hour_start,
-       count(*) AS headways, avg(headway) AS mean_seconds, max(headway) AS max_seconds,
-       var_samp(headway) AS variance_seconds
-FROM (SELECT *, {elapsed("lag(arrived_at) OVER w", "arrived_at")} AS headway FROM ({STATION_VISITS})
-      WINDOW w AS (PARTITION BY line_code, track_num, station_code ORDER BY arrived_at, train_id)
-      QUALIFY lag(train_id) OVER w <> train_id)
-GROUP BY ALL
+       {elapsed("lag(arrived_at) OVER w", "arrived_at")} AS headway
+FROM ({STATION_VISITS})
+WINDOW w AS (PARTITION BY line_code, track_num, station_code ORDER BY arrived_at, train_id)
+QUALIFY lag(train_id) OVER w <> train_id
+"""
+
+STATION_HEADWAYS = f"""
+SELECT * EXCLUDE (headway), count(*) AS headways, avg(headway) AS mean_seconds,
+       max(headway) AS max_seconds, var_samp(headway) AS variance_seconds
+FROM ({_HEADWAYS}) GROUP BY ALL
+"""
+
+PASSENGER_WAIT_TIMES = f"""
+SELECT line_code, hour_start, count(*) AS headways,
+       sum(headway * headway / 2) / nullif(sum(headway), 0) AS mean_wait_seconds,
+       sum(headway * (headway - usual) / 2) / nullif(sum(headway), 0) AS excess_wait_seconds
+FROM (SELECT *, avg(headway) OVER (PARTITION BY line_code, track_num, station_code, hour_start)
+                    AS usual FROM ({_HEADWAYS}))
+GROUP BY 1, 2
+"""
+
+TRAIN_TURNAROUNDS = f"""
+SELECT a.train_id, a.arrived_at, b.departed_at, a.line_code, a.station_code,
+       {elapsed("a.arrived_at", "b.departed_at")} AS layover_seconds
+FROM ({STATION_VISITS}) a
+ASOF JOIN ({STATION_VISITS}) b ON a.train_id = b.train_id AND a.arrived_at < b.arrived_at
+WHERE a.line_code = b.line_code AND a.station_code = b.station_code AND a.track_num <> b.track_num
+  AND {elapsed("a.departed_at", "b.arrived_at")} <= 1800
+"""
+
+TRAIN_ID_HANDOVERS = f"""
+WITH edges AS (
+    SELECT *, coalesce({elapsed("lag(fetched_at) OVER w", "fetched_at")} > 45, true) AS appears,
+           coalesce({elapsed("fetched_at", "lead(fetched_at) OVER w")} > 45, true) AS vanishes
+    FROM ({matched(SIGHTINGS)}) WINDOW w AS (PARTITION BY train_id ORDER BY fetched_at)
+    QUALIFY appears OR vanishes
+)
+SELECT train_id AS old_train_id, fetched_at AS last_seen_at, lead(train_id) OVER w AS new_train_id,
+       lead(fetched_at) OVER w AS first_seen_at, line_code, train_number
+FROM edges WHERE train_number <> '' AND match_kind <> 'none'
+WINDOW w AS (PARTITION BY line_code, track_num, train_number ORDER BY fetched_at, train_id)
+QUALIFY vanishes AND lead(appears) OVER w AND new_train_id <> train_id
+    AND lead(seq_num) OVER w - seq_num BETWEEN 0 AND 3
+    AND {elapsed("fetched_at", "first_seen_at")} <= 45
 """
 
 STATION_COVERAGE = f"""
