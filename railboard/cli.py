@@ -8,8 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railboard import feeds
+from railboard import feeds, tables
+from railboard.functions.labels import ALL_LINES
 from railboard.jobs import batch, maintenance, monitor, publish, serving
+from railboard.plans.board import board_for_line
 from railboard.queries.catalog import QUERIES
 from railboard.session import build_session
 from railboard.settings import DEFAULT_SETTINGS, Settings
@@ -108,6 +110,11 @@ def sample(spark: SparkSession, args: Namespace) -> None:
     monitor.record_sample(Store(spark, args.store), args.run_id, args.samples)
 
 
+def show_board(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a store's train board as passengers see it, for one line or for all."""
+    return board_for_line(Store(spark, args.store).read(tables.BOARD), args.line)
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a report over a store's gold tables."""
     return serving.REPORTS[args.name](Store(spark, args.store).snapshot())
@@ -233,6 +240,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument(
         "--samples", required=True, help="Parquet folder that collects the samples"
     )
+    add("board", show_board, _add_store, _add_output).add_argument("--line", default=ALL_LINES)
     add("report", report, _add_store, _add_output).add_argument("name", choices=serving.REPORTS)
     add("sql", sql, _add_store, _add_output).add_argument("statement")
     command = add("query", query, _add_input, _add_output)

@@ -152,13 +152,15 @@ class Load(Snapshot):
 
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows the table's columns and types, filling in the lineage that they lack."""
-        absent = dict.fromkeys(table.lineage.keys() - set(rows.columns), "NULL")
-        if "load_number" in absent:
-            absent["load_number"] = str(self.manifest.load_number)
-        columns = {**table.columns, **table.lineage}
-        return rows.selectExpr(
-            [f"CAST({absent.get(name, name)} AS {kind}) {name}" for name, kind in columns.items()]
-        )
+        now = f"timestamp_micros({self.started_micros})"
+        stamps = {"load_number": self.manifest.load_number, "loaded_at": now, "refreshed_at": now}
+        values = {name: name for name in table.columns}
+        for name in table.lineage:
+            stamp = stamps.get(name, "NULL")
+            values[name] = f"coalesce({name}, {stamp})" if name in rows.columns else stamp
+        types = table.stored_columns
+        casts = [f"CAST({value} AS {types[name]}) AS {name}" for name, value in values.items()]
+        return rows.selectExpr(*casts)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         target = f"{table.name}/load={self.manifest.load_number:010d}-{uuid.uuid4().hex[:12]}"

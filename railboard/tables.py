@@ -37,7 +37,8 @@ class Table:
 
     Attributes:
         columns: Names and types of the columns that every writer supplies.
-        lineage: Columns that say where a row came from. Those that do not apply are null.
+        lineage: Columns that say where and when a row came in. A load stamps ``load_number``,
+            ``loaded_at`` and ``refreshed_at`` on rows that lack them. Others may be left null.
         key: The columns by which upserts replace rows. They determine the partition.
         partition_by: The folder levels, outermost first.
     """
@@ -146,7 +147,7 @@ REJECTED_RECORDS = Table(
 EVENTS = Table(
     "silver_train_position_events",
     {"event_hash": "string", **RECORD_COLUMNS, "is_valid": "boolean", "validation_error": "string"},
-    lineage={"report_id": "bigint", **MESSAGE_ARRIVAL, **_LOAD},
+    lineage={"report_id": "bigint", **MESSAGE_ARRIVAL, **_LOAD, "loaded_at": "timestamp"},
     partition_by=(_BY_FETCH_DATE,),
 )
 EVENT_ARCHIVE = Table(
@@ -212,7 +213,7 @@ BOARD = Table(
 FEED_HEALTH = Table(
     "gold_feed_health",
     {"source_name": "string", "last_successful_fetch_at": "timestamp", **_FEED_STATE},
-    lineage={"ingestion_batch_id": "string", **_SNAPSHOT},
+    lineage={"refreshed_at": "timestamp", "ingestion_batch_id": "string", **_SNAPSHOT},
     key=("source_name",),
 )
 LINE_HISTORY = Table(
@@ -231,6 +232,7 @@ LINE_HISTORY = Table(
 FEED_HISTORY = Table(
     "gold_feed_health_history",
     {"source_name": "string", "observed_at": "timestamp", **_FEED_STATE},
+    lineage={"refreshed_at": "timestamp"},
     key=("source_name", "observed_at"),
     partition_by=(by_date("observed_date", "observed_at"),),
 )

@@ -29,6 +29,8 @@ def test_the_batch_path_from_a_landing_folder(spark, store, data_sets, tmp_path,
 
     main(["sql", "SELECT source_name FROM gold_feed_health", *in_store])
     assert "rail_standard_routes" in capsys.readouterr().out
+    main(["board", "--line", "AM", *in_store, "--output", str(tmp_path / "board")])
+    assert set(tuples(spark.read.parquet(str(tmp_path / "board")), "line_code")) == {("AM",)}
 
 
 def test_the_streaming_path_over_folder_topics(store, data_sets, tmp_path):
