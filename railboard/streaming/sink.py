@@ -1,9 +1,10 @@
 """Loading each micro-batch of a stream into a store exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from railboard.sources.store import ConcurrentLoadError, Load, Store
@@ -13,6 +14,8 @@ Trigger = Mapping[str, str | bool] | None
 # Work off what has arrived, then stop.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def start_loading(
     stream: DataFrame,
@@ -49,6 +52,22 @@ def start_loading(
     return (query.trigger(**trigger) if trigger else query).start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the queries started in this block a number of state stores that suits their state.
+
+    A query takes that number from the session's shuffle width as it starts, and keeps it for good.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
