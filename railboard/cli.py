@@ -1,6 +1,8 @@
 """Turn rail position feeds into a live train board, feed health and their history."""
 
 import inspect
+import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -16,10 +18,16 @@ from railboard.queries.catalog import QUERIES
 from railboard.session import build_session
 from railboard.settings import DEFAULT_SETTINGS, Settings
 from railboard.sources.database import Database
-from railboard.sources.inputs import Inputs
+from railboard.sources.inputs import Inputs, stream_reports
 from railboard.sources.landing import read_landed_responses
 from railboard.sources.store import Store
 from railboard.sources.topics import FolderTopics, KafkaTopics, Topics
+from railboard.streaming.catalog import (
+    APPENDED_VIEW_TABLES,
+    MESSAGE_VIEWS,
+    REPORT_VIEWS,
+    VIEW_TABLES,
+)
 from railboard.streaming.feeds import start_position_stream, start_snapshot_stream
 from railboard.streaming.landing import start_publisher, start_refresh
 from railboard.streaming.sink import UNTIL_CAUGHT_UP, await_all
@@ -85,6 +93,17 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     await_all(queries)
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live view current from typed reports or from the position topic."""
+    if (args.view in REPORT_VIEWS) != bool(args.reports):
+        raise SystemExit(f"--reports is the source of exactly these views: {list(REPORT_VIEWS)}")
+    if args.reports:
+        start, rows = REPORT_VIEWS[args.view], stream_reports(spark, args.reports)
+    else:
+        start, rows = MESSAGE_VIEWS[args.view], _topics(spark, args).subscribe([args.topic])
+    await_all([start(rows, Store(spark, args.store), **_pace(args, args.view))])
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a store's gold tables to a relational database."""
     serving.export_store(Database(spark, args.jdbc_url), Store(spark, args.store), args.since)
@@ -97,7 +116,7 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that streams leave."""
-    maintenance.compact(Store(spark, args.store))
+    maintenance.compact(Store(spark, args.store), tables.APPENDED_TABLES + APPENDED_VIEW_TABLES)
 
 
 def counts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -122,13 +141,13 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over a store's tables."""
-    serving.register_views(Store(spark, args.store))
+    serving.register_views(Store(spark, args.store), tables.CORE_TABLES + VIEW_TABLES)
     return spark.sql(args.statement)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
-    return QUERIES[args.name](spark, args.input)
+    return QUERIES[args.name](spark, args.input, **args.parameters)
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -180,10 +199,12 @@ def _add_pace(parser: ArgumentParser) -> None:
     parser.add_argument("--until-caught-up", action="store_true", help="stop when nothing is left")
 
 
-def _add_topics(parser: ArgumentParser) -> None:
+def _add_topics(parser: ArgumentParser, or_reports: bool = False) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--topics", metavar="FOLDER", help="folder that stands in for a broker")
+    if or_reports:
+        place.add_argument("--reports", metavar="FOLDER", help="folder in which reports arrive")
     parser.add_argument(
         "--option", action="append", default=[], metavar="NAME=VALUE", help="connector option"
     )
@@ -229,6 +250,9 @@ def build_parser() -> ArgumentParser:
     add("publish", publish_responses, add_feed, _add_topics, _add_settings)
     command = add("stream", stream, _add_topics, _add_store, _add_pace, _add_settings)
     command.add_argument("--only", choices=_STREAMS, help="run just one of the two streams")
+    command = add("watch", watch, partial(_add_topics, or_reports=True), _add_store, _add_pace)
+    command.add_argument("view", choices=REPORT_VIEWS | MESSAGE_VIEWS)
+    command.add_argument("--topic", default=DEFAULT_SETTINGS.topic(feeds.POSITION_FEED.name))
     command = add("export", export, _add_store)
     command.add_argument("--jdbc-url", required=True)
     command.add_argument("--since", metavar="DATE", help="export history from this UTC date on")
@@ -245,11 +269,16 @@ def build_parser() -> ArgumentParser:
     add("sql", sql, _add_store, _add_output).add_argument("statement")
     command = add("query", query, _add_input, _add_output)
     command.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    command.add_argument(
+        "--parameters", type=json.loads, default={}, help="JSON object of the query's own arguments"
+    )
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("railboard").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     if result is None:
         return

@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 from railboard import tables
 from railboard.sources.store import Snapshot, Store
 
-# The tables that gain a folder with every load. The others are rewritten as they change.
-APPENDED_TABLES = (
-    tables.BRONZE,
-    tables.BRONZE_REPORTS,
-    tables.DEAD_LETTERS,
-    tables.EVENTS,
-    tables.EVENT_ARCHIVE,
-    tables.POLL_INDEX,
-)
 SMALL_FOLDER_BYTES = 128 * 2**20
 
 
@@ -51,7 +42,7 @@ def events_by_tier(store: Snapshot) -> DataFrame:
     )
 
 
-def compact(store: Store, which: Iterable[tables.Table] = APPENDED_TABLES) -> None:
+def compact(store: Store, which: Iterable[tables.Table] = tables.APPENDED_TABLES) -> None:
     """Merge the small folders of each partition. Large ones are never rewritten.
 
     A stream leaves a folder per micro-batch, so run this regularly beside it.

@@ -65,14 +65,17 @@ def run_pieces(
     state: Sequence[str],
     measures: Sequence[Column],
     max_gap_seconds: int | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Find runs of consecutive rows with equal ``state`` and no longer gap between them.
 
     A run comes back as one piece per time bucket, with the keys, ``RUN_ID``, the state,
     ``started_at``, ``ended_at`` and the aggregates in ``measures``. Grouping the pieces by the keys
-    and ``RUN_ID`` needs no further shuffle.
+    and ``RUN_ID`` needs no further shuffle. A run that lies well within one bucket is dropped early
+    unless it satisfies ``keep``; the caller judges the others once their pieces are grouped.
     """
     time = order[0]
+    keep = F.lit(True) if keep is None else keep
 
     def continues(start: str, earlier_end: str, window: WindowSpec) -> Column:
         same_state = F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(window))
@@ -103,7 +106,8 @@ def run_pieces(
     interior = ~opens_bucket & ~F.col("_closes_bucket")
     in_lane = Window.partitionBy(*keys, "run_lane").orderBy("_bucket", "_piece")
     return (
-        pieces.withColumn("run_lane", F.when(interior, F.col("_bucket")))
+        pieces.where(~interior | keep)
+        .withColumn("run_lane", F.when(interior, F.col("_bucket")))
         .withColumn("_starts", ~(opens_bucket & continues("started_at", "ended_at", in_lane)))
         .withColumn("run_number", F.count_if("_starts").over(_so_far(in_lane)))
         .drop("_bucket", "_piece", "_closes_bucket", "_starts")
@@ -146,18 +150,19 @@ def _accumulate(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Combine what earlier buckets carry in with what precedes a row in its own. No null keys."""
-    rows = materialized(rows).withColumn("_bucket", bucket)
+    rows = materialized(rows)
     earlier_buckets = _before(Window.partitionBy(*keys).orderBy("_bucket"))
     earlier_rows = _before(Window.partitionBy(*keys, "_bucket").orderBy(*order))
     carried = {name: f"_carried_{name}" for name in columns}
     carried_in = (
-        rows.groupBy(*keys, "_bucket")
+        rows.groupBy(*keys, bucket.alias("_bucket"))
         .agg(*[aggregate(source).alias(carried[name]) for name, source in columns.items()])
         .withColumns({name: aggregate(name).over(earlier_buckets) for name in carried.values()})
     )
     local = {name: aggregate(source).over(earlier_rows) for name, source in columns.items()}
     return (
-        rows.withColumns(local)
+        _in_buckets(rows, keys, bucket, order)
+        .withColumns(local)
         .join(carried_in.hint("merge"), [*keys, "_bucket"])
         .withColumns({name: combine(F.col(carried[name]), F.col(name)) for name in columns})
         .drop("_bucket", *carried.values())
@@ -172,8 +177,11 @@ def _time_bucket(rows: DataFrame, time: str) -> Column:
 def _in_buckets(
     rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str]
 ) -> DataFrame:
-    """Shuffle and sort ahead of a window, so that the structs it builds go through neither."""
-    bucketed = rows.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    """Shuffle and sort ahead of a window, so that the structs it builds go through neither.
+
+    Spark skips the shuffle if an earlier step has left the rows in the same buckets.
+    """
+    bucketed = rows.repartition(*keys, bucket).withColumn("_bucket", bucket)
     return bucketed.sortWithinPartitions(*keys, "_bucket", *order)
 
 

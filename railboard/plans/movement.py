@@ -50,6 +50,7 @@ def stays(
     routes: DataFrame,
     where: Column,
     route_columns: Sequence[str] = (),
+    min_dwell_seconds: int | None = None,
     max_gap_seconds: int = STALE_AFTER_SECONDS,
 ) -> DataFrame:
     """Find the spells in which a train kept its circuit, line and direction and stayed in view.
@@ -60,6 +61,9 @@ def stays(
     place = F.struct(
         "circuit_id", "line_code", "direction_num", "track_num", "seq_num", *route_columns
     )
+    is_wanted = F.isnotnull("place")
+    if min_dwell_seconds is not None:
+        is_wanted &= F.col("dwell_seconds") >= min_dwell_seconds
     pieces = run_pieces(
         match_circuits(sightings(reports), routes, route_columns).withColumn(
             "place", F.when(where, place)
@@ -73,10 +77,10 @@ def stays(
             F.min("report_id").alias("stay_id"),
         ],
         max_gap_seconds=max_gap_seconds,
+        keep=is_wanted,
     )
     return (
-        pieces.where("place IS NOT NULL")
-        .groupBy("train_id", *RUN_ID, "place")
+        pieces.groupBy("train_id", *RUN_ID, "place")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
@@ -84,6 +88,7 @@ def stays(
             F.max("dwell_seconds").alias("dwell_seconds"),
             F.min("stay_id").alias("stay_id"),
         )
+        .where(is_wanted)
         .select("*", "place.*")
         .drop("place", *RUN_ID)
     )

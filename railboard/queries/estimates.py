@@ -1,4 +1,4 @@
-"""Sketches and models. A model is trained before the cutover, saved, and applied after it."""
+"""Sketches and models. A model is saved, and applied to the time after its training data."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from railboard.models.movement_anomalies import MovementModel, sighting_steps
 from railboard.models.segment_times import SegmentTimeModel
 from railboard.models.train_counts import TrainCountModel, line_slots
 from railboard.plans import movement, sketches
-from railboard.queries.workspace import cutover, stored
+from railboard.queries.workspace import CUTOVER, cutover, stored
 from railboard.session import checkpointed, materialized, new_work_folder
 from railboard.sources.inputs import Inputs
 
@@ -31,54 +31,64 @@ def approx_heavy_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_keys(Inputs(spark, data_dir).table("position_messages"))
 
 
-def segment_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_time_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: str = CUTOVER
+) -> DataFrame:
     """Predict each departing train's running time to the next station."""
     inputs = Inputs(spark, data_dir)
     runs = materialized(movement.segment_runs(inputs.reports(), inputs.routes()))
-    path = new_work_folder(spark, "segment-time-model")
-    SegmentTimeModel.fit(runs.where(F.col("arrived_at") < cutover())).save(path)
-    departures = runs.where(F.col("departed_at") >= cutover())
+    path = model_dir or new_work_folder(spark, "segment-time-model")
+    SegmentTimeModel.fit(runs.where(F.col("arrived_at") < cutover(train_until))).save(path)
+    departures = runs.where(F.col("departed_at") >= cutover(train_until))
     predicted = SegmentTimeModel.load(spark, path).predict(departures)
     return predicted.drop("arrived_at", "track_num", "circuits", "planned_circuits")
 
 
-def dwell_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def dwell_anomaly_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: str = CUTOVER
+) -> DataFrame:
     """Learn each station's usual dwell time, and flag later visits that are far longer."""
     inputs = Inputs(spark, data_dir)
     visits = materialized(movement.station_visits(inputs.reports(), inputs.routes()))
-    is_training = F.col("arrived_at") < cutover()
-    path = new_work_folder(spark, "dwell-model")
+    is_training = F.col("arrived_at") < cutover(train_until)
+    path = model_dir or new_work_folder(spark, "dwell-model")
     DwellModel.fit(visits.where(is_training)).save(path)
     return DwellModel.load(spark, path).score(visits.where(~is_training))
 
 
-def active_trains_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_trains_forecast(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: str = CUTOVER
+) -> DataFrame:
     """Forecast how many trains each line will report in the next five minutes."""
-    slots = checkpointed(line_slots(Inputs(spark, data_dir).reports(), known_before=cutover()))
-    is_training = F.col("window_start") < cutover()
+    slots = checkpointed(line_slots(Inputs(spark, data_dir).reports(), cutover(train_until)))
+    is_training = F.col("window_start") < cutover(train_until)
     model = TrainCountModel.fit(slots.where(is_training))
-    model.save(new_work_folder(spark, "train-count-model"))
+    model.save(model_dir or new_work_folder(spark, "train-count-model"))
     return model.predict(slots.where(~is_training))
 
 
-def missing_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_line_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: str = CUTOVER
+) -> DataFrame:
     """Name the likely line of trains that report none, and of labelled ones for comparison."""
     inputs = Inputs(spark, data_dir)
     clues = line_clues(inputs.reports(), inputs.lines(), inputs.routes())
-    is_training = F.col("fetched_at") < cutover()
+    is_training = F.col("fetched_at") < cutover(train_until)
     later = clues.where(~is_training)
     if model := LineClassifier.fit(clues.where(is_training)):
-        model.save(new_work_folder(spark, "line-classifier"))
+        model.save(model_dir or new_work_folder(spark, "line-classifier"))
         predicted = model.predict(later)
     else:
         predicted = later.withColumn("predicted_line_code", F.lit(None).cast("string"))
     return predicted.select("report_id", "actual_line_code", "predicted_line_code")
 
 
-def movement_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_anomaly_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Learn normal movement from all history, and flag trips with jumps, ghosts or long stops."""
     inputs = Inputs(spark, data_dir)
     steps = materialized(sighting_steps(inputs.reports(), inputs.routes()))
-    path = new_work_folder(spark, "movement-model")
+    path = model_dir or new_work_folder(spark, "movement-model")
     MovementModel.fit(steps).save(path)
     return MovementModel.load(spark, path).score_trips(steps)

@@ -13,8 +13,8 @@ from railboard.tables import Table
 CUTOVER = "2025-11-01T00:00:00Z"
 
 
-def cutover() -> Column:
-    return F.lit(CUTOVER).cast("timestamp")
+def cutover(iso_time: str = CUTOVER) -> Column:
+    return F.lit(iso_time).cast("timestamp")
 
 
 def new_store(spark: SparkSession) -> Store:

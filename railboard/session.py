@@ -1,5 +1,6 @@
 """The Spark session, its shared working folder, and running independent writes side by side."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railboard.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 # No result depends on these. They keep timestamps prunable in Parquet and planning quick.
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -50,7 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder below the shared one that nothing else uses."""
-    return f"{shared_folder(spark)}/railboard/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/railboard/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Writing %s to %s", purpose, folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

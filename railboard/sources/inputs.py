@@ -35,6 +35,11 @@ INPUT_COLUMNS = {
 _SPREAD_BELOW_BYTES_PER_CORE = 2 * 2**20
 
 
+def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the Parquet files of typed reports that arrive in a folder."""
+    return spark.readStream.schema(tables.as_ddl(INPUT_COLUMNS["position_reports"])).parquet(folder)
+
+
 class Inputs:
     """Reads the input tables with declared schemas, so that opening one runs no job."""
 

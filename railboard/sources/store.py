@@ -15,6 +15,7 @@ writers in one application, where they take turns.
 
 import copy
 import json
+import logging
 import math
 import threading
 import time
@@ -30,6 +31,8 @@ from railboard.operators.keyed import absent_from, upserted
 from railboard.sources.files import Folder
 from railboard.tables import Table, as_ddl
 
+logger = logging.getLogger(__name__)
+
 # A wider shuffle is regrouped before a partitioned write, or each task would write to each folder.
 MAX_FILES_PER_PARTITION = 200
 
@@ -255,6 +258,7 @@ class Store:
         if self.root.read_text(f"{final}/{_ENTRY}") != entry_text:
             raise ConcurrentLoadError(f"another writer finished load {manifest.load_number} first")
         self._manifest = manifest
+        logger.info("Finished load %d of %s: %s", manifest.load_number, self.root.path, entry)
 
     def _expire_own_paths(self, load: Load) -> None:
         now = time.monotonic()

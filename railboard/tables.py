@@ -258,15 +258,12 @@ TRAIN_SKETCHES = Table(
     key=("line_code", "hour_start"),
 )
 
+# These gain a folder with every load. The others are rewritten as they change.
+APPENDED_TABLES = (BRONZE, BRONZE_REPORTS, DEAD_LETTERS, EVENTS, EVENT_ARCHIVE, POLL_INDEX)
 CORE_TABLES = (
-    BRONZE,
-    BRONZE_REPORTS,
-    DEAD_LETTERS,
+    *APPENDED_TABLES,
     REJECTED_RECORDS,
-    EVENTS,
-    EVENT_ARCHIVE,
     LATEST_EVENTS,
-    POLL_INDEX,
     STATIONS,
     LINES,
     ROUTES,

@@ -5,6 +5,7 @@ import pytest
 from railboard import tables
 from railboard.cli import main
 from railboard.jobs.batch import refresh
+from railboard.jobs.publish import publish_all
 from railboard.jobs.serving import REPORTS
 from railboard.queries import board_sql, operations_sql, streams_sql
 from railboard.queries.operations import benchmark_run_report
@@ -12,7 +13,9 @@ from railboard.sources.database import Database
 from railboard.sources.inputs import Inputs
 from railboard.sources.landing import write_landed_responses
 from railboard.sources.topics import FolderTopics
-from tests.builders import poll, responses, train, tuples
+from railboard.streaming.delivery import POLL_STATUS
+from railboard.streaming.trains import PLATFORM_CALLS
+from tests.builders import poll, report, reports, responses, train, tuples
 from tests.comparison import assert_same_rows, sql_tables
 
 
@@ -54,6 +57,19 @@ def test_followers_take_each_landed_file_once(spark, red_line_store, tmp_path):
     assert FolderTopics(spark, topics).read().count() == 2
 
 
+def test_live_views_run_from_either_source(spark, red_line_store, tmp_path):
+    arriving, topics = str(tmp_path / "arriving"), str(tmp_path / "topics")
+    reports(spark, report("T", 0, 101)).write.parquet(arriving)
+    publish_all(FolderTopics(spark, topics), responses(spark, poll(0, train("T", 101))))
+    once = ["--store", red_line_store.root.path, "--until-caught-up"]
+    main(["watch", "platforms", "--reports", arriving, *once])
+    main(["watch", "poll-completeness", "--topics", topics, *once])
+    assert tuples(red_line_store.read(PLATFORM_CALLS), "station_code") == [("A01",)]
+    assert tuples(red_line_store.read(POLL_STATUS), "is_complete") == [(True,)]
+    with pytest.raises(SystemExit):
+        main(["watch", "platforms", "--topics", topics, *once])
+
+
 def test_samples_of_a_store_feed_the_timed_run_report(spark, red_line_store, tmp_path):
     samples = ["--run-id", "7", "--samples", str(tmp_path / "monitor_samples.parquet")]
     main(["sample", "--store", red_line_store.root.path, *samples])
@@ -81,9 +97,10 @@ def test_a_backfilled_store_is_counted_reported_and_exported(spark, store, data_
     assert tuples(database.read(tables.LINE_HISTORY)) == tuples(november.drop("window_date")) != []
 
 
-def test_a_named_query_is_shown(spark, data_sets, capsys):
-    main(["query", "board_kpis", "--input", data_sets["small"]])
-    assert "stale_share_label" in capsys.readouterr().out
+def test_a_named_query_takes_its_parameters(spark, data_sets, capsys):
+    selection = ["--parameters", '{"line_code": "UNASSIGNED"}']
+    main(["query", "board_for_line", "--input", data_sets["small"], *selection])
+    assert "|UNASSIGNED|" in capsys.readouterr().out
 
 
 def test_an_unknown_query_is_refused():
