@@ -1,6 +1,5 @@
 """Housekeeping: moving old events to the archive and merging small files."""
 
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -9,8 +8,6 @@ from pyspark.sql import functions as F
 from railboard import tables
 from railboard.sources.store import Snapshot, Store
 
-SMALL_FOLDER_BYTES = 128 * 2**20
-
 
 def archive_events(store: Store) -> None:
     """Move the events of all days before the newest event's day to the archive.
@@ -43,15 +40,7 @@ def events_by_tier(store: Snapshot) -> DataFrame:
 
 
 def compact(store: Store, which: Iterable[tables.Table] = tables.APPENDED_TABLES) -> None:
-    """Merge the small folders of each partition. Large ones are never rewritten.
-
-    A stream leaves a folder per micro-batch, so run this regularly beside it.
-    """
+    """Merge the small folders that loads have left in any partition."""
     with store.load("compact", only_moves_rows=True) as load:
         for table in which:
-            small = defaultdict(list)
-            for folder, partition in zip(load.folders(table), load.partitions(table), strict=True):
-                if store.root.size(folder) < SMALL_FOLDER_BYTES:
-                    small[partition].append(folder)
-            if scattered := [name for names in small.values() if len(names) > 1 for name in names]:
-                load.merge_folders(table, scattered)
+            load.merge_small_folders(table, set(load.partitions(table)))

@@ -20,6 +20,7 @@ import math
 import threading
 import time
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -35,6 +36,10 @@ logger = logging.getLogger(__name__)
 
 # A wider shuffle is regrouped before a partitioned write, or each task would write to each folder.
 MAX_FILES_PER_PARTITION = 200
+# A stream adds a folder per micro-batch. Whenever a partition has gained this many, the small ones
+# are merged, so that reading it does not get slower as the day goes on.
+MERGE_EVERY = 24
+SMALL_FOLDER_BYTES = 64 * 2**20
 
 _MANIFEST, _ENTRY = "_manifest.json", "entry.json"
 _LEDGER_SCHEMA = (
@@ -105,8 +110,12 @@ class Load(Snapshot):
         self.written_folders: set[str] = set()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored."""
-        return self.replace(table, rows, partitions=())
+        """Add rows, and return them as stored. Now and then, earlier small appends are merged."""
+        added = self.replace(table, rows, partitions=())
+        folders = Counter(self.partitions(table))
+        due = {name for name in self.touched_partitions(table) if folders[name] % MERGE_EVERY == 0}
+        self.merge_small_folders(table, due)
+        return added
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
@@ -137,11 +146,19 @@ class Load(Snapshot):
             folder for folder in self.folders(table) if _partition_of(folder) not in partitions
         ]
 
-    def merge_folders(self, table: Table, folders: list[str]) -> None:
-        """Rewrite some of a table's folders as one per partition, with files of full size."""
-        columns = [partition.name for partition in table.partition_by]
-        merged = self._write(table, self._read_folders(table, folders).hint("rebalance", *columns))
-        self.manifest.folders[table.name] = [*set(self.folders(table)) - set(folders), *merged]
+    def merge_small_folders(self, table: Table, partitions: Collection[str]) -> None:
+        """Rewrite the small folders of each named partition as one. Large ones are left alone."""
+        small = [
+            folder
+            for folder in self.folders(table)
+            if _partition_of(folder) in partitions and self._root.size(folder) < SMALL_FOLDER_BYTES
+        ]
+        per_partition = Counter(map(_partition_of, small))
+        if scattered := [folder for folder in small if per_partition[_partition_of(folder)] > 1]:
+            columns = [partition.name for partition in table.partition_by]
+            rows = self._read_folders(table, scattered).hint("rebalance", *columns)
+            others = sorted(set(self.folders(table)) - set(scattered))
+            self.manifest.folders[table.name] = others + self._write(table, rows)
 
     def touched_partitions(self, table: Table) -> set[str]:
         """Name the partitions of a table that this load has written to."""

@@ -113,16 +113,29 @@ def test_compaction_keeps_the_rows_and_their_lineage(spark, store):
     assert store.snapshot().partitions(READINGS) == ["day=2025-10-31", "day=2025-11-01"]
 
 
+@pytest.mark.parametrize(("small_below", "folders"), [(2**20, 2), (1, 6)])
+def test_appends_merge_their_small_folders(spark, store, monkeypatch, small_below, folders):
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 3)
+    monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", small_below)
+    for second in range(6):
+        with store.load("test") as load:
+            added = load.append(READINGS, readings(spark, {second: second}))
+            assert tuples(added, "value") == [(second,)]
+    assert len(store.snapshot().folders(READINGS)) == folders
+    assert tuples(store.read(READINGS), "value", "load_number") == [(n, n + 1) for n in range(6)]
+
+
 @pytest.mark.parametrize("rival_write", [Load.append, Load.upsert])
 def test_housekeeping_survives_an_append_but_not_a_rewrite(spark, store, rival_write):
     with store.load("test") as load:
+        load.append(READINGS, readings(spark, {0: 0}))
         load.append(READINGS, readings(spark, {1: 1}))
     outcome = pytest.raises(ConcurrentLoadError) if rival_write is Load.upsert else nullcontext()
     with outcome, store.load("housekeeping", only_moves_rows=True) as load:
-        load.merge_folders(READINGS, load.folders(READINGS))
+        load.merge_small_folders(READINGS, load.partitions(READINGS))
         with Store(spark, store.root.path).load("stream", batch_id=3) as rival:
             rival_write(rival, READINGS, readings(spark, {2: 2}))
-    assert tuples(store.read(READINGS), "value") == [(1,), (2,)]
+    assert tuples(store.read(READINGS), "value") == [(0,), (1,), (2,)]
     assert store.snapshot().manifest.last_batches == {"stream": 3}
 
 
