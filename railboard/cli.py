@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railboard import feeds, tables
 from railboard.functions.labels import ALL_LINES
-from railboard.jobs import batch, maintenance, monitor, publish, serving
+from railboard.jobs import archive, batch, monitor, publish, serving
 from railboard.plans.board import board_for_line
 from railboard.queries.catalog import QUERIES
 from railboard.session import build_session
@@ -22,12 +22,7 @@ from railboard.sources.inputs import Inputs, stream_reports
 from railboard.sources.landing import read_landed_responses
 from railboard.sources.store import Store
 from railboard.sources.topics import FolderTopics, KafkaTopics, Topics
-from railboard.streaming.catalog import (
-    APPENDED_VIEW_TABLES,
-    MESSAGE_VIEWS,
-    REPORT_VIEWS,
-    VIEW_TABLES,
-)
+from railboard.streaming.catalog import MESSAGE_VIEWS, REPORT_VIEWS, VIEW_TABLES
 from railboard.streaming.feeds import start_position_stream, start_snapshot_stream
 from railboard.streaming.landing import start_publisher, start_refresh
 from railboard.streaming.sink import UNTIL_CAUGHT_UP, await_all
@@ -109,14 +104,9 @@ def export(spark: SparkSession, args: Namespace) -> None:
     serving.export_store(Database(spark, args.jdbc_url), Store(spark, args.store), args.since)
 
 
-def archive(spark: SparkSession, args: Namespace) -> None:
+def archive_events(spark: SparkSession, args: Namespace) -> None:
     """Move finished days of events to the archive."""
-    maintenance.archive_events(Store(spark, args.store))
-
-
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that streams leave."""
-    maintenance.compact(Store(spark, args.store), tables.APPENDED_TABLES + APPENDED_VIEW_TABLES)
+    archive.archive_events(Store(spark, args.store))
 
 
 def counts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -256,8 +246,7 @@ def build_parser() -> ArgumentParser:
     command = add("export", export, _add_store)
     command.add_argument("--jdbc-url", required=True)
     command.add_argument("--since", metavar="DATE", help="export history from this UTC date on")
-    add("archive", archive, _add_store)
-    add("compact", compact, _add_store)
+    add("archive", archive_events, _add_store)
     add("counts", counts, _add_store, _add_output)
     command = add("sample", sample, _add_store)
     command.add_argument("--run-id", type=int, required=True)

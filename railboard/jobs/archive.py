@@ -1,6 +1,4 @@
-"""Housekeeping: moving old events to the archive and merging small files."""
-
-from collections.abc import Iterable
+"""Moving finished days of events to long-term storage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +35,3 @@ def events_by_tier(store: Snapshot) -> DataFrame:
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )
-
-
-def compact(store: Store, which: Iterable[tables.Table] = tables.APPENDED_TABLES) -> None:
-    """Merge the small folders that loads have left in any partition."""
-    with store.load("compact", only_moves_rows=True) as load:
-        for table in which:
-            load.merge_small_folders(table, set(load.partitions(table)))

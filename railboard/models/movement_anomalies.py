@@ -86,8 +86,9 @@ class MovementModel(LearnedTable):
                 place, station_code, IF(place = 'station', stood, NULL)
             ) AS (subject, station_code, value)"""
         )
-        quantiles = F.percentile_approx("value", [0.5, 0.95], 1000)
-        median, high = quantiles[0], quantiles[1]
+        # Hundredths leave few distinct values, so the exact percentiles stay small.
+        quantiles = F.percentile(F.ceil(F.col("value") * 100), [0.5, 0.95])
+        median, high = quantiles[0] / 100, quantiles[1] / 100
         fence = F.greatest(median + (high - median) * _FENCE_WIDTH, high * _MIN_FENCE_FACTOR)
         return cls(
             observations.where((F.col("value") >= 0) & (F.col("value") < math.inf))

@@ -24,7 +24,8 @@ class SegmentTimeModel(LearnedTable):
     def fit(cls, runs: DataFrame) -> Self:
         """Learn from rows of ``segment_runs``."""
         levels = runs.groupingSets([_LEG, ["planned_circuits"], []], *_LEG, "planned_circuits")
-        median = F.percentile_approx("run_seconds", 0.5)
+        # Tenths of a second leave few distinct values, so the exact median stays small.
+        median = F.median(F.ceil(F.col("run_seconds") * 10)) / 10
         return cls(levels.agg(median.alias("seconds"), F.count("*").alias("runs")))
 
     def predict(self, departures: DataFrame) -> DataFrame:

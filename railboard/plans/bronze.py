@@ -16,6 +16,7 @@ RESPONSE_ORDER = ("fetched_at", "ingestion_batch_id")
 
 # How many of a feed's newest responses are opened before its whole history is searched.
 _FIRST_LOOK = 64
+_MAX_FILTER_TIMES = 2000
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -66,12 +67,18 @@ def is_loadable() -> Column:
 def newest_responses(responses: DataFrame, count: int = 1) -> DataFrame:
     """Keep each feed's ``count`` newest distinct responses, whatever their status.
 
-    They are chosen by time and id alone, so only the winners' bodies are sorted or shuffled.
+    They are chosen by time and id alone. Their times then filter the scan, which can skip the
+    bodies of all other responses. If there are too many feeds for that, a join picks them out.
     """
     headers = responses.select("source_name", *RESPONSE_ORDER).distinct()
-    winners = last_per_key(headers, ["source_name"], RESPONSE_ORDER, count).select(*RESPONSE_KEY)
-    chosen = responses.join(broadcast_by_measured_size(winners), list(RESPONSE_KEY), "left_semi")
-    return distinct_responses(chosen)
+    winners = last_per_key(headers, ["source_name"], RESPONSE_ORDER, count)
+    times = winners.select(F.unix_micros("fetched_at")).take(_MAX_FILTER_TIMES + 1)
+    if 0 < len(times) <= _MAX_FILTER_TIMES:
+        instants = ", ".join(f"timestamp_micros({micros})" for (micros,) in times)
+        candidates = responses.where(f"fetched_at IN ({instants})")
+    else:
+        candidates = responses.join(winners, list(RESPONSE_KEY), "left_semi")
+    return last_per_key(distinct_responses(candidates), ["source_name"], RESPONSE_ORDER, count)
 
 
 def newest_usable_responses(responses: DataFrame) -> DataFrame:

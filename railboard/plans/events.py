@@ -100,19 +100,26 @@ def latest_events(events: DataFrame) -> DataFrame:
 
 
 def latest_events_from_records(records: DataFrame) -> DataFrame:
-    """Give ``latest_events(first_copies(records))`` without shuffling the whole history.
+    """Give ``latest_events(first_copies(records))`` without shuffling the whole history."""
+    return latest_events(first_copies(records_in_effect(records)))
 
-    Only records near a train's newest one can matter, so only those are deduplicated.
+
+def records_in_effect(records: DataFrame, since: Column | None = None) -> DataFrame:
+    """Keep the valid records that can shape the final board, or any board from ``since`` on.
+
+    Those are a train's records from about its newest one before that time. One narrow aggregate
+    finds that point, and whatever the train did earlier has been superseded.
     """
     valid = records.where(is_valid_position())
+    fetched, look_back = F.unix_micros("fetched_at"), _look_back_micros(records)
+    earlier = valid if since is None else valid.where(fetched < F.unix_micros(since) - look_back)
     horizons = (
-        valid.groupBy(F.col("train_id").alias("_train_id"))
-        .agg(F.max(F.unix_micros("fetched_at")).alias("_newest"))
-        .select("_train_id", (F.col("_newest") - _look_back_micros(records)).alias("_horizon"))
+        earlier.groupBy(F.col("train_id").alias("_train_id"))
+        .agg(F.max(fetched).alias("_newest"))
+        .select("_train_id", (F.col("_newest") - look_back).alias("_horizon"))
     )
-    is_recent = F.expr("train_id = _train_id AND unix_micros(fetched_at) >= _horizon")
-    recent = valid.join(broadcast_by_measured_size(horizons), is_recent, "left_semi")
-    return latest_events(first_copies(recent))
+    is_superseded = F.expr("train_id = _train_id") & (fetched < F.col("_horizon"))
+    return valid.join(broadcast_by_measured_size(horizons), is_superseded, "left_anti")
 
 
 def newest_event_time(records: DataFrame) -> Column:

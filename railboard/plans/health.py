@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railboard import tables
 from railboard.feeds import FEED_NAMES, POSITION_FEED
-from railboard.functions.times import gap_exceeds, seconds_between
+from railboard.functions.times import gap_exceeds, instant, seconds_between
 from railboard.functions.validity import (
     HTTP_ERROR,
     UNREADABLE,
@@ -16,7 +16,12 @@ from railboard.functions.validity import (
 from railboard.operators.keyed import last_per_key
 from railboard.operators.listings import top_listing
 from railboard.operators.sequences import RUN_ID, run_pieces, with_greatest_before
-from railboard.plans.bronze import RESPONSE_ORDER, distinct_responses, response_summaries
+from railboard.plans.bronze import (
+    RESPONSE_ORDER,
+    distinct_responses,
+    response_summaries,
+    with_content,
+)
 from railboard.settings import DEFAULT_SETTINGS, STALE_AFTER_SECONDS, Settings
 
 RECENT_ROWS = 1000
@@ -84,6 +89,18 @@ def recent_health(history: DataFrame, limit: int = RECENT_ROWS) -> DataFrame:
     return top_listing(series, [F.desc("observed_at"), "source_name"], limit)
 
 
+def recent_health_history(responses: DataFrame, limit: int = RECENT_ROWS) -> DataFrame:
+    """Give the newest rows of the feed history without hashing the bodies of all polls.
+
+    Every poll time has a row, so no poll before the ``limit`` newest times can make the list.
+    """
+    is_poll = F.col("source_name") == POSITION_FEED.name
+    times = responses.where(is_poll).select(F.unix_micros("fetched_at").alias("micros")).distinct()
+    since = instant(times.orderBy(F.desc("micros")).limit(limit).agg(F.min("micros")).first()[0])
+    needed = responses.where(~is_poll | (F.col("fetched_at") >= since))
+    return recent_health(health_history(with_content(needed)), limit)
+
+
 def outages(responses: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
     """Find the long gaps between one feed's usable responses, and count the failures in them."""
     outcome = F.col("outcome")

@@ -18,13 +18,13 @@ def feed_health_history(
     spark: SparkSession, data_dir: str, newest_first: bool = False
 ) -> DataFrame:
     """Backfill, store and list every feed's health at each position poll."""
-    rows = _feed_history(Inputs(spark, data_dir))
+    rows = health.health_history(bronze.with_content(Inputs(spark, data_dir).responses()))
     return health.health_series(stored(tables.FEED_HISTORY, rows), newest_first)
 
 
 def recent_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the newest 1,000 rows of the feed health history."""
-    return health.recent_health(_feed_history(Inputs(spark, data_dir)))
+    return health.recent_health_history(Inputs(spark, data_dir).responses())
 
 
 def line_activity_history(
@@ -39,7 +39,7 @@ def line_activity_history(
 def recent_line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the newest 1,000 rows of the line history."""
     inputs = Inputs(spark, data_dir)
-    return history.recent_activity(history.line_history(inputs.reports(), inputs.network()))
+    return history.recent_line_history(inputs.reports(), inputs.network())
 
 
 def line_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,3 @@ def line_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_freshness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each line's share of fresh trains over time, with a 15-minute trailing mean."""
     return history.freshness_trend(history.freshness_history(Inputs(spark, data_dir).reports()))
-
-
-def _feed_history(inputs: Inputs) -> DataFrame:
-    return health.health_history(bronze.with_content(inputs.responses()))

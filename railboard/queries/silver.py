@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard import tables
-from railboard.jobs import batch, maintenance, steps
+from railboard.jobs import archive, batch, steps
 from railboard.plans import bronze, dimensions, envelopes, events, quality
 from railboard.queries.workspace import contents, cutover, new_store
 from railboard.session import checkpointed
@@ -37,8 +37,8 @@ def position_events_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the finished days of events to the archive, and measure each day afterwards."""
     store = _store_of_events(spark, Inputs(spark, data_dir).reports())
-    maintenance.archive_events(store)
-    return maintenance.events_by_tier(store.snapshot())
+    archive.archive_events(store)
+    return archive.events_by_tier(store.snapshot())
 
 
 def _store_of_events(spark: SparkSession, *deliveries: DataFrame) -> Store:

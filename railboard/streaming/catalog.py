@@ -24,9 +24,7 @@ MESSAGE_VIEWS = {
     "poll-completeness": delivery.start_poll_completeness,
 }
 
-APPENDED_VIEW_TABLES = (trains.LINE_MINUTE_TRAINS, delivery.DELIVERIES, delivery.POLL_RECEIPTS)
 VIEW_TABLES = (
-    *APPENDED_VIEW_TABLES,
     trains.LINE_MINUTE_COUNTS,
     trains.PRESENCE_SPANS,
     trains.PLATFORM_CALLS,

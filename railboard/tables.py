@@ -258,11 +258,14 @@ TRAIN_SKETCHES = Table(
     key=("line_code", "hour_start"),
 )
 
-# These gain a folder with every load. The others are rewritten as they change.
-APPENDED_TABLES = (BRONZE, BRONZE_REPORTS, DEAD_LETTERS, EVENTS, EVENT_ARCHIVE, POLL_INDEX)
 CORE_TABLES = (
-    *APPENDED_TABLES,
+    BRONZE,
+    BRONZE_REPORTS,
+    DEAD_LETTERS,
     REJECTED_RECORDS,
+    EVENTS,
+    EVENT_ARCHIVE,
+    POLL_INDEX,
     LATEST_EVENTS,
     STATIONS,
     LINES,

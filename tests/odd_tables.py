@@ -15,6 +15,8 @@ from railboard import feeds
 from railboard.sources.inputs import INPUT_COLUMNS
 from tests.builders import arrow_table, at
 
+Poll = tuple[str, datetime, list[dict]]
+
 _LINES = ["AM", "AM", "AM", "CO", "CO", "CO ", "XP", "", None]
 _STATIONS = ["S0", "S1", "S2", "S3", "S4", "S5", "S6", "S7", "s1", ""]
 _NAMES = ["Quay", "Mill", " Mill ", "Café \U0001f686", 'The "Yard"\n', ""]
@@ -33,7 +35,7 @@ def write(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def invent(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    snapshots = _snapshots(random, "r")
+    snapshots, polls = _snapshots(random, "r"), _polls(random, 160)
 
     def stored(rows: list[dict], *key: str) -> list[dict]:
         """Dimension tables have unique keys, and may name any response as their source."""
@@ -51,10 +53,10 @@ def invent(seed: int) -> dict[str, list[dict]]:
         "route_circuits": stored(
             _routes(random), "line_code", "track_num", "seq_num", "circuit_id"
         ),
-        "position_reports": _reports(random),
-        "position_responses": _landed(random, _position_bodies(random)),
+        "position_reports": _reports(random, polls),
+        "position_responses": _landed(random, _position_bodies(random, polls[70:])),
         "reference_responses": _landed(random, snapshots),
-        "position_messages": _position_messages(random),
+        "position_messages": _position_messages(random, polls[55:105]),
         "reference_messages": _snapshot_messages(random),
         "monitor_samples": _monitor_samples(random),
     }
@@ -101,7 +103,7 @@ def _routes(random: Random) -> list[dict]:
     ]
 
 
-def _polls(random: Random, prefix: str, count: int) -> list[tuple[str, datetime, list[dict]]]:
+def _polls(random: Random, count: int) -> list[Poll]:
     """Let trains creep along their tracks, with the middle poll exactly at midnight."""
     fleet = [{"train_id": train_id, "place": 0, "stood": 0} for train_id in _TRAINS]
     polls, elapsed = [], timedelta()
@@ -110,7 +112,7 @@ def _polls(random: Random, prefix: str, count: int) -> list[tuple[str, datetime,
         listed = [_next_record(random, train) for train in fleet if random.random() < 0.8]
         for record in random.sample(listed, min(len(listed), random.randrange(3))):
             listed.append(dict(record, **{random.choice(["car_count", "circuit_id"]): 22}))
-        polls.append((f"{prefix}{number * 37 % count}", elapsed, listed))
+        polls.append((f"p{number * 37 % count}", elapsed, listed))
     middle = polls[count // 2][1]
     return [(batch, at(0) + elapsed - middle, listed) for batch, elapsed, listed in polls]
 
@@ -138,10 +140,10 @@ def _next_record(random: Random, train: dict) -> dict:
     }
 
 
-def _reports(random: Random) -> list[dict]:
+def _reports(random: Random, polls: list[Poll]) -> list[dict]:
     rows = [
         dict(record, ingestion_batch_id=batch, record_index=index, fetched_at=time)
-        for batch, time, listed in _polls(random, "p", 160)
+        for batch, time, listed in polls
         for index, record in enumerate(listed)
     ]
     for row in random.sample(rows, 150) + rows[-8:]:
@@ -162,9 +164,9 @@ def _as_record(random: Random, row: dict, fields: tuple[feeds.Field, ...]) -> di
     return _mostly(random, record, record | {"Extra": {"z": [2.0, None], "é": "\x1f/"}}, {})
 
 
-def _position_bodies(random: Random) -> list[tuple]:
+def _position_bodies(random: Random, polls: list[Poll]) -> list[tuple]:
     bodies = []
-    for batch, time, listed in _polls(random, "q", 80):
+    for batch, time, listed in polls:
         trains = [_as_record(random, record, feeds.TRAIN_FIELDS) for record in listed]
         body = {"TrainPositions": _mostly(random, trains, [], None, "[{}]", {"TrainId": "7"})}
         frozen = bodies and random.random() < 0.3
@@ -259,9 +261,9 @@ def _logged(random: Random, rows: list[dict]) -> list[dict]:
     return [dict(row, message_offset=99_900 + number) for number, row in enumerate(rows)]
 
 
-def _position_messages(random: Random) -> list[dict]:
+def _position_messages(random: Random, polls: list[Poll]) -> list[dict]:
     rows = []
-    for batch, time, listed in _polls(random, "m", 50):
+    for batch, time, listed in polls:
         for index, record in enumerate(listed):
             payload = {
                 "record_count": _mostly(random, len(listed), 0, None),

@@ -1,11 +1,15 @@
 """Locating trains, the board and its history, on hand-worked cases."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from railboard.plans import board, bronze, events, history
+from railboard.plans import board, bronze, events, health, history
 from railboard.plans.network import match_circuits, with_location
+from railboard.queries import history_sql
 from railboard.queries.board import current_train_board
+from railboard.sources.inputs import Inputs
 from tests.builders import at, records, red_line, report, reports, response, responses, tuples
+from tests.comparison import assert_same_rows, sql_tables
 
 
 def board_at(spark, seconds: float, *rows: dict):
@@ -136,7 +140,21 @@ def test_series_come_in_either_order_and_the_recent_cut_may_split_a_minute(spark
     assert keys(history.recent_activity(sampled, limit=3)) == newest_first[:3]
 
 
-def test_the_last_usable_snapshot_is_found_behind_a_long_outage(spark):
+@pytest.mark.parametrize(("data_set", "limit"), [("odd", 25), ("odd", 70), ("medium", 1000)])
+def test_the_recent_rows_need_no_full_backfill(spark, data_sets, data_set, limit):
+    inputs = Inputs(spark, data_sets[data_set])
+    recent = history.recent_line_history(inputs.reports(), inputs.network(), limit)
+    sql = f"FROM ({history_sql.RECENT_LINE_ACTIVITY}) WHERE list_position <= {limit}"
+    assert_same_rows(recent, sql_tables(data_sets[data_set]), sql)
+
+    whole = health.health_history(bronze.with_content(inputs.responses()))
+    shortcut = health.recent_health_history(inputs.responses(), limit)
+    assert records(shortcut) == records(health.recent_health(whole, limit))
+
+
+@pytest.mark.parametrize("filter_limit", [2000, 1])
+def test_the_last_usable_snapshot_is_found_behind_a_long_outage(spark, monkeypatch, filter_limit):
+    monkeypatch.setattr(bronze, "_MAX_FILTER_TIMES", filter_limit)
     failures = [
         response(feed, n, {}, status=503) for feed in ("down", "dead") for n in range(2, 200)
     ]

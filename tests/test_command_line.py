@@ -26,7 +26,7 @@ def test_the_batch_path_from_a_landing_folder(spark, store, data_sets, tmp_path,
     main(["import-network", "--input", folder, *in_store])
     main(["poll-once", "--landing", landing, *in_store])
     main(["refresh", "--landing", landing, "--refresh-reference", *in_store])
-    for command in ("archive", "compact", "rebuild-events"):
+    for command in ("archive", "rebuild-events"):
         main([command, *in_store])
     assert_same_rows(store.read(tables.BOARD), sql_tables(folder), board_sql.BATCH_REFRESH)
 

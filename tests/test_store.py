@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from railboard.jobs.maintenance import compact
 from railboard.sources import store as store_module
 from railboard.sources.store import ConcurrentLoadError, Load, Store
 from railboard.tables import Table, by_date
@@ -103,16 +102,6 @@ def test_a_writer_removes_only_its_own_outdated_versions(spark, store):
     assert tuples(on_disk, "name") == [("current",), ("from an earlier run",), ("just replaced",)]
 
 
-def test_compaction_keeps_the_rows_and_their_lineage(spark, store):
-    for second in (-1, 1, 2, 3):
-        with store.load("test") as load:
-            load.append(READINGS, readings(spark, {second: second}))
-    before = tuples(store.read(READINGS))
-    compact(store, [READINGS])
-    assert tuples(store.read(READINGS)) == before
-    assert store.snapshot().partitions(READINGS) == ["day=2025-10-31", "day=2025-11-01"]
-
-
 @pytest.mark.parametrize(("small_below", "folders"), [(2**20, 2), (1, 6)])
 def test_appends_merge_their_small_folders(spark, store, monkeypatch, small_below, folders):
     monkeypatch.setattr(store_module, "MERGE_EVERY", 3)
