@@ -205,7 +205,7 @@ def _add_settings(parser: ArgumentParser) -> None:
     parser.add_argument("--network-name", help="prefix of topic and feed names")
     parser.add_argument("--position-partitions", type=int, help="partitions of the position topic")
     parser.add_argument("--strict", action="store_true", help="fail on any bad message")
-    parser.add_argument("--wall-clock", action="store_true", help="judge freshness by time of day")
+    parser.add_argument("--wall-clock", action="store_true", help="measure age by the time of day")
     parser.set_defaults(**vars(DEFAULT_SETTINGS))
 
 
@@ -216,6 +216,7 @@ def _add_output(parser: ArgumentParser) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """Declare the commands. Each takes its help text from the function that runs it."""
     parser = ArgumentParser(prog="railboard", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -265,6 +266,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or save its result if it has one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("railboard").setLevel(logging.INFO)

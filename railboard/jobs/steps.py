@@ -28,6 +28,7 @@ class RejectedMessagesError(ValueError):
 
 
 def stored_network(store: Snapshot) -> Network:
+    """Read the three dimensions."""
     return Network(*map(store.read, _NETWORK_TABLES))
 
 
@@ -171,6 +172,7 @@ def _routes_in_force(store: Snapshot, snapshots: DataFrame) -> DataFrame:
 
 
 def board_clock(load: Load, settings: Settings) -> Column:
+    """Give the time by which this load tells fresh trains from stale ones."""
     return instant(load.started_micros if settings.wall_clock else load.manifest.clock_micros)
 
 

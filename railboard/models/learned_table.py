@@ -19,6 +19,7 @@ class LearnedTable:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
         return cls(spark.read.parquet(path))
 
     def _lookup(self, condition: str, *columns: str) -> DataFrame:

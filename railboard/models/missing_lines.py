@@ -76,8 +76,10 @@ class LineClassifier:
         return self.pipeline.transform(clues).select(*clues.columns, "predicted_line_code")
 
     def save(self, path: str) -> None:
+        """Write the model to a folder that does not exist yet."""
         self.pipeline.save(path)
 
     @classmethod
     def load(cls, path: str) -> Self:
+        """Read a saved model."""
         return cls(PipelineModel.load(path))

@@ -101,10 +101,12 @@ class TrainCountModel:
         )
 
     def save(self, path: str) -> None:
+        """Write the model to a folder that does not exist yet."""
         self.regression.save(path)
 
     @classmethod
     def load(cls, path: str) -> Self:
+        """Read a saved model."""
         return cls(LinearRegressionModel.load(path))
 
 

@@ -72,10 +72,8 @@ def run_pieces(
     A run comes back as one piece per time bucket, with the keys, ``RUN_ID``, the state,
     ``started_at``, ``ended_at`` and the aggregates in ``measures``. Grouping the pieces by the keys
     and ``RUN_ID`` needs no further shuffle. A run that lies well within one bucket is dropped early
-    unless it satisfies ``keep``; the caller judges the others once their pieces are grouped.
+    unless it satisfies ``keep``; the caller filters the others once their pieces are grouped.
     """
-    time = order[0]
-    keep = F.lit(True) if keep is None else keep
 
     def continues(start: str, earlier_end: str, window: WindowSpec) -> Column:
         same_state = F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(window))
@@ -83,30 +81,24 @@ def run_pieces(
             return same_state
         return same_state & ~gap_exceeds(F.lag(earlier_end).over(window), start, max_gap_seconds)
 
+    time = order[0]
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    starts, closes = ~continues(time, time, in_bucket), F.isnull(F.lead(time).over(in_bucket))
+    extent = [F.min(time).alias("started_at"), F.max(time).alias("ended_at")]
     pieces = (
         _in_buckets(rows, keys, _time_bucket(rows, time), order)
-        .withColumns(
-            {
-                "_starts": ~continues(time, time, in_bucket),
-                "_closes_bucket": F.isnull(F.lead(time).over(in_bucket)),
-            }
-        )
+        .withColumns({"_starts": starts, "_closes_bucket": closes})
         .withColumn("_piece", F.count_if("_starts").over(_so_far(in_bucket)))
         .groupBy(*keys, "_bucket", "_piece", *state)
-        .agg(
-            F.min(time).alias("started_at"),
-            F.max(time).alias("ended_at"),
-            F.max("_closes_bucket").alias("_closes_bucket"),
-            *measures,
-        )
+        .agg(*extent, *measures, F.max("_closes_bucket").alias("_closes_bucket"))
     )
-    # Only the first and last piece of a bucket can be part of a longer run. They share a lane.
+    # Only the first and last piece of a bucket can be part of a longer run. They meet in the null
+    # lane, while the others stay in a lane of their own bucket.
     opens_bucket = F.col("_piece") == 1
     interior = ~opens_bucket & ~F.col("_closes_bucket")
     in_lane = Window.partitionBy(*keys, "run_lane").orderBy("_bucket", "_piece")
     return (
-        pieces.where(~interior | keep)
+        (pieces if keep is None else pieces.where(~interior | keep))
         .withColumn("run_lane", F.when(interior, F.col("_bucket")))
         .withColumn("_starts", ~(opens_bucket & continues("started_at", "ended_at", in_lane)))
         .withColumn("run_number", F.count_if("_starts").over(_so_far(in_lane)))

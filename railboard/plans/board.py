@@ -62,14 +62,17 @@ def train_board(
 
 
 def is_stale() -> Column:
+    """Tell whether a board row was stale when the board was built."""
     return F.col("freshness_status") == labels.STALE
 
 
 def is_unassigned() -> Column:
+    """Tell whether a board row stands for a train that reported no line."""
     return F.col("line_code") == labels.UNASSIGNED_LINE_CODE
 
 
 def is_unlocated() -> Column:
+    """Tell whether a board row could not be described by any station."""
     return F.col("current_location") == labels.LOCATION_UNAVAILABLE
 
 

@@ -46,9 +46,11 @@ def adjacent_stations(routes: DataFrame) -> DataFrame:
     place = F.col("seq_num").cast("bigint")
     behind = track.orderBy(place).rangeBetween(Window.unboundedPreceding, 0)
     ahead = track.orderBy(place.desc()).rangeBetween(Window.unboundedPreceding, -1)
-    return routes.withColumns(
+    # Partitioning by line alone also serves the grouping by circuit that usually follows.
+    neighboured = routes.repartition("line_code").withColumns(
         {"_behind": F.max(stop).over(behind), "_ahead": F.min(stop).over(ahead)}
-    ).selectExpr(
+    )
+    return neighboured.selectExpr(
         *routes.columns,
         "_behind.station_code AS previous_station_code",
         "_ahead.station_code AS next_station_code",

@@ -134,15 +134,18 @@ def _upserted(table: str, key: str, records: str) -> str:
 
 
 def stations_after(snapshots: str) -> str:
+    """The given stations with the snapshots merged in."""
     named = f"FROM ({_station_records(snapshots)}) WHERE station_name IS NOT NULL"
     return _upserted("rail_stations", "station_code", named)
 
 
 def lines_after(snapshots: str) -> str:
+    """The given lines with the snapshots merged in."""
     return _upserted("rail_lines", "line_code", _line_records(snapshots))
 
 
 def snapshot_routes(snapshots: str) -> str:
+    """The accepted route circuits of each snapshot."""
     return f"""
     SELECT DISTINCT ON (age, line_code, track_num, seq_num, circuit_id)
            * EXCLUDE (age, route_place, place)
@@ -154,6 +157,7 @@ def snapshot_routes(snapshots: str) -> str:
 
 
 def routes_after(snapshots: str) -> str:
+    """The routes of the newest snapshot, or the given ones if there is none."""
     newest = f"FROM ({snapshots}) WHERE source_name = 'standard_routes' AND age = 1"
     return f"""
     SELECT * FROM ({snapshot_routes(newest)})

@@ -1,11 +1,11 @@
 """The streaming jobs, fed with recorded tables in their order of arrival."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railboard import feeds, tables
-from railboard.functions.times import HOUR, period_number
 from railboard.jobs import publish, steps
 from railboard.plans.events import latest_events_from_records
 from railboard.queries.board import LATEST_EVENT_COLUMNS
@@ -14,7 +14,7 @@ from railboard.queries.workspace import contents, new_store, store_with_network
 from railboard.session import new_work_folder, run_together
 from railboard.settings import DEFAULT_SETTINGS
 from railboard.sources.inputs import Inputs
-from railboard.sources.replay import Replay, play, replay_messages, replay_reports
+from railboard.sources.replay import Replay, play, replay_hourly, replay_messages, replay_reports
 from railboard.sources.store import Store
 from railboard.sources.topics import FolderTopics
 from railboard.streaming import delivery, trains
@@ -24,28 +24,26 @@ from railboard.streaming.sink import UNTIL_CAUGHT_UP
 
 def position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the position topic into a store, and show the final board."""
-    inputs = Inputs(spark, data_dir)
-    replay = replay_messages(inputs.position_messages())
-    return _consume_positions(store_with_network(spark, inputs), replay).read(tables.BOARD)
+    return _consume_positions(spark, data_dir, replay_messages).read(tables.BOARD)
 
 
 def position_stream_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the position topic an hour at a time, and show the line history that this writes."""
-    return contents(_hourly_position_stream(spark, data_dir), tables.LINE_HISTORY)
+    return contents(_consume_positions(spark, data_dir, replay_hourly), tables.LINE_HISTORY)
 
 
 def position_stream_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the position topic an hour at a time, and show the feed history that this writes."""
-    return contents(_hourly_position_stream(spark, data_dir), tables.FEED_HISTORY)
+    return contents(_consume_positions(spark, data_dir, replay_hourly), tables.FEED_HISTORY)
 
 
-def _hourly_position_stream(spark: SparkSession, data_dir: str) -> Store:
+def _consume_positions(
+    spark: SparkSession, data_dir: str, cut: Callable[[DataFrame], Replay]
+) -> Store:
     inputs = Inputs(spark, data_dir)
-    replay = Replay(inputs.position_messages(), period_number("appended_at", HOUR))
-    return _consume_positions(store_with_network(spark, inputs), replay)
-
-
-def _consume_positions(store: Store, replay: Replay) -> Store:
+    store, replay = run_together(
+        spark, partial(store_with_network, spark, inputs), partial(cut, inputs.position_messages())
+    )
     play((replay, start_position_stream(replay.stream, store)))
     return store
 

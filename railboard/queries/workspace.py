@@ -14,10 +14,12 @@ CUTOVER = "2025-11-01T00:00:00Z"
 
 
 def cutover(iso_time: str = CUTOVER) -> Column:
+    """Give the dividing time as a timestamp constant."""
     return F.lit(iso_time).cast("timestamp")
 
 
 def new_store(spark: SparkSession) -> Store:
+    """Open an empty store in the shared folder."""
     return Store(spark, new_work_folder(spark, "store"))
 
 

@@ -14,7 +14,7 @@ class Settings:
         network_name: Prefix of topic names and of the source names in feed health.
         position_partitions: Partitions of the position topic. The other topics have one.
         strict: Fail a load on the first bad message instead of setting the message aside.
-        wall_clock: Judge freshness by the time of day. By default the newest fetch time is the
+        wall_clock: Measure ages by the time of day. By default the newest fetch time is the
             clock, so that replaying old data gives the board as it was then.
     """
 

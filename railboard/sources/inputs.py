@@ -48,6 +48,7 @@ class Inputs:
         self._folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
+        """Any input table by name."""
         reader = self._spark.read.schema(tables.as_ddl(INPUT_COLUMNS[name]))
         return reader.parquet(f"{self._folder}/{name}.parquet")
 
@@ -85,6 +86,7 @@ class Inputs:
         return self.table("route_circuits")
 
     def network(self) -> Network:
+        """The three dimensions as they stood before the recorded snapshots."""
         return Network(self.lines(), self.stations(), self.routes())
 
     def _spread(self, rows: DataFrame, *unique_key: str) -> DataFrame:

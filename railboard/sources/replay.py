@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railboard.functions.times import HOUR, period_number
 from railboard.session import new_work_folder
 from railboard.sources.files import Folder
 
@@ -58,6 +59,11 @@ def replay_messages(messages: DataFrame, slices: int = DEFAULT_SLICES) -> Replay
     return replay_in_order(messages, F.unix_seconds("appended_at"), slices)
 
 
+def replay_hourly(messages: DataFrame) -> Replay:
+    """Replay a topic log as a consumer would that catches up once every UTC hour."""
+    return Replay(messages, period_number("appended_at", HOUR))
+
+
 def play(*feeds: tuple[Replay, StreamingQuery]) -> None:
     """Feed running queries their slices in turn until none is left, then stop them."""
     try:

@@ -78,6 +78,7 @@ class Snapshot:
         self._root = root
 
     def folders(self, table: Table) -> list[str]:
+        """Name the folders that hold a table's rows, relative to the store."""
         return self.manifest.folders.get(table.name, [])
 
     def partitions(self, table: Table) -> list[str]:
@@ -221,6 +222,7 @@ class Store:
         return Snapshot(self.spark, self.root, manifest)
 
     def read(self, table: Table) -> DataFrame:
+        """Read one table as it is now. To read several as of the same load, take a snapshot."""
         return self.snapshot().read(table)
 
     def ledger(self) -> DataFrame:

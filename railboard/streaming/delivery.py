@@ -186,7 +186,7 @@ def start_poll_completeness(
 
 
 def _load_poll_status(load: Load, messages: DataFrame) -> None:
-    """File each message under the day its poll first showed, and judge those polls again."""
+    """File each message under the day its poll first showed, and check those polls again."""
     key = list(POLL_STATUS.key)
     headers = envelopes.accepted(envelopes.open_position_envelopes(messages)).select(
         "envelope.ingestion_batch_id",
