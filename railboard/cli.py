@@ -125,7 +125,7 @@ def show_board(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show a report over a store's gold tables."""
+    """Show a report over a store's board, histories or events."""
     return serving.REPORTS[args.name](Store(spark, args.store).snapshot())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railboard.operators import broadcasts
 from railboard.operators.keyed import first_per_key
-from railboard.session import checkpointed
+from railboard.session import checkpointed, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = checkpointed(_leaders(edges, seed))
         components = checkpointed(_follow(components, "component", leaders)) if seed else leaders
         contracted = _follow(_follow(edges, "source", leaders), "target", leaders)
-        edges = checkpointed(contracted.where("source != target").distinct())
+        # A checkpoint would keep its size estimate, which these joins cube in every pass.
+        edges = materialized(contracted.where("source != target").distinct())
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

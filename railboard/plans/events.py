@@ -20,7 +20,6 @@ from railboard.operators.keyed import first_per_key, last_per_key
 from railboard.tables import MESSAGE_ARRIVAL
 
 _ARRIVAL = ("report_id", "appended_at", "partition_num", "message_offset")
-_FIRST_COPY_ORDER = (*_ARRIVAL, "record_index")
 _RECENCY_ORDER = ("fetched_at", "ingestion_batch_id", "record_index", "load_number", *_ARRIVAL)
 
 
@@ -71,9 +70,16 @@ def with_validity(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_order(records: DataFrame) -> list[str]:
+    """Name the columns that sort records as delivered. In one load, whole responses come first."""
+    lineage = _present(records, ["load_number", *_ARRIVAL])
+    is_unique = lineage == ["report_id"]
+    return lineage if is_unique else [*lineage, "ingestion_batch_id", "record_index"]
+
+
 def first_copies(records: DataFrame) -> DataFrame:
-    """Keep the first record of each event. A whole response comes before any other shape."""
-    return first_per_key(records, EVENT_IDENTITY, _present(records, _FIRST_COPY_ORDER))
+    """Keep the first delivered record of each event."""
+    return first_per_key(records, EVENT_IDENTITY, delivery_order(records))
 
 
 def position_events(records: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from railboard.functions.times import gap_exceeds, seconds_between
 from railboard.functions.validity import is_valid_position
 from railboard.operators.keyed import first_per_key
 from railboard.operators.sequences import RUN_ID, run_pieces, with_neighbours
+from railboard.plans.events import delivery_order
 from railboard.plans.network import adjacent_stations, match_circuits
 from railboard.settings import STALE_AFTER_SECONDS
 
@@ -35,9 +36,9 @@ VISIT_COLUMNS = (
 
 
 def sightings(reports: DataFrame) -> DataFrame:
-    """Keep one valid report per train and fetch time: the one loaded first."""
+    """Keep one valid report, or stored event, per train and fetch time: the first delivered."""
     valid = reports.where(is_valid_position())
-    return first_per_key(valid, ["train_id", "fetched_at"], ["report_id"])
+    return first_per_key(valid, ["train_id", "fetched_at"], delivery_order(reports))
 
 
 def is_at_station() -> Column:
@@ -74,7 +75,6 @@ def stays(
         measures=[
             F.count("*").alias("sightings"),
             F.max("seconds_at_location").alias("dwell_seconds"),
-            F.min("report_id").alias("stay_id"),
         ],
         max_gap_seconds=max_gap_seconds,
         keep=is_wanted,
@@ -86,7 +86,6 @@ def stays(
             F.max("ended_at").alias("ended_at"),
             F.sum("sightings").alias("sightings"),
             F.max("dwell_seconds").alias("dwell_seconds"),
-            F.min("stay_id").alias("stay_id"),
         )
         .where(is_wanted)
         .select("*", "place.*")

@@ -7,7 +7,7 @@ from railboard.cli import main
 from railboard.jobs.batch import refresh
 from railboard.jobs.publish import publish_all
 from railboard.jobs.serving import REPORTS
-from railboard.queries import board_sql, operations_sql, streams_sql
+from railboard.queries import board_sql, operations_sql, service_sql, silver_sql, streams_sql
 from railboard.queries.operations import benchmark_run_report
 from railboard.sources.database import Database
 from railboard.sources.inputs import Inputs
@@ -44,6 +44,16 @@ def test_the_streaming_path_over_folder_topics(store, data_sets, tmp_path):
     expected = streams_sql.STREAMING_PATH_END_TO_END
     assert_same_rows(store.read(tables.BOARD), sql_tables(folder), expected)
 
+    as_reports = sql_tables(folder)
+    as_reports.sql(f"CREATE TABLE newest_routes AS {silver_sql.ROUTE_CIRCUITS_REPLACE}")
+    as_reports.sql("CREATE OR REPLACE VIEW route_circuits AS FROM newest_routes")
+    as_reports.sql(
+        f"""CREATE OR REPLACE VIEW position_reports AS
+            SELECT row_number() OVER (ORDER BY ingestion_batch_id, record_index) AS report_id, *
+            FROM ({silver_sql.EVENTS_FROM_SNAPSHOTS})"""
+    )
+    assert_same_rows(REPORTS["trips"](store.snapshot()), as_reports, service_sql.TRAIN_TRIPS)
+
 
 def test_followers_take_each_landed_file_once(spark, red_line_store, tmp_path):
     landing, topics = str(tmp_path / "landing"), str(tmp_path / "topics")
