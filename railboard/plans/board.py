@@ -17,6 +17,7 @@ from railboard.settings import STALE_AFTER_SECONDS
 # What a measure reads when there is nothing to measure.
 NOT_MEASURED = -1
 
+# How the displayed board is sorted, and the columns that it shows from left to right.
 _DISPLAY_ORDER = ("line_code", "direction_num", "train_number", "train_id")
 _DISPLAY_COLUMNS = (
     "line_code",

@@ -38,7 +38,8 @@ VISIT_COLUMNS = (
 def sightings(reports: DataFrame) -> DataFrame:
     """Keep one valid report, or stored event, per train and fetch time: the first delivered."""
     valid = reports.where(is_valid_position())
-    return first_per_key(valid, ["train_id", "fetched_at"], delivery_order(reports))
+    # Reports are stored roughly in time order, so the sort is cheaper with the time first.
+    return first_per_key(valid, ["fetched_at", "train_id"], delivery_order(reports))
 
 
 def is_at_station() -> Column:

@@ -14,11 +14,12 @@ from railboard.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
-# No result depends on these. They keep timestamps prunable in Parquet and planning quick.
+# No result depends on these. They keep timestamps prunable, and writing and planning quick.
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
