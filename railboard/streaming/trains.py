@@ -204,6 +204,7 @@ def start_platform_view(
     """Keep the last train seen at every platform. See ``read_platform_view``.
 
     Spark's state holds one row per platform, and one for all other reports that keeps the clock.
+    The routes are read as they are at the start, so restart the query after they change.
     """
     platform = F.when(is_valid_position() & is_at_station(), F.struct(*PLATFORM))
     call = F.struct(
