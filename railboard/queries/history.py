@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railboard import tables
+from railboard.functions.times import MINUTE, period_start
 from railboard.plans import bronze, health, history
-from railboard.queries.workspace import stored
+from railboard.queries.workspace import cutover, stored
 from railboard.sources.inputs import Inputs
 
 
@@ -28,11 +29,15 @@ def recent_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_activity_history(
-    spark: SparkSession, data_dir: str, newest_first: bool = False
+    spark: SparkSession, data_dir: str, newest_first: bool = False, since: str | None = None
 ) -> DataFrame:
-    """Backfill, store and list the per-minute line history, sampling the board at every poll."""
+    """Backfill, store and list the per-minute line history, sampling the board at every poll.
+
+    ``since``, an ISO time, limits the work to the minute that holds it and all later ones.
+    """
     inputs = Inputs(spark, data_dir)
-    rows = history.line_history(inputs.reports(), inputs.network())
+    start = period_start(cutover(since), MINUTE) if since else None
+    rows = history.line_history(inputs.reports(), inputs.network(), since=start)
     return history.activity_series(stored(tables.LINE_HISTORY, rows), newest_first)
 
 
