@@ -1,7 +1,6 @@
 """The steps of a load, shared by the batch jobs and the streams.
 
-Each step reads what is new and a little stored state, never the whole history, and running it
-again on the same input changes no result.
+Each step reads what is new and a little stored state, never the whole history of positions.
 """
 
 from collections.abc import Collection, Sequence
