@@ -77,6 +77,11 @@ def column_types(fields: Iterable[Field]) -> dict[str, str]:
     return {field.column: field.data_type for field in fields}
 
 
+def column_selectors(record: str, fields: Iterable[Field]) -> list[str]:
+    """Write the select list that turns the members of a parsed record into table columns."""
+    return [f"{record}.{field.member} AS {field.column}" for field in fields]
+
+
 def _members(fields: Iterable[Field]) -> str:
     return ", ".join(f"{field.member} {field.data_type}" for field in fields)
 

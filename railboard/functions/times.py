@@ -1,5 +1,7 @@
 """Time arithmetic in UTC and microseconds, independent of the session time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,12 @@ def instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
+def iso_instant(text: str) -> Column:
+    """Turn an ISO-8601 date or time into a timestamp constant. No offset means UTC."""
+    time = datetime.fromisoformat(text)
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=UTC))
+
+
 def utc_date(time: Column | str) -> Column:
     """Give the UTC date of a time."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))

@@ -51,16 +51,14 @@ def snapshot_records(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
         *lineage,
         f"posexplode(body.{feed.list_name}) AS (index, record)",
     )
-    columns = [f"record.{field.member} AS {field.column}" for field in dimension.fields]
-    position = "array(index)"
+    values, position = feeds.column_selectors("record", dimension.fields), "array(index)"
     if dimension is ROUTE_DIMENSION:
-        circuits = f"posexplode(record.{feeds.CIRCUIT_LIST}) AS (circuit_index, circuit)"
-        records = records.selectExpr("*", *columns).selectExpr("* EXCEPT (record)", circuits)
-        columns = [field.column for field in dimension.fields]
-        columns += [f"circuit.{field.member} AS {field.column}" for field in feeds.CIRCUIT_FIELDS]
+        circuits = F.posexplode(f"record.{feeds.CIRCUIT_LIST}").alias("circuit_index", "circuit")
+        records = records.select("*", circuits)
+        values += feeds.column_selectors("circuit", feeds.CIRCUIT_FIELDS)
         position = "array(index, circuit_index)"
     return records.selectExpr(
-        *columns, "source_batch_id", *lineage, "source_name", f"{position} AS record_position"
+        *values, "source_batch_id", *lineage, "source_name", f"{position} AS record_position"
     )
 
 

@@ -29,8 +29,9 @@ def response_records(responses: DataFrame) -> DataFrame:
         responses.where(has_succeeded()), "body", "response_body", POSITION_FEED.body_schema
     )
     records = F.posexplode(f"body.{POSITION_FEED.list_name}").alias("record_index", "record")
+    values = feeds.column_selectors("record", feeds.TRAIN_FIELDS)
     return opened.select("ingestion_batch_id", "fetched_at", records).selectExpr(
-        "ingestion_batch_id", "record_index", "fetched_at", *_train_columns("record")
+        "ingestion_batch_id", "record_index", "fetched_at", *values
     )
 
 
@@ -41,7 +42,7 @@ def envelope_records(opened: DataFrame) -> DataFrame:
         "envelope.ingestion_batch_id",
         "envelope.record_index",
         "fetched_at",
-        *_train_columns("envelope.record"),
+        *feeds.column_selectors("envelope.record", feeds.TRAIN_FIELDS),
     )
 
 
@@ -153,9 +154,5 @@ def _look_back_micros(records: DataFrame) -> Column:
     return polls.agg(F.max("spread") * 2).scalar()
 
 
-def _train_columns(record: str) -> list[str]:
-    return [f"{record}.{field.member} AS {field.column}" for field in feeds.TRAIN_FIELDS]
-
-
 def _present(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if name in rows.columns]

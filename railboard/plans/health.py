@@ -1,10 +1,11 @@
 """Feed health: each feed's state according to its newest response, now and in the past."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railboard import tables
 from railboard.feeds import FEED_NAMES, POSITION_FEED
+from railboard.functions.labels import translated
 from railboard.functions.times import gap_exceeds, instant, seconds_between
 from railboard.functions.validity import (
     HTTP_ERROR,
@@ -34,8 +35,9 @@ def health_readings(raw_log: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
 
     After a failure ``last_successful_fetch_at`` is null, not the time of an earlier success.
     """
+    names = {feed: settings.health_name(feed) for feed in FEED_NAMES}
     return raw_log.where(F.col("source_name").isin(*FEED_NAMES)).select(
-        F.concat(F.lit(f"{settings.network_name}_"), "source_name").alias("source_name"),
+        translated("source_name", names).alias("source_name"),
         F.when(has_succeeded(), F.col("fetched_at")).alias("last_successful_fetch_at"),
         F.col("record_count").alias("latest_record_count"),
         F.col("response_status").alias("latest_response_status"),
@@ -58,14 +60,13 @@ def health_history(raw_log: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     readings = health_readings(raw_log, settings).drop("last_successful_fetch_at")
     order = [name for name in _LOG_ORDER if name in readings.columns]
     reading = F.struct(*order, *[name for name in readings.columns if name not in order])
-    timeline = readings.groupBy(F.col("fetched_at").alias("observed_at")).agg(
-        *[
-            F.max(F.when(F.col("source_name") == f"{settings.network_name}_{feed}", reading)).alias(
-                feed
-            )
-            for feed in FEED_NAMES
-        ]
-    )
+
+    def newest_of(feed: str) -> Column:
+        is_own = F.col("source_name") == settings.health_name(feed)
+        return F.max(F.when(is_own, reading)).alias(feed)
+
+    moments = readings.groupBy(F.col("fetched_at").alias("observed_at"))
+    timeline = moments.agg(*map(newest_of, FEED_NAMES))
     earlier = {f"earlier_{feed}": feed for feed in FEED_NAMES}
     in_force = F.array(*[F.coalesce(feed, carried) for carried, feed in earlier.items()])
     return (

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard import tables
+from railboard.functions.times import iso_instant
 from railboard.models.dwell_times import DwellModel
 from railboard.models.missing_lines import LineClassifier, line_clues
 from railboard.models.movement_anomalies import MovementModel, sighting_steps
 from railboard.models.segment_times import SegmentTimeModel
 from railboard.models.train_counts import TrainCountModel, line_slots
 from railboard.plans import movement, sketches
-from railboard.queries.workspace import CUTOVER, cutover, stored
+from railboard.queries.workspace import CUTOVER, stored
 from railboard.session import checkpointed, materialized, new_work_folder
 from railboard.sources.inputs import Inputs
 
@@ -38,8 +39,8 @@ def segment_time_model(
     inputs = Inputs(spark, data_dir)
     runs = materialized(movement.segment_runs(inputs.reports(), inputs.routes()))
     path = model_dir or new_work_folder(spark, "segment-time-model")
-    SegmentTimeModel.fit(runs.where(F.col("arrived_at") < cutover(train_until))).save(path)
-    departures = runs.where(F.col("departed_at") >= cutover(train_until))
+    SegmentTimeModel.fit(runs.where(F.col("arrived_at") < iso_instant(train_until))).save(path)
+    departures = runs.where(F.col("departed_at") >= iso_instant(train_until))
     predicted = SegmentTimeModel.load(spark, path).predict(departures)
     return predicted.drop("arrived_at", "track_num", "circuits", "planned_circuits")
 
@@ -50,7 +51,7 @@ def dwell_anomaly_scores(
     """Learn each station's usual dwell time, and flag later visits that are far longer."""
     inputs = Inputs(spark, data_dir)
     visits = materialized(movement.station_visits(inputs.reports(), inputs.routes()))
-    is_training = F.col("arrived_at") < cutover(train_until)
+    is_training = F.col("arrived_at") < iso_instant(train_until)
     path = model_dir or new_work_folder(spark, "dwell-model")
     DwellModel.fit(visits.where(is_training)).save(path)
     return DwellModel.load(spark, path).score(visits.where(~is_training))
@@ -60,8 +61,8 @@ def active_trains_forecast(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, train_until: str = CUTOVER
 ) -> DataFrame:
     """Forecast how many trains each line will report in the next five minutes."""
-    slots = checkpointed(line_slots(Inputs(spark, data_dir).reports(), cutover(train_until)))
-    is_training = F.col("window_start") < cutover(train_until)
+    slots = checkpointed(line_slots(Inputs(spark, data_dir).reports(), iso_instant(train_until)))
+    is_training = F.col("window_start") < iso_instant(train_until)
     model = TrainCountModel.fit(slots.where(is_training))
     model.save(model_dir or new_work_folder(spark, "train-count-model"))
     return model.predict(slots.where(~is_training))
@@ -73,7 +74,7 @@ def missing_line_classifier(
     """Name the likely line of trains that report none, and of labelled ones for comparison."""
     inputs = Inputs(spark, data_dir)
     clues = line_clues(inputs.reports(), inputs.lines(), inputs.routes())
-    is_training = F.col("fetched_at") < cutover(train_until)
+    is_training = F.col("fetched_at") < iso_instant(train_until)
     later = clues.where(~is_training)
     if model := LineClassifier.fit(clues.where(is_training)):
         model.save(model_dir or new_work_folder(spark, "line-classifier"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railboard import tables
-from railboard.functions.times import MINUTE, period_start
+from railboard.functions.times import MINUTE, iso_instant, period_start
 from railboard.plans import bronze, health, history
-from railboard.queries.workspace import cutover, stored
+from railboard.queries.workspace import stored
 from railboard.sources.inputs import Inputs
 
 
@@ -36,7 +36,7 @@ def line_activity_history(
     ``since``, an ISO time, limits the work to the minute that holds it and all later ones.
     """
     inputs = Inputs(spark, data_dir)
-    start = period_start(cutover(since), MINUTE) if since else None
+    start = period_start(iso_instant(since), MINUTE) if since else None
     rows = history.line_history(inputs.reports(), inputs.network(), since=start)
     return history.activity_series(stored(tables.LINE_HISTORY, rows), newest_first)
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard import tables
+from railboard.functions.times import iso_instant
 from railboard.jobs import archive, batch, steps
 from railboard.plans import bronze, dimensions, envelopes, events, quality
-from railboard.queries.workspace import contents, cutover, new_store
+from railboard.queries.workspace import CUTOVER, contents, new_store
 from railboard.session import checkpointed
 from railboard.sources.inputs import Inputs
 from railboard.sources.store import Store
@@ -29,7 +30,7 @@ def position_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_events_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reports loaded before the cutover, then add only the new events of the others."""
     reports = Inputs(spark, data_dir).reports()
-    is_early = F.col("loaded_at") < cutover()
+    is_early = F.col("loaded_at") < iso_instant(CUTOVER)
     store = _store_of_events(spark, reports.where(is_early), reports.where(~is_early))
     return store.read(tables.EVENTS).select("event_hash", "load_number", "report_id", *EVENT_VALUES)
 

@@ -34,5 +34,9 @@ class Settings:
         """Name the topic that carries a feed."""
         return f"{self.network_name}.{feed_name}.raw"
 
+    def health_name(self, feed_name: str) -> str:
+        """Name a feed as feed health and its history do."""
+        return f"{self.network_name}_{feed_name}"
+
 
 DEFAULT_SETTINGS = Settings()

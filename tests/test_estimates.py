@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from railboard.models.missing_lines import LineClassifier, line_clues
 from railboard.models.movement_anomalies import MovementModel, sighting_steps
@@ -13,7 +14,6 @@ from railboard.models.train_counts import TrainCountModel, line_slots
 from railboard.plans import sketches
 from railboard.queries import estimates, service_sql
 from railboard.queries.sql_text import DISPLAY_LINE, IS_VALID, floored
-from railboard.queries.workspace import cutover
 from railboard.sources.inputs import Inputs
 from tests.builders import MIDNIGHT, frame, records, red_line, report, reports, tuples
 from tests.comparison import assert_same_rows, sql_tables
@@ -111,15 +111,15 @@ def test_forecast_rows_hold_the_true_counts(spark, data_sets, data_set):
 
 def test_a_saved_forecast_uses_nothing_from_its_own_slot_or_later(spark, data_sets, tmp_path):
     recorded = Inputs(spark, data_sets["medium"]).reports()
-    slots = line_slots(recorded, cutover())
-    TrainCountModel.fit(slots.where(slots.window_start < cutover())).save(str(tmp_path / "model"))
+    slots = line_slots(recorded, F.lit(MIDNIGHT))
+    TrainCountModel.fit(slots.where(slots.window_start < MIDNIGHT)).save(str(tmp_path / "model"))
     model = TrainCountModel.load(str(tmp_path / "model"))
 
     def first_forecasts(rows) -> list[tuple]:
-        forecast = model.predict(line_slots(rows, cutover()))
-        return tuples(forecast.where(forecast.window_start == cutover()), "predicted_trains")
+        forecast = model.predict(line_slots(rows, F.lit(MIDNIGHT)))
+        return tuples(forecast.where(forecast.window_start == MIDNIGHT), "predicted_trains")
 
-    thinned = recorded.where((recorded.fetched_at < cutover()) | (recorded.train_id == "000"))
+    thinned = recorded.where((recorded.fetched_at < MIDNIGHT) | (recorded.train_id == "000"))
     assert first_forecasts(recorded) == first_forecasts(thinned) != []
 
 
