@@ -51,14 +51,20 @@ def snapshot_records(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
         *lineage,
         f"posexplode(body.{feed.list_name}) AS (index, record)",
     )
-    values, position = feeds.column_selectors("record", dimension.fields), "array(index)"
+    rows = records.selectExpr(
+        "*", "array(index) AS record_position", *feeds.column_selectors("record", dimension.fields)
+    )
     if dimension is ROUTE_DIMENSION:
-        circuits = F.posexplode(f"record.{feeds.CIRCUIT_LIST}").alias("circuit_index", "circuit")
-        records = records.select("*", circuits)
-        values += feeds.column_selectors("circuit", feeds.CIRCUIT_FIELDS)
-        position = "array(index, circuit_index)"
-    return records.selectExpr(
-        *values, "source_batch_id", *lineage, "source_name", f"{position} AS record_position"
+        rows = _one_row_per_circuit(rows)
+    return rows.select(*dimension.table.columns, *lineage, "source_name", "record_position")
+
+
+def _one_row_per_circuit(routes: DataFrame) -> DataFrame:
+    circuits = F.posexplode(f"record.{feeds.CIRCUIT_LIST}").alias("circuit_index", "circuit")
+    return (
+        routes.select("*", circuits)
+        .selectExpr("*", *feeds.column_selectors("circuit", feeds.CIRCUIT_FIELDS))
+        .withColumn("record_position", F.array("index", "circuit_index"))
     )
 
 
