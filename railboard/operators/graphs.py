@@ -5,6 +5,7 @@ Every loop runs until nothing changes, and checkpoints each pass so that plans s
 
 import heapq
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,23 +17,27 @@ from railboard.operators import broadcasts
 from railboard.operators.keyed import first_per_key
 from railboard.session import checkpointed, materialized
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` that has an edge to another one a ``component``: some node of its own.
 
-    Each pass merges the nodes that are connected within a partition, and goes on with the edges
-    between merged nodes. Leaders are picked by a fresh hash every time, so even a long chain
-    shrinks by a constant factor per pass (randomised contraction).
+    Each pass merges the nodes that are connected within a task's share of the edges, and goes on
+    with the edges between merged nodes. Leaders are picked by a fresh hash every time, so even a
+    long chain shrinks by a constant factor per pass (randomised contraction).
     """
-    edges = checkpointed(edges.select("source", "target").where("source != target").distinct())
+    edges = materialized(edges.select("source", "target").where("source != target"))
     components = edges.toDF("node", "component")
     for seed in itertools.count():
-        if edges.isEmpty():
+        shares = math.ceil(edges.count() / edges_per_task)
+        if not shares:
+            return components
+        leaders = materialized(_leaders(edges.coalesce(shares), seed, edges_per_task))
+        components = materialized(_follow(components, "component", leaders)) if seed else leaders
+        if shares == 1:
             return components
-        leaders = checkpointed(_leaders(edges, seed))
-        components = checkpointed(_follow(components, "component", leaders)) if seed else leaders
         contracted = _follow(_follow(edges, "source", leaders), "target", leaders)
-        # A checkpoint would keep its size estimate, which these joins cube in every pass.
         edges = materialized(contracted.where("source != target").distinct())
 
 
@@ -41,13 +46,10 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node the node of least hash that it can reach within any one partition."""
+def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """Give each node the node of least hash that it can reach within any one share of the edges."""
 
-    def merge_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
+    def merged(frames: list[pd.DataFrame]) -> pd.DataFrame:
         local = pd.concat(frames)
         ends = np.concatenate([local["source"], local["target"]])
         hashes = np.concatenate([local["source_hash"], local["target_hash"]])
@@ -59,7 +61,17 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             while (leader != leader[leader]).any():
                 leader = leader[leader]
             pairs = leader[pairs]
-        yield pd.DataFrame({"node": nodes, "component": nodes[leader]})
+        return pd.DataFrame({"node": nodes, "component": nodes[leader]})
+
+    def merge_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = []
+        for batch in batches:
+            frames.append(batch)
+            if sum(map(len, frames)) >= edges_at_once:
+                yield merged(frames)
+                frames = []
+        if frames:
+            yield merged(frames)
 
     node_type = edges.schema["source"].dataType.simpleString()
     hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")}

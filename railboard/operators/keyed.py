@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep each key's row with the least ``order`` values. Null is the lowest value."""
-    return _top_per_key(rows, keys, [F.asc(name) for name in order], 1)
+    return _top_per_key(rows, keys, [F.asc(value) for value in order], 1)
 
 
 def last_per_key(

@@ -45,9 +45,13 @@ class Folder:
 
     def write_new_text(self, name: str, text: str) -> None:
         """Write a file, failing if it exists."""
+        self.write_new_bytes(name, text.encode())
+
+    def write_new_bytes(self, name: str, content: bytes) -> None:
+        """Write a binary file, failing if it exists."""
         stream = self._file_system.create(self._locate(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
