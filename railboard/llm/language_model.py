@@ -1,0 +1,475 @@
+"""A hierarchical Pitman-Yor language model, sampled and applied on a grid of word pairs.
+
+Each word is the context of a restaurant whose customers are the tokens that follow it. Every table
+there sends a customer to the parent restaurant that all contexts share, which in turn falls back on
+a uniform choice among the known words and one unknown word. All words and pairs are kept.
+
+A Gibbs sweep has two steps. The cells reseat the context restaurants, given the parent. The stripes
+then add up the tables of each word and reseat the parent. Only pairs seen twice or more take part,
+as a lone customer always has one table. A token's probability is the mean over the kept samples.
+
+Everything travels as rows of ``key, part, parcel``: a cell or stripe, what the row is, and columns
+packed by ``word_grid.pack``.
+"""
+
+import enum
+import functools
+import itertools
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from railboard.llm import tasks
+from railboard.llm.seating import Prior, draw_tables
+from railboard.llm.word_grid import Grid, blocks, count_words, find, pack, unpack
+from railboard.llm.words import run_starts, text_or_empty
+from railboard.session import materialized, run_together
+
+_PARCELS = "key bigint, part int, parcel binary"
+# Log probabilities are added as multiples of this, so that the order of the sum does not matter.
+_LOG_UNIT = -(2.0**-32)
+
+
+class _Part(enum.IntEnum):
+    WORDS = 0
+    CONTEXTS = 1
+    DISHES = 2
+    REPEATED = 3
+    SINGLE = 4
+    SEATING = 5
+    DOCUMENTS = 6
+    TOKENS = 7
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """How to sample the model.
+
+    The contexts start with ``prior``. After each of the ``burn_in`` sweeps but the first, they take
+    the one of ``candidates`` that predicts best with each token left out. ``samples`` sweeps follow.
+    ``cell_tokens`` sizes the grid, and ``coded_words`` bounds the only broadcast.
+    """
+
+    burn_in: int = 2
+    samples: int = 3
+    prior: Prior = Prior(0.8, 100.0)
+    candidates: tuple[Prior, ...] = tuple(
+        itertools.starmap(Prior, itertools.product((0.5, 0.7, 0.8, 0.9), (1, 10, 100, 1000, 10_000)))
+    )
+    parent_prior: Prior = Prior(0.7, 1.0)
+    cell_tokens: int = 2_000_000
+    coded_words: int = 2**22
+    seed: int = 0
+
+
+class _Stripe(NamedTuple):
+    """For each word: its count, the tables of its own restaurant, and its party at the parent."""
+
+    codes: np.ndarray
+    counts: np.ndarray
+    tables: np.ndarray
+    parent_customers: np.ndarray
+    parent_tables: np.ndarray
+
+    @classmethod
+    def read(cls, parcel: bytes) -> "_Stripe":
+        codes, counts, sharing, shared, parent_tables = unpack(parcel)
+        return cls(codes, counts, counts - sharing, counts - shared, parent_tables)
+
+    def packed(self) -> bytes:
+        codes, counts, tables, parent_customers, parent_tables = self
+        return pack(codes, counts, counts - tables, counts - parent_customers, parent_tables)
+
+
+class _Parent(NamedTuple):
+    """The totals of the shared restaurant."""
+
+    prior: Prior
+    words: int
+    customers: int
+    tables: int
+
+    def predictive(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        uniform = 1 / (self.words + 1)
+        return self.prior.predictive(customers, tables, self.customers, self.tables, uniform)
+
+    @property
+    def new_table_weight(self) -> float:
+        return self.prior.new_table_weight(self.tables) / (self.words + 1)
+
+
+class _Sample(NamedTuple):
+    """One state of the sampler."""
+
+    stripes: DataFrame
+    seating: DataFrame
+    parent: _Parent
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The pair counts of a corpus, and samples of its seating."""
+
+    train_tokens: int
+    grid: Grid
+    cells: DataFrame
+    cell_shares: dict[int, int]
+    prior: Prior
+    samples: list[_Sample]
+
+    @classmethod
+    def fit(cls, docs: DataFrame, sampling: Sampling = Sampling()) -> "LanguageModel":
+        """Learn from all rows of ``doc_id, text``, repeats included. There may be none.
+
+        Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end.
+        """
+        rows = _texts(docs)
+        words = materialized(count_words(rows))
+        tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        grid = Grid.plan(words, sampling.cell_tokens, sampling.coded_words)
+        cells, stripes = run_together(
+            docs.sparkSession,
+            lambda: materialized(_count_pairs(rows, grid)),
+            lambda: materialized(_one_table_each(words, grid)),
+        )
+        parent = _Parent(sampling.parent_prior, distinct, tokens, distinct)
+        states, prior = [_Sample(stripes, stripes.limit(0), parent)], sampling.prior
+        for number in range(sampling.burn_in + sampling.samples):
+            candidates = sampling.candidates if 0 < number < sampling.burn_in else ()
+            sweep = _Sweep(grid.side, prior, states[-1].parent, candidates, (sampling.seed, number))
+            state, prior = sweep.run(cells, states[-1])
+            states.append(state)
+        shares = F.ceil(F.col("tokens") / (2 * sampling.cell_tokens))
+        busy = dict(cells.where(shares > 1).select("key", shares).collect())
+        return cls(tokens, grid, cells, busy, prior, states[-sampling.samples :])
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Return ``doc_id, n_tokens, n_known, base_score, score, perplexity`` for every row.
+
+        ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of
+        add-one word frequencies. A null or empty text is just its end. Ids may repeat or be null.
+        """
+        model = self.cells.select("key", "part", "parcel", F.lit(0).alias("number"))
+        for number, sample in enumerate(self.samples):
+            parts = _sent_to_cells(sample.stripes, self.grid.side).union(sample.seating)
+            model = model.union(parts.withColumn("number", F.lit(number)))
+        busy = F.create_map(*map(F.lit, itertools.chain((-1, 1), *self.cell_shares.items())))
+        shares = F.coalesce(F.try_element_at(busy.cast("map<bigint, int>"), F.col("key")), F.lit(1))
+        model = model.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+
+        # The fixed order lets a repeated task number its blocks and documents as before.
+        rows = _texts(docs).sortWithinPartitions("doc_id", "text")
+        ask = functools.partial(_ask_cells, grid=self.grid, cell_shares=self.cell_shares)
+        questions = tasks.map_partitions(rows, ask, f"{_PARCELS}, number bigint, share int")
+        parents = [sample.parent for sample in self.samples]
+        answer = functools.partial(
+            _answer, prior=self.prior, parents=parents, train_tokens=self.train_tokens
+        )
+        inboxes = questions.union(model).repartition("key", "share")
+        inboxes = inboxes.sortWithinPartitions("key", "share", "part", "number")
+        scores = tasks.map_groups(
+            tasks.map_partitions(inboxes, answer, _PARCELS),
+            ["key"],
+            _add_up_block,
+            "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double",
+        )
+        return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+
+
+def _parcels(*rows: tuple[int, _Part, bytes]) -> dict[str, list]:
+    return dict(zip(("key", "part", "parcel"), map(list, zip(*rows))))
+
+
+def _for_each_key(
+    parcels: DataFrame, function: Callable[[int, dict], tasks.Columns], extra_columns: str = ""
+) -> DataFrame:
+    """Call a function with each key and its parcels, listed by part."""
+
+    def call(group: pa.RecordBatch) -> tasks.Columns:
+        inbox = defaultdict(list)
+        for part, parcel in zip(group["part"].to_pylist(), group["parcel"].to_pylist()):
+            inbox[part].append(parcel)
+        return function(group["key"][0].as_py(), inbox)
+
+    rows = parcels.select("key", "part", "parcel")
+    return tasks.map_groups(rows, ["key"], call, _PARCELS + extra_columns)
+
+
+def _joined(parcels: list[bytes]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*map(unpack, parcels))]
+
+
+def _count_pairs(rows: DataFrame, grid: Grid) -> DataFrame:
+    """Give each cell its ``REPEATED`` and its ``SINGLE`` pairs, sorted, with their ``tokens``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for block in blocks(batches):
+            cells = grid.pairs(block, by_document=False)
+            yield _parcels(*((cell, _Part.TOKENS, pack(*columns)) for cell, columns in cells))
+
+    def merge(cell: int, inbox: dict) -> tasks.Columns:
+        firsts, seconds, counts = _joined(inbox[_Part.TOKENS])
+        keys = _ranks(firsts) << 32 | _ranks(seconds)
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        counts, order = np.add.reduceat(counts[order], starts), order[starts]
+        parts = {_Part.REPEATED: counts > 1, _Part.SINGLE: counts == 1}
+        packed = (
+            (cell, part, pack(firsts[order[chosen]], seconds[order[chosen]], counts[chosen]))
+            for part, chosen in parts.items()
+        )
+        return {**_parcels(*packed), "tokens": [counts.sum(), 0]}
+
+    return _for_each_key(tasks.map_partitions(rows, deal, _PARCELS), merge, ", tokens bigint")
+
+
+def _ranks(codes: np.ndarray) -> np.ndarray:
+    coded = pa.array(codes).dictionary_encode()
+    return np.argsort(np.argsort(coded.dictionary.to_numpy()))[coded.indices.to_numpy()]
+
+
+def _one_table_each(words: DataFrame, grid: Grid) -> DataFrame:
+    """Build the stripes of the first state, in which every token has a table to itself."""
+
+    def deal(batch: pa.RecordBatch) -> tasks.Columns:
+        stripes, codes = grid.locate(batch["word"].to_numpy().view(np.uint64))
+        return {"key": stripes, "code": codes, "count": batch["count"]}
+
+    def gather(stripe: pa.RecordBatch) -> tasks.Columns:
+        order = np.argsort(stripe["code"].to_numpy())
+        codes, counts = stripe["code"].to_numpy()[order], stripe["count"].to_numpy()[order]
+        state = _Stripe(codes, counts, counts, counts, np.ones_like(counts))
+        return _parcels((stripe["key"][0].as_py(), _Part.WORDS, state.packed()))
+
+    located = tasks.map_slices(words, deal, "key bigint, code bigint, count bigint")
+    return tasks.map_groups(located, ["key"], gather, _PARCELS)
+
+
+def _sent_to_cells(stripes: DataFrame, side: int) -> DataFrame:
+    """Copy each stripe to its row of the grid as ``CONTEXTS``, and to its column as ``DISHES``."""
+    own, other = F.col("key"), F.col("other")
+    copies = stripes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+    roles = F.stack(
+        F.lit(2),
+        *(own * side + other, F.lit(_Part.CONTEXTS.value)),
+        *(other * side + own, F.lit(_Part.DISHES.value)),
+    )
+    return copies.select(roles.alias("key", "part"), "parcel")
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """One Gibbs sweep. Its draws depend only on ``seed`` and their place, so a task can be rerun."""
+
+    side: int
+    prior: Prior
+    parent: _Parent
+    candidates: tuple[Prior, ...]
+    seed: tuple[int, int]
+
+    def run(self, cells: DataFrame, state: _Sample) -> tuple[_Sample, Prior]:
+        """Return the next state, and the prior that the given state speaks for."""
+        repeated = cells.where(F.col("part") == _Part.REPEATED.value).drop("tokens")
+        inboxes = repeated.union(_sent_to_cells(state.stripes, self.side))
+        if self.candidates:
+            inboxes = inboxes.union(state.seating)
+        reseated = materialized(_for_each_key(inboxes, self._reseat_cell, ", fits array<double>"))
+        is_seating = F.col("part") == _Part.SEATING.value
+        reports = reseated.where(~is_seating).drop("fits").union(state.stripes)
+        stripes = materialized(
+            _for_each_key(reports, self._reseat_parent, ", customers bigint, tables bigint")
+        )
+        customers, tables = stripes.agg(F.sum("customers"), F.sum("tables")).first()
+        parent = self.parent._replace(customers=customers or 0, tables=tables or 0)
+        seating = reseated.where(is_seating).drop("fits")
+        return _Sample(stripes.drop("customers", "tables"), seating, parent), self._best(reseated)
+
+    def _best(self, reseated: DataFrame) -> Prior:
+        if not self.candidates or not self.parent.words:
+            return self.prior
+        fits = reseated.agg(*(F.sum(F.get("fits", n)) for n in range(len(self.candidates)))).first()
+        return self.candidates[np.argmax(fits)]
+
+    def _random(self, part: _Part, key: int) -> np.random.Generator:
+        return np.random.default_rng([*self.seed, part, key])
+
+    def _reseat_cell(self, cell: int, inbox: dict) -> tasks.Columns:
+        row, column = divmod(cell, self.side)
+        if not all(inbox[part] for part in (_Part.CONTEXTS, _Part.DISHES)):
+            return {"key": [], "part": [], "parcel": [], "fits": []}
+        contexts, dishes = _Stripe.read(*inbox[_Part.CONTEXTS]), _Stripe.read(*inbox[_Part.DISHES])
+        firsts, seconds, counts = _joined(inbox[_Part.REPEATED]) or np.zeros((3, 0), np.int64)
+        context, dish = contexts.codes.searchsorted(firsts), dishes.codes.searchsorted(seconds)
+
+        # All cells of a row, and all of a column, repeat the same draws for their stripe.
+        opening = self.prior.draw_new_table_weights(contexts.tables, self._random(_Part.CONTEXTS, row))
+        seated = dishes.parent_customers - self.parent.prior.discount * dishes.parent_tables
+        masses = self._random(_Part.DISHES, column).standard_gamma(seated)[dish]
+        chances = (masses + self.parent.new_table_weight) / (
+            self.parent.prior.strength + self.parent.customers
+        )
+        random = self._random(_Part.SEATING, cell)
+        tables = draw_tables(counts, opening[context] * chances, self.prior.discount, random)
+
+        fits = []
+        if self.candidates:
+            _, earlier = unpack(*inbox[_Part.SEATING])
+            shared = self.parent.predictive(dishes.parent_customers[dish], dishes.parent_tables[dish])
+            gains = (counts, earlier, contexts.tables[context], shared)
+            fits = [_gain_of_repeats(prior, *gains) for prior in self.candidates]
+            if row == column:
+                fits = np.add(fits, [_cost_of_backing_off(p, contexts) for p in self.candidates])
+        parcels = _parcels(
+            (cell, _Part.SEATING, pack(np.arange(len(tables)), tables)),
+            (row, _Part.CONTEXTS, _totals(context, counts - tables)),
+            (column, _Part.DISHES, _totals(dish, counts - tables)),
+        )
+        return {**parcels, "fits": [fits, None, None]}
+
+    def _reseat_parent(self, stripe: int, inbox: dict) -> tasks.Columns:
+        words = _Stripe.read(*inbox[_Part.WORDS])
+        tables, customers = words.counts.copy(), words.counts.copy()
+        for totals, part in ((tables, _Part.CONTEXTS), (customers, _Part.DISHES)):
+            for places, sharing in map(unpack, inbox[part]):
+                totals[places] -= sharing
+        weights = np.full(len(customers), self.parent.new_table_weight)
+        random = self._random(_Part.WORDS, stripe)
+        parent_tables = draw_tables(customers, weights, self.parent.prior.discount, random)
+        state = _Stripe(words.codes, words.counts, tables, customers, parent_tables)
+        parcels = _parcels((stripe, _Part.WORDS, state.packed()))
+        return {**parcels, "customers": [customers.sum()], "tables": [parent_tables.sum()]}
+
+
+def _totals(places: np.ndarray, values: np.ndarray) -> bytes:
+    totals = np.bincount(places, values).astype(np.int64)
+    return pack(np.flatnonzero(totals), totals[totals > 0])
+
+
+def _cost_of_backing_off(prior: Prior, contexts: _Stripe) -> float:
+    """The leave-one-out log likelihood, up to a constant, if every token opened a table."""
+    weights = prior.new_table_weight(contexts.tables * (1 - 1 / contexts.counts))
+    return contexts.counts @ np.log(weights / (prior.strength + contexts.counts - 1))
+
+
+def _gain_of_repeats(
+    prior: Prior, counts: np.ndarray, tables: np.ndarray, all_tables: np.ndarray, shared: np.ndarray
+) -> float:
+    """What repeated pairs add to that, as their tokens can also join the rest of their party."""
+    joining = counts - 1 - prior.discount * np.maximum(tables * (1 - 1 / counts), 1)
+    opening = prior.new_table_weight(all_tables - tables / counts) * shared
+    return counts @ np.log1p(joining / opening)
+
+
+def _ask_cells(
+    batches: Iterator[pa.RecordBatch], grid: Grid, cell_shares: dict[int, int]
+) -> Iterator[tasks.Columns]:
+    """Send each block's pairs to their cells. A busy cell has several shares, taken in turn."""
+    partition = TaskContext.get().partitionId()
+    for count, block in enumerate(blocks(batches)):
+        rows = [(cell, _Part.TOKENS, pack(*c)) for cell, c in grid.pairs(block, by_document=True)]
+        header = pa.record_batch([block.doc_ids, block.lengths], schema=_HEADER)
+        rows.append((rows[0][0], _Part.DOCUMENTS, header.serialize().to_pybytes()))
+        shares = [(partition + count) % cell_shares.get(cell, 1) for cell, _, _ in rows]
+        yield {**_parcels(*rows), "number": [partition << 32 | count] * len(rows), "share": shares}
+
+
+_HEADER = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
+
+
+def _answer(
+    batches: Iterator[pa.RecordBatch], prior: Prior, parents: list[_Parent], train_tokens: int
+) -> Iterator[tasks.Columns]:
+    """Load each cell's part of the model, which comes first, and stream the blocks through it."""
+    rows = (row for batch in tasks.slices(batches) for row in batch.to_pylist())
+    for _, group in itertools.groupby(rows, lambda row: (row["key"], row["share"])):
+        inbox, scorer = defaultdict(list), None
+        for row in group:
+            if row["part"] == _Part.TOKENS:
+                scorer = scorer or _CellScorer(inbox, prior, parents, train_tokens)
+                yield _parcels((row["number"], _Part.TOKENS, scorer.score(row["parcel"])))
+            elif row["part"] == _Part.DOCUMENTS:
+                yield _parcels((row["number"], _Part.DOCUMENTS, row["parcel"]))
+            else:
+                inbox[row["part"]].append(row["parcel"])
+
+
+class _CellScorer:
+    """A cell's part of the model. Each array ends with an entry for what the model has not seen."""
+
+    def __init__(self, inbox: dict, prior: Prior, parents: list[_Parent], train_tokens: int) -> None:
+        self._prior = prior
+        self._log_total = math.log10(train_tokens + parents[0].words + 1)
+        nothing = np.zeros(0, np.int64)
+        absent = [_Stripe(*[nothing] * 5).packed()] * len(parents)
+        self._all_tables, self._shared = [], []
+        for contexts in map(_Stripe.read, inbox[_Part.CONTEXTS] or absent):
+            self._all_tables.append(np.append(contexts.tables, 0))
+        for dishes, parent in zip(map(_Stripe.read, inbox[_Part.DISHES] or absent), parents):
+            party = np.append(dishes.parent_customers, 0), np.append(dishes.parent_tables, 0)
+            self._shared.append(parent.predictive(*party))
+        self._contexts, self._all_customers = contexts.codes, np.append(contexts.counts, 0)
+        self._dishes, self._dish_counts = dishes.codes, np.append(dishes.counts, 0)
+
+        pairs = _joined(inbox[_Part.REPEATED] + inbox[_Part.SINGLE]) or [nothing] * 3
+        keys = self._places(*pairs[:2])[2]
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._counts = keys[order], np.append(pairs[2][order], 0)
+        drawn = [unpack(parcel)[1] for parcel in inbox[_Part.SEATING]] or [nothing] * len(parents)
+        singles = np.ones(len(keys) - len(drawn[0]), np.int64)
+        self._tables = [np.append(np.append(tables, singles)[order], 0) for tables in drawn]
+
+    def score(self, parcel: bytes) -> bytes:
+        """Add up, for each document of a block, what its pairs in this cell contribute."""
+        firsts, seconds, documents, repeats = unpack(parcel)
+        context, dish, keys = self._places(firsts, seconds)
+        pair = _place_or_end(self._keys, keys)
+        customers, all_customers = self._counts[pair], self._all_customers[context]
+        chances = [
+            self._prior.predictive(customers, own[pair], all_customers, all_[context], shared[dish])
+            for own, all_, shared in zip(self._tables, self._all_tables, self._shared)
+        ]
+        counts = self._dish_counts[dish]
+        terms = (
+            counts > 0,
+            (np.log10(counts + 1) - self._log_total) / _LOG_UNIT,
+            np.log10(np.mean(chances, axis=0)) / _LOG_UNIT,
+        )
+        present = np.flatnonzero(np.bincount(documents))
+        sums = (np.bincount(documents, repeats * term)[present] for term in terms)
+        return pack(present, *(np.rint(total).astype(np.int64) for total in sums))
+
+    def _places(self, firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, ...]:
+        context, dish = _place_or_end(self._contexts, firsts), _place_or_end(self._dishes, seconds)
+        return context, dish, context << 32 | dish
+
+
+def _place_or_end(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    places, found = find(ordered, values)
+    return np.where(found, places, len(ordered))
+
+
+def _add_up_block(answers: pa.RecordBatch) -> tasks.Columns:
+    parts, parcels = answers["part"].to_pylist(), answers["parcel"].to_pylist()
+    header = pa.ipc.read_record_batch(pa.py_buffer(parcels.pop(parts.index(_Part.DOCUMENTS))), _HEADER)
+    totals = np.zeros((3, len(header)), np.int64)
+    for documents, *sums in map(unpack, parcels):
+        totals[:, documents] += sums
+    return {
+        "doc_id": header["doc_id"],
+        "n_tokens": header["n_tokens"],
+        "n_known": totals[0],
+        "base_score": totals[1] * _LOG_UNIT,
+        "score": totals[2] * _LOG_UNIT,
+    }

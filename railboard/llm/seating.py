@@ -1,0 +1,102 @@
+"""The Chinese restaurants of a Pitman-Yor process, seated by blocked Gibbs sampling.
+
+Predictions depend on a seating only through the number of tables that serve each dish. Given the
+rest of the model, a party of ``c`` customers who eat one dish sits at ``t`` tables with a chance
+proportional to ``S(c, t) * w**t``. Here ``S`` are the generalised Stirling numbers, which add up all
+such seatings, and ``w`` is the weight of opening a table for the dish. So a whole party is reseated
+in one draw.
+"""
+
+import functools
+from typing import NamedTuple
+
+import numpy as np
+
+from railboard.llm.words import run_starts
+
+EXACT_PARTY = 256
+
+_BISECTIONS = 50
+_DRAWS_AT_ONCE = 2**20
+
+
+class Prior(NamedTuple):
+    """The parameters of a Pitman-Yor process: ``0 < discount < 1`` and ``strength > 0``."""
+
+    discount: float
+    strength: float
+
+    def new_table_weight(self, tables: np.ndarray | float) -> np.ndarray | float:
+        """Weigh opening a table in a restaurant that has so many."""
+        return self.strength + self.discount * tables
+
+    def predictive(
+        self,
+        customers: np.ndarray,
+        tables: np.ndarray,
+        all_customers: np.ndarray | float,
+        all_tables: np.ndarray | float,
+        parent: np.ndarray | float,
+    ) -> np.ndarray:
+        """Give the chance that the next customer eats a dish whose chance at the parent is given."""
+        weight = customers - self.discount * tables + self.new_table_weight(all_tables) * parent
+        return weight / (self.strength + all_customers)
+
+    def draw_new_table_weights(self, tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Draw for each restaurant the auxiliary weight given which its dishes are independent."""
+        return self.discount * random.standard_gamma(self.strength / self.discount + tables)
+
+
+def draw_tables(
+    customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
+    """Reseat each party, and return at how many tables it now sits.
+
+    The draw is exact up to ``EXACT_PARTY`` customers. For larger parties the same law is taken by
+    its saddle point, so that the cost of a party does not grow with its size.
+    """
+    tables = np.minimum(customers, 1)
+    large = customers > EXACT_PARTY
+    tables[large] = _draw_large(customers[large], weights[large], discount, random)
+    small = np.flatnonzero((customers > 1) & ~large)
+    small = small[np.argsort(customers[small].astype(np.int16), kind="stable")]
+    for same_size in np.split(small, run_starts(customers[small]))[1:]:
+        size = customers[same_size[0]]
+        for parties in np.array_split(same_size, 1 + len(same_size) * size // _DRAWS_AT_ONCE):
+            logs = np.outer(np.arange(size), np.log(weights[parties]))
+            logs += _log_stirling(discount)[size, 1 : size + 1, None]
+            cumulative = np.exp(np.maximum(logs - logs.max(axis=0), -50)).cumsum(axis=0)
+            thresholds = random.random(len(parties)) * cumulative[-1]
+            tables[parties] = 1 + (cumulative < thresholds).sum(axis=0)
+    return tables
+
+
+@functools.lru_cache(maxsize=8)
+def _log_stirling(discount: float) -> np.ndarray:
+    logs = np.full((EXACT_PARTY + 1, EXACT_PARTY + 1), -np.inf)
+    logs[1, 1] = 0
+    for size in range(1, EXACT_PARTY):
+        joining = logs[size, 1 : size + 1] + np.log(size - discount * np.arange(1, size + 1))
+        logs[size + 1, 1 : size + 1] = np.logaddexp(joining, logs[size, :size])
+        logs[size + 1, size + 1] = 0
+    return logs
+
+
+def _draw_large(
+    customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
+    """Draw the tables after the first from a binomial with the saddle point's mean and variance.
+
+    Seatings have the generating function ``exp(w * (1 - (1 - z)**d) / d)``, and ``gap`` is ``1 - z``
+    where the expected number of customers is right.
+    """
+    low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
+    for _ in range(_BISECTIONS):
+        middle = (low + high) / 2
+        too_many = np.log(-weights * np.expm1(middle)) + (discount - 1) * middle > np.log(customers)
+        low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
+    gap = np.exp(low)
+    mean = -weights * np.expm1(discount * low) / discount * (1 - 1 / customers)
+    narrowing = np.maximum((customers - 1) * gap / (1 - discount * (1 - gap)), mean**2 / customers)
+    trials = np.clip(np.ceil(mean**2 / narrowing), 1, customers - 1)
+    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))

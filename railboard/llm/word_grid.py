@@ -1,0 +1,174 @@
+"""Lay the word pairs of a corpus out on a square grid, in compact parcels.
+
+Words are dealt to ``side`` stripes. A pair lies in the cell at its first word's row and its second
+word's column. So the pairs of even the most frequent word are spread over a whole row and column,
+and a cell needs to know only two stripes of the vocabulary.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from railboard.llm import tasks
+from railboard.llm.words import run_starts, spaced_words
+
+# Ends every text, and stands before its first word.
+BOUNDARY = np.uint64(1 << 63)
+
+_BLOCK_TOKENS = 1_200_000
+_STRIPE_WORDS = 500_000
+
+
+class Block(NamedTuple):
+    """Consecutive documents of a partition. ``tokens`` are places in ``words``, which are hashes."""
+
+    doc_ids: pa.Array
+    lengths: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
+
+
+def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Gather rows of ``doc_id, text`` into blocks of bounded size."""
+    gathered, size = [], 0
+    for batch in tasks.slices(batches):
+        hashes, rows = spaced_words(batch["text"])
+        counts = np.bincount(rows, minlength=len(batch))
+        gathered.append((batch["doc_id"], counts + 1, np.insert(hashes, counts.cumsum(), BOUNDARY)))
+        size += len(hashes) + len(batch)
+        if size >= _BLOCK_TOKENS:
+            block, gathered, size = _block(gathered), [], 0
+            yield block
+    if gathered:
+        yield _block(gathered)
+
+
+def _block(gathered: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> Block:
+    doc_ids, lengths, hashes = zip(*gathered)
+    coded = pa.array(np.concatenate(hashes)).dictionary_encode()
+    words, tokens = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    return Block(pa.concat_arrays(doc_ids), np.concatenate(lengths), words, tokens)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """Return ``word, count`` for the hashes of all tokens of ``doc_id, text``, boundaries included."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for block in blocks(batches):
+            yield {"word": block.words.view(np.int64), "count": np.bincount(block.tokens)}
+
+    counts = tasks.map_partitions(docs, count, "word bigint, count bigint")
+    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The number of stripes, and short codes for the most frequent words.
+
+    Codes only make parcels small: a word without one goes by its hash, and is treated alike.
+    """
+
+    side: int
+    frequent: Broadcast
+
+    @classmethod
+    def plan(cls, words: DataFrame, cell_tokens: int, coded_words: int) -> "Grid":
+        """Size a grid for the result of ``count_words``. At most ``coded_words`` are broadcast."""
+        # The distinct counts of N tokens are fewer than the square root of 2N.
+        spectrum = words.groupBy("count").agg(F.count("*").alias("words"))
+        as_frequent = F.sum("words").over(Window.orderBy(F.desc("count")))
+        tokens, distinct, least = (
+            spectrum.withColumn("as_frequent", as_frequent)
+            .agg(
+                F.sum(F.col("count") * F.col("words")),
+                F.sum("words"),
+                F.min(F.when(F.col("as_frequent") <= coded_words, F.col("count"))),
+            )
+            .first()
+        )
+        frequent = words.where(F.col("count") >= F.lit(least)).toArrow()
+        hashes = frequent["word"].to_numpy().view(np.uint64)
+        by_hash = np.argsort(hashes)
+        ranks = np.empty(len(hashes), np.int32)
+        by_count = np.argsort(-frequent["count"].to_numpy()[by_hash], kind="stable")
+        ranks[by_count] = np.arange(len(hashes))
+        side = max(1, math.sqrt((tokens or 0) / cell_tokens), (distinct or 0) / _STRIPE_WORDS)
+        return cls(math.ceil(side), words.sparkSession.sparkContext.broadcast((hashes[by_hash], ranks)))
+
+    def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give each word its stripe and its code there."""
+        known, ranks = self.frequent.value
+        numbers = (hashes >> np.uint64(2)).astype(np.int64) + len(known)
+        order = np.argsort(hashes)
+        places, found = find(known, hashes[order])
+        numbers[order[found]] = ranks[places[found]]
+        return numbers % self.side, numbers // self.side
+
+    def pairs(self, block: Block, by_document: bool) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """Give each cell the block's pairs in it, as sorted codes and counts.
+
+        The columns are first word, second word, the document's place if asked for, and count.
+        """
+        stripes, codes = self.locate(block.words)
+        order = np.argsort(codes)
+        places = np.empty(len(order), np.int64)
+        places[order] = np.arange(len(order))
+        stripes, codes, seconds = stripes[order], codes[order], places[block.tokens]
+        firsts = np.roll(seconds, 1)
+        documents = len(block.lengths) if by_document else 1
+        keys = (firsts * len(codes) + seconds) * documents
+        if by_document:
+            keys += np.repeat(np.arange(documents), block.lengths)
+        cells = stripes[firsts] * self.side + stripes[seconds]
+        by_cell = np.argsort(cells.astype(np.min_scalar_type(self.side**2)), kind="stable")
+        for members in np.split(by_cell, run_starts(cells[by_cell])[1:]):
+            distinct, counts = np.unique(keys[members], return_counts=True)
+            pair, document = np.divmod(distinct, documents)
+            columns = [codes[word] for word in np.divmod(pair, len(codes))]
+            yield int(cells[members[0]]), [*columns, *[document] * by_document, counts]
+
+
+def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Look values up in a sorted array: their places, and whether they are there."""
+    if not len(ordered):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return places, ordered[places] == values
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Compress equally long columns of non-negative integers, the first of them sorted.
+
+    Bytes of like significance are stored together, which takes a pair to about three bytes.
+    """
+    stored = [np.diff(columns[0], prepend=0), *columns[1:]]
+    widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in stored]
+    planes = [
+        np.ascontiguousarray(column, "<i8").view(np.uint8)[plane::8].tobytes()
+        for column, width in zip(stored, widths)
+        for plane in range(width)
+    ]
+    writer = zstandard.ZstdCompressor(level=1).compressobj()
+    flush = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    body = b"".join(writer.compress(plane) + writer.flush(flush) for plane in planes)
+    return bytes([len(widths), *widths]) + body + writer.flush()
+
+
+def unpack(parcel: bytes) -> list[np.ndarray]:
+    """Undo ``pack``."""
+    widths = parcel[1 : 1 + parcel[0]]
+    body = zstandard.ZstdDecompressor().decompressobj().decompress(parcel[1 + parcel[0] :])
+    planes = iter(np.frombuffer(body, np.uint8).reshape(sum(widths), len(body) // sum(widths)))
+    columns = [np.zeros(len(body) // sum(widths), "<i8") for _ in widths]
+    for column, width in zip(columns, widths):
+        for plane in range(width):
+            column.view(np.uint8)[plane::8] = next(planes)
+    return [np.cumsum(columns[0]), *columns[1:]]
