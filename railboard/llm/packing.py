@@ -180,20 +180,25 @@ def _filled(windows: list[tuple[int, list[Piece]]], fillers: list[Piece]) -> Ite
 
     When the fillers run out, the emptiest window is given up and its pieces fill the others.
     """
+    spare: list[Piece] = []
     while windows:
         room, window = windows.pop(0)
-        while room and (fillers or windows):
-            if not fillers:
-                fillers += sorted(windows.pop()[1], key=_length)
-            fitting = bisect.bisect_right(fillers, room, key=_length)
-            if fitting:
-                piece = fillers.pop(fitting - 1)
-            else:
-                piece, rest = fillers.pop(0).cut(room)
-                fillers.insert(0, rest)
-            window.append(piece)
-            room -= piece.length
+        while room and (fillers or spare or windows):
+            if not (fillers or spare):
+                spare = sorted(windows.pop()[1], key=_length)
+            window.append(_take(fillers or spare, room))
+            room -= window[-1].length
         yield window
+    if spare:
+        yield spare
+
+
+def _take(pieces: list[Piece], room: int) -> Piece:
+    """Remove the longest of the sorted pieces that fits, or else the head of the shortest."""
+    if fitting := bisect.bisect_right(pieces, room, key=_length):
+        return pieces.pop(fitting - 1)
+    head, pieces[0] = pieces[0].cut(room)
+    return head
 
 
 def _as_columns(rows: Iterable[tuple]) -> tasks.Columns:
