@@ -31,44 +31,58 @@ class Encoded(NamedTuple):
     ids: np.ndarray
 
 
-def encode(docs: DataFrame, vocabulary_path: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary_path: str, leaf_chars: int = LEAF_CHARS, round_trip: bool = False
+) -> DataFrame:
     """Return ``doc_id, ids`` for every row of ``doc_id, text``, whatever its id, repeats included.
 
     The ids are those of the ``tokenizers`` library for the whole text, without added special
     tokens, truncation or padding. A null text has none. A text of one leaf is never shuffled.
+    With ``round_trip``, the same tasks decode the ids again into a column ``decoded``.
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary_path)
-    rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    leaf_ids = tasks.map_column(
-        F.col("text"), lambda texts: load_vocabulary(shared.value).encode(texts), "array<int>"
-    ).alias("ids")
+
+    def finished(doc_ids: pa.Array, ids: pa.ListArray) -> tasks.Columns:
+        texts = {"decoded": load_vocabulary(shared.value).decode(ids)} if round_trip else {}
+        return {"doc_id": doc_ids, "ids": ids, **texts}
+
+    def encode_leaves(texts: pa.Array) -> pa.ListArray:
+        return load_vocabulary(shared.value).encode(texts)
+
+    def encode_short(batch: pa.RecordBatch) -> tasks.Columns:
+        return finished(batch["doc_id"], encode_leaves(batch["text"]))
 
     def halve(texts: pa.Array) -> list[list[str]]:
         return [leaves_of(text, leaf_chars) for text in texts.to_pylist()]
 
-    def join(trees: pa.Array) -> list[np.ndarray]:
-        vocabulary = load_vocabulary(shared.value)
-        leaves = (
+    def join(batch: pa.RecordBatch) -> tasks.Columns:
+        trees = (
             [Encoded(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in tree.values]
-            for tree in trees
+            for tree in batch["leaves"]
         )
-        return [concatenate(tree, vocabulary).ids for tree in leaves]
+        ids = [concatenate(tree, load_vocabulary(shared.value)).ids for tree in trees]
+        columns = finished(batch["doc_id"], pa.array(ids, pa.list_(pa.int32())))
+        return {**columns, "copies": batch["copies"]}
 
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     is_long = F.length("text") > leaf_chars
-    leaves = F.posexplode(tasks.map_column(F.col("text"), halve, "array<string>"))
+    halves = F.posexplode(tasks.map_column(F.col("text"), halve, "array<string>"))
+    leaf_ids = tasks.map_column(F.col("text"), encode_leaves, "array<int>").alias("ids")
     trees = (
         rows.where(is_long)
         .withColumn("digest", F.sha2("text", 256))
-        .select("doc_id", "digest", leaves.alias("place", "text"))
+        .select("doc_id", "digest", halves.alias("place", "text"))
         .groupBy("doc_id", "digest", "place", "text")
         .agg(F.count("*").cast("int").alias("copies"))
         .select("doc_id", "digest", "copies", F.struct("place", "text", leaf_ids).alias("leaf"))
         .groupBy("doc_id", "digest", "copies")
         .agg(F.sort_array(F.collect_list("leaf")).alias("leaves"))
-        .withColumn("ids", tasks.map_column(F.col("leaves"), join, "array<int>"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    return rows.where(~is_long).select("doc_id", leaf_ids).union(trees.select("doc_id", "ids"))
+    schema = "doc_id bigint, ids array<int>" + ", decoded string" * round_trip
+    short = tasks.map_slices(rows.where(~is_long), encode_short, schema)
+    joined = tasks.map_slices(trees, join, f"{schema}, copies int")
+    repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return short.union(repeated.select(*short.columns))
 
 
 def decoded(ids: Column, vocabulary_path: str) -> Column:

@@ -178,10 +178,10 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode all documents, and digest the ids and the decoded text."""
-    vocabulary = tokenizer_file(WORD_VOCABULARY)
-    return bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary).select(
+    docs = read_table(spark, sf_dir, "documents")
+    return bpe.encode(docs, tokenizer_file(WORD_VOCABULARY), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

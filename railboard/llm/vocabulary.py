@@ -1,6 +1,7 @@
 """A byte-pair vocabulary that encodes and decodes whole arrays of texts inside a task."""
 
 import functools
+import itertools
 import json
 import os
 from pathlib import Path
@@ -14,9 +15,9 @@ from tokenizers import Tokenizer
 
 MAX_FILE_BYTES = 64 * 2**20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 690_000
 _REMEMBERED_WORD_BYTES = 48
-_LIBRARY_BATCH_WORDS = 4096
+_LIBRARY_BATCH_WORDS = 512
 # First bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PROBE_TEXT = "It's  one, two.\n\nThree \n four!\n(5) 678\tnine"
@@ -29,17 +30,21 @@ class Vocabulary:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._marks = {token.content.encode(): token_id for token_id, token in added.items()}
         self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[[*_WIDE_SPACE_LEADS, *(one.content.encode()[0] for one in added)]] = False
+        self._starts_word[[*_WIDE_SPACE_LEADS, *(mark[0] for mark in self._marks)]] = False
 
     def encode_text(self, text: str) -> np.ndarray:
         """Encode one text without added special tokens."""
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Encode texts, none of them null, as ``encode_text`` would."""
@@ -78,17 +83,26 @@ class Vocabulary:
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
         if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
+            # The words that were met first are mostly the frequent ones.
+            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_WORDS // 2))
         for start in range(0, len(missing), _LIBRARY_BATCH_WORDS):
             places = missing[start : start + _LIBRARY_BATCH_WORDS]
-            spelled = [word.decode() for word in words[places]]
-            encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = np.array(encoding.ids, np.int32).tobytes()
-                if len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[place]] = found[place]
+            for place, word, ids in zip(places, words[places], self._merge(words[places])):
+                found[place] = ids
+                if len(word) <= _REMEMBERED_WORD_BYTES:
+                    self._known[word] = ids
         return pa.array(found, pa.large_binary())
 
+    def _merge(self, words: np.ndarray) -> list[bytes]:
+        """Encode new words in one call, parted by a special token, unless one of them holds it."""
+        for mark, mark_id in self._marks.items():
+            ids = self.encode_text(mark.join(words).decode())
+            ends = np.append(np.flatnonzero(ids == mark_id), len(ids)) * 4
+            if len(ends) == len(words):
+                data = ids.tobytes()
+                return [data[a + 4 : b] for a, b in itertools.pairwise([-4, *ends.tolist()])]
+        return [self.encode_text(word.decode()).tobytes() for word in words]
+
 
 def tokenizer_file(name: str) -> str:
     """Locate a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
