@@ -26,6 +26,7 @@ FEATURES = _BIAS + 1
 _PAIR_DISTANCES = (1, 2)
 _PAIR_SCALE = 0.3
 _TYPICAL_WORDS = 300
+_DOUBTED_DOCUMENTS = 6
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,9 @@ class Training:
     max_examples: int = 60_000
     shard_examples: int = 10_000
     epochs: int = 3
-    alpha: float = 1.0
-    beta: float = 0.1
-    l1: float = 1.0
+    alpha: float = 4.0
+    beta: float = 1.0
+    l1: float = 0.5
     l2: float = 0.0
 
 
@@ -150,11 +151,13 @@ def _learn(shard: pa.RecordBatch, training: Training) -> tasks.Columns:
         starts = run_starts(row)[1:]
         examples += zip(np.split(feature, starts), np.split(values, starts))
     labels = shard["toxic"].to_pylist()
+    scales = _relevance([feature for feature, _ in examples], labels)
     pulls, roots = np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32)
     order, random = np.argsort(shard["lot"].to_numpy()), np.random.default_rng(0)
     for _ in range(training.epochs):
         for example in random.permutation(order):
             feature, values = examples[example]
+            values = values * scales.take(feature)
             pull, root = pulls.take(feature), roots.take(feature)
             weights = _proximal_weights(pull, root, training)
             gradient = (sigmoid(weights @ values) - labels[example]) * values
@@ -162,7 +165,22 @@ def _learn(shard: pa.RecordBatch, training: Training) -> tasks.Columns:
             pulls.put(feature, pull + gradient - (grown - root) / training.alpha * weights)
             roots.put(feature, grown)
     kept = np.flatnonzero(np.abs(pulls) > training.l1)
-    return {"feature": kept, "weight": _proximal_weights(pulls[kept], roots[kept], training)}
+    weights = _proximal_weights(pulls[kept], roots[kept], training) * scales[kept]
+    return {"feature": kept, "weight": weights}
+
+
+def _relevance(examples: list[np.ndarray], labels: list[bool]) -> np.ndarray:
+    """Scale each feature by how far its documents' toxic share is from the usual one.
+
+    Unscaled, frequent harmless words gather enough gradient noise to overcome the L1 term.
+    """
+    clean, toxic = np.zeros((2, FEATURES), np.float32)
+    for features, label in zip(examples, labels):
+        (toxic if label else clean)[features] += 1
+    expected = (clean + toxic) * (sum(labels) / len(labels))
+    scales = np.abs(toxic - expected) / (clean + toxic + _DOUBTED_DOCUMENTS)
+    scales[_BIAS] = 1
+    return scales
 
 
 def _proximal_weights(pull: np.ndarray, root: np.ndarray, training: Training) -> np.ndarray:
