@@ -28,7 +28,11 @@ _WORDS = slice(_PATH.stop, _PATH.stop + _WORD_BUCKETS)
 _REGION = slice(_WORDS.stop, _WORDS.stop + len(Region))
 _LINK_SHARE, _HEADING, _LENGTH, _FULL_STOP, _COPYRIGHT, _WIDTH = range(_REGION.stop, _REGION.stop + 6)
 
+# A declared region means the same on every site, and a single tag or class name does not.
+_TAG_WEIGHT, _REGION_WEIGHT = 0.15, 2.0
+
 _BATCH_PAGES = 24
+_VARIANTS = ("same", "rearranged", "rearranged", "rearranged", "half_marked", "unmarked", "bare")
 _STRANGE_TAG_CHANCE = 0.04
 
 
@@ -60,18 +64,7 @@ class BlockLabeller:
         sample = bounded_sample(with_markup, training.sample_pages, "page_id", "html")
         column = tasks.map_column(text_or_empty("html"), examples, "array<float>")
         rows = (row.values.to_numpy() for row in sample.select(column).toArrow()[0])
-        seen = [values.reshape(-1, _WIDTH) for values in rows if len(values)]
-
-        random = np.random.default_rng(0)
-        weights = lstm.initial_weights(_WIDTH, training.units, random)
-        if not seen:
-            return cls({name: np.zeros_like(values) for name, values in weights.items()})
-        optimiser = Adam(weights, 0.03, training.steps)
-        for batch in random.integers(len(seen), size=(training.steps, _BATCH_PAGES)):
-            inputs, labels = zip(*(_varied(seen[page], random) for page in batch))
-            lengths = np.array([len(page) for page in labels])
-            optimiser.update(lstm.gradients(weights, np.vstack(inputs), lengths, np.hstack(labels)))
-        return cls(weights)
+        return cls(_train([values.reshape(-1, _WIDTH) for values in rows if len(values)], training))
 
     def main_text(self, html: Column | str = "html") -> Column:
         """Join the main blocks of a whole page by line feeds. A null or blank page gives ``""``."""
@@ -85,6 +78,19 @@ class BlockLabeller:
         return ["\n".join(block.text for block in page if next(verdicts)) for page in pages]
 
 
+def _train(pages: list[np.ndarray], training: Training) -> Weights:
+    random = np.random.default_rng(0)
+    weights = lstm.initial_weights(_WIDTH, training.units, random)
+    if not pages:
+        return {name: np.zeros_like(values) for name, values in weights.items()}
+    optimiser = Adam(weights, 0.03, training.steps)
+    for batch in random.integers(len(pages), size=(training.steps, _BATCH_PAGES)):
+        inputs, labels = zip(*(_varied(pages[page], random) for page in batch))
+        lengths = np.array([len(page) for page in labels])
+        optimiser.update(lstm.gradients(weights, np.vstack(inputs), lengths, np.hstack(labels)))
+    return weights
+
+
 def _both_ends(blocks: list[Block], count: int) -> list[Block]:
     return blocks if len(blocks) <= count else blocks[: count // 2] + blocks[-(count // 2) :]
 
@@ -99,7 +105,8 @@ def _vectors(blocks: Sequence[Block]) -> np.ndarray:
     buckets = rows * _WORD_BUCKETS + (hashes % np.uint64(_WORD_BUCKETS)).astype(np.int64)
     counts = np.bincount(buckets, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1)
     vectors[:, _WORDS] = counts / (words[:, None] + 1)
-    vectors[:, _PATH] = np.unpackbits(np.array(paths, "<u8").view(np.uint8)).reshape(-1, PATH_BITS)
+    bits = np.unpackbits(np.array(paths, "<u8").view(np.uint8))
+    vectors[:, _PATH] = _TAG_WEIGHT * bits.reshape(-1, PATH_BITS)
     _set_regions(vectors, np.array(regions))
     vectors[:, _LINK_SHARE], vectors[:, _HEADING] = link_shares, headings
     vectors[:, _LENGTH] = words / (words + 20)
@@ -109,7 +116,7 @@ def _vectors(blocks: Sequence[Block]) -> np.ndarray:
 
 
 def _set_regions(vectors: np.ndarray, regions: np.ndarray) -> None:
-    vectors[:, _REGION] = np.eye(len(Region))[regions]
+    vectors[:, _REGION] = _REGION_WEIGHT * np.eye(len(Region))[regions]
 
 
 def _declared_labels(vectors: np.ndarray) -> np.ndarray:
@@ -122,20 +129,25 @@ def _declared_labels(vectors: np.ndarray) -> np.ndarray:
 def _varied(page: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Make a labelled example of a page: as it is, or as another site might have marked it up."""
     page, labels = page.copy(), _declared_labels(page)
-    variant = random.choice(["same", "rearranged", "unmarked", "bare"], p=[0.2, 0.55, 0.15, 0.1])
+    variant = _VARIANTS[random.integers(len(_VARIANTS))]
+    if variant == "same":
+        return page, labels
     if variant == "rearranged":
-        page = random.permutation(page)[: random.integers(len(page)) + 3]
+        page = random.permutation(page)[: random.integers(len(page)) + 1]
         choices = [Region.FURNITURE, *random.integers(Region.UNMARKED, len(Region), size=2)]
         stretches = np.cumsum(random.random(len(page)) < 0.3)
         _set_regions(page, random.choice(choices, size=len(page) + 1)[stretches])
         labels = _declared_labels(page)
-    elif variant != "same":
+    elif variant == "half_marked":
+        marked = random.choice([Region.MAIN, Region.ARTICLE])
+        _set_regions(page, np.where(labels, marked, Region.UNMARKED))
+    else:
         page[:, _PATH] = 0
         _set_regions(page, np.full(len(page), Region.UNMARKED))
         if variant == "bare" and labels.any():
             page, labels = page[labels], labels[labels]
-    if variant != "same":
-        page[:, _PATH] *= random.random(PATH_BITS) < 0.7
-        page[:, _PATH][random.random((len(page), PATH_BITS)) < _STRANGE_TAG_CHANCE] = 1
-        page[:, _PATH][:, random.random(PATH_BITS) < _STRANGE_TAG_CHANCE] = 1
+    path = page[:, _PATH]
+    path *= random.random(PATH_BITS) < 0.7
+    path[random.random(path.shape) < _STRANGE_TAG_CHANCE] = _TAG_WEIGHT
+    path[:, random.random(PATH_BITS) < _STRANGE_TAG_CHANCE] = _TAG_WEIGHT
     return page, labels
