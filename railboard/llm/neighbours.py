@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from railboard.llm import tasks, tiles
 from railboard.llm.routing import Router
 from railboard.llm.sampling import bounded_sample
+from railboard.operators.keyed import last_per_key
 from railboard.session import materialized
 
-_MIN_SAMPLE_ROWS_PER_PARTITION = 32
-_CALIBRATION_SHARE = 8
+_MIN_SAMPLE_ROWS_PER_PARTITION = 64
+_TRIAL_QUERIES = 256
+_TRIAL_NEIGHBOURS = 10
+_PAIR_BATCH = 16_384
 _QUERY_BATCH = 64
 _ROUNDING = 1e-12
 
@@ -32,12 +35,13 @@ _ROUNDING = 1e-12
 class IndexPlan:
     """How to build and search an index.
 
-    The router is fitted on at most ``sample_rows`` vectors. An eighth of them are held out, to find
-    how many partitions a query must probe for ``target_recall``. Tile sizes change no result.
+    The router is fitted on at most ``sample_rows`` vectors. A few of them are held out and searched
+    by brute force among all rows, which tells how many partitions a query must probe to reach
+    ``target_recall``. Tile sizes change no result.
     """
 
     sample_rows: int = 8192
-    target_recall: float = 0.96
+    target_recall: float = 0.97
     tile_rows: int = 16_384
     tile_queries: int = 16_384
 
@@ -60,11 +64,15 @@ class Index:
         rows = _usable(vectors).where(F.size("embedding") == dimensions)
         drawn = bounded_sample(rows, plan.sample_rows, "vec_id", "embedding").toArrow()
         sample = _unit_vectors(drawn["embedding"].combine_chunks()) if total else np.ones((1, 1))
-        held_out, seen = np.split(sample, [len(sample) // _CALIBRATION_SHARE])
+        trials, seen = np.split(sample, [min(_TRIAL_QUERIES, len(sample) // 4)])
         partitions = min(math.isqrt(total), len(seen) // _MIN_SAMPLE_ROWS_PER_PARTITION)
         router = Router.learn(seen, max(partitions, 1))
-        probes = router.probes_for(plan.target_recall, held_out, seen)
         assigned = materialized(rows.withColumn("partition", _routes(router, 1)[0]))
+        probes = 1
+        if partitions > 1:
+            found = _true_neighbours(assigned, drawn["vec_id"].to_numpy()[: len(trials)], trials)
+            needed = router.probes_to_reach(trials[found["trial"]], found["partition"].to_numpy())
+            probes = int(np.quantile([1, *needed], plan.target_recall, method="higher"))
         return cls(assigned, dimensions, router, probes, plan)
 
     def search(self, queries: DataFrame, count: int, probes: int | None = None) -> DataFrame:
@@ -121,6 +129,23 @@ def _routes(router: Router, count: int) -> Column:
     return tasks.map_column(F.col("embedding"), route, "array<int>")
 
 
+def _true_neighbours(rows: DataFrame, trial_ids: np.ndarray, trials: np.ndarray) -> pa.Table:
+    """Search all rows for a few queries, and give ``trial, partition`` for each neighbour."""
+
+    def nearest(batch: pa.RecordBatch) -> tasks.Columns:
+        ids, scores = batch["vec_id"].to_numpy(), trials @ _unit_vectors(batch["embedding"]).T
+        scores[trial_ids[:, None] == ids] = -np.inf
+        count = min(_TRIAL_NEIGHBOURS, len(ids))
+        best = np.argpartition(scores, -count)[:, -count:].ravel()
+        trial = np.repeat(np.arange(len(trials)), count)
+        homes = batch["partition"].take(best)
+        return {"trial": trial, "partition": homes, "score": scores[trial, best]}
+
+    found = tasks.map_slices(rows, nearest, "trial int, partition int, score double")
+    others = found.where(F.col("score") > -math.inf)
+    return last_per_key(others, ["trial"], ["score", "partition"], _TRIAL_NEIGHBOURS).toArrow()
+
+
 def _blocks(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
     return rows.groupBy("partition").agg(tiles.block_count(F.count("*"), block_rows).alias(name))
 
@@ -143,15 +168,15 @@ def _rerank(tile: pa.RecordBatch, count: int) -> tasks.Columns:
     ids, rows = all_ids[~is_query], vectors[~is_query]
     queries = np.flatnonzero(is_query) if len(ids) else []
     depth = min(len(ids), count + 1 + len(ids) - len(np.unique(ids)))
-    found = {"query_id": [], "vec_id": [], "score": []}
+    found = [(ids[:0], ids[:0], np.zeros(0))]
     for start in range(0, len(queries), _QUERY_BATCH):
         batch = queries[start : start + _QUERY_BATCH]
         rough = vectors[batch] @ rows.T
         close = rough >= np.partition(rough, -depth)[:, [-depth]] - _ROUNDING
-        for query, shortlist in zip(batch, close & (ids != all_ids[batch, None])):
-            scores, candidates = (rows[shortlist] * vectors[query]).sum(axis=1), ids[shortlist]
-            best = np.lexsort((candidates, -scores))[:depth]
-            found["query_id"] += [all_ids[query]] * len(best)
-            found["vec_id"] += candidates[best].tolist()
-            found["score"] += scores[best].tolist()
-    return found
+        query, row = np.nonzero(close & (ids != all_ids[batch, None]))
+        pairs = np.array_split(np.stack([batch[query], row]), 1 + len(row) // _PAIR_BATCH, axis=1)
+        scores = np.concatenate([(vectors[q] * rows[r]).sum(axis=1) for q, r in pairs])
+        places = np.arange(len(query)) - np.searchsorted(query, query)
+        best = np.lexsort((ids[row], -scores, query))[places < depth]
+        found.append((all_ids[batch[query[best]]], ids[row[best]], scores[best]))
+    return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))

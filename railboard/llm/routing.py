@@ -64,15 +64,10 @@ class Router:
         _, logits = self._forward(_scaled(vectors))
         return np.argsort(-logits, axis=1)[:, :count]
 
-    def probes_for(self, recall: float, queries: np.ndarray, rows: np.ndarray) -> int:
-        """Count the partitions that unseen queries must probe to meet that share of neighbours."""
-        if not len(queries):
-            return self.partitions
-        homes = self.most_probable(rows, 1)[:, 0]
-        places = np.argsort(self.most_probable(queries, self.partitions), axis=1)
-        wanted = homes[nearest_rows(queries, rows, _GRAPH_NEIGHBOURS)]
-        needed = np.take_along_axis(places, wanted, axis=1) + 1
-        return int(np.quantile(needed, recall, method="higher"))
+    def probes_to_reach(self, queries: np.ndarray, partitions: np.ndarray) -> np.ndarray:
+        """Count for each query how many partitions it must probe to get to the one given for it."""
+        ranked = self.most_probable(queries, self.partitions)
+        return (ranked == partitions[:, None]).argmax(axis=1) + 1
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(inputs @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
