@@ -4,8 +4,8 @@ Documents are routed to the shortest tier that holds them. From the longest tier
 best-fit, and its gaps are filled from the shorter tiers: with whole documents where they fit, and
 with the head of one for the last few places. Sequences of similar attention cost then form steps.
 
-A task packs its own partition through a pool of bounded size, so no token is ever shuffled and a
-lost task is simply run again.
+A task packs its own partition through a pool of bounded size, so no token is ever shuffled. It takes
+the documents in a fixed order, so a lost task that is run again forms the same sequences.
 """
 
 import bisect
@@ -98,7 +98,7 @@ def pack(docs: DataFrame, vocabulary_path: str, plan: PackingPlan = PackingPlan(
 
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     schema = ", ".join(f"{name} {kind}" for name, kind in PIECE_COLUMNS.items())
-    return tasks.map_partitions(rows, pack_partition, schema)
+    return tasks.map_partitions(rows.sortWithinPartitions("doc_id", "text"), pack_partition, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
