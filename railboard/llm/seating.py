@@ -2,9 +2,9 @@
 
 Predictions depend on a seating only through the number of tables that serve each dish. Given the
 rest of the model, a party of ``c`` customers who eat one dish sits at ``t`` tables with a chance
-proportional to ``S(c, t) * w**t``. Here ``S`` are the generalised Stirling numbers, which add up all
-such seatings, and ``w`` is the weight of opening a table for the dish. So a whole party is reseated
-in one draw.
+proportional to ``S(c, t) * w**t``. Here ``S`` are the generalised Stirling numbers, which add up
+all such seatings, and ``w`` is the weight of opening a table for the dish. So a whole party is
+reseated in one draw.
 """
 
 import functools
@@ -17,6 +17,7 @@ from railboard.llm.words import run_starts
 EXACT_PARTY = 256
 
 _BISECTIONS = 50
+_MAX_TRIALS = 2**50
 _DRAWS_AT_ONCE = 2**20
 
 
@@ -38,7 +39,7 @@ class Prior(NamedTuple):
         all_tables: np.ndarray | float,
         parent: np.ndarray | float,
     ) -> np.ndarray:
-        """Give the chance that the next customer eats a dish whose chance at the parent is given."""
+        """Give the chance that the next customer eats a dish, from its chance at the parent."""
         weight = customers - self.discount * tables + self.new_table_weight(all_tables) * parent
         return weight / (self.strength + all_customers)
 
@@ -87,8 +88,8 @@ def _draw_large(
 ) -> np.ndarray:
     """Draw the tables after the first from a binomial with the saddle point's mean and variance.
 
-    Seatings have the generating function ``exp(w * (1 - (1 - z)**d) / d)``, and ``gap`` is ``1 - z``
-    where the expected number of customers is right.
+    Seatings have the generating function ``exp(w * (1 - (1 - z)**d) / d)``, and ``gap`` is
+    ``1 - z`` where the expected number of customers is right.
     """
     low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
     for _ in range(_BISECTIONS):
@@ -97,6 +98,6 @@ def _draw_large(
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
     gap = np.exp(low)
     mean = -weights * np.expm1(discount * low) / discount * (1 - 1 / customers)
-    narrowing = np.maximum((customers - 1) * gap / (1 - discount * (1 - gap)), mean**2 / customers)
-    trials = np.clip(np.ceil(mean**2 / narrowing), 1, customers - 1)
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    narrowing = (customers - 1) * gap / (1 - discount * (1 - gap))
+    trials = np.ceil(mean**2 / np.maximum(narrowing, mean**2 / _MAX_TRIALS)).astype(np.int64)
+    return np.minimum(1 + random.binomial(trials, np.minimum(mean / trials, 1)), customers)
