@@ -88,8 +88,11 @@ def encode(
 def decoded(ids: Column, vocabulary_path: str) -> Column:
     """Decode arrays of ids, keeping special tokens. Null and unknown ids stand for nothing."""
     shared = share_vocabulary(SparkSession.active(), vocabulary_path)
-    lists = F.coalesce(ids, F.array()).cast("array<int>")
-    return tasks.map_column(lists, lambda part: load_vocabulary(shared.value).decode(part), "string")
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        return load_vocabulary(shared.value).decode(lists)
+
+    return tasks.map_column(F.coalesce(ids, F.array()).cast("array<int>"), decode, "string")
 
 
 def leaves_of(text: str, leaf_chars: int) -> list[str]:
@@ -113,7 +116,9 @@ def concatenate(leaves: Sequence[Encoded], vocabulary: Vocabulary) -> Encoded:
     return Encoded(left.text + right.text, ids)
 
 
-def _spliced(left: Encoded, right: Encoded, reach: int, vocabulary: Vocabulary) -> np.ndarray | None:
+def _spliced(
+    left: Encoded, right: Encoded, reach: int, vocabulary: Vocabulary
+) -> np.ndarray | None:
     """Mend the join from ``reach`` characters on each side, or give None if that is too little."""
     tail, head = left.text[-reach:], right.text[:reach]
     tail_ids, head_ids, window = map(vocabulary.encode_text, (tail, head, tail + head))

@@ -6,8 +6,8 @@ An event is a row of ``conv_id, turn, message_id, seq, kind, role, text``. In th
 * ``edit`` replaces its text, and ``regenerate`` starts it afresh for further deltas;
 * ``delete`` withdraws it, with any deltas that still arrive.
 
-The log is partitioned by conversation and *part*, a stretch of ``turns_per_part`` turns. Folding and
-rendering share that one shuffle, and an endless conversation is spread over many tasks.
+The log is partitioned by conversation and *part*, a stretch of ``turns_per_part`` turns. Folding
+and rendering share that one shuffle, and an endless conversation is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -114,7 +114,8 @@ def parse_turns(rendered: Column) -> Column:
 
 def masked_texts(rendered: Column, loss_spans: Column) -> Column:
     """Read back the texts that lie under the loss mask."""
-    return F.transform(
-        loss_spans,
-        lambda span: unescape(F.substring(rendered, span["start"] + 1, span["end"] - span["start"])),
-    )
+
+    def masked(span: Column) -> Column:
+        return unescape(F.substring(rendered, span["start"] + 1, span["end"] - span["start"]))
+
+    return F.transform(loss_spans, masked)

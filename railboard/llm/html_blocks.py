@@ -142,7 +142,8 @@ class _Reader:
             raw = "".join(self._texts)
             if text := " ".join(raw.split()):
                 share = self._link_chars / len(raw)
-                self.blocks.append(Block(text, holder.path, holder.region, holder.in_heading, share))
+                block = Block(text, holder.path, holder.region, holder.in_heading, share)
+                self.blocks.append(block)
             self._texts, self._link_chars, self._holder = [], 0, None
 
     def _is_block(self, tag: str) -> bool:

@@ -54,7 +54,7 @@ class Sampling:
     """How to sample the model.
 
     The contexts start with ``prior``. After each of the ``burn_in`` sweeps but the first, they take
-    the one of ``candidates`` that predicts best with each token left out. ``samples`` sweeps follow.
+    the candidate that predicts best with each token left out. ``samples`` sweeps follow.
     ``cell_tokens`` sizes the grid, and ``coded_words`` bounds the only broadcast.
     """
 
@@ -62,7 +62,7 @@ class Sampling:
     samples: int = 3
     prior: Prior = Prior(0.8, 100.0)
     candidates: tuple[Prior, ...] = tuple(
-        itertools.starmap(Prior, itertools.product((0.5, 0.7, 0.8, 0.9), (1, 10, 100, 1000, 10_000)))
+        Prior(discount, 10.0**power) for discount in (0.5, 0.7, 0.8, 0.9) for power in range(5)
     )
     parent_prior: Prior = Prior(0.7, 1.0)
     cell_tokens: int = 2_000_000
@@ -271,7 +271,7 @@ def _sent_to_cells(stripes: DataFrame, side: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sweep:
-    """One Gibbs sweep. Its draws depend only on ``seed`` and their place, so a task can be rerun."""
+    """One Gibbs sweep. Draws depend only on ``seed`` and their place, so a task can be rerun."""
 
     side: int
     prior: Prior
@@ -314,7 +314,8 @@ class _Sweep:
         context, dish = contexts.codes.searchsorted(firsts), dishes.codes.searchsorted(seconds)
 
         # All cells of a row, and all of a column, repeat the same draws for their stripe.
-        opening = self.prior.draw_new_table_weights(contexts.tables, self._random(_Part.CONTEXTS, row))
+        row_random = self._random(_Part.CONTEXTS, row)
+        opening = self.prior.draw_new_table_weights(contexts.tables, row_random)
         seated = dishes.parent_customers - self.parent.prior.discount * dishes.parent_tables
         masses = self._random(_Part.DISHES, column).standard_gamma(seated)[dish]
         chances = (masses + self.parent.new_table_weight) / (
@@ -326,7 +327,7 @@ class _Sweep:
         fits = []
         if self.candidates:
             _, earlier = unpack(*inbox[_Part.SEATING])
-            shared = self.parent.predictive(dishes.parent_customers[dish], dishes.parent_tables[dish])
+            shared = self.parent.predictive(dishes.parent_customers, dishes.parent_tables)[dish]
             gains = (counts, earlier, contexts.tables[context], shared)
             fits = [_gain_of_repeats(prior, *gains) for prior in self.candidates]
             if row == column:
@@ -408,7 +409,9 @@ def _answer(
 class _CellScorer:
     """A cell's part of the model. Each array ends with an entry for what the model has not seen."""
 
-    def __init__(self, inbox: dict, prior: Prior, parents: list[_Parent], train_tokens: int) -> None:
+    def __init__(
+        self, inbox: dict, prior: Prior, parents: list[_Parent], train_tokens: int
+    ) -> None:
         self._prior = prior
         self._log_total = math.log10(train_tokens + parents[0].words + 1)
         nothing = np.zeros(0, np.int64)
@@ -462,7 +465,8 @@ def _place_or_end(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _add_up_block(answers: pa.RecordBatch) -> tasks.Columns:
     parts, parcels = answers["part"].to_pylist(), answers["parcel"].to_pylist()
-    header = pa.ipc.read_record_batch(pa.py_buffer(parcels.pop(parts.index(_Part.DOCUMENTS))), _HEADER)
+    serialized = pa.py_buffer(parcels.pop(parts.index(_Part.DOCUMENTS)))
+    header = pa.ipc.read_record_batch(serialized, _HEADER)
     totals = np.zeros((3, len(header)), np.int64)
     for documents, *sums in map(unpack, parcels):
         totals[:, documents] += sums

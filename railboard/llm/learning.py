@@ -17,7 +17,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def random_layer(random: np.random.Generator, *shape: int) -> np.ndarray:
-    """Draw weights that keep the variance of their inputs, which run along the last axis but one."""
+    """Draw weights that keep the variance of their inputs, which run along axis -2."""
     return (random.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
 
 

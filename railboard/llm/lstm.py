@@ -24,7 +24,7 @@ class _Step(NamedTuple):
 
 
 def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Weights:
-    """Draw a network. Along the last axis lie the input, forget and output gate and the candidate."""
+    """Draw a network. The last axis holds the input, forget and output gate and the candidate."""
     bias = np.zeros((2, 1, 4 * units), np.float32)
     bias[..., units : 2 * units] = 2
     return {
@@ -37,7 +37,7 @@ def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Wei
 
 
 def predict(weights: Weights, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Give the probability of each row of ``inputs``, which holds the sequences one after another."""
+    """Give the probability of each row of ``inputs``, which holds the sequences end to end."""
     return _probabilities(weights, _steps(weights, inputs, lengths), len(inputs))
 
 
@@ -56,8 +56,8 @@ def gradients(
         admit, keep, emit = (step.gates[..., n * units : (n + 1) * units] for n in range(3))
         hidden = later_hidden[:, :active] + error * weights["output"].mT
         cell = later_cell[:, :active] + hidden * emit * (1 - step.squashed_cell**2)
-        gates = np.dstack([cell * step.candidate, cell * step.earlier_cell, hidden * step.squashed_cell])
-        gates *= step.gates * (1 - step.gates)
+        by_gate = [cell * step.candidate, cell * step.earlier_cell, hidden * step.squashed_cell]
+        gates = np.dstack(by_gate) * (step.gates * (1 - step.gates))
         sums = np.dstack([gates, cell * admit * (1 - step.candidate**2)])
         found["output"] += step.hidden.mT @ error
         found["input"] += inputs[step.items].mT @ sums

@@ -26,7 +26,8 @@ _WORD_BUCKETS = 64
 _PATH = slice(0, PATH_BITS)
 _WORDS = slice(_PATH.stop, _PATH.stop + _WORD_BUCKETS)
 _REGION = slice(_WORDS.stop, _WORDS.stop + len(Region))
-_LINK_SHARE, _HEADING, _LENGTH, _FULL_STOP, _COPYRIGHT, _WIDTH = range(_REGION.stop, _REGION.stop + 6)
+_WIDTH = _REGION.stop + 5
+_LINK_SHARE, _HEADING, _LENGTH, _FULL_STOP, _COPYRIGHT = range(_REGION.stop, _WIDTH)
 
 # A declared region means the same on every site, and a single tag or class name does not.
 _TAG_WEIGHT, _REGION_WEIGHT = 0.15, 2.0
@@ -38,7 +39,7 @@ _STRANGE_TAG_CHANCE = 0.04
 
 @dataclass(frozen=True)
 class Training:
-    """The network learns from at most ``sample_pages`` pages, and ``page_blocks`` blocks of each."""
+    """The network learns from at most ``sample_pages`` pages and ``page_blocks`` blocks of each."""
 
     sample_pages: int = 512
     page_blocks: int = 40

@@ -50,7 +50,7 @@ class Similarity:
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, kept`` for every row of ``doc_id, text``.
 
-    ``component_id`` is the smallest id that links reach, and ``kept`` says that it is the row's own.
+    ``component_id`` is the smallest id that links reach; ``kept`` says that it is the row's own.
     A null or wordless text is linked with nothing. Repeated rows each get their result. A row with
     a null id takes part in links, and is kept only if nothing in its component has an id.
     """

@@ -108,7 +108,7 @@ class Index:
         )
 
     def recall(self, queries: DataFrame, count: int) -> float:
-        """Measure the share of the brute-force neighbours that a search finds; 1 if there are none."""
+        """Measure the share of the brute-force neighbours that a search finds; 1 without any."""
         found = self.search(queries, count).select("query_id", "vec_id", F.lit(1).alias("hit"))
         exact = self.search(queries, count, self.router.partitions)
         hits = exact.join(found, ["query_id", "vec_id"], "left").fillna({"hit": 0})

@@ -1,11 +1,12 @@
 """Hierarchical multi-length packing of documents into training sequences.
 
-Documents are routed to the shortest tier that holds them. From the longest tier down, each is packed
-best-fit, and its gaps are filled from the shorter tiers: with whole documents where they fit, and
-with the head of one for the last few places. Sequences of similar attention cost then form steps.
+Documents are routed to the shortest tier that holds them. From the longest tier down, each is
+packed best-fit, and its gaps are filled from the shorter tiers: with whole documents where they
+fit, and with the head of one for the last few places. Sequences of similar attention cost then
+form steps.
 
-A task packs its own partition through a pool of bounded size, so no token is ever shuffled. It takes
-the documents in a fixed order, so a lost task that is run again forms the same sequences.
+A task packs its own partition through a pool of bounded size, so no token is ever shuffled. It
+takes the documents in a fixed order, so a lost task that is run again forms the same sequences.
 """
 
 import bisect
@@ -102,7 +103,7 @@ def pack(docs: DataFrame, vocabulary_path: str, plan: PackingPlan = PackingPlan(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join pieces into one row per sequence: its ``ids``, and the ``lengths`` that mask attention."""
+    """Give one row per sequence: its ``ids``, and the pieces' ``lengths`` that mask attention."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     keys = ("sequence_id", "tier", "step_id", "device")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
@@ -114,7 +115,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 class _Packer:
-    """The pieces of one partition that wait for a sequence, and the sequences that wait for a step."""
+    """A partition's pieces that wait for a sequence, and its sequences that wait for a step."""
 
     def __init__(self, plan: PackingPlan, first_number: int) -> None:
         self.gathered = 0
@@ -128,7 +129,8 @@ class _Packer:
         """Take a document in. What exceeds the longest tier fills sequences of its own."""
         longest = self._plan.tiers[-1]
         whole, rest = divmod(len(ids), longest)
-        self._sequences[longest] += ([Piece(doc_id, ids, n * longest, longest)] for n in range(whole))
+        for number in range(whole):
+            self._sequences[longest].append([Piece(doc_id, ids, number * longest, longest)])
         if rest:
             self._waiting.append(Piece(doc_id, ids, whole * longest, rest))
         self.gathered += max(len(ids), self._plan.tiers[0])

@@ -62,7 +62,7 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     A digest takes the parts one after another, so no conversation is ever held as a whole.
     """
     turns = chat.parse_turns(F.col("text"))
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
     parts = rendered.select(
         F.col("conv_id").cast("bigint"),
         "part",

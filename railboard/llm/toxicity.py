@@ -184,6 +184,6 @@ def _relevance(examples: list[np.ndarray], labels: list[bool]) -> np.ndarray:
 
 
 def _proximal_weights(pull: np.ndarray, root: np.ndarray, training: Training) -> np.ndarray:
-    """Solve for the weights. ``root``, the norm of a feature's past gradients, sets its own rate."""
+    """Solve for the weights. ``root``, the norm of a feature's past gradients, sets its rate."""
     beyond_l1 = np.minimum(np.maximum(pull, -training.l1), training.l1) - pull
     return beyond_l1 / ((training.beta + root) / training.alpha + training.l2)

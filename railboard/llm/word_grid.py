@@ -28,7 +28,7 @@ _STRIPE_WORDS = 500_000
 
 
 class Block(NamedTuple):
-    """Consecutive documents of a partition. ``tokens`` are places in ``words``, which are hashes."""
+    """Consecutive documents of a partition. ``tokens`` are places in the hashes of ``words``."""
 
     doc_ids: pa.Array
     lengths: np.ndarray
@@ -59,7 +59,7 @@ def _block(gathered: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> Block:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Return ``word, count`` for the hashes of all tokens of ``doc_id, text``, boundaries included."""
+    """Return ``word, count`` for the hashes of all tokens of ``doc_id, text``, ends included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for block in blocks(batches):
@@ -101,7 +101,8 @@ class Grid:
         by_count = np.argsort(-frequent["count"].to_numpy()[by_hash], kind="stable")
         ranks[by_count] = np.arange(len(hashes))
         side = max(1, math.sqrt((tokens or 0) / cell_tokens), (distinct or 0) / _STRIPE_WORDS)
-        return cls(math.ceil(side), words.sparkSession.sparkContext.broadcast((hashes[by_hash], ranks)))
+        shared = words.sparkSession.sparkContext.broadcast((hashes[by_hash], ranks))
+        return cls(math.ceil(side), shared)
 
     def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give each word its stripe and its code there."""

@@ -64,7 +64,8 @@ def test_an_empty_table_gives_no_rows(spark, path):
 
 def test_digests_of_recorded_documents(spark, data_sets):
     library = Tokenizer.from_file(tokenizer_file(queries.WORD_VOCABULARY))
-    digests = {row["doc_id"]: row for row in records(queries.token_digests(spark, data_sets["small"]))}
+    rows = records(queries.token_digests(spark, data_sets["small"]))
+    digests = {row["doc_id"]: row for row in rows}
     for doc in recorded(data_sets["small"], "documents"):
         ids, text = round_trip(library, doc["text"])
         expected = [doc["doc_id"], len(ids), sha256(" ".join(map(str, ids))), sha256(text)]

@@ -54,7 +54,7 @@ def test_the_template_and_its_mask(spark):
 
 def test_hostile_turns_of_a_long_conversation_are_read_back_exactly(spark):
     rng = random.Random(1)
-    fragments = ["<", "|", "\\", "\n", ">", "$1", "<|im_end|>\n", "<|im_start|>", "<|newline|>", "😀"]
+    fragments = ["<", "|", "\\", "\n", ">", "$1", chat.TURN_END, "<|im_start|>", "<|newline|>", "😀"]
     hostile = ["".join(rng.choices(fragments, k=rng.randint(0, 8))) for _ in range(200)]
     texts = [*ODD_TEXTS, "long " * 100_000, *hostile]
     roles = rng.choices(["assistant", "assistant", "user", None, *hostile[:4]], k=len(texts))
@@ -63,7 +63,8 @@ def test_hostile_turns_of_a_long_conversation_are_read_back_exactly(spark):
     rendered = chat.render(chat.fold_events(log(spark, events), turns_per_part=16))
     assert rendered.count() > 5
 
-    final = sorted((n is None, n, role or "", text or "") for n, role, text in zip(turns, roles, texts))
+    rows = zip(turns, roles, texts)
+    final = sorted((turn is None, turn, role or "", text or "") for turn, role, text in rows)
     loss = "".join(text for *_, role, text in final if role == "assistant")
     transcript = "".join(f"{role}\n{text}\n" for *_, role, text in final)
     digests = queries.conversation_digests(rendered).drop("formatted_chars")

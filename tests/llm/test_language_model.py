@@ -1,6 +1,5 @@
 """The language model counts exactly, samples the right law, and gives true probabilities."""
 
-import itertools
 import math
 import random
 import zlib
@@ -28,16 +27,18 @@ def base_figures(text: str | None, counts: Counter, total: int) -> tuple[int, in
     return len(seen), np.count_nonzero(seen), score
 
 
-def test_recorded_documents_are_counted_exactly_and_predicted_better_than_by_frequency(spark, data_sets):
+def test_recorded_documents_are_counted_exactly_and_predicted_well(spark, data_sets):
     texts = {doc["doc_id"]: doc["text"] for doc in recorded(data_sets["medium"], "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     counts = Counter(token for n in texts.keys() - held_out for token in tokens_of(texts[n]))
-    total, scores = counts.total(), records(queries.language_model_scores(spark, data_sets["medium"]))
+    total = counts.total()
+    scores = records(queries.language_model_scores(spark, data_sets["medium"]))
     assert len(scores) == len(texts)
     for row in scores:
         assert (row["held_out"], row["train_tokens"]) == (row["doc_id"] in held_out, total)
         expected = base_figures(texts[row["doc_id"]], counts, total)
-        assert (row["n_tokens"], row["n_known"], row["base_score"]) == pytest.approx(expected, rel=1e-9)
+        figures = row["n_tokens"], row["n_known"], row["base_score"]
+        assert figures == pytest.approx(expected, rel=1e-9)
     gains = [row["score"] > row["base_score"] for row in scores if row["held_out"]]
     assert np.mean(gains) > 0.9
 
@@ -90,7 +91,8 @@ def law_of_tables(customers: int, weight: float, discount: float) -> np.ndarray:
     return law
 
 
-@pytest.mark.parametrize(("customers", "weight"), itertools.product([2, 9, 256, 400], [0.05, 4, 300]))
+@pytest.mark.parametrize("customers", [2, 9, 256, 400])
+@pytest.mark.parametrize("weight", [0.05, 4, 300])
 def test_tables_are_drawn_by_their_conditional_law(customers, weight):
     law, draws = law_of_tables(customers, weight, 0.7), 20_000
     parties, weights = np.full(draws, customers), np.full(draws, weight, float)

@@ -1,4 +1,4 @@
-"""The block labeller keeps the article and nothing else. All hand-written pages here are made up."""
+"""The block labeller keeps the article and nothing else. The hand-written pages are made up."""
 
 import html
 import re

@@ -39,7 +39,8 @@ def clustered(count: int) -> np.ndarray:
 
 
 def test_recall_and_scores_on_recorded_embeddings(spark, data_sets):
-    vectors = {row["vec_id"]: row["embedding"] for row in recorded(data_sets["large"], "embeddings")}
+    rows = recorded(data_sets["large"], "embeddings")
+    vectors = {row["vec_id"]: row["embedding"] for row in rows}
     found = tuples(queries.nearest_embeddings(spark, data_sets["large"]))
     exact = brute_force(vectors, [n for n in sorted(vectors) if n % 50 == 0])
     assert [row[:2] for row in found] == [row[:2] for row in exact]
@@ -58,8 +59,8 @@ def test_clustered_vectors_need_few_probes(spark):
 
 def test_copies_ties_and_unusable_rows_in_small_tiles(spark):
     rng = np.random.default_rng(1)
-    vectors = {n: [1.0, 2.0, 3.0] if n % 3 == 0 else rng.normal(size=3).tolist() for n in range(300)}
-    broken = [None, [], [0.0] * 3, [1.0, None, 1.0], [math.nan, 1, 1], [-math.inf, 1, 1], [1.0, 2.0]]
+    vectors = {n: rng.normal(size=3).tolist() if n % 3 else [1.0, 2.0, 3.0] for n in range(300)}
+    broken = [None, [], [0, 0, 0], [1, None, 1], [math.nan, 1, 1], [-math.inf, 1, 1], [1, 2]]
     rows = [*vectors.items(), *[(3, vectors[3])] * 9, (None, vectors[0]), *enumerate(broken, -7)]
     index = Index.build(table(spark, rows), IndexPlan(tile_rows=16, tile_queries=4))
     found = index.search(table(spark, rows).where("vec_id < 12"), 5, index.router.partitions)

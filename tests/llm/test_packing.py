@@ -26,8 +26,8 @@ def pieces(spark, data_sets) -> list[dict]:
 
 
 def ids_of(path: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
-    return [[*encoding.ids, 0] for encoding in encodings]
+    library = Tokenizer.from_file(path)
+    return [[*library.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
 
 
 def grouped(pieces: list[dict], key: str, order: str) -> dict[int, list[dict]]:
@@ -44,7 +44,8 @@ def gapless_length(pieces: list[dict], place: str) -> int:
 
 
 def test_every_id_lies_in_exactly_one_piece(pieces, path, data_sets):
-    docs, by_document = recorded(data_sets["medium"], "documents"), grouped(pieces, "doc_id", "start")
+    docs = recorded(data_sets["medium"], "documents")
+    by_document = grouped(pieces, "doc_id", "start")
     for doc, ids in zip(docs, ids_of(path, [doc["text"] for doc in docs])):
         assert gapless_length(by_document[doc["doc_id"]], "start") == len(ids)
         for piece in by_document[doc["doc_id"]]:

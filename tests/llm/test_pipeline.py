@@ -17,7 +17,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 def write_tables(spark, folder, texts: dict, toxic: dict) -> str:
     docs = documents(spark, texts.items()).withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "doc_id bigint, toxic int", toxic.items()).write.parquet(f"{folder}/labels.parquet")
+    labels = frame(spark, "doc_id bigint, toxic int", toxic.items())
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

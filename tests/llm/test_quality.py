@@ -43,7 +43,8 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
         "cut_off_lines": "\n".join(f"{prose(rng, 8)}..." for _ in range(10)),
     }
     judged = quality.assess(documents(spark, enumerate([*junk.values(), prose(rng, 50)])))
-    assert [row[1] for row in tuples(judged, "doc_id", "failed_rules")] == [*([r] for r in junk), []]
+    failures = [failed for _, failed in tuples(judged, "doc_id", "failed_rules")]
+    assert failures == [*([rule] for rule in junk), []]
 
 
 def test_verdicts_agree_with_the_labels(spark, data_sets):

@@ -23,7 +23,7 @@ def shaped_findings(text: str) -> tuple[int, int, int, str]:
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
-    spans = sorted((m.start(), n, kind, m.end()) for n, kind in enumerate(found) for m in found[kind])
+    spans = sorted((m.start(), n, k, m.end()) for n, k in enumerate(found) for m in found[k])
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
     return (*map(len, found.values()), sha256(listed))
 
@@ -50,7 +50,7 @@ def test_sliding_entropy_equals_a_recount():
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", "0123456789ABCDEF"],
+    [f"{string.ascii_letters}0123456789+/", f"{string.ascii_uppercase}234567", "0123456789ABCDEF"],
 )
 def test_random_keys_are_found_by_entropy(alphabet):
     rng = random.Random(2)
@@ -77,7 +77,8 @@ def test_harmless_strings_and_recorded_prose_are_left_alone(data_sets):
 def test_redaction_replaces_overlapping_findings_once_and_changes_nothing_else(spark):
     leaky = '😀 token = "0badc0de0badc0de1234" and Zk3pQ9vXb2LmT7yRw4HcN8dJ.'
     rows = odd_rows()
-    cleaned = documents(spark, [*rows, (99, leaky)]).select("doc_id", redacted("text").alias("text"))
+    docs = documents(spark, [*rows, (99, leaky)])
+    cleaned = docs.select("doc_id", redacted("text").alias("text"))
     expected = [*((n, text or "") for n, text in rows), (99, '😀 [SECRET]" and [SECRET].')]
     assert tuples(cleaned) == in_order(expected)
     assert documents(spark, []).select(secret_spans("text")).isEmpty()
