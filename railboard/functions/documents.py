@@ -1,16 +1,36 @@
-"""Strict reading and canonical writing of JSON text."""
+"""Strict reading and canonical writing of JSON text.
+
+All readers agree on what an object is. Strings, names and numbers may have any length. A text
+nested deeper than ``MAX_DEPTH`` is no object to any of them, and so is recorded as unreadable.
+"""
 
 import json
+import re
+import secrets
+import sys
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_DEPTH = 5000
+
+_FRAME_DEPTH = 2
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    "maxNestingDepth": str(MAX_DEPTH + _FRAME_DEPTH),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
+# No text can know this name, so none can close the frame in which it is read.
+_SEAL = f"end_{secrets.token_hex(8)}"
+
+# Spark's parser refuses names beyond 50,000 UTF-16 units. No name that we read is nearly that long.
+_NAME_CHARS = 12_000
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_NAME_OR_STRING = rf'("{_CHARACTER}{{0,{_NAME_CHARS}}}+){_CHARACTER}*+("\s*+:)|("{_CHARACTER}*+"?)'
 
 
 def evaluated_once(value: Column) -> Column:
@@ -23,17 +43,30 @@ def evaluated_once(value: Column) -> Column:
 
 
 def _parse_framed(text: Column | str, schema: str = "") -> Column:
-    """Parse text as the first of two list items, so that trailing rubbish shows.
+    """Parse text as the first of two list items. Finding the second proves that the text ended.
 
     Spark's parsers stop at the end of the first value and would accept ``{} rubbish``.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return F.from_json(framed, f"items array<struct<{schema}>>, error string", _STRICT_JSON)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    fields = ", ".join(filter(None, [schema, f"{_SEAL} boolean"]))
+    return F.from_json(framed, f"items array<struct<{fields}>>, error string", _STRICT_JSON)
+
+
+def _with_short_names(text: Column | str) -> Column:
+    return F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
 
 
 def is_json_object(text: Column | str) -> Column:
     """Tell whether text is one well-formed JSON object: its members ignored, it reads as ``{}``."""
-    return _parse_framed(text).eqNullSafe(_parse_framed(F.lit("{}")))
+
+    def reads_as_empty(candidate: Column | str) -> Column:
+        return _parse_framed(candidate).eqNullSafe(_parse_framed(F.lit("{}")))
+
+    return (
+        F.when(reads_as_empty(text), True)
+        .when(F.length(text) > _NAME_CHARS, reads_as_empty(_with_short_names(text)))
+        .otherwise(False)
+    )
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
@@ -42,9 +75,13 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
     Members that are absent or of the wrong type are null, and unknown members are ignored.
     """
     items, error = F.col(f"{name}.items"), F.col(f"{name}.error")
-    readable = F.when(error.isNull(), F.size(items) == 2).otherwise(is_json_object(text))
-    return rows.withColumn(name, _parse_framed(text, schema)).withColumn(
-        name, evaluated_once(F.when(readable, F.get(items, 0)))
+    read_at_once = F.when(F.get(items, 1)[_SEAL], F.get(items, 0))
+    read_again = F.get(_parse_framed(_with_short_names(text), schema)["items"], 0)
+    value = F.when(error.isNull(), read_at_once).when(is_json_object(text), read_again)
+    return (
+        rows.withColumn(name, _parse_framed(text, schema))
+        .withColumn(name, evaluated_once(value))
+        .withColumn(name, F.col(name).dropFields(_SEAL))
     )
 
 
@@ -59,7 +96,8 @@ def canonical_body(text: Column | str, list_name: Column, inside: str | None = N
 
     Returns a struct of ``text`` (sorted keys, no white space, ASCII only) and ``record_count``
     (the length of the member ``list_name``, if that is a list). Both are null for anything but an
-    object. With ``inside``, the body is that member of the object.
+    object. With ``inside``, the body is that member of the object. ASCII is escaped only where
+    JSON requires it, and every number beyond the range of a double is written ``1e999``.
 
     This is the one step on the ingest path that runs in Python: Spark's writer turns ``2.0``
     into ``2``, which would change the hashes that publishers compute for the same content.
@@ -69,21 +107,39 @@ def canonical_body(text: Column | str, list_name: Column, inside: str | None = N
     def refuse_constant(name: str) -> None:
         raise ValueError(f"{name} is not JSON")
 
+    def depth(value: object) -> int:
+        level, levels = [value], 0
+        while level := [node for node in level if isinstance(node, dict | list)]:
+            members = (node.values() if isinstance(node, dict) else node for node in level)
+            level, levels = [child for children in members for child in children], levels + 1
+        return levels
+
+    def mend(token: re.Match) -> str:
+        if token[0] == "Infinity":
+            return "1e999"
+        return "\\\\".join(part.replace("\\u007f", "\x7f") for part in token[0].split("\\\\"))
+
     def rewrite(document: str | None, member: str | None) -> tuple[str | None, int | None]:
         try:
             body = json.loads(document or "", parse_constant=refuse_constant)
-            if inside and isinstance(body, dict):
-                body = body.get(inside)
-            if not isinstance(body, dict):
-                return None, None
-            canonical = json.dumps(body, sort_keys=True, separators=(",", ":"))
         except (ValueError, RecursionError):
             return None, None
+        if document.count("{") + document.count("[") > MAX_DEPTH and depth(body) > MAX_DEPTH:
+            return None, None
+        if inside and isinstance(body, dict):
+            body = body.get(inside)
+        if not isinstance(body, dict):
+            return None, None
+        canonical = json.dumps(body, sort_keys=True, separators=(",", ":"))
+        if "Infinity" in canonical or "\\u007f" in canonical:
+            canonical = re.sub(r'"(?:[^"\\]++|\\.)*+"|Infinity', mend, canonical)
         records = body.get(member)
         return canonical, len(records) if isinstance(records, list) else None
 
     @F.arrow_udf("text string, record_count int")
     def canonical_json(documents: pa.Array, members: pa.Array) -> pa.Array:
+        sys.set_int_max_str_digits(0)
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * MAX_DEPTH))
         rewritten = list(map(rewrite, documents.to_pylist(), members.to_pylist()))
         return pa.array(rewritten, pa.struct({"text": pa.string(), "record_count": pa.int32()}))
 
