@@ -3,17 +3,15 @@
 Every loop runs until nothing changes, and checkpoints each pass so that plans stay short.
 """
 
-import heapq
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railboard.operators import broadcasts
 from railboard.operators.keyed import first_per_key
 from railboard.session import checkpointed, materialized
 
@@ -85,47 +83,11 @@ def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Give each reachable ``node`` its least ``cost`` from an ``origin``; ties go to the least."""
-    return _relax(checkpointed(edges), origins, ["node"])
+    """Give each reachable ``node`` its least ``cost`` from an ``origin``; ties go to the least.
 
-
-def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Give the least ``cost`` from each ``origin`` to itself and each ``node`` that it reaches.
-
-    If the edges are small enough to broadcast, the origins are spread over the cluster and each
-    is searched in one go. Otherwise all paths grow together, by one join per edge of the longest.
+    Each pass extends by one edge the paths that improved in the pass before.
     """
-    edges = checkpointed(edges.select("source", "target", F.col("cost").cast("double")))
-    if (edges.agg(F.sum(broadcasts.row_bytes())).first()[0] or 0) > broadcasts.MAX_ROW_BYTES:
-        return _relax(edges, origins, ["origin", "node"])
-
-    context = edges.sparkSession.sparkContext
-    outgoing = edges.groupBy("source").agg(F.collect_list(F.struct("target", "cost")))
-    graph = context.broadcast({node: list(map(tuple, legs)) for node, legs in outgoing.collect()})
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for origin in itertools.chain.from_iterable(batch["origin"] for batch in batches):
-            settled, queue = {}, [(0.0, origin)]
-            while queue:
-                cost, node = heapq.heappop(queue)
-                if node not in settled:
-                    settled[node] = cost
-                    for target, leg_cost in graph.value.get(node, ()):
-                        heapq.heappush(queue, (cost + leg_cost, target))
-            yield pd.DataFrame({"origin": origin, "node": settled.keys(), "cost": settled.values()})
-
-    node_type = edges.schema["source"].dataType.simpleString()
-    return (
-        origins.select("origin")
-        .distinct()
-        .repartition(context.defaultParallelism, "origin")
-        .mapInPandas(search, f"origin {node_type}, node {node_type}, cost double")
-    )
-
-
-def _relax(edges: DataFrame, origins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Extend the paths that improved in the last pass by one edge, keeping the best per key."""
-    edges = edges.selectExpr("source AS node", "target", "cost AS edge_cost")
+    edges = checkpointed(edges.selectExpr("source AS node", "target", "cost AS edge_cost"))
     best = origins.distinct().selectExpr(
         "origin", "origin AS node", "0D AS cost", "true AS improved"
     )
@@ -137,7 +99,31 @@ def _relax(edges: DataFrame, origins: DataFrame, keys: Sequence[str]) -> DataFra
         )
         known = best.withColumn("improved", F.lit(False))
         best = checkpointed(
-            first_per_key(known.unionByName(offers), keys, ["cost", "origin", "improved"])
+            first_per_key(known.unionByName(offers), ["node"], ["cost", "origin", "improved"])
         )
         if best.where("improved").isEmpty():
             return best.drop("improved")
+
+
+def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Give the least ``cost`` from each ``origin`` to itself and each ``node`` that it reaches.
+
+    Each pass doubles the number of edges that a path may have: a longer path is a cheapest one of
+    exactly that many edges, followed by any known one.
+    """
+
+    def cheapest(paths: DataFrame) -> DataFrame:
+        proper = paths.where("origin != node")
+        return materialized(first_per_key(proper, ["origin", "node"], ["cost", "hops"]))
+
+    best = cheapest(
+        edges.selectExpr("source AS origin", "target AS node", "double(cost) AS cost", "1 AS hops")
+    )
+    reach = 1
+    while not (heads := best.where(F.col("hops") == reach)).isEmpty():
+        joined = heads.join(best.toDF("node", "end", "tail_cost", "tail_hops"), "node")
+        longer = joined.selectExpr("origin", "end", "cost + tail_cost", "hops + tail_hops")
+        best, reach = cheapest(best.union(longer)), 2 * reach
+    origins = origins.select("origin").distinct()
+    staying = origins.selectExpr("origin", "origin AS node", "0D AS cost")
+    return best.join(origins, "origin", "left_semi").drop("hops").union(staying)

@@ -7,17 +7,11 @@ from railboard.feeds import FEEDS
 from railboard.functions.documents import canonical_body
 from railboard.functions.labels import translated
 from railboard.functions.validity import has_succeeded, is_usable_response
-from railboard.operators.broadcasts import broadcast_by_measured_size
-from railboard.operators.keyed import absent_from, first_per_key, last_per_key
-from railboard.session import checkpointed
+from railboard.operators.keyed import first_per_key, last_per_key
 
 RESPONSE_KEY = ("source_name", "ingestion_batch_id")
 RESPONSE_ORDER = ("fetched_at", "ingestion_batch_id")
 
-# How many of a feed's newest responses are opened before its whole history is searched.
-_FIRST_LOOK = 64
-_MAX_FILTER_TIMES = 2000
-
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Keep one copy of each response. Copies are exact, so bodies need not be compared."""
@@ -64,21 +58,9 @@ def is_loadable() -> Column:
     return has_succeeded() & F.isnotnull("content_hash")
 
 
-def newest_responses(responses: DataFrame, count: int = 1) -> DataFrame:
-    """Keep each feed's ``count`` newest distinct responses, whatever their status.
-
-    They are chosen by time and id alone. Their times then filter the scan, which can skip the
-    bodies of all other responses. If there are too many feeds for that, a join picks them out.
-    """
-    headers = responses.select("source_name", *RESPONSE_ORDER).distinct()
-    winners = last_per_key(headers, ["source_name"], RESPONSE_ORDER, count)
-    times = winners.select(F.unix_micros("fetched_at")).take(_MAX_FILTER_TIMES + 1)
-    if 0 < len(times) <= _MAX_FILTER_TIMES:
-        instants = ", ".join(f"timestamp_micros({micros})" for (micros,) in times)
-        candidates = responses.where(f"fetched_at IN ({instants})")
-    else:
-        candidates = responses.join(winners, list(RESPONSE_KEY), "left_semi")
-    return last_per_key(distinct_responses(candidates), ["source_name"], RESPONSE_ORDER, count)
+def newest_responses(responses: DataFrame) -> DataFrame:
+    """Keep each feed's newest response, whatever its status."""
+    return last_per_key(responses, ["source_name"], RESPONSE_ORDER)
 
 
 def newest_usable_responses(responses: DataFrame) -> DataFrame:
@@ -87,28 +69,23 @@ def newest_usable_responses(responses: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(responses: DataFrame) -> DataFrame:
-    """Give each feed's newest response, with the id and time of its newest usable one.
-
-    Older bodies are opened only for feeds that have no usable response among their newest few.
-    """
-    recent = checkpointed(newest_responses(responses, _FIRST_LOOK))
-    usable = newest_usable_responses(recent)
-    unresolved = (
-        recent.groupBy("source_name")
-        .agg(F.count("*").alias("seen"), F.count_if(is_usable_response()).alias("usable"))
-        .where(f"seen = {_FIRST_LOOK} AND usable = 0")
-    )
-    if not unresolved.isEmpty():
-        resolved = broadcast_by_measured_size(usable.select("source_name"))
-        others = absent_from(responses, resolved, ["source_name"])
-        usable = usable.unionByName(newest_usable_responses(others))
-    usable = usable.selectExpr(
-        "source_name", "ingestion_batch_id AS usable_batch_id", "fetched_at AS usable_fetched_at"
-    )
+    """Give each feed's newest response, with the id and time of its newest usable one."""
+    judged = responses.withColumn("is_usable", is_usable_response())
+    newest = F.max(F.struct(*RESPONSE_ORDER, "response_status", "response_body"))
+    usable = F.max(F.when(F.col("is_usable"), F.struct(*RESPONSE_ORDER)))
     return (
-        last_per_key(recent, ["source_name"], RESPONSE_ORDER)
-        .select(*RESPONSE_KEY, "fetched_at", "response_status", "response_body")
-        .join(usable, "source_name", "left")
+        last_per_key(judged, ["source_name", "is_usable"], RESPONSE_ORDER)
+        .groupBy("source_name")
+        .agg(newest.alias("newest"), usable.alias("usable"))
+        .selectExpr(
+            "source_name",
+            "newest.ingestion_batch_id",
+            "newest.fetched_at",
+            "newest.response_status",
+            "newest.response_body",
+            "usable.ingestion_batch_id AS usable_batch_id",
+            "usable.fetched_at AS usable_fetched_at",
+        )
     )
 
 

@@ -5,20 +5,23 @@ its own lineage columns, and the orders below use whichever of them a table has.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railboard import feeds
 from railboard.feeds import POSITION_FEED
 from railboard.functions.documents import with_json_object
 from railboard.functions.fingerprints import EVENT_IDENTITY, with_event_hash
-from railboard.functions.times import utc_date
+from railboard.functions.times import instant, utc_date
 from railboard.functions.validity import has_succeeded, is_valid_position, validation_error
-from railboard.operators.broadcasts import broadcast_by_measured_size
 from railboard.operators.keyed import first_per_key, last_per_key
 from railboard.tables import MESSAGE_ARRIVAL
 
+# However many polls there are, the list of their buckets is small enough to filter a scan by.
+POLL_BUCKET = f"pmod(hash(ingestion_batch_id), {2**18})"
+
 _ARRIVAL = ("report_id", "appended_at", "partition_num", "message_offset")
 _RECENCY_ORDER = ("fetched_at", "ingestion_batch_id", "record_index", "load_number", *_ARRIVAL)
 
@@ -88,15 +91,12 @@ def position_events(records: DataFrame) -> DataFrame:
     return with_event_hash(with_validity(first_copies(records)))
 
 
-def poll_extents(rows: DataFrame, from_response: Column | None = None) -> DataFrame:
-    """Say on which days and between which times the rows of each poll were fetched.
-
-    ``from_response`` tells the rows that are a whole response, and so stand for all of their poll.
-    """
+def poll_extents(rows: DataFrame) -> DataFrame:
+    """Say on which days and between which times the rows of each poll were fetched."""
     return rows.groupBy("ingestion_batch_id", utc_date("fetched_at").alias("fetch_date")).agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.max(F.lit(False) if from_response is None else from_response).alias("from_response"),
+        F.expr(POLL_BUCKET).alias("poll_bucket"),
     )
 
 
@@ -106,52 +106,63 @@ def latest_events(events: DataFrame) -> DataFrame:
     return last_per_key(valid, ["train_id"], _present(events, _RECENCY_ORDER))
 
 
-def latest_events_from_records(records: DataFrame) -> DataFrame:
-    """Give ``latest_events(first_copies(records))`` without shuffling the whole history."""
-    return latest_events(first_copies(records_in_effect(records)))
+class PollTimes(NamedTuple):
+    """What one narrow pass over some reports tells, as constant expressions.
+
+    The copies of an event share a poll, and normally its time. ``may_be_restamped`` holds for the
+    reports of every poll that has several times, and of the few others in the same buckets.
+    """
 
+    newest_fetch: Column
+    newest_load: Column
+    may_be_restamped: Column
 
-def records_in_effect(records: DataFrame, since: Column | None = None) -> DataFrame:
-    """Keep the valid records that can shape the final board, or any board from ``since`` on.
 
-    Those are a train's records from about its newest one before that time. One narrow aggregate
-    finds that point, and whatever the train did earlier has been superseded.
-    """
-    valid = records.where(is_valid_position())
-    fetched, look_back = F.unix_micros("fetched_at"), _look_back_micros(records)
-    earlier = valid if since is None else valid.where(fetched < F.unix_micros(since) - look_back)
-    horizons = (
-        earlier.groupBy(F.col("train_id").alias("_train_id"))
-        .agg(F.max(fetched).alias("_newest"))
-        .select("_train_id", (F.col("_newest") - look_back).alias("_horizon"))
+def poll_times(reports: DataFrame) -> PollTimes:
+    """Find the clocks of some reports, and the polls whose reports differ in time."""
+    fetched = F.unix_micros("fetched_at")
+    polls = reports.groupBy("ingestion_batch_id").agg(
+        F.max(fetched).alias("fetched"),
+        F.max(F.unix_micros("loaded_at")).alias("loaded"),
+        F.when(F.min(fetched) < F.max(fetched), F.expr(POLL_BUCKET)).alias("bucket"),
     )
-    is_superseded = F.expr("train_id = _train_id") & (fetched < F.col("_horizon"))
-    return valid.join(broadcast_by_measured_size(horizons), is_superseded, "left_anti")
+    *clocks, buckets = polls.agg(F.max("fetched"), F.max("loaded"), F.collect_set("bucket")).first()
+    return PollTimes(*map(instant, clocks), in_poll_buckets(buckets, POLL_BUCKET))
 
 
-def newest_event_time(records: DataFrame) -> Column:
-    """Give the greatest fetch time among the events, valid or not, as a scalar subquery."""
-    horizon = F.unix_micros(newest_fetch_time(records)) - _look_back_micros(records)
-    return newest_fetch_time(first_copies(records.where(F.unix_micros("fetched_at") >= horizon)))
+def in_poll_buckets(buckets: Sequence[int], bucket: str = "poll_bucket") -> Column:
+    """Tell whether a row's poll is in one of some buckets. On a stored column, scans skip by it."""
+    return F.expr(f"{bucket} IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
 
 
-def newest_fetch_time(rows: DataFrame) -> Column:
-    """Give the greatest ``fetched_at`` as a scalar subquery."""
-    return rows.agg(F.max("fetched_at")).scalar()
+def latest_events_from_records(reports: DataFrame, times: PollTimes | None = None) -> DataFrame:
+    """Give ``latest_events(first_copies(reports))`` without shuffling the whole history."""
+    valid = reports.where(is_valid_position())
+    return latest_events(events_in_effect(valid, times or poll_times(reports)))
 
 
-def _look_back_micros(records: DataFrame) -> Column:
-    """Bound how far before the newest record the copies of the newest event can lie.
+def events_in_effect(
+    reports: DataFrame, times: PollTimes, since: Column | None = None
+) -> DataFrame:
+    """Keep the events that can be a train's newest valid or invalid one, now or from ``since`` on.
 
-    Copies of an event share a poll, and normally its time. If the times within a poll differ by
-    up to some spread, the newest event is at most one spread older than the newest record, and
-    its copies at most one more. Older copies that pass for first ones are too old to win.
+    One group limit does it before the shuffle. A restamped or recent report competes only with its
+    own copies. Of all others, a train keeps just those of its newest poll.
     """
-    fetched = F.unix_micros("fetched_at")
-    polls = records.groupBy("ingestion_batch_id").agg(
-        (F.max(fetched) - F.min(fetched)).alias("spread")
+    singly = times.may_be_restamped
+    if since is not None:
+        singly |= F.col("fetched_at") >= since
+    event, delivery = F.when(singly, F.struct(*EVENT_IDENTITY)), F.when(singly, F.col("report_id"))
+    rivals = Window.partitionBy("train_id", is_valid_position(), event).orderBy(
+        delivery, F.desc("fetched_at"), F.desc("ingestion_batch_id")
     )
-    return polls.agg(F.max("spread") * 2).scalar()
+    ranked = reports.withColumn("_rank", F.rank().over(rivals))
+    return first_copies(ranked.where("_rank = 1").drop("_rank"))
+
+
+def newest_fetch_time(rows: DataFrame) -> Column:
+    """Give the greatest ``fetched_at`` as a scalar subquery."""
+    return rows.agg(F.max("fetched_at")).scalar()
 
 
 def _present(rows: DataFrame, names: Sequence[str]) -> list[str]:

@@ -103,19 +103,17 @@ def board_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the headline figures of the board."""
-    return board.headline_figures(_train_states(Inputs(spark, data_dir).reports()))
+    return board.headline_figures(_train_states(Inputs(spark, data_dir)))
 
 
 def line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the board up per line, with the stale share as display text."""
-    inputs = Inputs(spark, data_dir)
-    return board.line_summary(with_line(_train_states(inputs.reports()), inputs.lines()))
+    return board.line_summary(_train_states(Inputs(spark, data_dir)))
 
 
 def route_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """List train and stale counts per line, by line code."""
-    inputs = Inputs(spark, data_dir)
-    return board.route_reliability(with_line(_train_states(inputs.reports()), inputs.lines()))
+    return board.route_reliability(_train_states(Inputs(spark, data_dir)))
 
 
 def line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,22 +124,27 @@ def line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def freshness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how old the board and the newest event were when the last load arrived."""
     reports = Inputs(spark, data_dir).reports()
-    now = reports.agg(F.max("loaded_at")).scalar()
-    return board.freshness_summary(_train_states(reports), now, events.newest_event_time(reports))
+    times = events.poll_times(reports)
+    newest = checkpointed(events.events_in_effect(reports, times))
+    states = board.train_states(events.latest_events(newest), times.newest_fetch)
+    return board.freshness_summary(states, times.newest_load, events.newest_fetch_time(newest))
 
 
-def _train_states(reports: DataFrame) -> DataFrame:
-    latest = events.latest_events_from_records(reports)
-    return board.train_states(latest, events.newest_fetch_time(reports))
+def _train_states(inputs: Inputs) -> DataFrame:
+    reports = inputs.reports()
+    times = events.poll_times(reports)
+    latest = events.latest_events_from_records(reports, times)
+    return board.train_states(with_line(latest, inputs.lines()), times.newest_fetch)
 
 
 def _board(
     inputs: Inputs, clock: datetime | None = None, stale_after_seconds: int = STALE_AFTER_SECONDS
 ) -> DataFrame:
     reports = inputs.reports()
+    times = events.poll_times(reports)
     return board.train_board(
-        events.latest_events_from_records(reports),
+        events.latest_events_from_records(reports, times),
         inputs.network(),
-        events.newest_fetch_time(reports) if clock is None else F.lit(clock),
+        times.newest_fetch if clock is None else F.lit(clock),
         stale_after_seconds,
     )

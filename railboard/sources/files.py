@@ -1,9 +1,13 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
+# A stream takes about this much of its files at a time, however long the backlog.
+MICRO_BATCH_BYTES = 2**30
+
 
 class Folder:
     """A folder, which need not exist yet. Names are paths relative to it."""
@@ -71,13 +75,15 @@ class Folder:
         return self._hadoop_path(self / name)
 
 
-def files_fit(spark: SparkSession, uris: Iterable[str], limit_bytes: int) -> bool:
-    """Tell whether the files together are within a size, looking at no more than it takes."""
+def file_sizes(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
+    """Give the bytes of each file."""
     hadoop_path, java_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
     configuration = spark._jsc.hadoopConfiguration()
     for uri in uris:
         path = hadoop_path(java_uri(uri))
-        limit_bytes -= path.getFileSystem(configuration).getFileStatus(path).getLen()
-        if limit_bytes < 0:
-            return False
-    return True
+        yield path.getFileSystem(configuration).getFileStatus(path).getLen()
+
+
+def files_fit(spark: SparkSession, uris: Iterable[str], limit_bytes: int) -> bool:
+    """Tell whether the files together are within a size, looking at no more than it takes."""
+    return all(total <= limit_bytes for total in itertools.accumulate(file_sizes(spark, uris)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railboard import tables
 from railboard.plans.network import Network
-from railboard.sources.files import files_fit
+from railboard.sources.files import MICRO_BATCH_BYTES
 
 _LOADED_AT = {"loaded_at": "timestamp"}
 
@@ -31,13 +31,11 @@ INPUT_COLUMNS = {
     },
 }
 
-# JSON compresses so well that a table below this size per core would leave most cores idle.
-_SPREAD_BELOW_BYTES_PER_CORE = 2 * 2**20
-
 
 def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the Parquet files of typed reports that arrive in a folder."""
-    return spark.readStream.schema(tables.as_ddl(INPUT_COLUMNS["position_reports"])).parquet(folder)
+    reader = spark.readStream.schema(tables.as_ddl(INPUT_COLUMNS["position_reports"]))
+    return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(folder)
 
 
 class Inputs:
@@ -58,7 +56,7 @@ class Inputs:
 
     def position_responses(self) -> DataFrame:
         """Landed polls of the position feed."""
-        return self._spread(self.table("position_responses"))
+        return self.table("position_responses")
 
     def reference_responses(self) -> DataFrame:
         """Landed snapshots of lines, stations and routes."""
@@ -70,7 +68,7 @@ class Inputs:
 
     def position_messages(self) -> DataFrame:
         """The log of the position topic."""
-        return self._spread(self.table("position_messages"), "partition_num", "message_offset")
+        return self.table("position_messages")
 
     def reference_messages(self) -> DataFrame:
         """The logs of the three snapshot topics."""
@@ -88,10 +86,3 @@ class Inputs:
     def network(self) -> Network:
         """The three dimensions as they stood before the recorded snapshots."""
         return Network(self.lines(), self.stations(), self.routes())
-
-    def _spread(self, rows: DataFrame, *unique_key: str) -> DataFrame:
-        """Spread a small table evenly over the cores. A large one is never shuffled for this."""
-        cores = self._spark.sparkContext.defaultParallelism
-        if files_fit(self._spark, rows.inputFiles(), cores * _SPREAD_BELOW_BYTES_PER_CORE):
-            return rows.repartition(cores, *unique_key)
-        return rows

@@ -151,18 +151,18 @@ def test_spans_hold_their_start_but_not_their_end(spark, monkeypatch, broadcast_
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_components_span_partitions(spark):
+@pytest.mark.parametrize("edges_per_task", [150, graphs.EDGES_PER_TASK])
+def test_components_span_partitions(spark, edges_per_task):
     chain, star, ring = list(range(600)), list(range(1000, 1300)), [2000, 2001, 2002]
     edges = [*pairwise(chain), *[(node, 1000) for node in star], *pairwise([*ring, 2000]), (-1, -1)]
-    components = graphs.connected_components(frame(spark, "source int, target int", edges))
+    rows = frame(spark, "source int, target int", edges).repartition(8)
+    components = graphs.connected_components(rows, edges_per_task)
     members = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in members) == [chain, star, ring]
     assert all(component in nodes for component, nodes in members)
 
 
-@pytest.mark.parametrize("broadcast_limit", [broadcasts.MAX_ROW_BYTES, -1])
-def test_cheapest_paths_equal_floyd_warshall(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(broadcasts, "MAX_ROW_BYTES", broadcast_limit)
+def test_cheapest_paths_equal_floyd_warshall(spark):
     random, size = Random(8), 14
     edges = [
         (random.randrange(size), random.randrange(size), random.randrange(9)) for _ in range(28)
