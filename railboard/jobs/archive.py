@@ -1,4 +1,7 @@
-"""Moving finished days of events to long-term storage."""
+"""Housekeeping: moving finished days of events to long-term storage, and tidying the poll index.
+
+Each job is an ordinary load. If a stream finishes a load meanwhile, it fails and can be run again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +16,19 @@ def archive_events(store: Store) -> None:
     The days leave the live table in the same load that archives them, so a stopped move loses and
     doubles nothing. Events that arrive late for an archived day follow in the next run.
     """
-    with store.load("archive_events", only_moves_rows=True) as load:
+    with store.load("archive_events") as load:
         finished_days = sorted(set(load.partitions(tables.EVENTS)))[:-1]
         if finished_days:
             load.append(tables.EVENT_ARCHIVE, load.read(tables.EVENTS, finished_days))
             load.drop(tables.EVENTS, finished_days)
 
 
+def sort_poll_index(store: Store) -> None:
+    """Rewrite the poll index, which gains a small file with every load, as few sorted ones."""
+    with store.load("sort_poll_index") as load:
+        load.replace(tables.POLL_INDEX, load.read(tables.POLL_INDEX).orderBy("poll_bucket"))
+
+
 def events_by_tier(store: Snapshot) -> DataFrame:
     """Measure each day of events, and say whether it is live or archived."""
     live = store.read(tables.EVENTS).withColumn("tier", F.lit("live"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from railboard import tables
 from railboard.functions.times import instant, utc_month
 from railboard.operators.broadcasts import broadcast_by_file_size, broadcast_by_measured_size
-from railboard.operators.keyed import absent_from
+from railboard.operators.keyed import absent_from, first_per_key
 from railboard.plans import board, bronze, dimensions, envelopes, events, health, history
 from railboard.plans.network import Network
 from railboard.session import run_together
@@ -82,7 +82,7 @@ def add_events(load: Load, records: DataFrame, polls: DataFrame | None = None) -
     ``polls`` are the records' ``poll_extents``. Pass them if they can be had without parsing JSON.
     """
     polls = events.poll_extents(records) if polls is None else polls
-    note_polls = partial(load.append, tables.POLL_INDEX, polls)
+    note_polls = partial(load.append, tables.POLL_INDEX, polls.sortWithinPartitions("poll_bucket"))
     new_events = events.position_events(records)
     if not load.folders(tables.POLL_INDEX):
         add_all = partial(load.append, tables.EVENTS, new_events)
@@ -94,9 +94,12 @@ def add_events(load: Load, records: DataFrame, polls: DataFrame | None = None) -
 
 
 def add_response_events(load: Load, responses: DataFrame) -> DataFrame:
-    """Add the events of whole position responses, and note these responses as flattened."""
-    polls = events.poll_extents(responses, from_response=F.lit(True))
-    return add_events(load, events.response_records(responses), polls)
+    """Add the events of whole position responses.
+
+    An event's copies lie within one poll, so only the responses are shuffled, not their records.
+    """
+    distinct = first_per_key(responses, ["ingestion_batch_id"], ["fetched_at"])
+    return add_events(load, events.response_records(distinct), events.poll_extents(responses))
 
 
 def _stored_events_of(store: Snapshot, polls: DataFrame, poll_index: DataFrame) -> DataFrame:
@@ -104,10 +107,13 @@ def _stored_events_of(store: Snapshot, polls: DataFrame, poll_index: DataFrame)
 
     A repeat always shares its poll with the original. The poll index says when such originals
     were fetched, so the check is exact for any delay and yet opens only those days and times.
+    The index itself is read only where it holds the buckets of these polls.
     """
     poll_ids = broadcast_by_file_size(polls.select("ingestion_batch_id"), polls)
+    buckets = polls.agg(F.collect_set("poll_bucket")).first()[0]
     dates, first, last = (
-        poll_index.join(poll_ids, "ingestion_batch_id", "left_semi")
+        poll_index.where(events.in_poll_buckets(buckets))
+        .join(poll_ids, "ingestion_batch_id", "left_semi")
         .agg(
             F.collect_set(F.col("fetch_date").cast("string")),
             F.min(F.unix_micros("first_fetched_at")),
@@ -137,7 +143,8 @@ def update_dimensions(
     """Apply usable snapshots, and quarantine the records that lack a required value.
 
     Lines and stations are upserted. Routes are replaced by the newest snapshot ever seen, even an
-    empty one. A dimension without a snapshot is left alone.
+    empty one. A dimension without a snapshot is left alone. Rows are stamped with the snapshots'
+    ``loaded_at``, or without that column with the time of the load.
     """
     is_wanted = F.col("source_name").isin([dimension.feed.name for dimension in wanted])
     present = snapshots.where(is_wanted).agg(F.collect_set("source_name")).first()[0]

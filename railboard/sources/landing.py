@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railboard.sources.files import MICRO_BATCH_BYTES
 from railboard.tables import RESPONSE_COLUMNS, as_ddl
 
 # Spark's default format would cut times to milliseconds.
@@ -19,6 +20,8 @@ def read_landed_responses(spark: SparkSession, folder: str, stream: bool = False
 
     A damaged line fails the read. A damaged body does not, since bodies are plain text here.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.read
+    if stream:
+        reader = spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     reader = reader.schema(as_ddl(RESPONSE_COLUMNS))
     return reader.options(mode="FAILFAST", timeZone="UTC").json(folder)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railboard.functions.times import HOUR, period_number
 from railboard.session import new_work_folder
-from railboard.sources.files import Folder
+from railboard.sources.files import MICRO_BATCH_BYTES, Folder, file_sizes
 
 DEFAULT_SLICES = 3
 
@@ -42,7 +42,11 @@ class Replay:
 
 
 def replay_in_order(rows: DataFrame, arrival: Column, slices: int = DEFAULT_SLICES) -> Replay:
-    """Cut a table into equal ranges of a number that rises with arrival."""
+    """Cut a table into equal ranges of a number that rises with arrival.
+
+    There is one more than ``slices`` for each ``MICRO_BATCH_BYTES`` of the table's files.
+    """
+    slices += sum(file_sizes(rows.sparkSession, rows.inputFiles())) // MICRO_BATCH_BYTES
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     first, last = first or 0, last or 0
     share = (arrival.cast("double") - first) / float(last - first + 1)

@@ -1,32 +1,32 @@
 """A folder of Parquet tables that are changed by all-or-nothing loads.
 
-A load never touches existing files. It writes new folders, and ends by writing one small manifest
-that lists the folders of every table::
+A load never touches existing files. It appends to the current version of a partition or starts a
+new one, and ends by writing one small pointer, the manifest, that names the current versions::
 
-    <root>/<table>/load=<id>/<partition folders>/*.parquet
+    <root>/<table>/<partition folders>/version=<id>/write=<attempt>-<id>/*.parquet
     <root>/loads/<load number>/_manifest.json
     <root>/loads/<load number>/entry.json        (who ran the load, for the ledger)
 
-Readers follow the newest manifest, so a load that stops half-way shows nowhere and can simply be
-run again. Of two loads that start from the same manifest, the second to finish fails with
-``ConcurrentLoadError``. That takes a file system with atomic renames; on an object store, keep all
-writers in one application, where they take turns.
+Readers follow the newest manifest and skip the writes of attempts that did not finish, so a load
+that stops half-way shows nowhere and can simply be run again. Of two loads that start from the same
+manifest, the second to finish fails with ``ConcurrentLoadError``. That takes a file system with
+atomic renames; on an object store, keep all writers in one application, where they take turns.
 """
 
 import copy
 import json
 import logging
-import math
 import threading
 import time
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railboard.operators.keyed import absent_from, upserted
 from railboard.sources.files import Folder
@@ -36,12 +36,9 @@ logger = logging.getLogger(__name__)
 
 # A wider shuffle is regrouped before a partitioned write, or each task would write to each folder.
 MAX_FILES_PER_PARTITION = 200
-# A stream adds a folder per micro-batch. Whenever a partition has gained this many, the small ones
-# are merged, so that reading it does not get slower as the day goes on.
-MERGE_EVERY = 24
-SMALL_FOLDER_BYTES = 64 * 2**20
 
-_MANIFEST, _ENTRY = "_manifest.json", "entry.json"
+_MANIFEST, _ENTRY, _OWNER = "_manifest.json", "entry.json", "_owner"
+_FOLDER_COLUMNS = {"version": "string", "write": "string"}
 _LEDGER_SCHEMA = (
     "load_number int, writer string, batch_id bigint, status string, finished_at timestamp"
 )
@@ -53,18 +50,24 @@ class ConcurrentLoadError(RuntimeError):
 
 @dataclass
 class Manifest:
-    """The state of a store after a load.
+    """The state of a store after a load. Appends do not make it longer.
 
     Attributes:
-        folders: Per table, the folders that hold its rows.
+        attempt: The number of the attempt that wrote it. Every start of a load takes a new one.
+        abandoned: The earlier attempts that did not finish.
+        folders: Per table, the current version of each partition.
         clock_micros: The newest fetch time of any position poll: the board's clock.
+        newest_poll: Fetch time and id of the newest usable position response.
         last_batches: Per stream, the last micro-batch that it loaded.
         last_offsets: Per topic partition, the greatest offset that is stored.
     """
 
     load_number: int = 0
+    attempt: int = 0
+    abandoned: list[int] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     clock_micros: int | None = None
+    newest_poll: list[int | str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     last_offsets: dict[str, int] = field(default_factory=dict)
 
@@ -82,7 +85,7 @@ class Snapshot:
         return self.manifest.folders.get(table.name, [])
 
     def partitions(self, table: Table) -> list[str]:
-        """Name the partition of each of the table's folders, like ``fetch_date=2025-11-01``."""
+        """Name the table's partitions, like ``fetch_date=2025-11-01``."""
         return [_partition_of(folder) for folder in self.folders(table)]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
@@ -97,49 +100,49 @@ class Snapshot:
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        reader = self.spark.read.schema(as_ddl(columns)).option("basePath", self._root / table.name)
-        return reader.parquet(*[self._root / folder for folder in folders]).drop("load")
+        attempt = F.substring_index("write", "-", 1).cast("int")
+        return (
+            self.spark.read.schema(as_ddl(columns | _FOLDER_COLUMNS))
+            .option("basePath", self._root / table.name)
+            .parquet(*[self._root / folder for folder in folders])
+            .where((attempt <= self.manifest.attempt) & ~attempt.isin(self.manifest.abandoned))
+            .drop(*_FOLDER_COLUMNS)
+        )
 
 
 class Load(Snapshot):
     """Changes in progress. It sees its own writes; different tables may be written at once."""
 
-    def __init__(self, spark: SparkSession, root: Folder, base: Manifest) -> None:
+    def __init__(self, spark: SparkSession, root: Folder, base: Manifest, attempt: int) -> None:
         super().__init__(spark, root, copy.deepcopy(base))
         self.manifest.load_number += 1
+        self.manifest.abandoned += range(base.attempt + 1, attempt)
+        self.manifest.attempt = attempt
         self.started_micros = time.time_ns() // 1000
-        self.written_folders: set[str] = set()
+        self._touched: defaultdict[str, set[str]] = defaultdict(set)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored. Now and then, earlier small appends are merged."""
-        added = self.replace(table, rows, partitions=())
-        folders = Counter(self.partitions(table))
-        due = {name for name in self.touched_partitions(table) if folders[name] % MERGE_EVERY == 0}
-        self.merge_small_folders(table, due)
-        return added
+        """Add rows, and return them as stored."""
+        return self._read_folders(table, list(self._write(table, rows).values()))
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Put rows in place of the table, or of the named partitions, and return them as stored."""
-        folders = self._write(table, rows)
-        self.drop(table, set(self.partitions(table)) if partitions is None else partitions)
-        self.manifest.folders[table.name] += folders
-        return self._read_folders(table, folders)
+        self.drop(table, self.partitions(table) if partitions is None else partitions)
+        return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Replace rows by key and add the others. Only partitions that get rows are rewritten."""
-        stored_folders = self.folders(table)
         if not table.partition_by:
             self.replace(table, upserted(self.read(table), self._conform(table, rows), table.key))
             return
-        new_folders = self._write(table, rows)
-        touched = {_partition_of(folder) for folder in new_folders}
-        if any(_partition_of(folder) in touched for folder in stored_folders):
-            incoming = self._read_folders(table, new_folders)
-            kept = absent_from(self.read(table, touched), incoming, table.key)
-            self.replace(table, kept, touched)
-        self.manifest.folders[table.name] = self.folders(table) + new_folders
+        stored_folders = self.folders(table)
+        written = self._write(table, rows, new_versions=True)
+        if outdated := [folder for folder in stored_folders if _partition_of(folder) in written]:
+            incoming = self._read_folders(table, list(written.values()))
+            kept = absent_from(self._read_folders(table, outdated), incoming, table.key)
+            self._write(table, kept)
 
     def drop(self, table: Table, partitions: Collection[str]) -> None:
         """Take partitions out of a table. Their files stay for readers of earlier manifests."""
@@ -147,23 +150,9 @@ class Load(Snapshot):
             folder for folder in self.folders(table) if _partition_of(folder) not in partitions
         ]
 
-    def merge_small_folders(self, table: Table, partitions: Collection[str]) -> None:
-        """Rewrite the small folders of each named partition as one. Large ones are left alone."""
-        small = [
-            folder
-            for folder in self.folders(table)
-            if _partition_of(folder) in partitions and self._root.size(folder) < SMALL_FOLDER_BYTES
-        ]
-        per_partition = Counter(map(_partition_of, small))
-        if scattered := [folder for folder in small if per_partition[_partition_of(folder)] > 1]:
-            columns = [partition.name for partition in table.partition_by]
-            rows = self._read_folders(table, scattered).hint("rebalance", *columns)
-            others = sorted(set(self.folders(table)) - set(scattered))
-            self.manifest.folders[table.name] = others + self._write(table, rows)
-
     def touched_partitions(self, table: Table) -> set[str]:
         """Name the partitions of a table that this load has written to."""
-        return {_partition_of(name) for name in self.written_folders & set(self.folders(table))}
+        return set(self._touched[table.name])
 
     def advance_clock(self, micros: int | None) -> None:
         """Move the board's clock forward to a fetch time. It never moves back."""
@@ -183,34 +172,40 @@ class Load(Snapshot):
         casts = [f"CAST({value} AS {types[name]}) AS {name}" for name, value in values.items()]
         return rows.selectExpr(*casts)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        target = f"{table.name}/load={self.manifest.load_number:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, table: Table, rows: DataFrame, new_versions: bool = False) -> dict[str, str]:
+        """Write rows to a folder of their own, move them into place, and name it per partition."""
+        write = f"{self.manifest.attempt:010d}-{uuid.uuid4().hex[:12]}"
+        draft = f"_draft-{write}"
         rows = self._conform(table, rows)
-        partitions = {partition.name: partition.value() for partition in table.partition_by}
-        if partitions:
-            rows = rows.withColumns(partitions)
+        levels = {partition.name: partition.value() for partition in table.partition_by}
+        if levels:
+            rows = rows.withColumns(levels)
             if _shuffle_width(self.spark) > MAX_FILES_PER_PARTITION:
-                rows = rows.hint("rebalance", *partitions)
-        rows.write.partitionBy(*partitions).parquet(self._root / target)
-        folders = self._root.subfolders(target, len(partitions))
-        self.written_folders.update(folders)
-        return folders
+                rows = rows.hint("rebalance", *levels)
+        rows.write.options(**_file_options(table)).partitionBy(*levels).parquet(self._root / draft)
+
+        versions, written = {_partition_of(folder): folder for folder in self.folders(table)}, {}
+        for folder in self._root.subfolders(draft, len(levels)):
+            partition = folder.partition("/")[2]
+            if new_versions or partition not in versions:
+                versions[partition] = f"{table.name}{folder.removeprefix(draft)}/version={write}"
+                self._root.make(versions[partition])
+            written[partition] = f"{versions[partition]}/write={write}"
+            self._root.rename(folder, written[partition])
+        self._root.remove(draft)
+        self.manifest.folders[table.name] = sorted(versions.values())
+        self._touched[table.name].update(written)
+        return written
 
 
 class Store:
-    """The tables of one installation, below ``root``.
-
-    A long-running writer removes the table versions that it wrote itself, once they have been out
-    of use for ``retention_seconds``. It never removes anything else.
-    """
+    """The tables of one installation, below ``root``. Outdated versions are left in place."""
 
-    def __init__(self, spark: SparkSession, root: str, retention_seconds: float = 6 * 3600) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self._retention_seconds = retention_seconds
         self._turn = threading.Lock()
         self._manifest = Manifest()
-        self._own_paths_unused_since: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         """Return all tables as the newest finished load left them."""
@@ -232,30 +227,24 @@ class Store:
         return reader.json(self.root / "loads")
 
     @contextmanager
-    def load(
-        self, writer: str, batch_id: int | None = None, only_moves_rows: bool = False
-    ) -> Iterator[Load]:
-        """Open a load. Its changes show together when the block ends, or never if it raises.
-
-        A load that ``only_moves_rows`` between folders may be overtaken by others, provided that
-        they leave those folders alone. So slow housekeeping can run beside a stream.
-        """
+    def load(self, writer: str, batch_id: int | None = None) -> Iterator[Load]:
+        """Open a load. Its changes show together when the block ends, or never if it raises."""
         with self._turn:
             base = self.snapshot().manifest
-            load = Load(self.spark, self.root, base)
+            attempt = base.attempt + 1
+            while not self._claim(f"attempts/{attempt:010d}", {}):
+                attempt += 1
+            load = Load(self.spark, self.root, base, attempt)
             entry = {"writer": writer, "batch_id": batch_id}
             try:
                 yield load
-                if only_moves_rows:
-                    load.manifest = _rebased(load.manifest, base, self.snapshot().manifest)
                 if batch_id is not None:
                     load.manifest.last_batches[writer] = batch_id
                 self._commit(load.manifest, entry)
             except Exception:
                 failure = _entry_text(load.manifest, entry, "failed")
-                self.root.write_new_text(f"loads/failed-{uuid.uuid4().hex}.json", failure)
+                self.root.write_new_text(f"loads/failed-{attempt:010d}.json", failure)
                 raise
-            self._expire_own_paths(load)
 
     def _newest_load_number(self, known: int) -> int:
         """Load numbers have no gaps, so growing steps find the last without listing them all."""
@@ -268,41 +257,22 @@ class Store:
         return known
 
     def _commit(self, manifest: Manifest, entry: dict) -> None:
-        """Rename a draft folder into place. If the place is taken, the other load's files stay."""
-        draft, final = f"loads/_draft-{uuid.uuid4().hex}", _load_folder(manifest.load_number)
-        entry_text = _entry_text(manifest, {**entry, "draft": draft}, "committed")
-        self.root.write_new_text(f"{draft}/{_MANIFEST}", json.dumps(asdict(manifest)))
-        self.root.write_new_text(f"{draft}/{_ENTRY}", entry_text)
-        self.root.rename(draft, final)
-        if self.root.read_text(f"{final}/{_ENTRY}") != entry_text:
+        texts = {
+            _MANIFEST: json.dumps(asdict(manifest)),
+            _ENTRY: _entry_text(manifest, entry, "committed"),
+        }
+        if not self._claim(_load_folder(manifest.load_number), texts):
             raise ConcurrentLoadError(f"another writer finished load {manifest.load_number} first")
         self._manifest = manifest
         logger.info("Finished load %d of %s: %s", manifest.load_number, self.root.path, entry)
 
-    def _expire_own_paths(self, load: Load) -> None:
-        now = time.monotonic()
-        manifest_path = f"{_load_folder(load.manifest.load_number)}/{_MANIFEST}"
-        in_use = {manifest_path}.union(*load.manifest.folders.values())
-        unused_since = self._own_paths_unused_since
-        unused_since.update(dict.fromkeys({manifest_path, *load.written_folders}, math.inf))
-        for path in unused_since.keys() - in_use:
-            unused_since[path] = min(unused_since[path], now)
-            if now - unused_since[path] > self._retention_seconds:
-                self.root.remove(path)
-                del unused_since[path]
-
-
-def _rebased(moved: Manifest, base: Manifest, newest: Manifest) -> Manifest:
-    """Make the swaps of folders that led from ``base`` to ``moved`` on the newest manifest."""
-    result = copy.deepcopy(newest)
-    result.load_number += 1
-    for table, folders in moved.folders.items():
-        before, after = set(base.folders.get(table, ())), set(folders)
-        present = set(newest.folders.get(table, ()))
-        if not before - after <= present:
-            raise ConcurrentLoadError(f"another writer changed the rows of {table} being moved")
-        result.folders[table] = sorted((present - (before - after)) | (after - before))
-    return result
+    def _claim(self, folder: str, texts: dict[str, str]) -> bool:
+        """Rename a draft with some files into place, and tell whether the place was still free."""
+        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        for name, text in {**texts, _OWNER: draft}.items():
+            self.root.write_new_text(f"{draft}/{name}", text)
+        self.root.rename(draft, folder)
+        return self.root.read_text(f"{folder}/{_OWNER}") == draft
 
 
 def _load_folder(load_number: int) -> str:
@@ -315,7 +285,18 @@ def _entry_text(manifest: Manifest, entry: dict, status: str) -> str:
 
 
 def _partition_of(folder: str) -> str:
-    return "/".join(folder.split("/")[2:])
+    return "/".join(folder.split("/")[1:-1])
+
+
+def _file_options(table: Table) -> dict[str, str]:
+    """Ask Parquet for a Bloom filter that is sized to each file's number of values."""
+    if not table.lookup_by:
+        return {}
+    return {
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.enabled#{table.lookup_by}": "true",
+        f"parquet.bloom.filter.candidates.number#{table.lookup_by}": "12",
+    }
 
 
 def _shuffle_width(spark: SparkSession) -> int:

@@ -11,9 +11,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railboard.sources.files import Folder
+from railboard.sources.files import MICRO_BATCH_BYTES, Folder
 from railboard.tables import MESSAGE_COLUMNS, as_ddl
 
+_KAFKA_READING = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "5000000"}
+
 
 class Topics(Protocol):
     """A place to publish messages to and consume them from."""
@@ -33,6 +35,8 @@ class FolderTopics:
         self._spark = spark
         self._root = Folder(spark, root)
         self._options = {"recursiveFileLookup": "true", **(options or {})}
+        if "maxFilesPerTrigger" not in self._options:
+            self._options.setdefault("maxBytesPerTrigger", str(MICRO_BATCH_BYTES))
         self._root.make("")
 
     def publish(self, messages: DataFrame) -> None:
@@ -70,7 +74,7 @@ class KafkaTopics:
         to_kafka_records(messages).write.format("kafka").options(**self._options).save()
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", **self._options}
+        options = {"subscribe": ",".join(topics), **_KAFKA_READING, **self._options}
         return from_kafka_records(self._spark.readStream.format("kafka").options(**options).load())
 
 

@@ -13,6 +13,7 @@ from railboard.functions.validity import is_valid_position
 from railboard.jobs import steps
 from railboard.operators.broadcasts import broadcast_by_measured_size, for_skewed_join
 from railboard.plans import envelopes
+from railboard.plans.events import POLL_BUCKET, in_poll_buckets
 from railboard.settings import STALE_AFTER_SECONDS
 from railboard.sources.store import Load, Snapshot, Store
 from railboard.streaming.sink import Trigger, cached, start_loading
@@ -71,9 +72,10 @@ POLL_STATUS = Table(
         "is_complete": "boolean",
         "completed_at": "timestamp",
     },
-    lineage={"opened_at": "timestamp"},
+    lineage={"opened_at": "timestamp", "poll_bucket": "int"},
     key=("ingestion_batch_id",),
     partition_by=POLL_RECEIPTS.partition_by,
+    lookup_by="poll_bucket",
 )
 
 
@@ -198,13 +200,15 @@ def _load_poll_status(load: Load, messages: DataFrame) -> None:
     with cached(headers) as receipts:
         polls = receipts.groupBy(*key).agg(F.min("appended_at").alias("first_in_batch"))
         poll_ids = broadcast_by_measured_size(polls.select(*key))
-        known = load.read(POLL_STATUS).join(poll_ids, key, "left_semi")
+        buckets = polls.agg(F.collect_set(F.expr(POLL_BUCKET))).first()[0]
+        nearby = load.read(POLL_STATUS).where(in_poll_buckets(buckets))
+        known = nearby.join(poll_ids, key, "left_semi")
         opened = polls.join(known, key, "left").select(
             *key, F.coalesce("opened_at", "first_in_batch").alias("opened_at")
         )
         filed = receipts.join(for_skewed_join(opened), key)
         stored = steps.append_and_reread(load, POLL_RECEIPTS, filed, key)
-    load.upsert(POLL_STATUS, _poll_status(stored))
+    load.upsert(POLL_STATUS, _poll_status(stored).withColumn("poll_bucket", F.expr(POLL_BUCKET)))
 
 
 def _poll_status(receipts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railboard import tables
+from railboard.feeds import POSITION_FEED, REFERENCE_FEED_NAMES
 from railboard.functions.times import instant
 from railboard.jobs import steps
 from railboard.plans import envelopes
@@ -52,7 +53,7 @@ def load_position_messages(
 ) -> None:
     """Load one micro-batch of train messages, and sample the histories at its newest fetch time."""
     with cached(envelopes.open_position_envelopes(messages)) as opened:
-        intake = admit(load, opened)
+        intake = admit(load, opened, [POSITION_FEED.name])
         observed_at = instant(intake.observed_micros)
         load.advance_clock(intake.observed_micros)
 
@@ -75,7 +76,7 @@ def load_snapshot_messages(
 ) -> None:
     """Load one micro-batch of snapshots and relabel the board. No history is written."""
     with cached(envelopes.open_snapshot_envelopes(messages)) as opened:
-        intake = admit(load, opened)
+        intake = admit(load, opened, REFERENCE_FEED_NAMES)
         snapshots = envelopes.snapshot_log_rows(intake.messages)
 
         def labels() -> None:

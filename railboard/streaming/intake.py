@@ -1,9 +1,12 @@
 """Letting messages into a store, each offset once."""
 
 import math
+import operator
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from railboard import tables
@@ -25,19 +28,20 @@ class Intake(NamedTuple):
     observed_micros: int | None
 
 
-def admit(load: Load, opened: DataFrame) -> Intake:
+def admit(load: Load, opened: DataFrame, feed_names: Sequence[str]) -> Intake:
     """Leave out messages whose offset is stored, as after a lost checkpoint, and note the rest.
 
-    Offsets normally lie beyond all stored ones, and then no table has to be searched.
+    Offsets normally lie beyond all stored ones, and then no table has to be searched. Otherwise
+    only these feeds are, and of each topic partition only its own range of offsets.
     """
     last_offsets = load.manifest.last_offsets
     partitions = _partition_summaries(opened)
-    if any(row.first_offset <= last_offsets.get(row.name, -math.inf) for row in partitions):
+    seen = [row for row in partitions if row.first_offset <= last_offsets.get(row.name, -math.inf)]
+    if seen:
         key = list(tables.MESSAGE_POSITION)
-        offsets = [offset for row in partitions for offset in (row.first_offset, row.last_offset)]
-        landed, rejected = (load.read(table) for table in (tables.BRONZE, tables.DEAD_LETTERS))
-        stored = landed.select(*key).union(rejected.select(*key))
-        in_range = F.col("message_offset").between(min(offsets), max(offsets))
+        landed = load.read(tables.BRONZE).where(F.col("feed").isin(*feed_names))
+        stored = landed.select(*key).union(load.read(tables.DEAD_LETTERS).select(*key))
+        in_range = reduce(operator.or_, map(_is_in_range, seen))
         opened = checkpointed(absent_from(opened, stored.where(in_range), key))
         partitions = _partition_summaries(opened)
 
@@ -47,11 +51,20 @@ def admit(load: Load, opened: DataFrame) -> Intake:
     return Intake(opened, sum(row.rejected for row in partitions), max(times, default=None))
 
 
+def _is_in_range(partition: Row) -> Column:
+    return (
+        (F.col("topic") == partition.topic)
+        & (F.col("partition_num") == partition.partition_num)
+        & F.col("message_offset").between(partition.first_offset, partition.last_offset)
+    )
+
+
 def _partition_summaries(opened: DataFrame) -> list[Row]:
     """Collect one row per topic partition."""
     return (
-        opened.groupBy(F.concat_ws("/", "topic", "partition_num").alias("name"))
+        opened.groupBy("topic", "partition_num")
         .agg(
+            F.concat_ws("/", "topic", "partition_num").alias("name"),
             F.min("message_offset").alias("first_offset"),
             F.max("message_offset").alias("last_offset"),
             F.count("fault").alias("rejected"),

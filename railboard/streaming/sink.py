@@ -1,10 +1,10 @@
 """Loading each micro-batch of a stream into a store exactly once."""
 
-import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railboard.sources.store import ConcurrentLoadError, Load, Store
@@ -14,8 +14,6 @@ Trigger = Mapping[str, str | bool] | None
 # Work off what has arrived, then stop.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
-_SETTINGS_LOCK = threading.Lock()
-
 
 def start_loading(
     stream: DataFrame,
@@ -52,20 +50,21 @@ def start_loading(
     return (query.trigger(**trigger) if trigger else query).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the queries started in this block a number of state stores that suits their state.
+def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """Move a stream to a session of its own, whose shuffle width suits the size of its state.
 
-    A query takes that number from the session's shuffle width as it starts, and keeps it for good.
+    A query takes its number of state stores from that width as it starts, and keeps it for good.
     """
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTINGS_LOCK:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for name, value in {**shared.conf.getAll, "spark.sql.shuffle.partitions": count}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -29,7 +29,7 @@ from railboard.plans.network import match_circuits
 from railboard.plans.service import PLATFORM
 from railboard.settings import STALE_AFTER_SECONDS
 from railboard.sources.store import Load, Snapshot, Store
-from railboard.streaming.sink import Trigger, cached, start_loading, state_partitions
+from railboard.streaming.sink import Trigger, cached, start_loading, with_state_partitions
 from railboard.tables import Partition, Table, by_date
 
 # Reports are reduced to one row per platform before they reach the state, so a few stores do.
@@ -222,10 +222,10 @@ def start_platform_view(
     def load_batch(load: Load, state: DataFrame) -> None:
         load.replace(PLATFORM_CALLS, state.select("platform.*", "call.*"))
 
-    with state_partitions(reports.sparkSession, _PLATFORM_STATE_PARTITIONS):
-        return start_loading(
-            last_calls, store, "platforms", load_batch, checkpoint, trigger, output_mode="complete"
-        )
+    state = with_state_partitions(last_calls, _PLATFORM_STATE_PARTITIONS)
+    return start_loading(
+        state, store, "platforms", load_batch, checkpoint, trigger, output_mode="complete"
+    )
 
 
 def read_platform_view(store: Snapshot, routes: DataFrame) -> DataFrame:

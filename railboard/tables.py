@@ -41,6 +41,7 @@ class Table:
             ``loaded_at`` and ``refreshed_at`` on rows that lack them. Others may be left null.
         key: The columns by which upserts replace rows. They determine the partition.
         partition_by: The folder levels, outermost first.
+        lookup_by: A column whose values the files hold a Bloom filter of, for scans to skip by.
     """
 
     name: str
@@ -48,6 +49,7 @@ class Table:
     lineage: Mapping[str, str] = field(default_factory=dict)
     key: tuple[str, ...] = ()
     partition_by: tuple[Partition, ...] = ()
+    lookup_by: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -83,6 +85,7 @@ ACTIVITY_COUNTS = (
 
 _LOAD = {"load_number": "int"}
 _SNAPSHOT = {"fetched_at": "timestamp", **MESSAGE_POSITION}
+_DIMENSION_LINEAGE = {**_SNAPSHOT, "loaded_at": "timestamp"}
 _FEED_STATE = {
     "latest_record_count": "int",
     "latest_response_status": "int",
@@ -133,6 +136,19 @@ DEAD_LETTERS = Table(
     {**MESSAGE_COLUMNS, "reason": "string", "field": "string"},
     lineage=_LOAD,
 )
+REDRIVE_OUTCOMES = Table(
+    "bronze_redrive_outcomes",
+    {
+        **MESSAGE_POSITION,
+        "reason": "string",
+        "outcome": "string",
+        "event_hash": "string",
+        "fetched_at": "timestamp",
+        "train_id": "string",
+        "is_valid": "boolean",
+    },
+    key=tuple(MESSAGE_POSITION),
+)
 REJECTED_RECORDS = Table(
     "bronze_rejected_records",
     {
@@ -161,25 +177,30 @@ POLL_INDEX = Table(
         "fetch_date": "date",
         "first_fetched_at": "timestamp",
         "last_fetched_at": "timestamp",
-        "from_response": "boolean",
+        "poll_bucket": "int",
     },
+    lookup_by="poll_bucket",
+)
+# The usable position responses that are landed but not yet turned into events.
+POLL_BACKLOG = Table(
+    "silver_poll_backlog", {"ingestion_batch_id": "string", "fetched_at": "timestamp"}
 )
 STATIONS = Table(
     "silver_station_reference",
     {**column_types(feeds.STATION_FIELDS), "source_batch_id": "string"},
-    lineage=_SNAPSHOT,
+    lineage=_DIMENSION_LINEAGE,
     key=("station_code",),
 )
 LINES = Table(
     "silver_line_reference",
     {**column_types(feeds.LINE_FIELDS), "source_batch_id": "string"},
-    lineage=_SNAPSHOT,
+    lineage=_DIMENSION_LINEAGE,
     key=("line_code",),
 )
 ROUTES = Table(
     "silver_route_circuits",
     {**column_types(feeds.ROUTE_FIELDS + feeds.CIRCUIT_FIELDS), "source_batch_id": "string"},
-    lineage=_SNAPSHOT,
+    lineage=_DIMENSION_LINEAGE,
     key=("line_code", "track_num", "seq_num", "circuit_id"),
 )
 
@@ -257,15 +278,51 @@ TRAIN_SKETCHES = Table(
     },
     key=("line_code", "hour_start"),
 )
+SCORECARD = Table(
+    "gold_daily_line_scorecard",
+    {
+        "service_date": "date",
+        "line_code": "string",
+        "trains": "bigint",
+        "placed_share": "double",
+        "trips": "bigint",
+        "visits": "bigint",
+        "held_visits": "bigint",
+        "headway_p50_seconds": "double",
+        "headway_p95_seconds": "double",
+        "stale_episodes": "bigint",
+    },
+    key=("service_date", "line_code"),
+    partition_by=(Partition("service_date", "date", lambda: F.col("service_date")),),
+)
+SCORED_REPORTS = Table(
+    "silver_scored_reports",
+    {"report_id": "bigint", **RECORD_COLUMNS},
+    partition_by=(_BY_FETCH_DATE,),
+)
+SCORED_ARRIVALS = Table(
+    "silver_scored_arrivals",
+    {
+        "line_code": "string",
+        "track_num": "int",
+        "station_code": "string",
+        "arrived_at": "timestamp",
+        "train_id": "string",
+        "occupied_until": "timestamp",
+    },
+    partition_by=(by_date("service_date", "arrived_at"),),
+)
 
 CORE_TABLES = (
     BRONZE,
     BRONZE_REPORTS,
     DEAD_LETTERS,
+    REDRIVE_OUTCOMES,
     REJECTED_RECORDS,
     EVENTS,
     EVENT_ARCHIVE,
     POLL_INDEX,
+    POLL_BACKLOG,
     LATEST_EVENTS,
     STATIONS,
     LINES,
@@ -276,4 +333,5 @@ CORE_TABLES = (
     FEED_HISTORY,
     STALE_ALERTS,
     TRAIN_SKETCHES,
+    SCORECARD,
 )

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from railboard import tables
-from railboard.jobs import batch, steps
+from railboard.jobs import archive, batch, steps
 from railboard.operators import broadcasts
+from railboard.plans import envelopes, events
 from railboard.plans.network import match_circuits
 from railboard.queries import board_sql, location_sql
 from railboard.queries.catalog import QUERIES
-from railboard.sources.store import Load
-from tests.builders import poll, red_line, report, reports, responses
+from railboard.sources.inputs import Inputs
+from railboard.sources.store import Load, Store
+from tests.builders import poll, red_line, report, reports, responses, train
 from tests.comparison import assert_same_rows, sql_tables
+from tests.metering import metered
 
 
 @pytest.fixture
@@ -108,3 +111,44 @@ def test_stored_events_are_opened_only_for_polls_seen_before(spark, store, monke
     batch.load_events(store, reports(spark, report("T", 20, 101)))
     batch.load_events(store, reports(spark, report("T", -10, 101)))
     assert opened_days == [set(), {"2025-10-31"}]
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+@pytest.mark.parametrize("name", ["current_train_board", "freshness_summary"])
+def test_the_board_scans_twice_and_shuffles_no_history(
+    spark, data_sets, tmp_path, monkeypatch, name
+):
+    inputs = Inputs(spark, data_sets["medium"])
+    restamped = inputs.reports().orderBy("report_id").limit(1).withColumns(
+        {"report_id": F.lit(10**12), "fetched_at": F.expr("fetched_at + INTERVAL 24 HOURS")}
+    )
+    inputs.reports().union(restamped).write.parquet(f"{tmp_path}/position_reports.parquet")
+    for table in ("rail_lines", "rail_stations", "route_circuits"):
+        inputs.table(table).limit(10).write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(broadcasts, "MAX_FILE_BYTES", 0)
+    monkeypatch.setattr(broadcasts, "MAX_ROW_BYTES", 0)
+    work = metered(spark, lambda: QUERIES[name](spark, str(tmp_path)).collect())
+    facts = inputs.reports().count()
+    assert facts < work.rows_read < 2.1 * facts
+    assert work.largest_shuffle < 0.05 * facts
+
+
+def test_a_new_poll_reads_as_little_after_a_hundred_days_as_after_one(spark, tmp_path):
+    def rows_read_after(days: int) -> int:
+        store = Store(spark, f"{tmp_path}/{days}")
+        seconds = [-day * 86_400 - 10 * n - 10 for day in range(days) for n in range(5)]
+        history = responses(spark, *[poll(second, train("T", 101)) for second in seconds])
+        batch.refresh(store, history.coalesce(1))
+        archive.sort_poll_index(store)
+        newest = responses(spark, poll(-1, train("T", 102)))
+        return metered(spark, lambda: batch.refresh(store, newest)).rows_read
+
+    assert rows_read_after(100) <= 1.5 * rows_read_after(1)
+
+
+def test_responses_are_shuffled_once_and_their_records_never(spark, store, data_sets, plan_of):
+    polls = Inputs(spark, data_sets["small"]).position_responses()
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(envelopes.position_messages(polls)))) == 1
+    with store.load("test") as load:
+        work = metered(spark, lambda: steps.add_response_events(load, polls))
+    assert work.largest_shuffle <= polls.count() < events.response_records(polls).count()

@@ -1,6 +1,5 @@
 """Loads are all or nothing, touch only what they must, and never harm earlier data."""
 
-from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from railboard.sources import store as store_module
-from railboard.sources.store import ConcurrentLoadError, Load, Store
+from railboard.sources.store import ConcurrentLoadError, Store
 from railboard.tables import Table, by_date
 from tests.builders import at, frame, tuples
 
@@ -93,41 +92,35 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(store):
     assert tuples(opened_early) == [("A", "first")]
 
 
-def test_a_writer_removes_only_its_own_outdated_versions(spark, store):
-    replace_names(store, ("A", "from an earlier run"))
-    writer = Store(spark, store.root.path, retention_seconds=0)
-    for name in ("expired", "just replaced", "current"):
-        replace_names(writer, ("A", name))
-    on_disk = spark.read.parquet(store.root / NAMES.name)
-    assert tuples(on_disk, "name") == [("current",), ("from an earlier run",), ("just replaced",)]
+def test_the_appends_of_failed_and_overtaken_loads_never_show(spark, store):
+    def append(target: Store, value: int) -> None:
+        with target.load("test") as load:
+            load.append(READINGS, readings(spark, {value: value}))
+
+    append(store, 1)
+    opened_early = store.snapshot()
+    with pytest.raises(KeyboardInterrupt), store.load("killed") as load:
+        load.append(READINGS, readings(spark, {2: 2}))
+        raise KeyboardInterrupt
+    with pytest.raises(ConcurrentLoadError), store.load("slow") as load:
+        load.append(READINGS, readings(spark, {3: 3}))
+        append(Store(spark, store.root.path), 4)
+        assert tuples(load.read(READINGS), "value") == [(1,), (3,)]
+    append(store, 5)
+    assert tuples(store.read(READINGS), "value", "load_number") == [(1, 1), (4, 2), (5, 3)]
+    assert tuples(opened_early.read(READINGS), "value") == [(1,)]
 
 
-@pytest.mark.parametrize(("small_below", "folders"), [(2**20, 2), (1, 6)])
-def test_appends_merge_their_small_folders(spark, store, monkeypatch, small_below, folders):
-    monkeypatch.setattr(store_module, "MERGE_EVERY", 3)
-    monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", small_below)
+def test_the_manifest_does_not_grow_with_appends(spark, store):
     for second in range(6):
         with store.load("test") as load:
             added = load.append(READINGS, readings(spark, {second: second}))
             assert tuples(added, "value") == [(second,)]
-    assert len(store.snapshot().folders(READINGS)) == folders
+    sizes = [path.stat().st_size for path in Path(store.root.path).rglob("_manifest.json")]
+    assert len(sizes) == 6 and len(set(sizes)) == 1
     assert tuples(store.read(READINGS), "value", "load_number") == [(n, n + 1) for n in range(6)]
 
 
-@pytest.mark.parametrize("rival_write", [Load.append, Load.upsert])
-def test_housekeeping_survives_an_append_but_not_a_rewrite(spark, store, rival_write):
-    with store.load("test") as load:
-        load.append(READINGS, readings(spark, {0: 0}))
-        load.append(READINGS, readings(spark, {1: 1}))
-    outcome = pytest.raises(ConcurrentLoadError) if rival_write is Load.upsert else nullcontext()
-    with outcome, store.load("housekeeping", only_moves_rows=True) as load:
-        load.merge_small_folders(READINGS, load.partitions(READINGS))
-        with Store(spark, store.root.path).load("stream", batch_id=3) as rival:
-            rival_write(rival, READINGS, readings(spark, {2: 2}))
-    assert tuples(store.read(READINGS), "value") == [(0,), (1,), (2,)]
-    assert store.snapshot().manifest.last_batches == {"stream": 3}
-
-
 def test_a_wide_shuffle_does_not_scatter_a_partition_over_many_files(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FILES_PER_PARTITION", 1)
     with store.load("test") as load:

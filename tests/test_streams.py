@@ -26,6 +26,32 @@ def one_by_one(rows) -> Replay:
     return Replay(rows, F.col("report_id" if "report_id" in rows.columns else "message_offset"))
 
 
+def cut_the_power(patch: pytest.MonkeyPatch, after_commit: bool) -> None:
+    commit = Store._commit
+
+    def crash(*arguments) -> None:
+        if after_commit:
+            commit(*arguments)
+        raise OSError("power cut")
+
+    patch.setattr(Store, "_commit", crash)
+
+
+def test_each_run_accounts_for_its_own_messages_across_a_crash(spark, red_line_store, monkeypatch):
+    store, first = red_line_store, train_envelope(0, train("T", 101))
+    log = messages(spark, first, "{cut", first, train_envelope(10, train("T", 102)), None)
+    replay = Replay(log, (F.col("message_offset") >= 2).cast("int"))
+    run(feeds.start_position_stream, replay, store)
+    first_run = store.snapshot().manifest.load_number
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        cut_the_power(patch, after_commit=True)
+        run(feeds.start_position_stream, replay, store)
+    run(feeds.start_position_stream, replay, store)
+    accounts = message_accounting(store.snapshot(), first_run)
+    assert tuples(accounts, "bronze_rows", "rejected_rows", "event_rows") == [(3, 2, 2)]
+    assert tuples(accounts, "first_run_rows", "second_run_rows", "last_offset") == [(2, 3, 4)]
+
+
 def test_late_and_repeated_messages_across_restarts(spark, red_line_store):
     store, current = red_line_store, train_envelope(600, train("T", 103))
     late = train_envelope(-5, train("T", 101))
@@ -49,17 +75,14 @@ def test_late_and_repeated_messages_across_restarts(spark, red_line_store):
     assert batches == [(number, "committed") for number in range(4)]
 
 
-@pytest.mark.parametrize("crash_in", ["_commit", "_expire_own_paths"])
+@pytest.mark.parametrize("commits", [False, True])
 def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(
-    spark, red_line_store, monkeypatch, crash_in
+    spark, red_line_store, monkeypatch, commits
 ):
-    def crash(*_):
-        raise OSError("power cut")
-
     store = red_line_store
     replay = Replay(messages(spark, train_envelope(0, train("T", 101)), None), F.lit(0))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Store, crash_in, crash)
+        cut_the_power(patch, after_commit=commits)
         run(feeds.start_position_stream, replay, store)
     run(feeds.start_position_stream, replay, Store(spark, store.root.path))
 
