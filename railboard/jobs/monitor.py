@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railboard import tables
-from railboard.feeds import POSITION_FEED
+from railboard.feeds import FEED_NAMES, POSITION_FEED
 from railboard.plans import board
+from railboard.settings import Settings
 from railboard.sources.store import Snapshot, Store
 
 RAW_POSITIONS = "bronze_train_positions"
@@ -70,6 +71,24 @@ def message_accounting(store: Snapshot, restarted_after_load: int) -> DataFrame:
     )
 
 
+def delivery_accounts(store: Snapshot, published: DataFrame, settings: Settings) -> DataFrame:
+    """Set what each feed's topic holds against what has reached the raw log. One row per feed."""
+    configured = [(name, settings.topic(name), settings.partitions(name)) for name in FEED_NAMES]
+    sent = published.groupBy("topic").agg(
+        F.count("*").alias("published_messages"),
+        F.count_distinct("message_key").alias("distinct_keys"),
+    )
+    landed = store.read(tables.BRONZE).groupBy("source_name")
+    landed = landed.agg(
+        F.count("*").alias("bronze_rows"),
+        F.count_distinct("ingestion_batch_id").alias("polls"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    schema = "source_name string, topic string, partitions int"
+    feeds = store.spark.createDataFrame(configured, schema)
+    return feeds.join(sent, "topic", "left").join(landed, "source_name", "left").fillna(0)
+
+
 def freshness_now(store: Snapshot) -> DataFrame:
     """Measure how old the stored board and the newest stored event are by the time of day."""
     newest_day = sorted(store.partitions(tables.EVENTS))[-1:]

@@ -1,17 +1,38 @@
 """Publishing landed responses to the topics."""
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from railboard.functions.times import instant
 from railboard.plans.envelopes import position_messages, snapshot_messages
 from railboard.settings import DEFAULT_SETTINGS, Settings
 from railboard.sources.topics import Topics
 
+POLLS_PER_SEND = 100_000
+
 
 def publish_positions(
-    topics: Topics, responses: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    topics: Topics,
+    responses: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    polls_per_send: int = POLLS_PER_SEND,
 ) -> None:
-    """Publish one message per train of each successful position poll, in poll order."""
-    topics.publish(position_messages(responses, settings))
+    """Publish one message per train of each successful position poll, in poll order.
+
+    A broker keeps a key in order only if one task sends it. So the polls go out in successive
+    ranges of time, which bounds that task however large a share of the messages its key has.
+    """
+    sends, cuts = math.ceil(responses.count() / polls_per_send), []
+    if shares := [send / sends for send in range(1, sends)]:
+        times = responses.select(F.unix_micros("fetched_at").alias("micros"))
+        cuts = sorted(set(map(int, times.approxQuantile("micros", shares, 0.1 / sends))))
+    for start, end in itertools.pairwise([None, *cuts, None]):
+        after = F.lit(True) if start is None else F.col("fetched_at") > instant(start)
+        until = F.lit(True) if end is None else F.col("fetched_at") <= instant(end)
+        topics.publish(position_messages(responses.where(after & until), settings))
 
 
 def publish_snapshots(

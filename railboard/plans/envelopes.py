@@ -16,12 +16,8 @@ from railboard.functions.documents import (
 from railboard.functions.labels import non_empty, translated
 from railboard.functions.times import parse_instant, utc_text
 from railboard.functions.validity import has_succeeded
-from railboard.plans.bronze import (
-    RESPONSE_ORDER,
-    distinct_responses,
-    record_list_name,
-    with_content,
-)
+from railboard.operators.keyed import first_per_key
+from railboard.plans.bronze import RESPONSE_ORDER, record_list_name, with_content
 from railboard.settings import DEFAULT_SETTINGS, Settings
 from railboard.tables import MESSAGE_ARRIVAL, MESSAGE_COLUMNS
 
@@ -56,26 +52,25 @@ def position_messages(responses: DataFrame, settings: Settings = DEFAULT_SETTING
     that a train's messages stay in order; records without one are keyed by their poll.
     """
     list_name = POSITION_FEED.list_name
-    record_texts = F.from_json("canonical_text", f"{list_name} array<string>")[list_name]
-    train_id = F.from_json("record", "TrainId string")["TrainId"]
+    polls = _publishable(responses, [POSITION_FEED.name], "record")
+    opened = with_json_object(polls, "body", "canonical_text", f"{list_name} array<string>")
+    records = opened.select(
+        "ingestion_batch_id",
+        "header",
+        F.posexplode(f"body.{list_name}").alias("record_index", "record"),
+    )
     payload = F.concat(
         F.lit('"record_index":'),
         F.col("record_index").cast("string"),
         F.lit(',"record":'),
         F.when(F.startswith("record", F.lit("{")), F.col("record")).otherwise("null"),
     )
-    partition = F.pmod(F.xxhash64("message_key"), settings.position_partitions).cast("int")
     return (
-        _publishable(responses, [POSITION_FEED.name], "record")
-        .select(
-            "ingestion_batch_id",
-            "header",
-            F.posexplode(record_texts).alias("record_index", "record"),
-        )
-        .withColumn("message_key", F.coalesce(non_empty(train_id), "ingestion_batch_id"))
+        with_json_object(records, "train", "record", "TrainId string")
+        .withColumn("message_key", F.coalesce(non_empty("train.TrainId"), "ingestion_batch_id"))
         .select(
             F.lit(settings.topic(POSITION_FEED.name)).alias("topic"),
-            partition.alias("partition_num"),
+            _partition(F.lit(settings.partitions(POSITION_FEED.name))),
             "message_key",
             _envelope_text(payload).alias("message_value"),
         )
@@ -85,19 +80,25 @@ def position_messages(responses: DataFrame, settings: Settings = DEFAULT_SETTING
 def snapshot_messages(responses: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Wrap each usable response of the lines, stations and routes feeds in one message."""
     topics = {name: settings.topic(name) for name in feeds.REFERENCE_FEED_NAMES}
+    partitions = {name: settings.partitions(name) for name in topics}
     payload = F.concat(F.lit('"response_body":'), "canonical_text")
     return (
         _publishable(responses, feeds.REFERENCE_FEED_NAMES, "snapshot")
+        .withColumn("message_key", F.concat_ws(":", "source_name", "ingestion_batch_id"))
         .select(
             translated("source_name", topics).alias("topic"),
-            F.lit(0).alias("partition_num"),
-            F.concat_ws(":", "source_name", "ingestion_batch_id").alias("message_key"),
+            _partition(translated("source_name", partitions)),
+            "message_key",
             evaluated_once(_envelope_text(payload)).alias("message_value"),
         )
         .where("message_value IS NOT NULL")
     )
 
 
+def _partition(partitions: Column) -> Column:
+    return F.pmod(F.xxhash64("message_key"), partitions).cast("int").alias("partition_num")
+
+
 def _publishable(responses: DataFrame, feed_names: Sequence[str], payload_kind: str) -> DataFrame:
     """Sort the successful responses, and write the ``header`` once for all messages of each."""
     wanted = responses.where(has_succeeded() & F.col("source_name").isin(*feed_names))
@@ -114,7 +115,10 @@ def _publishable(responses: DataFrame, feed_names: Sequence[str], payload_kind:
         "content_hash",
         F.lit(payload_kind).alias("payload_kind"),
     )
-    return with_content(distinct_responses(wanted).orderBy(*RESPONSE_ORDER)).withColumn(
+    # Repeats are exact, so the one shuffle that sorts the responses also brings them together.
+    in_ranges = wanted.repartitionByRange(*RESPONSE_ORDER)
+    distinct = first_per_key(in_ranges, [*RESPONSE_ORDER, "source_name"], ["response_status"])
+    return with_content(distinct.sortWithinPartitions(*RESPONSE_ORDER)).withColumn(
         "header", F.to_json(header, {"ignoreNullFields": "false"})
     )
 

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from railboard import feeds, tables
-from railboard.jobs import publish, steps
+from railboard.jobs import monitor, publish, steps
 from railboard.plans.events import latest_events_from_records
 from railboard.queries.board import LATEST_EVENT_COLUMNS
 from railboard.queries.silver import EVENT_VALUES
 from railboard.queries.workspace import contents, new_store, store_with_network
 from railboard.session import new_work_folder, run_together
-from railboard.settings import DEFAULT_SETTINGS
+from railboard.settings import DEFAULT_SETTINGS, Settings
 from railboard.sources.inputs import Inputs
 from railboard.sources.replay import Replay, play, replay_hourly, replay_messages, replay_reports
 from railboard.sources.store import Store
@@ -21,6 +21,15 @@ from railboard.streaming import delivery, trains
 from railboard.streaming.feeds import start_position_stream, start_snapshot_stream
 from railboard.streaming.sink import UNTIL_CAUGHT_UP
 
+_NAMED_TOPICS = Settings(
+    topic_names={
+        "train_positions": "ops-trains.v2",
+        "lines": "net_lines",
+        "stations": "net_stops",
+        "standard_routes": "net_tracks",
+    }
+)
+
 
 def position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the position topic into a store, and show the final board."""
@@ -91,13 +100,27 @@ def streaming_path_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store_with_network(spark, inputs),
         lambda: publish.publish_all(topics, inputs.responses()),
     )
+    _consume_topics(topics, store, DEFAULT_SETTINGS)
+    return store.read(tables.BOARD)
+
+
+def configured_topic_delivery(
+    spark: SparkSession, data_dir: str, settings: Settings = _NAMED_TOPICS
+) -> DataFrame:
+    """Publish and consume all feeds over the topics that the settings name, and reconcile both."""
+    topics, store = FolderTopics(spark, new_work_folder(spark, "topics")), new_store(spark)
+    publish.publish_all(topics, Inputs(spark, data_dir).responses(), settings)
+    _consume_topics(topics, store, settings)
+    return monitor.delivery_accounts(store.snapshot(), topics.read(), settings)
+
+
+def _consume_topics(topics: FolderTopics, store: Store, settings: Settings) -> None:
     for start, feed_names in (
         (start_snapshot_stream, feeds.REFERENCE_FEED_NAMES),
         (start_position_stream, [feeds.POSITION_FEED.name]),
     ):
-        messages = topics.subscribe([DEFAULT_SETTINGS.topic(name) for name in feed_names])
-        start(messages, store, trigger=UNTIL_CAUGHT_UP).awaitTermination()
-    return store.read(tables.BOARD)
+        messages = topics.subscribe([settings.topic(name) for name in feed_names])
+        start(messages, store, settings, trigger=UNTIL_CAUGHT_UP).awaitTermination()
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Settings that change what the jobs compute or what they call things."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from railboard.feeds import FEED_NAMES, POSITION_FEED
 
 STALE_AFTER_SECONDS = 45
 
@@ -11,8 +15,9 @@ class Settings:
 
     Attributes:
         stale_after_seconds: A train not seen for longer than this is stale.
-        network_name: Prefix of topic names and of the source names in feed health.
-        position_partitions: Partitions of the position topic. The other topics have one.
+        network_name: Prefix of the default topic names and of the source names in feed health.
+        topic_names: The topic of each feed that does not use ``<network_name>.<feed>.raw``.
+        topic_partitions: The partitions of a feed's topic; by default 3 for positions, else 1.
         strict: Fail a load on the first bad message instead of setting the message aside.
         wall_clock: Measure ages by the time of day. By default the newest fetch time is the
             clock, so that replaying old data gives the board as it was then.
@@ -20,19 +25,28 @@ class Settings:
 
     stale_after_seconds: int = STALE_AFTER_SECONDS
     network_name: str = "rail"
-    position_partitions: int = 3
+    topic_names: Mapping[str, str] = field(default_factory=dict)
+    topic_partitions: Mapping[str, int] = field(default_factory=dict)
     strict: bool = False
     wall_clock: bool = False
 
     def __post_init__(self) -> None:
         if self.stale_after_seconds < 1:
             raise ValueError("stale_after_seconds must be at least 1")
-        if self.position_partitions < 1:
-            raise ValueError("position_partitions must be at least 1")
+        if unknown := {*self.topic_names, *self.topic_partitions} - set(FEED_NAMES):
+            raise ValueError(f"unknown feeds {sorted(unknown)}; there are {list(FEED_NAMES)}")
+        if any(count < 1 for count in self.topic_partitions.values()):
+            raise ValueError("a topic needs at least one partition")
+        if not all(re.fullmatch(r"[A-Za-z0-9._-]+", self.topic(name)) for name in FEED_NAMES):
+            raise ValueError("topic names consist of letters, digits, '.', '_' and '-'")
 
     def topic(self, feed_name: str) -> str:
         """Name the topic that carries a feed."""
-        return f"{self.network_name}.{feed_name}.raw"
+        return self.topic_names.get(feed_name, f"{self.network_name}.{feed_name}.raw")
+
+    def partitions(self, feed_name: str) -> int:
+        """Count the partitions of the topic that carries a feed."""
+        return self.topic_partitions.get(feed_name, 3 if feed_name == POSITION_FEED.name else 1)
 
     def health_name(self, feed_name: str) -> str:
         """Name a feed as feed health and its history do."""

@@ -1,11 +1,12 @@
 """What is written to a landing folder, a topic or a database comes back unchanged."""
 
 import json
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from railboard.jobs.publish import publish_all
+from railboard.jobs.publish import publish_all, publish_positions
 from railboard.plans.envelopes import position_messages
 from railboard.session import new_work_folder, shared_folder
 from railboard.settings import Settings
@@ -45,6 +46,15 @@ def test_folder_topics_keep_each_key_in_poll_order_across_publishes(spark, tmp_p
     assert set(tuples(log, "topic")) == {("tram.lines.raw",), ("tram.train_positions.raw",)}
 
 
+def test_a_busy_key_is_sent_in_bounded_ranges_and_in_order(spark):
+    sends = []
+    broker = SimpleNamespace(publish=lambda rows: sends.append(records(to_kafka_records(rows))))
+    polls = responses(spark, *[poll(second, train("000", second)) for second in range(12, 0, -1)])
+    publish_positions(broker, polls, polls_per_send=4)
+    circuits = [[json.loads(row["value"])["record"]["CircuitId"] for row in send] for send in sends]
+    assert sum(circuits, []) == list(range(1, 13)) and max(map(len, circuits)) <= 5
+
+
 def test_messages_map_to_kafka_records_and_back(spark):
     polls = responses(spark, *[poll(second, train("é", second)) for second in (3, 1, 2)])
     published = position_messages(polls)
