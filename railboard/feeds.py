@@ -6,6 +6,8 @@ from typing import NamedTuple
 # An HTTP status from here upwards marks a failed response.
 FIRST_ERROR_STATUS = 400
 MESSAGE_VERSION = 1
+# The id under which the feed reports all trains that it cannot identify.
+PLACEHOLDER_TRAIN_ID = "000"
 
 
 class Field(NamedTuple):

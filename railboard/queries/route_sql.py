@@ -72,12 +72,12 @@ def labelled(
     """
 
 
-def numbered_runs(state: str, max_gap_seconds: int) -> str:
+def numbered_runs(state: str, max_gap_seconds: int, sightings: str = SIGHTINGS) -> str:
     """The matched sightings, numbered per train by their run of equal state."""
     return f"""
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY train_id ORDER BY fetched_at) AS run
     FROM (SELECT *, lag(row({state})) OVER w IS DISTINCT FROM row({state})
                     OR {elapsed("lag(fetched_at) OVER w", "fetched_at")} > {max_gap_seconds}
                     AS starts
-          FROM ({matched(SIGHTINGS)}) WINDOW w AS (PARTITION BY train_id ORDER BY fetched_at))
+          FROM ({matched(sightings)}) WINDOW w AS (PARTITION BY train_id ORDER BY fetched_at))
     """

@@ -1,18 +1,48 @@
 """The results of ``service`` in DuckDB SQL."""
 
+from railboard.queries.board_sql import LATEST_EVENT_PER_TRAIN, REPORT_CLOCK
+from railboard.queries.operations_sql import STALE_EPISODES
 from railboard.queries.route_sql import matched, numbered_runs, with_adjacent
 from railboard.queries.sql_text import DISPLAY_LINE, IS_VALID, SIGHTINGS, elapsed, floored
 
 _HOUR = floored("fetched_at", 3600)
 
-_STAYS = f"""
-SELECT train_id, min(fetched_at) AS arrived_at, max(fetched_at) AS departed_at, line_code,
-       track_num, seq_num, station_code, count(*) AS sightings,
-       max(seconds_at_location) AS dwell_seconds
-FROM ({numbered_runs("circuit_id, line_code, direction_num", 45)})
-GROUP BY train_id, run, line_code, track_num, seq_num, station_code
+_TRIP_SIGHTINGS = numbered_runs("line_code, direction_num, destination_station_code", 300)
+_PASSENGER_SIGHTINGS = f"""
+SELECT * FROM position_reports WHERE {IS_VALID} AND service_type = 'Normal' AND train_id <> '000'
+QUALIFY row_number() OVER (PARTITION BY train_id, fetched_at ORDER BY report_id) = 1
 """
 
+
+def _stays(sightings: str) -> str:
+    return f"""
+    SELECT train_id, min(fetched_at) AS arrived_at, max(fetched_at) AS departed_at, line_code,
+           track_num, seq_num, station_code, count(*) AS sightings,
+           max(seconds_at_location) AS dwell_seconds
+    FROM ({numbered_runs("circuit_id, line_code, direction_num", 45, sightings)})
+    GROUP BY train_id, run, line_code, track_num, seq_num, station_code
+    """
+
+
+def _headways(sightings: str) -> str:
+    return f"""
+    SELECT line_code, track_num, station_code, {floored("arrived_at", 3600)} AS hour_start,
+           {elapsed("lag(arrived_at) OVER w", "arrived_at")} AS headway
+    FROM ({_stays(sightings)}) WHERE station_code <> ''
+    WINDOW w AS (PARTITION BY line_code, track_num, station_code ORDER BY arrived_at, train_id)
+    QUALIFY lag(train_id) OVER w <> train_id
+    """
+
+
+def _per_day(rows: str, time: str, measures: str) -> str:
+    return f"""(
+    SELECT ({time} AT TIME ZONE 'UTC')::DATE AS service_date, {DISPLAY_LINE} AS line_code,
+           {measures}
+    FROM ({rows}) GROUP BY 1, 2)"""
+
+
+_STAYS = _stays(SIGHTINGS)
+
 STATION_VISITS = f"SELECT * FROM ({_STAYS}) WHERE station_code <> ''"
 
 SEGMENT_RUNS = f"""
@@ -34,22 +64,14 @@ SELECT train_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, lin
        count(DISTINCT circuit_id) AS circuits,
        arg_min(station_code, fetched_at) FILTER (station_code <> '') AS first_station_code,
        arg_max(station_code, fetched_at) FILTER (station_code <> '') AS last_station_code
-FROM ({numbered_runs("line_code, direction_num, destination_station_code", 300)})
+FROM ({_TRIP_SIGHTINGS})
 GROUP BY train_id, run, line_code, direction_num, destination_station_code
 """
 
-_HEADWAYS = f"""
-SELECT line_code, track_num, station_code, {floored("arrived_at", 3600)} AS hour_start,
-       {elapsed("lag(arrived_at) OVER w", "arrived_at")} AS headway
-FROM ({STATION_VISITS})
-WINDOW w AS (PARTITION BY line_code, track_num, station_code ORDER BY arrived_at, train_id)
-QUALIFY lag(train_id) OVER w <> train_id
-"""
-
 STATION_HEADWAYS = f"""
 SELECT * EXCLUDE (headway), count(*) AS headways, avg(headway) AS mean_seconds,
        max(headway) AS max_seconds, var_samp(headway) AS variance_seconds
-FROM ({_HEADWAYS}) GROUP BY ALL
+FROM ({_headways(SIGHTINGS)}) GROUP BY ALL
 """
 
 PASSENGER_WAIT_TIMES = f"""
@@ -57,10 +79,46 @@ SELECT line_code, hour_start, count(*) AS headways,
        sum(headway * headway / 2) / nullif(sum(headway), 0) AS mean_wait_seconds,
        sum(headway * (headway - usual) / 2) / nullif(sum(headway), 0) AS excess_wait_seconds
 FROM (SELECT *, avg(headway) OVER (PARTITION BY line_code, track_num, station_code, hour_start)
-                    AS usual FROM ({_HEADWAYS}))
+                    AS usual FROM ({_headways(_PASSENGER_SIGHTINGS)}) WHERE headway <= 1800)
 GROUP BY 1, 2
 """
 
+TRAIN_ARRIVAL_ESTIMATES = f"""
+WITH seen AS MATERIALIZED ({_TRIP_SIGHTINGS}), samples AS (
+    SELECT t.train_id, b.station_code, t.line_code, t.fetched_at AS last_seen_at,
+           min({elapsed("a.fetched_at", "b.fetched_at")}) AS seconds
+    FROM ({LATEST_EVENT_PER_TRAIN}) t
+    JOIN seen a ON a.circuit_id = t.circuit_id AND a.line_code IS NOT DISTINCT FROM t.line_code
+        AND a.direction_num IS NOT DISTINCT FROM t.direction_num
+        AND a.destination_station_code IS NOT DISTINCT FROM t.destination_station_code
+    JOIN seen b ON b.train_id = a.train_id AND b.run = a.run AND b.fetched_at > a.fetched_at
+        AND b.station_code <> '' AND b.station_code IS DISTINCT FROM a.station_code
+    WHERE '000' NOT IN (t.train_id, a.train_id) AND t.service_type = 'Normal'
+      AND {elapsed("t.fetched_at", f"({REPORT_CLOCK})")} <= 45
+    GROUP BY 1, 2, 3, 4, a.train_id, a.fetched_at
+)
+SELECT train_id, station_code, station_name, line_code, last_seen_at, count(*) AS samples,
+       quantile_cont(seconds, 0.5) AS eta_p50_seconds,
+       quantile_cont(seconds, 0.9) AS eta_p90_seconds
+FROM samples LEFT JOIN rail_stations USING (station_code) GROUP BY ALL
+"""
+
+_TRACKING = "count(DISTINCT train_id) AS trains, avg((match_kind <> 'none')::INT) AS placed_share"
+_HOLDS = "count(*) AS visits, count(*) FILTER (dwell_seconds > 90) AS held_visits"
+_SPACING = """quantile_cont(headway, 0.5) AS headway_p50_seconds,
+    quantile_cont(headway, 0.95) AS headway_p95_seconds"""
+
+DAILY_LINE_SCORECARD = f"""
+SELECT * REPLACE (coalesce(trips, 0) AS trips, coalesce(visits, 0) AS visits,
+                  coalesce(held_visits, 0) AS held_visits,
+                  coalesce(stale_episodes, 0) AS stale_episodes)
+FROM {_per_day(matched(SIGHTINGS), "fetched_at", _TRACKING)}
+NATURAL LEFT JOIN {_per_day(TRAIN_TRIPS, "started_at", "count(*) AS trips")}
+NATURAL LEFT JOIN {_per_day(STATION_VISITS, "arrived_at", _HOLDS)}
+NATURAL LEFT JOIN {_per_day(_headways(SIGHTINGS), "hour_start", _SPACING)}
+NATURAL LEFT JOIN {_per_day(STALE_EPISODES, "last_seen_at", "count(*) AS stale_episodes")}
+"""
+
 TRAIN_TURNAROUNDS = f"""
 SELECT a.train_id, a.arrived_at, b.departed_at, a.line_code, a.station_code,
        {elapsed("a.arrived_at", "b.departed_at")} AS layover_seconds
