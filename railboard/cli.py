@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railboard import feeds, tables
 from railboard.functions.labels import ALL_LINES
-from railboard.jobs import archive, batch, monitor, publish, serving
+from railboard.jobs import archive, batch, monitor, publish, redrive, scorecard, serving
 from railboard.plans.board import board_for_line
 from railboard.queries.catalog import QUERIES
 from railboard.session import build_session
-from railboard.settings import DEFAULT_SETTINGS, Settings
+from railboard.settings import DEFAULT_SETTINGS, STALE_AFTER_SECONDS, Settings
 from railboard.sources.database import Database
 from railboard.sources.inputs import Inputs, stream_reports
 from railboard.sources.landing import read_landed_responses
 from railboard.sources.store import Store
 from railboard.sources.topics import FolderTopics, KafkaTopics, Topics
 from railboard.streaming.catalog import MESSAGE_VIEWS, REPORT_VIEWS, VIEW_TABLES
+from railboard.streaming.delivery import DEFAULT_LIMITS, QualityLimits
 from railboard.streaming.feeds import start_position_stream, start_snapshot_stream
 from railboard.streaming.landing import start_publisher, start_refresh
 from railboard.streaming.sink import UNTIL_CAUGHT_UP, await_all
@@ -96,7 +97,12 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         start, rows = REPORT_VIEWS[args.view], stream_reports(spark, args.reports)
     else:
         start, rows = MESSAGE_VIEWS[args.view], _topics(spark, args).subscribe([args.topic])
-    await_all([start(rows, Store(spark, args.store), **_pace(args, args.view))])
+    limits = QualityLimits(*(getattr(args, name) for name in QualityLimits._fields))
+    thresholds = {
+        "quality-alerts": {"limits": limits},
+        "stale-episodes": {"stale_after_seconds": args.stale_after_seconds},
+    }.get(args.view, {})
+    await_all([start(rows, Store(spark, args.store), **thresholds, **_pace(args, args.view))])
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -109,6 +115,21 @@ def archive_events(spark: SparkSession, args: Namespace) -> None:
     archive.archive_events(Store(spark, args.store))
 
 
+def sort_poll_index(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the poll index as few sorted files, which keeps the loads of a stream quick."""
+    archive.sort_poll_index(Store(spark, args.store))
+
+
+def redrive_dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Repair a store's rejected position messages, and add the events that they held."""
+    redrive.redrive_dead_letters(Store(spark, args.store))
+
+
+def update_scorecard(spark: SparkSession, args: Namespace) -> None:
+    """Update a store's daily line scorecard from newly loaded reports."""
+    scorecard.update_scorecard(Store(spark, args.store), Inputs(spark, args.input).reports())
+
+
 def counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows of a store's five main tables."""
     return monitor.row_counts(Store(spark, args.store).snapshot())
@@ -147,7 +168,7 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _topics(spark: SparkSession, args: Namespace) -> Topics:
-    options = dict(option.split("=", 1) for option in args.option)
+    options = _pairs(args.option)
     if args.kafka:
         return KafkaTopics(spark, args.kafka, options)
     return FolderTopics(spark, args.topics, options)
@@ -161,7 +182,14 @@ def _pace(args: Namespace, stream_name: str = "landing") -> dict:
 
 
 def _settings(args: Namespace) -> Settings:
-    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+    values = {field.name: getattr(args, field.name) for field in fields(Settings)}
+    values["topic_names"] = _pairs(args.topic_names)
+    values["topic_partitions"] = {feed: int(n) for feed, n in _pairs(args.topic_partitions).items()}
+    return Settings(**values)
+
+
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
 
 
 def _add_store(parser: ArgumentParser) -> None:
@@ -203,7 +231,8 @@ def _add_topics(parser: ArgumentParser, or_reports: bool = False) -> None:
 def _add_settings(parser: ArgumentParser) -> None:
     parser.add_argument("--stale-after-seconds", type=int, help="age above which a train is stale")
     parser.add_argument("--network-name", help="prefix of topic and feed names")
-    parser.add_argument("--position-partitions", type=int, help="partitions of the position topic")
+    parser.add_argument("--topic-names", nargs="+", metavar="FEED=NAME", help="topics of feeds")
+    parser.add_argument("--topic-partitions", nargs="+", metavar="FEED=N", help="their partitions")
     parser.add_argument("--strict", action="store_true", help="fail on any bad message")
     parser.add_argument("--wall-clock", action="store_true", help="measure age by the time of day")
     parser.set_defaults(**vars(DEFAULT_SETTINGS))
@@ -244,10 +273,17 @@ def build_parser() -> ArgumentParser:
     command = add("watch", watch, partial(_add_topics, or_reports=True), _add_store, _add_pace)
     command.add_argument("view", choices=REPORT_VIEWS | MESSAGE_VIEWS)
     command.add_argument("--topic", default=DEFAULT_SETTINGS.topic(feeds.POSITION_FEED.name))
+    thresholds = DEFAULT_LIMITS._asdict() | {"stale_after_seconds": STALE_AFTER_SECONDS}
+    for name, usual in thresholds.items():
+        flag = f"--{name.replace('_', '-')}"
+        command.add_argument(flag, type=type(usual), default=usual, help=f"{usual} by default")
     command = add("export", export, _add_store)
     command.add_argument("--jdbc-url", required=True)
     command.add_argument("--since", metavar="DATE", help="export history from this UTC date on")
     add("archive", archive_events, _add_store)
+    add("sort-poll-index", sort_poll_index, _add_store)
+    add("redrive", redrive_dead_letters, _add_store)
+    add("scorecard", update_scorecard, _add_input, _add_store)
     add("counts", counts, _add_store, _add_output)
     command = add("sample", sample, _add_store)
     command.add_argument("--run-id", type=int, required=True)

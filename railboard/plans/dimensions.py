@@ -96,6 +96,25 @@ def merged_dimension(stored: DataFrame, records: DataFrame, dimension: Dimension
     return newest_records(stored.unionByName(records, allowMissingColumns=True), dimension)
 
 
+def load_lineage(
+    stored: DataFrame, dimension: Dimension, responses: DataFrame, overdue_before: Column
+) -> DataFrame:
+    """Say when each stored row was loaded, and when its snapshot was fetched, if that is known."""
+    sources = (
+        responses.where(F.col("source_name") == dimension.feed.name)
+        .groupBy(F.col("ingestion_batch_id").alias("source_batch_id"))
+        .agg(F.min("fetched_at").alias("source_fetched_at"))
+    )
+    return stored.join(sources, "source_batch_id", "left").select(
+        F.lit(dimension.feed.name).alias("feed"),
+        F.concat_ws(":", *dimension.table.key).alias("row_ref"),
+        "source_batch_id",
+        "loaded_at",
+        "source_fetched_at",
+        (F.col("loaded_at") < overdue_before).eqNullSafe(True).alias("is_overdue"),
+    )
+
+
 def station_versions(responses: DataFrame) -> DataFrame:
     """Recover when each station's name or position changed, which the dimension forgets."""
     tracked = ("station_name", "lat", "lon")

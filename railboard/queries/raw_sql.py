@@ -62,6 +62,7 @@ FROM ({opened("position_messages")})
 """
 
 ACCEPTED_POSITION_MESSAGES = f"FROM ({_JUDGED_POSITION_MESSAGES}) WHERE reason IS NULL"
+REJECTED_POSITION_MESSAGES = f"FROM ({_JUDGED_POSITION_MESSAGES}) WHERE reason IS NOT NULL"
 
 POSITION_DEAD_LETTERS = f"""
 SELECT partition_num, message_offset, message_key, message_value, reason,

@@ -1,16 +1,20 @@
 """Events and dimensions: the typed tables and the rules that they keep."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard import tables
-from railboard.functions.times import iso_instant
+from railboard.functions.times import HOUR, iso_instant, plus_seconds
 from railboard.jobs import archive, batch, steps
+from railboard.jobs.redrive import redrive_dead_letters
 from railboard.plans import bronze, dimensions, envelopes, events, quality
-from railboard.queries.workspace import CUTOVER, contents, new_store
+from railboard.queries.workspace import CUTOVER, contents, new_store, store_with_network
 from railboard.session import checkpointed
 from railboard.sources.inputs import Inputs
 from railboard.sources.store import Store
+from railboard.streaming.feeds import load_position_messages
 
 EVENT_VALUES = tuple(name for name in tables.EVENTS.columns if name != "event_hash")
 
@@ -101,6 +105,36 @@ def _updated(dimension: dimensions.Dimension, rows: DataFrame, responses: DataFr
     return contents(store, dimension.table)
 
 
+def dimension_load_lineage(
+    spark: SparkSession, data_dir: str, clock: str | None = None, overdue_hours: int = 24
+) -> DataFrame:
+    """Import and refresh the dimensions, and show when and whence each row was last loaded.
+
+    ``clock``, an ISO time, stamps the refreshed rows. It defaults to the newest fetch time.
+    """
+    inputs = Inputs(spark, data_dir)
+    store, responses = store_with_network(spark, inputs), inputs.reference_responses()
+    now = iso_instant(clock) if clock else events.newest_fetch_time(responses)
+    with store.load("update_dimensions") as load:
+        newest = bronze.newest_usable_responses(responses).withColumn("loaded_at", now)
+        steps.update_dimensions(load, checkpointed(newest))
+    due = plus_seconds(now, -overdue_hours * HOUR)
+    lineages = (
+        dimensions.load_lineage(store.read(dimension.table), dimension, responses, due)
+        for dimension in dimensions.DIMENSIONS
+    )
+    return reduce(DataFrame.union, lineages)
+
+
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the position topic, repair its dead letters, and show what became of each."""
+    store = new_store(spark)
+    with store.load("load_position_messages") as load:
+        load_position_messages(load, Inputs(spark, data_dir).position_messages())
+    redrive_dead_letters(store)
+    return contents(store, tables.REDRIVE_OUTCOMES).drop("topic")
+
+
 def station_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from the raw snapshots when each station's name or position changed."""
     return dimensions.station_versions(Inputs(spark, data_dir).reference_responses())

@@ -1,6 +1,6 @@
 """The results of ``silver`` in DuckDB SQL."""
 
-from railboard.queries.raw_sql import ACCEPTED_POSITION_MESSAGES
+from railboard.queries.raw_sql import ACCEPTED_POSITION_MESSAGES, REJECTED_POSITION_MESSAGES
 from railboard.queries.sql_text import IDENTITY, IS_USABLE, IS_VALID, json_items, json_object
 from railboard.queries.workspace import CUTOVER
 
@@ -169,6 +169,50 @@ STATION_DIMENSION_UPSERT = stations_after(NEWEST_SNAPSHOTS)
 LINE_DIMENSION_UPSERT = lines_after(NEWEST_SNAPSHOTS)
 ROUTE_CIRCUITS_REPLACE = routes_after(NEWEST_SNAPSHOTS)
 
+_ROUTE_KEY = "line_code, track_num, seq_num, circuit_id"
+
+DIMENSION_LOAD_LINEAGE = f"""
+WITH clock AS (SELECT max(fetched_at) AS now FROM reference_responses), refreshed AS (
+    SELECT 'lines' AS feed, line_code AS row_ref, source_batch_id
+    FROM ({_line_records(NEWEST_SNAPSHOTS)}) WHERE line_code IS NOT NULL
+    UNION SELECT 'stations', station_code, source_batch_id
+    FROM ({_station_records(NEWEST_SNAPSHOTS)})
+    WHERE station_code IS NOT NULL AND station_name IS NOT NULL
+    UNION SELECT 'standard_routes', concat_ws(':', {_ROUTE_KEY}), source_batch_id
+    FROM ({snapshot_routes(NEWEST_SNAPSHOTS)})
+), imported AS (
+    SELECT 'lines' AS feed, line_code AS row_ref, source_batch_id, loaded_at FROM rail_lines
+    UNION ALL SELECT 'stations', station_code, source_batch_id, loaded_at FROM rail_stations
+    UNION ALL SELECT 'standard_routes', concat_ws(':', {_ROUTE_KEY}), source_batch_id, loaded_at
+    FROM route_circuits WHERE 'standard_routes' NOT IN (SELECT source_name {NEWEST_SNAPSHOTS})
+)
+SELECT s.*, (SELECT min(fetched_at) FROM reference_responses r
+             WHERE r.source_name = feed AND r.ingestion_batch_id = source_batch_id)
+           AS source_fetched_at,
+       coalesce(loaded_at < now - INTERVAL 24 HOUR, false) AS is_overdue
+FROM (SELECT refreshed.*, now AS loaded_at FROM refreshed, clock
+      UNION ALL FROM imported ANTI JOIN refreshed USING (feed, row_ref)) s, clock
+"""
+
+DEAD_LETTER_REDRIVE = f"""
+WITH letters AS MATERIALIZED ({REJECTED_POSITION_MESSAGES}), donors AS (
+    SELECT DISTINCT ON (ingestion_batch_id) ingestion_batch_id, fetched_at AS donated_at
+    FROM ({ACCEPTED_POSITION_MESSAGES}) ORDER BY appended_at, partition_num, message_offset
+), repaired AS (
+    SELECT partition_num, message_offset, {_EVENT_HASH} AS event_hash, donated_at, train_id,
+           {IS_VALID} AS is_valid, row_number() OVER (
+               PARTITION BY {IDENTITY} ORDER BY appended_at, partition_num, message_offset) AS copy
+    FROM (SELECT *, envelope -> 'record' AS item, {_TRAIN_MEMBERS}
+          FROM letters JOIN donors USING (ingestion_batch_id))
+)
+SELECT partition_num, message_offset, reason,
+       CASE WHEN event_hash IS NULL THEN 'unrepairable'
+            WHEN copy > 1 OR event_hash IN (SELECT event_hash FROM ({ENVELOPE_EVENTS}))
+                THEN 'duplicate' ELSE 'recovered' END AS outcome,
+       event_hash, donated_at AS fetched_at, train_id, is_valid
+FROM letters LEFT JOIN repaired USING (partition_num, message_offset)
+"""
+
 STATION_CHANGE_HISTORY = f"""
 WITH records AS (
     SELECT DISTINCT ON (age, station_code) * FROM ({_station_records(USABLE_SNAPSHOTS)})

@@ -13,9 +13,9 @@ from railboard.sources.database import Database
 from railboard.sources.inputs import Inputs
 from railboard.sources.landing import write_landed_responses
 from railboard.sources.topics import FolderTopics
-from railboard.streaming.delivery import POLL_STATUS
+from railboard.streaming.delivery import POLL_STATUS, read_quality_alerts
 from railboard.streaming.trains import PLATFORM_CALLS
-from tests.builders import poll, report, reports, responses, train, tuples
+from tests.builders import poll, report, reports, response, responses, train, tuples
 from tests.comparison import assert_same_rows, sql_tables
 
 
@@ -80,6 +80,34 @@ def test_live_views_run_from_either_source(spark, red_line_store, tmp_path):
         main(["watch", "platforms", "--topics", topics, *once])
 
 
+def test_watch_takes_its_thresholds(spark, store, tmp_path):
+    arriving = str(tmp_path / "arriving")
+    reports(spark, report("T", 0, 101), report("U", 0, None)).write.parquet(arriving)
+    source = ["--reports", arriving, "--store", store.root.path, "--until-caught-up"]
+    main(["watch", "quality-alerts", *source, "--invalid-rate", "0.6", "--late-after-seconds", "0"])
+    assert set(tuples(read_quality_alerts(store.snapshot()), "metric")) == {("late_rate",)}
+
+
+def test_topics_can_be_named_and_sized(spark, red_line_store, tmp_path):
+    landing, topics = str(tmp_path / "landing"), str(tmp_path / "topics")
+    trains = [train(f"T{number}", 101) for number in range(40)]
+    write_landed_responses(responses(spark, poll(0, *trains)), landing)
+    named = ["--topics", topics, "--topic-names", "train_positions=ops-trains.v2"]
+    main(["publish", "--landing", landing, *named, "--topic-partitions", "train_positions=5"])
+    main(["stream", *named, "--store", red_line_store.root.path, "--until-caught-up"])
+    places = set(tuples(FolderTopics(spark, topics).read(), "topic", "partition_num"))
+    assert places == {("ops-trains.v2", number) for number in range(5)}
+    assert red_line_store.read(tables.BOARD).count() == 40
+
+
+def test_dimensions_keep_their_load_time_until_a_snapshot_replaces_them(spark, store, data_sets):
+    main(["import-network", "--input", data_sets["small"], "--store", store.root.path])
+    imported = dict(tuples(Inputs(spark, data_sets["small"]).lines(), "line_code", "loaded_at"))
+    refresh(store, responses(spark, response("lines", 0, {"Lines": [{"LineCode": "AM"}]})))
+    stored = dict(tuples(store.read(tables.LINES), "line_code", "loaded_at"))
+    assert stored.pop("AM") > imported.pop("AM") and stored == imported
+
+
 def test_samples_of_a_store_feed_the_timed_run_report(spark, red_line_store, tmp_path):
     samples = ["--run-id", "7", "--samples", str(tmp_path / "monitor_samples.parquet")]
     main(["sample", "--store", red_line_store.root.path, *samples])
