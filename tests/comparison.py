@@ -18,9 +18,12 @@ def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str
+) -> None:
     """Demand the same columns and rows, in any order. Floats may differ in their last digits."""
-    got, expected = actual.toArrow(), pa.table(connection.sql(sql))
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = pa.table(connection.sql(sql))
     assert got.column_names == expected.column_names
     assert got.num_rows == expected.num_rows, f"{got.num_rows} rows, not {expected.num_rows}"
     for got_row, expected_row in zip(_sorted_rows(got), _sorted_rows(expected), strict=True):

@@ -1,8 +1,10 @@
 """Every query whose result SQL can state, against that SQL, on recorded, odd and empty tables."""
 
+import tomllib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,8 @@ from railboard.queries import board_sql, operations_sql
 from railboard.queries.catalog import QUERIES
 from tests.comparison import assert_same_rows, sql_tables
 
+_LAYOUTS = tomllib.loads(Path(__file__).with_name("result_layouts.toml").read_text())
+
 _SAME_RESULT_AS_ANOTHER = {
     "gold_database_export": board_sql.CURRENT_TRAIN_BOARD,
     "stream_latest_state": board_sql.LATEST_EVENT_PER_TRAIN,
@@ -18,14 +22,18 @@ _SAME_RESULT_AS_ANOTHER = {
 
 
 def check_query(spark, name: str, folder: str) -> None:
-    """Compare a query with its SQL. One that has none must at least run."""
+    """Compare a query with its stated columns, key and SQL. One without must at least run."""
     statements = import_module(f"{QUERIES[name].__module__}_sql")
     sql = getattr(statements, name.upper(), _SAME_RESULT_AS_ANOTHER.get(name))
     result = QUERIES[name](spark, folder)
+    rows = result.toArrow()
+    if name in _LAYOUTS:
+        layout = [column.split() for column in _LAYOUTS[name].split(",")]
+        assert result.dtypes == [(column.lstrip("*"), kind) for column, kind in layout]
+        if key := [column[1:] for column, _ in layout if column.startswith("*")]:
+            assert rows.group_by(key).aggregate([]).num_rows == rows.num_rows
     if sql:
-        assert_same_rows(result, sql_tables(folder), sql)
-    else:
-        result.toArrow()
+        assert_same_rows(rows, sql_tables(folder), sql)
 
 
 @pytest.fixture(scope="module")
