@@ -1,4 +1,4 @@
-"""Lay the word pairs of a corpus out on a square grid, in compact parcels.
+"""Lay the word pairs of a corpus out on a square grid.
 
 Words are dealt to ``side`` stripes. A pair lies in the cell at its first word's row and its second
 word's column. So the pairs of even the most frequent word are spread over a whole row and column,
@@ -12,18 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railboard.llm import tasks
+from railboard.llm.language_model.parcels import PARCELS, Part, as_rows, for_each_key, pack, unpack
 from railboard.llm.words import run_starts, spaced_words
 
 # Ends every text, and stands before its first word.
 BOUNDARY = np.uint64(1 << 63)
 
 _BLOCK_TOKENS = 1_200_000
+_MERGE_PAIRS = 1_000_000
 _STRIPE_WORDS = 500_000
 
 
@@ -145,31 +146,52 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places, ordered[places] == values
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress equally long columns of non-negative integers, the first of them sorted.
+def sent_to_cells(stripes: DataFrame, side: int) -> DataFrame:
+    """Copy each stripe to its row of the grid as ``CONTEXTS``, and to its column as ``DISHES``."""
+    own, other = F.col("key"), F.col("other")
+    copies = stripes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+    roles = F.stack(
+        F.lit(2),
+        *(own * side + other, F.lit(Part.CONTEXTS.value)),
+        *(other * side + own, F.lit(Part.DISHES.value)),
+    )
+    return copies.select(roles.alias("key", "part"), "parcel")
 
-    Bytes of like significance are stored together, which takes a pair to about three bytes.
-    """
-    stored = [np.diff(columns[0], prepend=0), *columns[1:]]
-    widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in stored]
-    planes = [
-        np.ascontiguousarray(column, "<i8").view(np.uint8)[plane::8].tobytes()
-        for column, width in zip(stored, widths)
-        for plane in range(width)
-    ]
-    writer = zstandard.ZstdCompressor(level=1).compressobj()
-    flush = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    body = b"".join(writer.compress(plane) + writer.flush(flush) for plane in planes)
-    return bytes([len(widths), *widths]) + body + writer.flush()
-
-
-def unpack(parcel: bytes) -> list[np.ndarray]:
-    """Undo ``pack``."""
-    widths = parcel[1 : 1 + parcel[0]]
-    body = zstandard.ZstdDecompressor().decompressobj().decompress(parcel[1 + parcel[0] :])
-    planes = iter(np.frombuffer(body, np.uint8).reshape(sum(widths), len(body) // sum(widths)))
-    columns = [np.zeros(len(body) // sum(widths), "<i8") for _ in widths]
-    for column, width in zip(columns, widths):
-        for plane in range(width):
-            column.view(np.uint8)[plane::8] = next(planes)
-    return [np.cumsum(columns[0]), *columns[1:]]
+
+def count_pairs(rows: DataFrame, grid: Grid) -> DataFrame:
+    """Give each cell its ``REPEATED`` and its ``SINGLE`` pairs, sorted, with their ``tokens``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for block in blocks(batches):
+            cells = grid.pairs(block, by_document=False)
+            yield as_rows(*((cell, Part.TOKENS, pack(*columns)) for cell, columns in cells))
+
+    def merge(cell: int, inbox: dict) -> tasks.Columns:
+        waiting, fresh = [], 0
+        for columns in map(unpack, inbox[Part.TOKENS]):
+            waiting.append(columns)
+            fresh += len(columns[0])
+            if fresh > _MERGE_PAIRS:
+                waiting, fresh = [_added_up(waiting)], 0
+        firsts, seconds, counts = _added_up(waiting)
+        parts = {Part.REPEATED: counts > 1, Part.SINGLE: counts == 1}
+        packed = (
+            (cell, part, pack(firsts[chosen], seconds[chosen], counts[chosen]))
+            for part, chosen in parts.items()
+        )
+        return {**as_rows(*packed), "tokens": [counts.sum(), 0]}
+
+    return for_each_key(tasks.map_partitions(rows, deal, PARCELS), merge, ", tokens bigint")
+
+
+def _added_up(counted: list[list[np.ndarray]]) -> list[np.ndarray]:
+    firsts, seconds, counts = map(np.concatenate, zip(*counted))
+    keys = _ranks(firsts) << 32 | _ranks(seconds)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return [firsts[order[starts]], seconds[order[starts]], np.add.reduceat(counts[order], starts)]
+
+
+def _ranks(codes: np.ndarray) -> np.ndarray:
+    coded = pa.array(codes).dictionary_encode()
+    return np.argsort(np.argsort(coded.dictionary.to_numpy()))[coded.indices.to_numpy()]

@@ -8,9 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from railboard.llm import queries, seating
-from railboard.llm.language_model import LanguageModel, Sampling
-from railboard.llm.word_grid import pack, unpack
+from railboard.llm import queries
+from railboard.llm.language_model import LanguageModel, Sampling, seating
+from railboard.llm.language_model.parcels import pack, unpack
 from tests.builders import records, tuples
 from tests.llm.corpus import documents, in_order, odd_rows, recorded, words_of
 
