@@ -30,7 +30,8 @@ from railboard.session import materialized
 
 _ROW_KEY = ("id_key", "text_key")
 _NODE_ROW_BYTES = 48
-_PROPOSAL_GROWTH = 8
+_FIRST_ALLOWANCE = 16
+_ALLOWANCE_GROWTH = 64
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(nodes: DataFrame, banding: TensoredBanding) -> DataFrame:
     """List ``bucket, node, leader, tables`` for the buckets of two nodes or more.
 
-    Buckets with the same members are listed once; ``tables`` says how many there were.
+    Buckets with the same members are listed once, under the least left and then right half, and
+    ``tables`` says how many there were. A bucket's key is the exclusive or of its halves.
     """
     halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
@@ -137,12 +139,11 @@ def _bucket_members(nodes: DataFrame, banding: TensoredBanding) -> DataFrame:
             F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
         )
     )
-    table_keys = F.transform(
-        "lefts", lambda left: F.transform("rights", lambda right: F.xxhash64(left, right))
+    entries = sides.withColumn("left", F.explode("lefts")).select(
+        "node", "left", F.explode("rights").alias("right")
     )
-    entries = sides.select("node", F.explode(F.flatten(table_keys)).alias("bucket"))
     buckets = (
-        entries.groupBy("bucket")
+        entries.groupBy("left", "right")
         .agg(
             F.min("node").alias("leader"),
             F.count("*").alias("size"),
@@ -150,16 +151,18 @@ def _bucket_members(nodes: DataFrame, banding: TensoredBanding) -> DataFrame:
         )
         .where("size > 1")
         .groupBy("leader", "size", "roster")
-        .agg(F.min("bucket").alias("bucket"), F.count("*").alias("tables"))
+        .agg(F.min(F.struct("left", "right")).alias("least"), F.count("*").alias("tables"))
+        .selectExpr("least.left ^ least.right AS bucket", "leader", "tables")
     )
-    return entries.join(buckets.select("bucket", "leader", "tables"), "bucket")
+    return entries.selectExpr("node", "`left` ^ `right` AS bucket").join(buckets, "bucket")
 
 
 def _candidate_texts(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Fetch one text for each node that shares a bucket. No other text is needed again."""
-    wanted = materialized(candidates.select("node", *_ROW_KEY))
-    wanted = broadcast_by_known_size(wanted, wanted.count() * _NODE_ROW_BYTES)
-    return rows.join(wanted, list(_ROW_KEY)).select("node", "text").dropDuplicates(["node"])
+    """Give ``node, text, halves`` for each node that shares a bucket. No other text is needed."""
+    wanted = materialized(candidates.select("node", "halves", *_ROW_KEY))
+    keys = broadcast_by_known_size(wanted.drop("halves"), wanted.count() * _NODE_ROW_BYTES)
+    texts = rows.join(keys, list(_ROW_KEY)).select("node", "text").dropDuplicates(["node"])
+    return texts.join(wanted.select("node", "halves"), "node")
 
 
 def _likeliest_links(members: DataFrame) -> DataFrame:
@@ -182,7 +185,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         return {end: batch[end].filter(pa.array(similar)) for end in ("source", "target")}
 
     for end in ("target", "source"):
-        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
+        pairs = pairs.join(texts.select("node", "text").toDF(end, f"{end}_text"), end)
     return tasks.map_slices(pairs, confirm, "source bigint, target bigint")
 
 
@@ -198,8 +201,8 @@ def _search_mixed_buckets(
     if mixed.isEmpty():
         return components
     bitmaps = materialized(_linkable_bitmaps(texts.join(mixed, "node", "left_semi"), similarity))
-    for attempt in itertools.count(1):
-        allowance = _PROPOSAL_GROWTH**attempt
+    for attempt in itertools.count():
+        allowance = _FIRST_ALLOWANCE * _ALLOWANCE_GROWTH**attempt
         proposals = materialized(_closest_strangers(mixed, bitmaps, allowance, similarity))
         most_proposed = proposals.agg(F.max("place")).first()[0]
         if most_proposed is None:
@@ -222,7 +225,7 @@ def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _linkable_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give ``node, n_shingles, bitmap`` for the nodes that share enough shingles with any others.
+    """Summarise the nodes that share enough shingles with all the others to link to any.
 
     This rules out, in linear time, the crowds that meet only because of a passage in common.
     """
@@ -231,11 +234,13 @@ def _linkable_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sets = shingles.shingle_sets(batch["text"], similarity.shingle_words)
         return {
             "node": batch["node"],
+            "halves": batch["halves"],
             "shingles": [one.view(np.int64) for one in sets],
             "bitmap": [shingles.parity_bitmap(one) for one in sets],
         }
 
-    sets = tasks.map_slices(texts, summarise, "node bigint, shingles array<bigint>, bitmap binary")
+    schema = "node bigint, halves array<bigint>, shingles array<bigint>, bitmap binary"
+    sets = tasks.map_slices(texts, summarise, schema)
     unshared = (
         sets.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -246,7 +251,7 @@ def _linkable_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     shared = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
     return (
-        sets.select("node", F.size("shingles").cast("bigint").alias("n_shingles"), "bitmap")
+        sets.selectExpr("node", "halves", "bigint(size(shingles)) AS n_shingles", "bitmap")
         .join(unshared, "node", "left")
         .where(100 * shared >= similarity.percent * F.col("n_shingles"))
         .drop("unshared")
@@ -279,7 +284,8 @@ def _closest_strangers(
         )
     )
     members = mixed.join(materialized(layouts), "bucket").join(bitmaps, "node")
-    dealt = tiles.deal_to_tiles(members.where("component != largest"), members, "node")
+    roles = F.expr("IF(component = largest, array(false), array(false, true))")
+    dealt = tiles.deal_to_tiles(members.withColumn("is_probe", F.explode(roles)), "node")
     pairs = tasks.map_groups(
         dealt.drop("largest"),
         ["bucket", *tiles.TILE_KEYS],
@@ -287,30 +293,36 @@ def _closest_strangers(
         "source bigint, target bigint, distance double",
     )
     closest_first = Window.partitionBy("source").orderBy("distance", "target")
-    return (
-        pairs.groupBy("source", "target")
-        .agg(F.max("distance").alias("distance"))
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= allowance)
-    )
+    ranked = pairs.withColumn("place", F.row_number().over(closest_first))
+    return ranked.where(F.col("place") <= allowance)
 
 
 def _search_tile(tile: pa.RecordBatch, allowance: int, percent: int) -> tasks.Columns:
     nodes, components, sizes = (tile[c].to_numpy() for c in ("node", "component", "n_shingles"))
-    is_probe = tile["is_probe"].to_numpy(zero_copy_only=False)
+    halves = tile["halves"].flatten().to_numpy().reshape(len(tile), 2, -1)
+    bucket, is_probe = tile["bucket"][0].as_py(), tile["is_probe"].to_numpy(zero_copy_only=False)
     bitmaps = shingles.aligned_bitmaps(tile["bitmap"].to_pylist())
     members = np.flatnonzero(~is_probe)
-    member_bitmaps = bitmaps[:, members]
+    member_bitmaps, member_sizes = bitmaps.take(members, axis=1), sizes[members]
     found = {"source": [], "target": [], "distance": []}
     for probe in np.flatnonzero(is_probe):
         flipped = np.bitwise_count(member_bitmaps ^ bitmaps[:, [probe]]).sum(axis=0, dtype=np.int64)
-        differing = np.maximum(flipped, np.abs(sizes[members] - sizes[probe]))
-        total = sizes[members] + sizes[probe]
+        differing = np.maximum(flipped, np.abs(member_sizes - sizes[probe]))
+        total = member_sizes + sizes[probe]
         possible = (100 + percent) * differing <= (100 - percent) * total
         strangers = np.flatnonzero(possible & (components[members] != components[probe]))
-        distances = differing[strangers] / total[strangers]
-        closest = np.argsort(distances)[:allowance]
-        found["source"] += [nodes[probe]] * len(closest)
-        found["target"] += nodes[members[strangers[closest]]].tolist()
-        found["distance"] += distances[closest].tolist()
+        if len(strangers):
+            reporters = _least_bucket(halves[probe], halves[members[strangers]])
+            strangers = strangers[reporters == bucket]
+            distances = differing[strangers] / total[strangers]
+            closest = np.argsort(distances)[:allowance]
+            found["source"] += [nodes[probe]] * len(closest)
+            found["target"] += nodes[members[strangers[closest]]].tolist()
+            found["distance"] += distances[closest].tolist()
     return found
+
+
+def _least_bucket(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Name, of the many buckets in which a node meets each other one, the one that reports them."""
+    least = np.where(others == own, own, np.iinfo(np.int64).max).min(axis=2)
+    return least[:, 0] ^ least[:, 1]

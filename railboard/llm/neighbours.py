@@ -91,10 +91,11 @@ class Index:
                 _blocks(self.rows, self.plan.tile_rows, "member_blocks"), "partition"
             )
         )
+        both = visits.withColumn("is_probe", F.lit(True)).unionByName(
+            self.rows.withColumn("is_probe", F.lit(False))
+        )
         found = tasks.map_groups(
-            tiles.deal_to_tiles(
-                visits.join(layouts, "partition"), self.rows.join(layouts, "partition"), "vec_id"
-            ),
+            tiles.deal_to_tiles(both.join(layouts, "partition"), "vec_id"),
             ["partition", *tiles.TILE_KEYS],
             functools.partial(_rerank, count=count),
             "query_id bigint, vec_id bigint, score double",

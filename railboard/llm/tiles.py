@@ -11,21 +11,22 @@ def block_count(rows: Column, block_rows: int) -> Column:
     return F.greatest(F.ceil(rows / block_rows), F.lit(1)).cast("int")
 
 
-def deal_to_tiles(probes: DataFrame, members: DataFrame, identity: str) -> DataFrame:
-    """Unite both sides, marked by ``is_probe``, with a copy of each row for each of its tiles.
+def deal_to_tiles(rows: DataFrame, identity: str) -> DataFrame:
+    """Copy each probe, marked by ``is_probe``, and each member to all of its tiles.
 
-    Both sides carry their group's ``probe_blocks`` and ``member_blocks``. A row falls in one block
-    of its own side, by the hash of ``identity``, and is copied to all blocks of the other side.
+    Rows carry their group's ``probe_blocks`` and ``member_blocks``. A row falls in one block of its
+    own side, by the hash of ``identity``, and is copied to all blocks of the other side.
     """
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.withColumn(f"{own}_block", F.pmod(F.hash(identity), F.col(f"{own}_blocks")))
-            .withColumn(
-                f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-            )
-            .withColumn("is_probe", F.lit(own == "probe"))
-            .drop("probe_blocks", "member_blocks")
-        )
-
-    return dealt(probes, "probe", "member").unionByName(dealt(members, "member", "probe"))
+    def by_side(for_probe: Column, for_member: Column) -> Column:
+        return F.when(F.col("is_probe"), for_probe).otherwise(for_member)
+
+    probe_blocks, member_blocks = F.col("probe_blocks"), F.col("member_blocks")
+    own = F.pmod(F.hash(identity), by_side(probe_blocks, member_blocks))
+    other = F.col("other_block")
+    others = F.sequence(F.lit(0), by_side(member_blocks, probe_blocks) - 1)
+    return (
+        rows.withColumn("other_block", F.explode(others))
+        .withColumns({"probe_block": by_side(own, other), "member_block": by_side(other, own)})
+        .drop("probe_blocks", "member_blocks", "other_block")
+    )
