@@ -1,7 +1,6 @@
 """A byte-pair vocabulary that encodes and decodes whole arrays of texts inside a task."""
 
 import functools
-import itertools
 import json
 import os
 from pathlib import Path
@@ -9,14 +8,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 MAX_FILE_BYTES = 64 * 2**20
 
-_REMEMBERED_WORDS = 690_000
-_REMEMBERED_WORD_BYTES = 48
+_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_IDS = 11
 _LIBRARY_BATCH_WORDS = 512
 # First bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -24,7 +24,7 @@ _PROBE_TEXT = "It's  one, two.\n\nThree \n four!\n(5) 678\tnine"
 
 
 class Vocabulary:
-    """Gives the ids of the ``tokenizers`` library, but merges each distinct word only once.
+    """Gives the ids of the ``tokenizers`` library, but remembers words instead of merging again.
 
     That needs a vocabulary whose tokens never reach over the last white space before a word.
     """
@@ -35,7 +35,9 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        narrow = np.min_scalar_type(self._tokenizer.get_vocab_size())
+        entry = [("tag", np.int64), ("count", np.int16), ("ids", narrow, _REMEMBERED_IDS)]
+        self._memory = np.zeros(_REMEMBERED_WORDS, entry)
         added = self._tokenizer.get_added_tokens_decoder()
         self._marks = {token.content.encode(): token_id for token_id, token in added.items()}
         self._starts_word = np.arange(256) > ord(" ")
@@ -54,8 +56,7 @@ class Vocabulary:
         is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        words = _binary_array(data, cuts).dictionary_encode()
         encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
         ids, word_bounds = _bytes_and_bounds(encoded.take(words.indices))
         offsets = word_bounds[np.searchsorted(cuts, bounds)] // 4
@@ -79,29 +80,44 @@ class Vocabulary:
         return pa.array([self._tokenizer.id_to_token(token) for token in range(size)])
 
     def _encode_words(self, words: np.ndarray) -> pa.Array:
-        """Give each word its ids as the bytes of 32-bit integers."""
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        for start in range(0, len(missing), _LIBRARY_BATCH_WORDS):
-            places = missing[start : start + _LIBRARY_BATCH_WORDS]
-            for place, word, ids in zip(places, words[places], self._merge(words[places])):
-                found[place] = ids
-                if len(word) <= _REMEMBERED_WORD_BYTES:
-                    self._known[word] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _merge(self, words: np.ndarray) -> list[bytes]:
-        """Encode new words in one call, parted by a special token, unless one of them holds it."""
-        for mark, mark_id in self._marks.items():
+        """Give each word its ids as the bytes of 32-bit integers.
+
+        Half of a word's 128-bit hash picks its slot in the memory, and half tells who is there.
+        """
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.int64)
+        slots, tags = hashes[::2] % len(self._memory), hashes[1::2]
+        entries = self._memory.take(slots)
+        is_new = entries["tag"] != tags
+        known, places = entries.compress(~is_new), np.arange(_REMEMBERED_IDS)
+        new_ids, new_counts = self._merge(words[is_new])
+
+        fits = new_counts <= _REMEMBERED_IDS
+        learned = np.zeros(fits.sum(), self._memory.dtype)
+        learned["tag"], learned["count"] = tags[is_new][fits], new_counts[fits]
+        learned["ids"][places < new_counts[fits, None]] = new_ids[np.repeat(fits, new_counts)]
+        self._memory.put(slots[is_new][fits], learned)
+
+        ids = np.concatenate([known["ids"][places < known["count"][:, None]], new_ids])
+        bounds = 4 * np.concatenate([[0], known["count"], new_counts]).cumsum()
+        encoded = _binary_array(ids.astype(np.int32), bounds)
+        return encoded.take(np.where(is_new, len(known) + is_new.cumsum(), (~is_new).cumsum()) - 1)
+
+    def _merge(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the joined ids of new words, and how many each has.
+
+        They are encoded together, parted by a special token, unless one of them holds it.
+        """
+        if len(words) < 2:
+            ids = self.encode_text(b"".join(words).decode())
+            return ids, np.full(len(words), len(ids))
+        if self._marks and len(words) <= _LIBRARY_BATCH_WORDS:
+            mark, mark_id = min(self._marks.items())
             ids = self.encode_text(mark.join(words).decode())
-            ends = np.append(np.flatnonzero(ids == mark_id), len(ids)) * 4
-            if len(ends) == len(words):
-                data = ids.tobytes()
-                return [data[a + 4 : b] for a, b in itertools.pairwise([-4, *ends.tolist()])]
-        return [self.encode_text(word.decode()).tobytes() for word in words]
+            counts = np.diff(np.flatnonzero(ids == mark_id), prepend=-1, append=len(ids)) - 1
+            if len(counts) == len(words):
+                return ids[ids != mark_id], counts
+        ids, counts = zip(*map(self._merge, np.array_split(words, 2)))
+        return np.concatenate(ids), np.concatenate(counts)
 
 
 def tokenizer_file(name: str) -> str:
@@ -128,6 +144,11 @@ def load_vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
+def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """View strings as their joined bytes and the places where each begins and the last ends."""
     values = values.cast(pa.large_binary())
