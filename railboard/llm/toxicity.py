@@ -145,13 +145,12 @@ def _probabilities(texts: pa.Array, features: np.ndarray, weights: np.ndarray) -
 
 def _learn(shard: pa.RecordBatch, training: Training) -> tasks.Columns:
     """Run FTRL-proximal over a shard, in an order that does not depend on how its rows arrived."""
-    examples = []
+    labels, scales = shard["toxic"].to_pylist(), _relevance(shard)
+    examples, wanted = [], scales > 0
     for texts in tasks.slices([shard["text"]]):
-        row, feature, values = _features(texts)
+        row, feature, values = _features(texts, wanted)
         starts = run_starts(row)[1:]
         examples += zip(np.split(feature, starts), np.split(values, starts))
-    labels = shard["toxic"].to_pylist()
-    scales = _relevance([feature for feature, _ in examples], labels)
     pulls, roots = np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32)
     order, random = np.argsort(shard["lot"].to_numpy()), np.random.default_rng(0)
     for _ in range(training.epochs):
@@ -169,16 +168,21 @@ def _learn(shard: pa.RecordBatch, training: Training) -> tasks.Columns:
     return {"feature": kept, "weight": weights}
 
 
-def _relevance(examples: list[np.ndarray], labels: list[bool]) -> np.ndarray:
+def _relevance(shard: pa.RecordBatch) -> np.ndarray:
     """Scale each feature by how far its documents' toxic share is from the usual one.
 
-    Unscaled, frequent harmless words gather enough gradient noise to overcome the L1 term.
+    Unscaled, frequent harmless words gather enough gradient noise to overcome the L1 term. A
+    feature of a single document tells nothing about others, and gets no scale.
     """
-    clean, toxic = np.zeros((2, FEATURES), np.float32)
-    for features, label in zip(examples, labels):
-        (toxic if label else clean)[features] += 1
-    expected = (clean + toxic) * (sum(labels) / len(labels))
-    scales = np.abs(toxic - expected) / (clean + toxic + _DOUBTED_DOCUMENTS)
+    holders, toxic = np.zeros((2, FEATURES), np.int32)
+    for batch in tasks.slices([shard], tasks.SLICE_BYTES // 4):
+        row, feature, _ = _features(batch["text"])
+        np.add.at(holders, feature, np.int32(1))
+        np.add.at(toxic, feature[batch["toxic"].to_numpy(zero_copy_only=False)[row]], np.int32(1))
+    shared = np.flatnonzero(holders > 1)
+    expected = holders[shared] * (shard["toxic"].true_count / len(shard))
+    scales = np.zeros(FEATURES, np.float32)
+    scales[shared] = np.abs(toxic[shared] - expected) / (holders[shared] + _DOUBTED_DOCUMENTS)
     scales[_BIAS] = 1
     return scales
 
