@@ -45,6 +45,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(dict(columns), schema=arrow_schema).to_batches()
+        # A worker outlives its task, and would keep the memory that Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -92,6 +94,7 @@ def map_column(column: Column, function: Callable[[pa.Array], Any], result_type:
 
     def run(values: pa.Array) -> pa.Array:
         parts = [pa.array(function(part), arrow_type) for part in slices([values])]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts or [pa.array([], arrow_type)])
 
     return F.arrow_udf(run, result_type)(column)
