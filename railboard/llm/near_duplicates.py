@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It is the row with the smallest id. Among rows that share this id, their content decides.
     """
     kept = _grouped(docs, similarity).where("kept")
-    keepers = first_per_key(kept, ["group", "id_key"], ["text_key"]).select(*_ROW_KEY)
+    keepers = first_per_key(kept, ["group", "doc_id"], ["text_key"]).select(*_ROW_KEY)
     rows = docs.select(*_row_key(), F.struct("*").alias("row"))
     others = F.to_json(F.col("row").dropFields("text"))
     distinct = first_per_key(rows, _ROW_KEY, [others])

@@ -2,6 +2,7 @@
 
 import functools
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -107,10 +108,11 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(buffer, "w") as archive:
         for name, source in _sources(resources.files("railboard"), "railboard"):
             archive.writestr(name, source)
-    folder = Folder(SparkSession.active(), new_work_folder(SparkSession.active(), "code"))
-    folder.write_new_bytes("railboard-tasks.zip", buffer.getvalue())
+    spark, name = SparkSession.active(), f"railboard-{uuid.uuid4().hex}.zip"
+    folder = Folder(spark, new_work_folder(spark, "code"))
+    folder.write_new_bytes(name, buffer.getvalue())
     folder.remove_on_exit()
-    context.addPyFile(folder / "railboard-tasks.zip")
+    context.addPyFile(folder / name)
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -45,7 +45,7 @@ def test_chains_borderline_crowds_and_shared_passages_lose_no_link(spark):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rng = random.Random(2)
     first, second, third, fourth = (prose(rng, 200) for _ in range(4))
-    staying = [(None, fourth), (1, first), (1, second), (3, third), (8, None), (9, "")]
+    staying = [(None, fourth), (1, first), (1, second), (3, third), (0, None), (None, "")]
     copies = [(1, first), (2, edited(rng, first, 1)), (None, third), (4, third.upper())]
     docs = documents(spark, staying + copies)
     kept = drop_near_duplicates(docs)
