@@ -7,7 +7,7 @@ import numpy as np
 
 from railboard.llm.learning import Adam, Weights, random_layer, softmax
 
-_GRAPH_NEIGHBOURS = 10
+_GRAPH_NEIGHBOURS = 40
 _BLOCK_ROWS = 512
 _SMOOTHING_STEPS = 40
 _REFINEMENTS = 8
