@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two  Words",
-    "ÄÖ İ ß ΟΔΟΣ naïve é 漢字 \U0001f600 wide space\x1fend\x00nul",
-    "it's <|endoftext|> x\n\n <|startoftext|>'ll    123 4.5\r\n",
+    "ÄÖ İ ß ΟΔΟΣ naïve e\u0301 漢字 \U0001f600\u00a0wide\u2003space\x1fend\x00nul",
+    "it's <|endoftext|> x\n\n <|startoftext|>'ll  \u00a0 123 4.5\r\n",
     "z" * 3000,
 ]
 

@@ -15,8 +15,8 @@ from tests.llm.corpus import documents, in_order, odd_rows, recorded, sha256
 # Fragments whose encoding depends on their neighbours.
 FRAGMENTS = [
     *("a", "aa", "the", "ing", "'", "s", "'ll", "!", "1", "23", "İ", "Σ", "漢", "\U0001f600"),
-    *(" ", " ", "  ", "\n", "\r\n", "\t", " ", " ", "\x85", "\x1c"),
-    *("́", "̣", "ᄀ", "ᅡ", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
+    *(" ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c"),
+    *("\u0301", "\u0323", "\u1100", "\u1161", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
 ]
 
 
@@ -33,7 +33,7 @@ def round_trip(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
 def test_joins_and_remembered_words_change_no_id(path):
     library, rng = Tokenizer.from_file(path), random.Random(0)
     vocabulary = Vocabulary(library.to_str())
-    texts = ["a" * 2001, "x" + " " * 900 + "y", "e" + "́" * 700 + "̣", "'s" * 500]
+    texts = ["a" * 2001, "x" + " " * 900 + "y", "e" + "\u0301" * 700 + "\u0323", "'s" * 500]
     for _ in range(120):
         fragments = rng.sample(FRAGMENTS, rng.choice([2, 3, 6, len(FRAGMENTS)]))
         texts.append("".join(rng.choices(fragments, k=rng.randint(1, 600))))

@@ -95,6 +95,12 @@ def test_odd_rows_survive_many_small_pools(spark, path):
     assert not by_sequence
 
 
+def test_a_task_that_is_run_again_forms_the_same_sequences(spark, path):
+    rows = odd_rows(long_words=500)
+    first, again = (pack(documents(spark, order).coalesce(1), path) for order in (rows, rows[::-1]))
+    assert records(first) == records(again)
+
+
 def test_an_empty_table_gives_no_pieces(spark, path):
     assert pack(documents(spark, []), path).isEmpty()
 

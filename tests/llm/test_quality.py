@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, recorded, sq
 
 def test_counts_of_recorded_odd_and_repetitive_texts(spark, data_sets, tmp_path):
     rng = random.Random(0)
-    fragments = ["a", "b", "A", "#", "é", " ", " ", " ", "\n", "\r\n", "\t", " "]
+    fragments = ["a", "b", "A", "#", "é", " ", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
     texts = [
         *ODD_TEXTS,
         "spam " * 50_000,
