@@ -11,7 +11,6 @@
 Every link is confirmed on the full shingle sets. Shingles are compared by 64-bit hash.
 """
 
-import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +29,8 @@ from railboard.session import materialized
 
 _ROW_KEY = ("id_key", "text_key")
 _NODE_ROW_BYTES = 48
-_FIRST_ALLOWANCE = 16
-_ALLOWANCE_GROWTH = 64
+_FIRST_WAVE = 8
+_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -39,13 +38,15 @@ class Similarity:
     """Documents are linked if their shingle sets have ``percent`` of their union in common.
 
     The default banding misses a pair at exactly 80 % once in 2,700 times, one at 85 % once in
-    46,000 times. ``tile_rows`` bounds the work of one task step and changes no result.
+    46,000 times. ``tile_rows`` bounds the work of one task step, and ``proposals`` the partners
+    that a node lists in its first search. Neither changes a result.
     """
 
     percent: int = 80
     shingle_words: int = 5
     banding: TensoredBanding = TensoredBanding()
     tile_rows: int = 1024
+    proposals: int = 1024
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -194,24 +195,35 @@ def _search_mixed_buckets(
 ) -> DataFrame:
     """Merge components until no bucket holds a link between two of them.
 
-    In each pass a node proposes only its closest few strangers. If a node had more, another pass
+    In each search a node proposes only its closest strangers. If a node had more, another search
     follows with a larger allowance, by when most of them have ceased to be strangers.
     """
     mixed = materialized(_mixed_buckets(members, components))
     if mixed.isEmpty():
         return components
     bitmaps = materialized(_linkable_bitmaps(texts.join(mixed, "node", "left_semi"), similarity))
-    for attempt in itertools.count():
-        allowance = _FIRST_ALLOWANCE * _ALLOWANCE_GROWTH**attempt
+    allowance = similarity.proposals
+    while True:
         proposals = materialized(_closest_strangers(mixed, bitmaps, allowance, similarity))
-        most_proposed = proposals.agg(F.max("place")).first()[0]
-        if most_proposed is None:
-            return components
-        links = _confirmed(proposals.select("source", "target"), texts, similarity)
-        components = connected_components(links.union(components.select("node", "component")))
+        most_proposed, tried = proposals.agg(F.max("place")).first()[0] or 0, 0
+        while tried < most_proposed:
+            # Each wave of closest partners joins components, and so spares most of the next.
+            reach = max(_FIRST_WAVE, _GROWTH * tried)
+            wave = proposals.where(F.col("place").between(tried + 1, reach))
+            links = _confirmed(_still_apart(wave, components), texts, similarity)
+            components = connected_components(links.union(components.select("node", "component")))
+            tried = reach
         if most_proposed < allowance:
             return components
-        mixed = materialized(_mixed_buckets(mixed, components))
+        mixed, allowance = materialized(_mixed_buckets(mixed, components)), _GROWTH * allowance
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        labels = components.selectExpr(f"node AS {end}", f"component AS {end}_component")
+        pairs = pairs.join(labels, end, "left")
+    apart = "coalesce(source_component, source) != coalesce(target_component, target)"
+    return pairs.where(apart).select("source", "target")
 
 
 def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def test_chains_borderline_crowds_and_shared_passages_lose_no_link(spark):
     ]
     rng.shuffle(texts)
     docs = documents(spark, enumerate(texts, -5))
-    groups = duplicate_groups(docs, Similarity(percent=85, tile_rows=48))
+    groups = duplicate_groups(docs, Similarity(percent=85, tile_rows=48, proposals=3))
     connection = sql_documents(docs.select("doc_id", "text").toArrow())
     assert_same_rows(groups, connection, NEAR_DUPLICATE_GROUPS)
 
