@@ -46,8 +46,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(dict(columns), schema=arrow_schema).to_batches()
-        # A worker outlives its task, and would keep the memory that Arrow has freed.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -95,12 +94,21 @@ def map_column(column: Column, function: Callable[[pa.Array], Any], result_type:
 
     def run(values: pa.Array) -> pa.Array:
         parts = [pa.array(function(part), arrow_type) for part in slices([values])]
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return pa.concat_arrays(parts or [pa.array([], arrow_type)])
 
     return F.arrow_udf(run, result_type)(column)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and would keep what has been freed in it.
+
+    The system pool stands for the C heap, which NumPy and the tokenizer use as well.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @functools.lru_cache(maxsize=1)
 def _ship_library(context: SparkContext) -> None:
     """Hand the library's source to the executors, once per application."""
