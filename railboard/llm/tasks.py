@@ -21,6 +21,8 @@ from railboard.session import new_work_folder
 from railboard.sources.files import Folder
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 7 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
@@ -40,7 +42,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into sets of columns, named and typed as in ``schema``."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +91,7 @@ def map_groups(
 
 def map_column(column: Column, function: Callable[[pa.Array], Any], result_type: str) -> Column:
     """Compute one value for each value of a column, a slice at a time."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(values: pa.Array) -> pa.Array:
@@ -100,6 +102,16 @@ def map_column(column: Column, function: Callable[[pa.Array], Any], result_type:
     return F.arrow_udf(run, result_type)(column)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and bound the batches unless the session has a bound of its own.
+
+    A batch is held several times over on its way to a worker, all of it outside the Java heap.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """A worker outlives its task, and would keep what has been freed in it.
 
