@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard.llm import tasks
-from railboard.llm.vocabulary import Vocabulary, load_vocabulary, share_vocabulary
+from railboard.llm.vocabulary import Vocabulary, share_vocabulary
 from railboard.llm.words import text_or_empty
 
 LEAF_CHARS = 32_768
@@ -43,11 +43,11 @@ def encode(
     shared = share_vocabulary(docs.sparkSession, vocabulary_path)
 
     def finished(doc_ids: pa.Array, ids: pa.ListArray) -> tasks.Columns:
-        texts = {"decoded": load_vocabulary(shared.value).decode(ids)} if round_trip else {}
+        texts = {"decoded": shared.value.decode(ids)} if round_trip else {}
         return {"doc_id": doc_ids, "ids": ids, **texts}
 
     def encode_leaves(texts: pa.Array) -> pa.ListArray:
-        return load_vocabulary(shared.value).encode(texts)
+        return shared.value.encode(texts)
 
     def encode_short(batch: pa.RecordBatch) -> tasks.Columns:
         return finished(batch["doc_id"], encode_leaves(batch["text"]))
@@ -60,7 +60,7 @@ def encode(
             [Encoded(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in tree.values]
             for tree in batch["leaves"]
         )
-        ids = [concatenate(tree, load_vocabulary(shared.value)).ids for tree in trees]
+        ids = [concatenate(tree, shared.value).ids for tree in trees]
         columns = finished(batch["doc_id"], pa.array(ids, pa.list_(pa.int32())))
         return {**columns, "copies": batch["copies"]}
 
@@ -90,7 +90,7 @@ def decoded(ids: Column, vocabulary_path: str) -> Column:
     shared = share_vocabulary(SparkSession.active(), vocabulary_path)
 
     def decode(lists: pa.ListArray) -> pa.Array:
-        return load_vocabulary(shared.value).decode(lists)
+        return shared.value.decode(lists)
 
     return tasks.map_column(F.coalesce(ids, F.array()).cast("array<int>"), decode, "string")
 

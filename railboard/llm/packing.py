@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railboard.llm import tasks
-from railboard.llm.vocabulary import load_vocabulary, share_vocabulary
+from railboard.llm.vocabulary import share_vocabulary
 from railboard.llm.words import text_or_empty
 
 PIECE_COLUMNS = {
@@ -87,7 +87,7 @@ def pack(docs: DataFrame, vocabulary_path: str, plan: PackingPlan = PackingPlan(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         packer = _Packer(plan, TaskContext.get().partitionId() * _NUMBERS_PER_PARTITION)
         for batch in tasks.slices(batches):
-            encoded = load_vocabulary(shared.value).encode(batch["text"])
+            encoded = shared.value.encode(batch["text"])
             ends = encoded.offsets.to_numpy()[1:]
             ids = np.insert(encoded.values.to_numpy(), ends, plan.end_id).astype("<u4")
             documents = np.split(ids, ends[:-1] + np.arange(1, len(ends)))

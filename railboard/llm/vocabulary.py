@@ -32,6 +32,7 @@ class Vocabulary:
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -43,6 +44,10 @@ class Vocabulary:
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(mark[0] for mark in self._marks)]] = False
 
+    def __reduce__(self) -> tuple[type, tuple[str]]:
+        """Travel as the definition alone, without the remembered words."""
+        return Vocabulary, (self._definition,)
+
     def encode_text(self, text: str) -> np.ndarray:
         """Encode one text without added special tokens."""
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -126,22 +131,20 @@ def tokenizer_file(name: str) -> str:
 
 
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Check a ``tokenizers`` JSON file and broadcast it, so that executors need no copy."""
+    """Check a ``tokenizers`` JSON file and broadcast its ``Vocabulary``; executors need no copy.
+
+    A worker keeps a broadcast for as long as its tasks use it. So later tasks find their words
+    merged, and the memory is freed when the worker turns to another operator.
+    """
     if Path(path).stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large to broadcast")
     definition = Path(path).read_text(encoding="utf-8")
-    vocabulary = load_vocabulary(definition)
+    vocabulary = Vocabulary(definition)
     by_words = vocabulary.encode(pa.array([_PROBE_TEXT])).flatten().to_numpy()
     agrees = np.array_equal(by_words, vocabulary.encode_text(_PROBE_TEXT))
     if json.loads(definition)["model"].get("type") != "BPE" or not agrees:
         raise ValueError(f"{path} is not a byte-pair vocabulary that splits at white space")
-    return spark.sparkContext.broadcast(definition)
-
-
-@functools.lru_cache(maxsize=1)
-def load_vocabulary(definition: str) -> Vocabulary:
-    """Build the vocabulary once per process, so that later tasks find its words merged."""
-    return Vocabulary(definition)
+    return spark.sparkContext.broadcast(vocabulary)
 
 
 def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
