@@ -11,7 +11,7 @@ takes the documents in a fixed order, so a lost task that is run again forms the
 
 import bisect
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
@@ -40,6 +40,9 @@ PIECE_COLUMNS = {
 }
 
 _NUMBERS_PER_PARTITION = 2**33
+# Encoding needs many times a text's size, on top of the vocabulary and the pool.
+_ENCODED_BYTES = tasks.SLICE_BYTES // 2
+_PIECES_PER_BATCH = 512
 _length = attrgetter("length")
 
 
@@ -86,7 +89,7 @@ def pack(docs: DataFrame, vocabulary_path: str, plan: PackingPlan = PackingPlan(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         packer = _Packer(plan, TaskContext.get().partitionId() * _NUMBERS_PER_PARTITION)
-        for batch in tasks.slices(batches):
+        for batch in tasks.slices(batches, _ENCODED_BYTES):
             encoded = shared.value.encode(batch["text"])
             ends = encoded.offsets.to_numpy()[1:]
             ids = np.insert(encoded.values.to_numpy(), ends, plan.end_id).astype("<u4")
@@ -94,8 +97,8 @@ def pack(docs: DataFrame, vocabulary_path: str, plan: PackingPlan = PackingPlan(
             for doc_id, doc_ids in zip(batch["doc_id"].to_pylist(), documents):
                 packer.route(doc_id, doc_ids)
                 if packer.gathered >= plan.pool_tokens:
-                    yield _as_columns(packer.drain(final=False))
-        yield _as_columns(packer.drain(final=True))
+                    yield from _in_batches(packer.drain(final=False))
+        yield from _in_batches(packer.drain(final=True))
 
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     schema = ", ".join(f"{name} {kind}" for name, kind in PIECE_COLUMNS.items())
@@ -203,5 +206,6 @@ def _take(pieces: list[Piece], room: int) -> Piece:
     return head
 
 
-def _as_columns(rows: Iterable[tuple]) -> tasks.Columns:
-    return dict(itertools.zip_longest(PIECE_COLUMNS, map(list, zip(*rows)), fillvalue=[]))
+def _in_batches(rows: Iterator[tuple]) -> Iterator[tasks.Columns]:
+    while some := list(itertools.islice(rows, _PIECES_PER_BATCH)):
+        yield dict(zip(PIECE_COLUMNS, map(list, zip(*some))))
