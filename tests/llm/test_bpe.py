@@ -1,6 +1,8 @@
 """Tree concatenation gives the ids of encoding each whole text at once."""
 
+import pickle
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -71,3 +73,11 @@ def test_digests_of_recorded_documents(spark, data_sets):
         expected = [doc["doc_id"], len(ids), sha256(" ".join(map(str, ids))), sha256(text)]
         assert list(digests.pop(doc["doc_id"]).values()) == expected
     assert not digests
+
+
+def test_a_vocabulary_travels_without_its_remembered_words(path):
+    vocabulary = Vocabulary(Path(path).read_text(encoding="utf-8"))
+    unused, texts = pickle.dumps(vocabulary), pa.array(["Some words to remember", ""])
+    ids = vocabulary.encode(texts)
+    assert pickle.dumps(vocabulary) == unused
+    assert pickle.loads(unused).encode(texts) == ids
