@@ -27,6 +27,9 @@ _PAIR_DISTANCES = (1, 2)
 _PAIR_SCALE = 0.3
 _TYPICAL_WORDS = 300
 _DOUBTED_DOCUMENTS = 6
+# Listing all features of a text needs many times its size, on top of the shard.
+_TRAINING_SLICE_BYTES = tasks.SLICE_BYTES // 8
+_FEATURES_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -147,8 +150,9 @@ def _learn(shard: pa.RecordBatch, training: Training) -> tasks.Columns:
     """Run FTRL-proximal over a shard, in an order that does not depend on how its rows arrived."""
     labels, scales = shard["toxic"].to_pylist(), _relevance(shard)
     examples, wanted = [], scales > 0
-    for texts in tasks.slices([shard["text"]]):
+    for texts in tasks.slices([shard["text"]], _TRAINING_SLICE_BYTES):
         row, feature, values = _features(texts, wanted)
+        values *= scales.take(feature)
         starts = run_starts(row)[1:]
         examples += zip(np.split(feature, starts), np.split(values, starts))
     pulls, roots = np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32)
@@ -156,14 +160,13 @@ def _learn(shard: pa.RecordBatch, training: Training) -> tasks.Columns:
     for _ in range(training.epochs):
         for example in random.permutation(order):
             feature, values = examples[example]
-            values = values * scales.take(feature)
             pull, root = pulls.take(feature), roots.take(feature)
             weights = _proximal_weights(pull, root, training)
             gradient = (sigmoid(weights @ values) - labels[example]) * values
             grown = np.sqrt(root * root + gradient * gradient)
             pulls.put(feature, pull + gradient - (grown - root) / training.alpha * weights)
             roots.put(feature, grown)
-    kept = np.flatnonzero(np.abs(pulls) > training.l1)
+    kept = np.flatnonzero((pulls > training.l1) | (pulls < -training.l1))
     weights = _proximal_weights(pulls[kept], roots[kept], training) * scales[kept]
     return {"feature": kept, "weight": weights}
 
@@ -175,14 +178,15 @@ def _relevance(shard: pa.RecordBatch) -> np.ndarray:
     feature of a single document tells nothing about others, and gets no scale.
     """
     holders, toxic = np.zeros((2, FEATURES), np.int32)
-    for batch in tasks.slices([shard], tasks.SLICE_BYTES // 4):
+    for batch in tasks.slices([shard], _TRAINING_SLICE_BYTES):
         row, feature, _ = _features(batch["text"])
         np.add.at(holders, feature, np.int32(1))
         np.add.at(toxic, feature[batch["toxic"].to_numpy(zero_copy_only=False)[row]], np.int32(1))
-    shared = np.flatnonzero(holders > 1)
-    expected = holders[shared] * (shard["toxic"].true_count / len(shard))
     scales = np.zeros(FEATURES, np.float32)
-    scales[shared] = np.abs(toxic[shared] - expected) / (holders[shared] + _DOUBTED_DOCUMENTS)
+    for first in range(0, FEATURES, _FEATURES_AT_ONCE):
+        shared = first + np.flatnonzero(holders[first : first + _FEATURES_AT_ONCE] > 1)
+        expected = holders[shared] * (shard["toxic"].true_count / len(shard))
+        scales[shared] = np.abs(toxic[shared] - expected) / (holders[shared] + _DOUBTED_DOCUMENTS)
     scales[_BIAS] = 1
     return scales
 
