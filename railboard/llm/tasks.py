@@ -71,6 +71,12 @@ def map_groups(
     Many groups travel in one Arrow batch, so tiny groups cost far less than with ``applyInArrow``.
     """
 
+    def taken(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """Empty the list, so that a group is not held twice while it is worked on."""
+        group = pa.concat_batches(parts)
+        parts.clear()
+        return group
+
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, current = [], None
         for batch in slices(batches):
@@ -78,12 +84,11 @@ def map_groups(
             changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
             for start, end in zip([0, *changes], [*changes, len(batch)]):
                 if parts and values[start].tolist() != current:
-                    yield pa.concat_batches(parts)
-                    parts = []
+                    yield taken(parts)
                 parts.append(batch.slice(start, end - start))
                 current = values[start].tolist()
         if parts:
-            yield pa.concat_batches(parts)
+            yield taken(parts)
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
     return map_partitions(ordered, lambda batches: map(function, groups(batches)), schema)
