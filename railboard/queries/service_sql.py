@@ -27,6 +27,7 @@ def _stays(sightings: str) -> str:
 def _headways(sightings: str) -> str:
     return f"""
     SELECT line_code, track_num, station_code, {floored("arrived_at", 3600)} AS hour_start,
+           lag(arrived_at) OVER w AS previous_at, arrived_at,
            {elapsed("lag(arrived_at) OVER w", "arrived_at")} AS headway
     FROM ({_stays(sightings)}) WHERE station_code <> ''
     WINDOW w AS (PARTITION BY line_code, track_num, station_code ORDER BY arrived_at, train_id)
@@ -69,17 +70,26 @@ GROUP BY train_id, run, line_code, direction_num, destination_station_code
 """
 
 STATION_HEADWAYS = f"""
-SELECT * EXCLUDE (headway), count(*) AS headways, avg(headway) AS mean_seconds,
+SELECT * EXCLUDE (previous_at, arrived_at, headway),
+       count(*) AS headways, avg(headway) AS mean_seconds,
        max(headway) AS max_seconds, var_samp(headway) AS variance_seconds
 FROM ({_headways(SIGHTINGS)}) GROUP BY ALL
 """
 
 PASSENGER_WAIT_TIMES = f"""
+WITH pauses AS (
+    SELECT lag(fetched_at) OVER (ORDER BY fetched_at) AS paused_at, fetched_at AS resumed_at
+    FROM (SELECT DISTINCT fetched_at FROM position_reports)
+    QUALIFY {elapsed("paused_at", "resumed_at")} > 300
+), observed AS (
+    SELECT * FROM ({_headways(_PASSENGER_SIGHTINGS)})
+    WHERE NOT EXISTS (FROM pauses WHERE paused_at < arrived_at AND resumed_at > previous_at)
+)
 SELECT line_code, hour_start, count(*) AS headways,
        sum(headway * headway / 2) / nullif(sum(headway), 0) AS mean_wait_seconds,
        sum(headway * (headway - usual) / 2) / nullif(sum(headway), 0) AS excess_wait_seconds
 FROM (SELECT *, avg(headway) OVER (PARTITION BY line_code, track_num, station_code, hour_start)
-                    AS usual FROM ({_headways(_PASSENGER_SIGHTINGS)}) WHERE headway <= 1800)
+                    AS usual FROM observed)
 GROUP BY 1, 2
 """
 

@@ -57,6 +57,18 @@ def test_trains_that_nobody_can_board_and_long_breaks_change_no_wait(run):
     assert tuples(waits) == [("RD", at(0), 1, 300.0, 0.0)]
 
 
+def test_a_long_wait_counts_while_the_polls_go_on(run):
+    polls = [report(None, second, None) for second in range(0, 3000, 10)]
+    waits = run("passenger_wait_times", report("A", 0, 101), report("B", 3000, 101), *polls)
+    assert tuples(waits) == [("RD", at(0), 1, 1500.0, 0.0)]
+
+
+def test_only_the_headway_across_a_pause_of_the_polls_is_left_out(run):
+    arrivals = {"A": 0, "B": 40, "C": 640, "D": 680}
+    waits = run("passenger_wait_times", *[report(name, s, 101) for name, s in arrivals.items()])
+    assert tuples(waits) == [("RD", at(0), 2, 20.0, 0.0)]
+
+
 def test_only_direct_neighbours_within_the_limit_are_bunched(run):
     places = {"C": 100, "A": 100, "B": 100, "E": 101, "D": 101, "F": 105}
     bunched = run("train_bunching", *[report(name, 0, place) for name, place in places.items()])
