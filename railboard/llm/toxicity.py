@@ -113,7 +113,8 @@ def _features(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """List row, feature and value, sorted by row; only ``wanted`` features, if that mask is given.
 
-    A value grows slowly with the feature's count, and falls slowly with the text's length.
+    A value grows with the root of the feature's count and falls with that of the text's length, so
+    in long texts it depends on the feature's density alone.
     """
     hashes, rows = bare_words(texts)
     shift = np.uint64(64 - _HALF_BITS)
@@ -132,7 +133,7 @@ def _features(
     row, feature = np.divmod(keys[starts], FEATURES)
     lengths = np.bincount(rows, minlength=len(texts))
     damping = np.sqrt(2 * _TYPICAL_WORDS / (lengths + _TYPICAL_WORDS))
-    values = np.sqrt(np.minimum(np.diff(starts, append=len(keys)), 4)) * damping[row]
+    values = np.sqrt(np.diff(starts, append=len(keys))) * damping[row]
     values[feature >= 1 << _HALF_BITS] *= _PAIR_SCALE
     values[feature == _BIAS] = 1
     return row, feature.astype(np.int32), values.astype(np.float32)

@@ -52,6 +52,19 @@ def test_a_skip_gram_of_harmless_words_is_learned_across_shards(spark):
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for (score,) in scores)
 
 
+def test_a_huge_text_is_as_toxic_as_the_passage_that_it_repeats(spark):
+    rng = random.Random(0)
+
+    def text(toxic: int) -> str:
+        # The insult is made up for the test.
+        return f"{prose(rng, 100)} {'turnip' if toxic else ''} "
+
+    docs = documents(spark, [(n, text(n % 4 == 0)) for n in range(400)])
+    model = ToxicityModel.fit(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    fresh = documents(spark, enumerate(one * n for one in (text(0), text(1)) for n in (1, 4000)))
+    assert tuples(drop_toxic(fresh, model), "doc_id") == [(0,), (1,)]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), labels(spark, []))
     assert drop_toxic(documents(spark, odd_rows()), model).count() == len(odd_rows())
