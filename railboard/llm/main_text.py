@@ -8,6 +8,7 @@ shown them also with that markup hidden or rearranged, so that it can read pages
 """
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,17 +33,20 @@ _LINK_SHARE, _HEADING, _LENGTH, _FULL_STOP, _COPYRIGHT = range(_REGION.stop, _WI
 # A declared region means the same on every site, and a single tag or class name does not.
 _TAG_WEIGHT, _REGION_WEIGHT = 0.15, 2.0
 
-_BATCH_PAGES = 24
+_BATCH_WINDOWS = 24
 _VARIANTS = ("same", "rearranged", "rearranged", "rearranged", "half_marked", "unmarked", "bare")
 _STRANGE_TAG_CHANCE = 0.04
 
 
 @dataclass(frozen=True)
 class Training:
-    """The network learns from at most ``sample_pages`` pages and ``page_blocks`` blocks of each."""
+    """The network learns from at most ``sample_pages`` whole pages.
+
+    A page is labelled as a whole, then shown in consecutive windows of up to ``window_blocks``.
+    """
 
     sample_pages: int = 512
-    page_blocks: int = 40
+    window_blocks: int = 40
     units: int = 16
     steps: int = 300
 
@@ -58,8 +62,7 @@ class BlockLabeller:
         """Learn from a sample of ``page_id, html``. Without any text, it learns to keep nothing."""
 
         def examples(htmls: pa.Array) -> list[np.ndarray]:
-            blocks = (leaf_blocks(page) for page in htmls.to_pylist())
-            return [_vectors(_both_ends(page, training.page_blocks)).ravel() for page in blocks]
+            return [_vectors(leaf_blocks(page)).ravel() for page in htmls.to_pylist()]
 
         with_markup = pages.select("page_id", "html").where("html != ''")
         sample = bounded_sample(with_markup, training.sample_pages, "page_id", "html")
@@ -85,15 +88,18 @@ def _train(pages: list[np.ndarray], training: Training) -> Weights:
     if not pages:
         return {name: np.zeros_like(values) for name, values in weights.items()}
     optimiser = Adam(weights, 0.03, training.steps)
-    for batch in random.integers(len(pages), size=(training.steps, _BATCH_PAGES)):
-        inputs, labels = zip(*(_varied(pages[page], random) for page in batch))
-        lengths = np.array([len(page) for page in labels])
+    windows = [window for page in pages for window in _windows(page, training.window_blocks)]
+    for batch in random.integers(len(windows), size=(training.steps, _BATCH_WINDOWS)):
+        inputs, labels = zip(*(_varied(*windows[window], random) for window in batch))
+        lengths = np.array([len(window) for window in labels])
         optimiser.update(lstm.gradients(weights, np.vstack(inputs), lengths, np.hstack(labels)))
     return weights
 
 
-def _both_ends(blocks: list[Block], count: int) -> list[Block]:
-    return blocks if len(blocks) <= count else blocks[: count // 2] + blocks[-(count // 2) :]
+def _windows(page: np.ndarray, blocks: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Label a whole page, and divide its vectors and labels evenly into consecutive windows."""
+    count = math.ceil(len(page) / blocks)
+    return list(zip(np.array_split(page, count), np.array_split(_declared_labels(page), count)))
 
 
 def _vectors(blocks: Sequence[Block]) -> np.ndarray:
@@ -127,9 +133,11 @@ def _declared_labels(vectors: np.ndarray) -> np.ndarray:
     return (regions == best) & ((best == Region.ARTICLE) | (vectors[:, _LINK_SHARE] < 0.5))
 
 
-def _varied(page: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Make a labelled example of a page: as it is, or as another site might have marked it up."""
-    page, labels = page.copy(), _declared_labels(page)
+def _varied(
+    page: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Make an example of a page's window: as it is, or as another site might have marked it up."""
+    page = page.copy()
     variant = _VARIANTS[random.integers(len(_VARIANTS))]
     if variant == "same":
         return page, labels

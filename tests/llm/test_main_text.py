@@ -64,6 +64,13 @@ def test_null_blank_repeated_and_very_long_pages(spark, labeller):
     assert extracted(spark, labeller, htmls) == [""] * 4 + ["\n".join([FIRST] * 5000)] * 2
 
 
+def test_an_article_far_from_both_ends_of_its_page_is_learned(spark):
+    boilerplate = f"<div>{OTHER}</div>" * 70
+    htmls = [f"{boilerplate}<article>{STORY}</article>{boilerplate}"]
+    labeller = BlockLabeller.fit(pages(spark, htmls))
+    assert extracted(spark, labeller, htmls) == [f"A tram\n{FIRST}\n{SECOND}"]
+
+
 @pytest.mark.parametrize("htmls", [[], [None, "<br>"]])
 def test_tables_without_text(spark, tmp_path, htmls):
     pages(spark, htmls).write.parquet(f"{tmp_path}/pages.parquet")
