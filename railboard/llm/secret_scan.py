@@ -36,15 +36,25 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A run of these characters is a secret if some ``window`` of it reaches ``min_bits``."""
+    """A run of these characters is a secret if some ``window`` of it reaches ``min_bits``.
+
+    A shorter run of at least ``min_chars`` is one window, and must reach the same share of the
+    greatest entropy that its length allows.
+    """
 
     characters: str
     window: int
     min_bits: float
+    min_chars: int = 16
 
     @property
     def pattern(self) -> str:
-        return f"[{self.characters}]{{{self.window},}}"
+        return f"[{self.characters}]{{{min(self.min_chars, self.window)},}}"
+
+    def is_random(self, run: str) -> bool:
+        window = min(len(run), self.window)
+        min_bits = self.min_bits * math.log(window, self.window)
+        return any(bits >= min_bits for bits in window_entropies(run, window))
 
 
 SHAPES = (
@@ -72,16 +82,21 @@ ALLOW_LIST = (
     r"\A(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|v?\d{1,4}+(?![A-Za-z\d])|[+/_-])++\Z",
     r"\A[\d+/_-]+\Z",
     r"(?i)\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\Z",
-    r"\Asha(?:256|384|512)-",
+    r"\Asha(?:256-.{,43}|384-.{,64}|512-.{,86})",
     r"(?i)example|placeholder|changeme|xxxxxx",
     r"(?i)abcdefgh|01234567",
 )
 
+_SEGMENT = re.compile(r"[^/_-]+")
+
 
 @dataclass(frozen=True)
 class Scanner:
     """What to look for. The allow list suppresses findings by entropy, never those by shape.
 
+    An entry suppresses only the segments of a run, between ``/``, ``_`` and ``-``, that its match
+    touches. What remains on either side is judged as a run of its own.
+
     Shapes and classes must be valid for both Python and RE2, which rules most texts out at once.
     """
 
@@ -111,16 +126,35 @@ class Scanner:
         for span in known:
             settled[span.start : span.end] = True
         for alphabet in self.classes:
-            for match in re.finditer(alphabet.pattern, text):
+            pattern = re.compile(alphabet.pattern)
+            pending = list(pattern.finditer(text))
+            while pending:
+                match = pending.pop()
                 run, place = match[0], slice(*match.span())
                 if settled[place].all():
                     continue
-                if any(re.search(allowed, run) for allowed in self.allow_list):
-                    settled[place] = True
-                elif any(h >= alphabet.min_bits for h in window_entropies(run, alphabet.window)):
+                allowed = self._allowed(run)
+                if allowed.any():
+                    settled[place] |= allowed
+                    edges = np.flatnonzero(np.diff(allowed, prepend=True, append=True))
+                    for start, end in match.start() + edges.reshape(-1, 2):
+                        pending += pattern.finditer(text, start, end)
+                elif alphabet.is_random(run):
                     settled[place] = True
                     yield Span("entropy", *match.span())
 
+    def _allowed(self, run: str) -> np.ndarray:
+        """Mark the segments of a run that the allow list touches, with their separators."""
+        matched = np.zeros(len(run), bool)
+        for entry in self.allow_list:
+            for match in re.finditer(entry, run):
+                matched[match.start() : match.end()] = True
+        allowed = matched.copy()
+        for start, end in map(re.Match.span, _SEGMENT.finditer(run)):
+            if matched[start:end].any():
+                allowed[max(start - 1, 0) : end + 1] = True
+        return allowed
+
 
 def window_entropies(run: str, window: int) -> Iterator[float]:
     """Give the Shannon entropy, in bits per character, of each window as it slides along.

@@ -59,6 +59,29 @@ def test_random_keys_are_found_by_entropy(alphabet):
     assert sum(Span("entropy", 2, 42) in spans for spans in found) >= 294
 
 
+def test_an_allowed_word_hides_only_its_own_segment():
+    # The key is made up for the test.
+    key = "Zk3pQ9vXb2LmT7yRw4HcN8dJ"
+    expected = {
+        f"host.com/examples/hooks/{key}": [f"hooks/{key}"],
+        f"{key}/01234567/{key}": [key, key],
+        f"placeholder_{key}-example": [key],
+        f"host.com/examples/{key}EXAMPLE": [],
+        "host.com/examples/a01234567/src/main/java/org/quickly/brown_fox-v2": [],
+        f"sha256-{key[:18]}/{key}=": [],
+    }
+    for text, spans in zip(expected, Scanner().scan(pa.array(list(expected))), strict=True):
+        assert [text[span.start : span.end] for span in spans] == expected[text]
+
+
+@pytest.mark.parametrize("length", range(16, 20))
+def test_keys_shorter_than_a_window_are_measured_whole(length):
+    # The keys are made up for the test.
+    keys = ["Zk3pQ9vXb2LmT7yRw4H", "Q7ZT3WQ7K2MZT5XB4WN", "9F3A7C9F3A1E7C0B5D2"]
+    found = Scanner().scan(pa.array([key[:length] for key in [*keys, "a1B2" * 5]]))
+    assert found == [[Span("entropy", 0, length)]] * len(keys) + [[]]
+
+
 def test_harmless_strings_and_recorded_prose_are_left_alone(data_sets):
     harmless = [
         "123e4567-e89b-42d3-a456-9f66c4174b0d",
