@@ -6,7 +6,8 @@
 3. Each node is compared with the bucket leader that it meets in most tables. This joins a group
    of copies of any size with one comparison per member.
 4. Buckets that still hold several components are searched to the end, in tiles, with filters that
-   cannot lose a link. So the result is that of comparing all pairs of every bucket.
+   cannot lose a link. Buckets that overlap heavily are searched as one. So the result is that of
+   comparing all pairs of every bucket.
 
 Every link is confirmed on the full shingle sets. Shingles are compared by 64-bit hash.
 """
@@ -277,8 +278,33 @@ def _closest_strangers(
 
     The members of a bucket's largest component do not probe: the others find them.
     """
-    members = mixed.join(bitmaps.select("node"), "node")
-    layouts = (
+    searches = _searches(mixed.join(bitmaps.select("node"), "node", "left_semi"))
+    members = searches.join(bitmaps, "node").withColumns(
+        {
+            "probe_blocks": tiles.block_count(F.col("probes"), similarity.tile_rows),
+            "member_blocks": tiles.block_count(F.col("members"), similarity.tile_rows),
+        }
+    )
+    roles = F.expr("IF(component = largest, array(false), array(false, true))")
+    dealt = tiles.deal_to_tiles(members.withColumn("is_probe", F.explode(roles)), "node")
+    pairs = tasks.map_groups(
+        dealt.drop("largest", "members", "probes"),
+        ["search", *tiles.TILE_KEYS],
+        lambda tile: _search_tile(tile, allowance, similarity.percent),
+        "source bigint, target bigint, distance double",
+    )
+    closest_first = Window.partitionBy("source").orderBy("distance", "target")
+    ranked = pairs.withColumn("place", F.row_number().over(closest_first))
+    return ranked.where(F.col("place") <= allowance)
+
+
+def _searches(members: DataFrame) -> DataFrame:
+    """List each ``search`` with its nodes, and the ``buckets`` that a node stands for in it.
+
+    A crowd of near copies meets in nearly every table. So the buckets that have the same largest
+    component are pooled, with each node once, unless that would take more comparisons.
+    """
+    buckets = materialized(
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
@@ -288,31 +314,32 @@ def _closest_strangers(
             (F.sum("count") - F.max("count")).alias("probes"),
         )
         .where("probes > 0")
-        .select(
-            "bucket",
-            "largest",
-            tiles.block_count(F.col("probes"), similarity.tile_rows).alias("probe_blocks"),
-            tiles.block_count(F.col("members"), similarity.tile_rows).alias("member_blocks"),
+    )
+    seats = materialized(members.join(buckets, "bucket"))
+    pooled = materialized(
+        seats.groupBy("largest", "node", "component").agg(
+            F.collect_list("bucket").alias("buckets"), F.sum("probes").alias("comparisons")
         )
     )
-    members = mixed.join(materialized(layouts), "bucket").join(bitmaps, "node")
-    roles = F.expr("IF(component = largest, array(false), array(false, true))")
-    dealt = tiles.deal_to_tiles(members.withColumn("is_probe", F.explode(roles)), "node")
-    pairs = tasks.map_groups(
-        dealt.drop("largest"),
-        ["bucket", *tiles.TILE_KEYS],
-        lambda tile: _search_tile(tile, allowance, similarity.percent),
-        "source bigint, target bigint, distance double",
+    pools = materialized(
+        pooled.groupBy("largest")
+        .agg(
+            F.min(F.array_min("buckets")).alias("search"),
+            F.count("*").alias("members"),
+            F.count_if(F.col("component") != F.col("largest")).alias("probes"),
+            F.sum("comparisons").alias("comparisons"),
+        )
+        .where("members * probes <= comparisons")
     )
-    closest_first = Window.partitionBy("source").orderBy("distance", "target")
-    ranked = pairs.withColumn("place", F.row_number().over(closest_first))
-    return ranked.where(F.col("place") <= allowance)
+    alone = seats.join(pools, "largest", "left_anti").withColumn("buckets", F.array("bucket"))
+    together = pooled.join(pools, "largest").drop("comparisons")
+    return together.unionByName(alone.withColumnRenamed("bucket", "search"))
 
 
 def _search_tile(tile: pa.RecordBatch, allowance: int, percent: int) -> tasks.Columns:
     nodes, components, sizes = (tile[c].to_numpy() for c in ("node", "component", "n_shingles"))
     halves = tile["halves"].flatten().to_numpy().reshape(len(tile), 2, -1)
-    bucket, is_probe = tile["bucket"][0].as_py(), tile["is_probe"].to_numpy(zero_copy_only=False)
+    buckets, is_probe = tile["buckets"], tile["is_probe"].to_numpy(zero_copy_only=False)
     bitmaps = shingles.aligned_bitmaps(tile["bitmap"].to_pylist())
     members = np.flatnonzero(~is_probe)
     member_bitmaps, member_sizes = bitmaps.take(members, axis=1), sizes[members]
@@ -325,7 +352,7 @@ def _search_tile(tile: pa.RecordBatch, allowance: int, percent: int) -> tasks.Co
         strangers = np.flatnonzero(possible & (components[members] != components[probe]))
         if len(strangers):
             reporters = _least_bucket(halves[probe], halves[members[strangers]])
-            strangers = strangers[reporters == bucket]
+            strangers = strangers[np.isin(reporters, buckets[probe].values.to_numpy())]
             distances = differing[strangers] / total[strangers]
             closest = np.argsort(distances)[:allowance]
             found["source"] += [nodes[probe]] * len(closest)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from railboard.llm import queries, shingles
+from railboard.llm import queries, shingles, tiles
 from railboard.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
 from railboard.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.builders import tuples
@@ -42,6 +42,23 @@ def test_chains_borderline_crowds_and_shared_passages_lose_no_link(spark):
     assert_same_rows(groups, connection, NEAR_DUPLICATE_GROUPS)
 
 
+def test_a_crowd_is_not_searched_once_per_table(spark, monkeypatch):
+    dealt_rows, deal = [], tiles.deal_to_tiles
+
+    def spy(rows, identity):
+        dealt_rows.append(deal(rows, identity).count())
+        return deal(rows, identity)
+
+    rng = random.Random(4)
+    absent_original = prose(rng, 150)
+    docs = documents(spark, enumerate(edited(rng, absent_original, 2) for _ in range(300)))
+    monkeypatch.setattr(tiles, "deal_to_tiles", spy)
+    groups = duplicate_groups(docs, Similarity(percent=85))
+    connection = sql_documents(docs.select("doc_id", "text").toArrow())
+    assert_same_rows(groups, connection, NEAR_DUPLICATE_GROUPS)
+    assert 0 < sum(dealt_rows) < 40 * 300
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rng = random.Random(2)
     first, second, third, fourth = (prose(rng, 200) for _ in range(4))
