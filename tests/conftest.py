@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Metering looks stages up afterwards, and Spark forgets skipped ones first, however new.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 class Work(NamedTuple):
     rows_read: int
     largest_shuffle: int
+    rows_shuffled: int
+    bytes_read: int
 
 
 def metered(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -27,4 +29,6 @@ def metered(spark: SparkSession, action: Callable[[], object]) -> Work:
     return Work(
         sum(stage.inputRecords() for stage in stages),
         max(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.inputBytes() for stage in stages),
     )
