@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from railboard.feeds import PLACEHOLDER_TRAIN_ID
 from railboard.functions.labels import non_empty
 from railboard.functions.times import MINUTE, seconds_between
+from railboard.operators.broadcasts import broadcast_by_file_size
 from railboard.operators.percentiles import exact_percentiles
 from railboard.operators.sequences import RUN_ID
+from railboard.operators.spreading import spread
 from railboard.plans import board, events
 from railboard.plans.movement import TRIP_STATE, sightings, trip_pieces
 from railboard.plans.network import Network, match_circuits, with_station_names
@@ -69,20 +71,32 @@ def _travel_times(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     """Time each sighting at a wanted spot to its trip's next call at every other station.
 
     Starts and calls share one timeline per trip and station, so no start meets every later call.
+    Their number grows with both the history and the wanted spots, so they are counted first.
     """
     calls = seen.where("own_station IS NOT NULL").selectExpr(
         "trip", "own_station AS station_code", "fetched_at", "fetched_at AS called_at"
     )
-    last_calls = calls.groupBy("trip", "station_code").agg(F.max("called_at").alias("last_call"))
+    call_count = calls.count()
+    last_calls = materialized(
+        spread(calls, ["trip", "station_code"], call_count)
+        .groupBy("trip", "station_code")
+        .agg(F.max("called_at").alias("last_call"))
+    )
+    spots = broadcast_by_file_size(wanted.select("spot").distinct(), wanted)
+    at_spots = materialized(seen.join(spots, "spot", "left_semi"))
     starts = (
-        seen.join(wanted.select("spot"), "spot", "left_semi")
-        .join(last_calls, "trip")
+        spread(at_spots, ["trip"], at_spots.count() + last_calls.count())
+        .join(last_calls.hint("merge"), "trip")
         .where("fetched_at < last_call AND NOT station_code <=> own_station")
         .select("trip", "station_code", "fetched_at", "spot")
     )
+    start_count = starts.count()
+    timelines = starts.unionByName(calls, allowMissingColumns=True)
     later = Window.partitionBy("trip", "station_code").orderBy(F.desc("fetched_at"))
-    return (
-        starts.unionByName(calls, allowMissingColumns=True)
+    samples = (
+        spread(timelines, ["trip", "station_code"], start_count + call_count)
         .withColumn("seconds", seconds_between("fetched_at", F.min("called_at").over(later)))
         .where("spot IS NOT NULL")
+        .select("spot", "station_code", "seconds")
     )
+    return spread(samples, samples.columns, start_count)
