@@ -21,7 +21,7 @@ from railboard.session import run_together
 from railboard.settings import DEFAULT_SETTINGS, Settings
 from railboard.sources.store import Load, Store
 from railboard.streaming.intake import Intake, admit
-from railboard.streaming.sink import Trigger, cached, start_loading
+from railboard.streaming.sink import Trigger, cached, staged, start_loading
 
 
 def start_position_stream(
@@ -52,7 +52,7 @@ def load_position_messages(
     load: Load, messages: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> None:
     """Load one micro-batch of train messages, and sample the histories at its newest fetch time."""
-    with cached(envelopes.open_position_envelopes(messages)) as opened:
+    with staged(envelopes.open_position_envelopes(messages)) as opened:
         intake = admit(load, opened, [POSITION_FEED.name])
         observed_at = instant(intake.observed_micros)
         load.advance_clock(intake.observed_micros)

@@ -7,6 +7,9 @@ from contextlib import contextmanager, suppress
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from railboard.session import new_work_folder
+from railboard.sources.files import Folder
+from railboard.sources.splits import read_in_small_splits
 from railboard.sources.store import ConcurrentLoadError, Load, Store
 
 Trigger = Mapping[str, str | bool] | None
@@ -14,6 +17,8 @@ Trigger = Mapping[str, str | bool] | None
 # Work off what has arrived, then stop.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+_STAGING_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": "100000"}
+
 
 def start_loading(
     stream: DataFrame,
@@ -86,3 +91,19 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def staged(batch: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but for whole messages, which Spark's cache would hold uncompressed.
+
+    They go to a new Parquet folder, where a task reads only its columns of one small split. The
+    folder is removed afterwards.
+    """
+    spark = batch.sparkSession
+    folder = Folder(spark, new_work_folder(spark, "batch"))
+    try:
+        batch.write.options(**_STAGING_OPTIONS).parquet(folder.path)
+        yield read_in_small_splits(spark, folder.path, batch.schema)
+    finally:
+        folder.remove("")
