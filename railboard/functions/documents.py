@@ -4,6 +4,7 @@ All readers agree on what an object is. Strings, names and numbers may have any
 nested deeper than ``MAX_DEPTH`` is no object to any of them, and so is recorded as unreadable.
 """
 
+import hashlib
 import json
 import re
 import secrets
@@ -91,13 +92,16 @@ def sorted_object_text(members: Column) -> Column:
     return F.coalesce(F.to_json(in_key_order), F.lit("{}"))
 
 
-def canonical_body(text: Column | str, list_name: Column, inside: str | None = None) -> Column:
+def canonical_body(
+    text: Column | str, list_name: Column, inside: str | None = None, hashed: bool = False
+) -> Column:
     """Rewrite a JSON object so that equal content gives equal text, and count its records.
 
     Returns a struct of ``text`` (sorted keys, no white space, ASCII only) and ``record_count``
     (the length of the member ``list_name``, if that is a list). Both are null for anything but an
     object. With ``inside``, the body is that member of the object. ASCII is escaped only where
     JSON requires it, and every number beyond the range of a double is written ``1e999``.
+    With ``hashed``, ``text`` is that text's SHA-256, and a worker holds only one text at a time.
 
     This is the one step on the ingest path that runs in Python: Spark's writer turns ``2.0``
     into ``2``, which would change the hashes that publishers compute for the same content.
@@ -133,6 +137,8 @@ def canonical_body(text: Column | str, list_name: Column, inside: str | None = N
         canonical = json.dumps(body, sort_keys=True, separators=(",", ":"))
         if "Infinity" in canonical or "\\u007f" in canonical:
             canonical = re.sub(r'"(?:[^"\\]++|\\.)*+"|Infinity', mend, canonical)
+        if hashed:
+            canonical = hashlib.sha256(canonical.encode()).hexdigest()
         records = body.get(member)
         return canonical, len(records) if isinstance(records, list) else None
 
@@ -140,7 +146,8 @@ def canonical_body(text: Column | str, list_name: Column, inside: str | None = N
     def canonical_json(documents: pa.Array, members: pa.Array) -> pa.Array:
         sys.set_int_max_str_digits(0)
         sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * MAX_DEPTH))
-        rewritten = list(map(rewrite, documents.to_pylist(), members.to_pylist()))
+        texts = (document.as_py() for document in documents)
+        rewritten = list(map(rewrite, texts, members.to_pylist()))
         return pa.array(rewritten, pa.struct({"text": pa.string(), "record_count": pa.int32()}))
 
     return canonical_json(text, list_name)

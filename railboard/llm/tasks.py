@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from railboard.session import new_work_folder
+from railboard.session import BATCH_BYTES, BATCH_BYTES_SETTING, new_work_folder
 from railboard.sources.files import Folder
 
 SLICE_BYTES = 2 * 2**20
-BATCH_BYTES = 7 * 2**20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)

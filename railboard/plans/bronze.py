@@ -8,6 +8,7 @@ from railboard.functions.documents import canonical_body
 from railboard.functions.labels import translated
 from railboard.functions.validity import has_succeeded, is_usable_response
 from railboard.operators.keyed import first_per_key, last_per_key
+from railboard.session import bound_python_batches
 
 RESPONSE_KEY = ("source_name", "ingestion_batch_id")
 RESPONSE_ORDER = ("fetched_at", "ingestion_batch_id")
@@ -23,18 +24,18 @@ def record_list_name() -> Column:
     return translated("source_name", {feed.name: feed.list_name for feed in FEEDS})
 
 
-def with_content(responses: DataFrame) -> DataFrame:
-    """Add ``canonical_text``, ``content_hash`` and ``record_count``.
+def with_content(responses: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Add ``content_hash`` and ``record_count``, and with ``keep_text`` the ``canonical_text``.
 
     The hash ignores key order, spacing and escaping. It is null unless the body is a JSON object.
     """
-    body = canonical_body("response_body", record_list_name())
-    return responses.withColumn("_body", body).selectExpr(
-        *responses.columns,
-        "_body.text AS canonical_text",
-        "sha2(_body.text, 256) AS content_hash",
-        "_body.record_count",
-    )
+    bound_python_batches(responses.sparkSession)
+    body = canonical_body("response_body", record_list_name(), hashed=not keep_text)
+    content = ["_body.text AS content_hash"]
+    if keep_text:
+        content = ["_body.text AS canonical_text", "sha2(_body.text, 256) AS content_hash"]
+    opened = responses.withColumn("_body", body)
+    return opened.selectExpr(*responses.columns, *content, "_body.record_count")
 
 
 def response_summaries(responses: DataFrame) -> DataFrame:
@@ -49,7 +50,6 @@ def raw_log_rows(responses: DataFrame) -> DataFrame:
         with_content(distinct_responses(responses))
         .withColumnRenamed("endpoint", "request_url")
         .fillna({"request_params": "{}"})
-        .drop("canonical_text")
     )
 
 

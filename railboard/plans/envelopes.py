@@ -18,6 +18,7 @@ from railboard.functions.times import parse_instant, utc_text
 from railboard.functions.validity import has_succeeded
 from railboard.operators.keyed import first_per_key
 from railboard.plans.bronze import RESPONSE_ORDER, record_list_name, with_content
+from railboard.session import bound_python_batches
 from railboard.settings import DEFAULT_SETTINGS, Settings
 from railboard.tables import MESSAGE_ARRIVAL, MESSAGE_COLUMNS
 
@@ -118,7 +119,7 @@ def _publishable(responses: DataFrame, feed_names: Sequence[str], payload_kind:
     # Repeats are exact, so the one shuffle that sorts the responses also brings them together.
     in_ranges = wanted.repartitionByRange(*RESPONSE_ORDER)
     distinct = first_per_key(in_ranges, [*RESPONSE_ORDER, "source_name"], ["response_status"])
-    return with_content(distinct.sortWithinPartitions(*RESPONSE_ORDER)).withColumn(
+    return with_content(distinct.sortWithinPartitions(*RESPONSE_ORDER), keep_text=True).withColumn(
         "header", F.to_json(header, {"ignoreNullFields": "false"})
     )
 
@@ -140,6 +141,7 @@ def open_snapshot_envelopes(messages: DataFrame) -> DataFrame:
 
     The feed is the one that the envelope names, whichever topic it came on.
     """
+    bound_python_batches(messages.sparkSession)
     body = canonical_body("message_value", record_list_name(), inside="response_body")
     is_known_feed = F.col("source_name").isin(*feeds.REFERENCE_FEED_NAMES)
     fault = (

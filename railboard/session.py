@@ -25,6 +25,9 @@ SESSION_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+BATCH_BYTES = 7 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -36,6 +39,15 @@ def build_session(
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def bound_python_batches(spark: SparkSession) -> None:
+    """Bound the batches that are sent to Python, unless the session has a bound of its own.
+
+    A batch is held several times over on its way to a worker, all of it outside the Java heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the working folder that every executor can reach: ``spark.checkpoint.dir``.
 
