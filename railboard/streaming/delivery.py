@@ -12,6 +12,7 @@ from railboard.functions.times import MINUTE, gap_exceeds, period_number, utc_da
 from railboard.functions.validity import is_valid_position
 from railboard.jobs import steps
 from railboard.operators.broadcasts import broadcast_by_measured_size, for_skewed_join
+from railboard.operators.spreading import kept_together
 from railboard.plans import envelopes
 from railboard.plans.events import POLL_BUCKET, in_poll_buckets
 from railboard.settings import STALE_AFTER_SECONDS
@@ -126,7 +127,7 @@ def _load_quality_rates(load: Load, reports: DataFrame, limits: QualityLimits) -
     nearby = load.read(DELIVERIES).where(
         F.col("load_date").between(*dates) & F.col("minute").between(*reach)
     )
-    periods = _period_totals(nearby, limits.period_minutes)
+    periods = _period_totals(kept_together(nearby, "ingestion_batch_id"), limits.period_minutes)
     changed = periods.where(F.col("start").between(reach[0], last))
     load.upsert(QUALITY_RATES, _rates(changed, limits))
 
