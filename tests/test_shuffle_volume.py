@@ -29,3 +29,14 @@ def test_quality_rates_shuffle_each_report_once(spark, store, history):
         work = metered(spark, lambda: delivery._load_quality_rates(load, history, limits))
     assert max(tuples(store.read(delivery.QUALITY_RATES), "reports")) == (30 * TRAINS,)
     assert work.rows_shuffled < 1.5 * REPORTS
+
+
+def test_a_new_day_of_the_scorecard_takes_only_the_end_of_its_eve(spark, red_line_store, history):
+    overnight = [report("N", time, 101, report_id=time - 100) for time in (-5, 5)]
+    morning = reports(spark, *overnight, report("T0", 3600, 101, report_id=-1))
+    update_scorecard(red_line_store, history.union(morning))
+    later = reports(spark, report("T0", 3610, 103, report_id=-2))
+    work = metered(spark, lambda: update_scorecard(red_line_store, later))
+    card = tuples(red_line_store.read(tables.SCORECARD), "trips", "visits", "stale_episodes")
+    assert card == [(1, 2, 1), (TRAINS + 1, TRAINS + 1, TRAINS)]
+    assert work.rows_shuffled < 0.1 * REPORTS
