@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from railboard import tables
 from railboard.functions.times import instant, utc_month
-from railboard.operators.broadcasts import broadcast_by_file_size, broadcast_by_measured_size
+from railboard.operators.broadcasts import (
+    broadcast_by_file_size,
+    broadcast_by_known_size,
+    broadcast_by_measured_size,
+)
 from railboard.operators.keyed import absent_from, first_per_key
+from railboard.operators.spreading import kept_together
 from railboard.plans import board, bronze, dimensions, envelopes, events, health, history
 from railboard.plans.network import Network
 from railboard.session import run_together
@@ -20,6 +25,7 @@ from railboard.settings import Settings
 from railboard.sources.store import Load, Snapshot
 
 _NETWORK_TABLES = (tables.LINES, tables.STATIONS, tables.ROUTES)
+_HASH_ROW_BYTES = 81
 
 
 class RejectedMessagesError(ValueError):
@@ -81,7 +87,8 @@ def add_events(load: Load, records: DataFrame, polls: DataFrame | None = None) -
 
     ``polls`` are the records' ``poll_extents``. Pass them if they can be had without parsing JSON.
     """
-    polls = events.poll_extents(records) if polls is None else polls
+    if polls is None:
+        polls, records = events.poll_extents(records), kept_together(records, "ingestion_batch_id")
     note_polls = partial(load.append, tables.POLL_INDEX, polls.sortWithinPartitions("poll_bucket"))
     new_events = events.position_events(records)
     if not load.folders(tables.POLL_INDEX):
@@ -89,7 +96,8 @@ def add_events(load: Load, records: DataFrame, polls: DataFrame | None = None) -
         added, _ = run_together(load.spark, add_all, note_polls)
         return added
     earlier_polls = load.read(tables.POLL_INDEX)
-    known = _stored_events_of(load, note_polls(), earlier_polls)
+    known = _stored_events_of(load, note_polls(), earlier_polls).select("event_hash")
+    known = broadcast_by_known_size(known, known.count() * _HASH_ROW_BYTES)
     return load.append(tables.EVENTS, absent_from(new_events, known, ["event_hash"]))
 
 

@@ -40,3 +40,16 @@ def test_a_new_day_of_the_scorecard_takes_only_the_end_of_its_eve(spark, red_lin
     card = tuples(red_line_store.read(tables.SCORECARD), "trips", "visits", "stale_episodes")
     assert card == [(1, 2, 1), (TRAINS + 1, TRAINS + 1, TRAINS)]
     assert work.rows_shuffled < 0.1 * REPORTS
+
+
+def test_appended_events_are_not_shuffled_again_with_their_hashes(spark, store, history):
+    with store.load("test") as load:
+        steps.add_events(load, history.where("report_id <= 10"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with store.load("test") as load:
+            work = metered(spark, lambda: steps.add_events(load, history))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert store.read(tables.EVENTS).count() == REPORTS
+    assert work.rows_shuffled < 1.5 * REPORTS
