@@ -13,6 +13,7 @@ from railboard.functions.validity import MISSING_CIRCUIT_ID, MISSING_TRAIN_ID, v
 from railboard.operators.keyed import absent_from
 from railboard.operators.percentiles import exact_percentiles
 from railboard.operators.sequences import with_greatest_before
+from railboard.operators.spreading import kept_together
 from railboard.plans.dimensions import DIMENSIONS, rejected_records, snapshot_records
 from railboard.plans.network import Network
 from railboard.settings import STALE_AFTER_SECONDS
@@ -84,7 +85,8 @@ def duplicate_rate(reports: DataFrame) -> DataFrame:
     Equal copies are counted before they meet their original, so a flood of them stays cheap.
     """
     details = ("service_type", "car_count")
-    copies = reports.groupBy(
+    by_poll = kept_together(reports, "ingestion_batch_id")
+    copies = by_poll.groupBy(
         *EVENT_IDENTITY, *details, period_start("loaded_at", HOUR).alias("hour_start")
     ).agg(F.count("*").alias("reports"), F.min("report_id").alias("report_id"))
     event = Window.partitionBy(*EVENT_IDENTITY).orderBy("report_id")

@@ -53,3 +53,10 @@ def test_appended_events_are_not_shuffled_again_with_their_hashes(spark, store,
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert store.read(tables.EVENTS).count() == REPORTS
     assert work.rows_shuffled < 1.5 * REPORTS
+
+
+def test_the_duplicate_rate_shuffles_each_report_once(spark, history):
+    rows = []
+    work = metered(spark, lambda: rows.extend(quality.duplicate_rate(history).collect()))
+    assert [(row.reports, row.duplicates) for row in rows] == [(REPORTS, 0)]
+    assert work.rows_shuffled < 1.5 * REPORTS
