@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railboard import tables
 from railboard.plans.network import Network
 from railboard.sources.files import MICRO_BATCH_BYTES
+from railboard.sources.splits import read_in_small_splits
 
 _LOADED_AT = {"loaded_at": "timestamp"}
 
@@ -47,8 +48,8 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """Any input table by name."""
-        reader = self._spark.read.schema(tables.as_ddl(INPUT_COLUMNS[name]))
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+        schema = tables.as_ddl(INPUT_COLUMNS[name])
+        return read_in_small_splits(self._spark, f"{self._folder}/{name}.parquet", schema)
 
     def reports(self) -> DataFrame:
         """Typed train records as delivered: neither validated nor deduplicated."""

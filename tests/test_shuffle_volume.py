@@ -60,3 +60,15 @@ def test_the_duplicate_rate_shuffles_each_report_once(spark, history):
     work = metered(spark, lambda: rows.extend(quality.duplicate_rate(history).collect()))
     assert [(row.reports, row.duplicates) for row in rows] == [(REPORTS, 0)]
     assert work.rows_shuffled < 1.5 * REPORTS
+
+
+def test_large_inputs_are_read_in_small_splits(spark, history, tmp_path, monkeypatch):
+    path = f"{tmp_path}/position_reports.parquet"
+    history.repartition(6).write.parquet(path)
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.minPartitionNum", 1)
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 20_000)
+    rows = Inputs(own, tmp_path).reports()
+    assert rows.rdd.getNumPartitions() >= 6
+    assert tuples(rows) == tuples(history)
+    assert own.read.parquet(path).rdd.getNumPartitions() == 1
