@@ -289,10 +289,14 @@ def _partition_of(folder: str) -> str:
 
 
 def _file_options(table: Table) -> dict[str, str]:
-    """Ask Parquet for a Bloom filter that is sized to each file's number of values."""
+    """Ask Parquet for a Bloom filter that is sized to each file's number of values.
+
+    Zstandard halves the hexadecimal hashes, which Snappy cannot shorten.
+    """
+    options = {"compression": "zstd"}
     if not table.lookup_by:
-        return {}
-    return {
+        return options
+    return options | {
         "parquet.bloom.filter.adaptive.enabled": "true",
         f"parquet.bloom.filter.enabled#{table.lookup_by}": "true",
         f"parquet.bloom.filter.candidates.number#{table.lookup_by}": "12",
