@@ -5,13 +5,16 @@
    with the same table key share a *bucket*.
 3. Each node is compared with the bucket leader that it meets in most tables. This joins a group
    of copies of any size with one comparison per member.
-4. Buckets that still hold several components are searched to the end, in tiles, with filters that
-   cannot lose a link. Buckets that overlap heavily are searched as one. So the result is that of
-   comparing all pairs of every bucket.
+4. Buckets that still hold several components are searched in tiles, with filters that cannot lose
+   a link, for each node's few closest partners. Buckets that overlap heavily are searched as one.
+5. Nodes that had more partners are compared with all the rest inside the tiles, which give back
+   only links that join components. So the result is that of comparing all pairs of every bucket,
+   though these pairs are never listed.
 
 Every link is confirmed on the full shingle sets. Shingles are compared by 64-bit hash.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +35,7 @@ _ROW_KEY = ("id_key", "text_key")
 _NODE_ROW_BYTES = 48
 _FIRST_WAVE = 8
 _GROWTH = 32
+_SHINGLES_PER_TILE_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class Similarity:
 
     The default banding misses a pair at exactly 80 % once in 2,700 times, one at 85 % once in
     46,000 times. ``tile_rows`` bounds the work of one task step, and ``proposals`` the partners
-    that a node lists in its first search. Neither changes a result.
+    that a node tries at once. Neither changes a result.
     """
 
     percent: int = 80
@@ -49,6 +53,11 @@ class Similarity:
     tile_rows: int = 1024
     proposals: int = 1024
 
+    @property
+    def first_wave(self) -> int:
+        """The number of closest partners that a node tries before all others."""
+        return min(_FIRST_WAVE, self.proposals)
+
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, kept`` for every row of ``doc_id, text``.
@@ -196,52 +205,50 @@ def _search_mixed_buckets(
 ) -> DataFrame:
     """Merge components until no bucket holds a link between two of them.
 
-    In each search a node proposes only its closest strangers. If a node had more, another search
-    follows with a larger allowance, by when most of them have ceased to be strangers.
+    Each node first tries its closest strangers. If it had more, a second search goes through all
+    of them, by when most have ceased to be strangers. A node is in up to one bucket per table, so
+    buckets are gathered into searches only once.
     """
     mixed = materialized(_mixed_buckets(members, components))
     if mixed.isEmpty():
         return components
     bitmaps = materialized(_linkable_bitmaps(texts.join(mixed, "node", "left_semi"), similarity))
-    allowance = similarity.proposals
-    while True:
-        proposals = materialized(_closest_strangers(mixed, bitmaps, allowance, similarity))
-        most_proposed, tried = proposals.agg(F.max("place")).first()[0] or 0, 0
-        while tried < most_proposed:
-            # Each wave of closest partners joins components, and so spares most of the next.
-            reach = max(_FIRST_WAVE, _GROWTH * tried)
-            wave = proposals.where(F.col("place").between(tried + 1, reach))
-            links = _confirmed(_still_apart(wave, components), texts, similarity)
-            components = connected_components(links.union(components.select("node", "component")))
-            tried = reach
-        if most_proposed < allowance:
-            return components
-        mixed, allowance = materialized(_mixed_buckets(mixed, components)), _GROWTH * allowance
+    searches = _searches(materialized(mixed.join(bitmaps, "node", "left_semi")))
+    proposals = materialized(_closest_strangers(searches.join(bitmaps, "node"), similarity))
+    links = _confirmed(proposals.select("source", "target"), texts, similarity)
+    components = _merged(components, links)
+
+    crowded = proposals.where(F.col("place") == similarity.first_wave).selectExpr("source AS node")
+    if crowded.isEmpty():
+        return components
+    rest = materialized(_unfinished(searches, crowded, components, bitmaps))
+    if rest.isEmpty():
+        return components
+    sets = _full_sets(texts.join(rest, "node", "left_semi"), similarity)
+    schema = "source bigint, target bigint"
+    return _merged(components, _map_tiles(rest.join(sets, "node"), _link_tile, similarity, schema))
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(links.union(components.select("node", "component")))
 
 
-def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        labels = components.selectExpr(f"node AS {end}", f"component AS {end}_component")
-        pairs = pairs.join(labels, end, "left")
-    apart = "coalesce(source_component, source) != coalesce(target_component, target)"
-    return pairs.where(apart).select("source", "target")
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each node's ``component``. A node without links is its own."""
+    joined = rows.join(components, "node", "left")
+    return materialized(joined.withColumn("component", F.coalesce("component", "node")))
 
 
 def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """List ``bucket, node, component`` for the buckets that hold several components."""
-    labelled = members.join(components, "node", "left").select(
-        "bucket", "node", F.coalesce(components["component"], "node").alias("component")
-    )
+    labelled = _labelled(members.select("bucket", "node"), components)
     several = (F.min("component") < F.max("component")).alias("several")
     buckets = labelled.groupBy("bucket").agg(several).where("several").select("bucket")
     return labelled.join(for_skewed_join(buckets), "bucket")
 
 
-def _linkable_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Summarise the nodes that share enough shingles with all the others to link to any.
-
-    This rules out, in linear time, the crowds that meet only because of a passage in common.
-    """
+def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace each node's text by its ``shingles``, their number and their ``bitmap``."""
 
     def summarise(batch: pa.RecordBatch) -> tasks.Columns:
         sets = shingles.shingle_sets(batch["text"], similarity.shingle_words)
@@ -254,6 +261,15 @@ def _linkable_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "node bigint, halves array<bigint>, shingles array<bigint>, bitmap binary"
     sets = tasks.map_slices(texts, summarise, schema)
+    return sets.withColumn("n_shingles", F.size("shingles").cast("bigint"))
+
+
+def _linkable_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Summarise the nodes that share enough shingles with all the others to link to any.
+
+    This rules out, in linear time, the crowds that meet only because of a passage in common.
+    """
+    sets = _full_sets(texts, similarity)
     unshared = (
         sets.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -264,22 +280,33 @@ def _linkable_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     shared = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
     return (
-        sets.selectExpr("node", "halves", "bigint(size(shingles)) AS n_shingles", "bitmap")
+        sets.drop("shingles")
         .join(unshared, "node", "left")
         .where(100 * shared >= similarity.percent * F.col("n_shingles"))
         .drop("unshared")
     )
 
 
-def _closest_strangers(
-    mixed: DataFrame, bitmaps: DataFrame, allowance: int, similarity: Similarity
+def _closest_strangers(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair nodes with bucket mates of other components that their bitmaps do not rule out."""
+    schema = "source bigint, target bigint, distance double"
+    pairs = _map_tiles(members, _search_tile, similarity, schema)
+    closest_first = Window.partitionBy("source").orderBy("distance", "target")
+    ranked = pairs.withColumn("place", F.row_number().over(closest_first))
+    return ranked.where(F.col("place") <= similarity.first_wave)
+
+
+def _map_tiles(
+    members: DataFrame,
+    function: Callable[[pa.RecordBatch, Similarity], tasks.Columns],
+    similarity: Similarity,
+    schema: str,
 ) -> DataFrame:
-    """Pair nodes with bucket mates of other components that their bitmaps do not rule out.
+    """Apply a function to each tile of each search.
 
-    The members of a bucket's largest component do not probe: the others find them.
+    The members of a search's largest component do not probe: the others find them.
     """
-    searches = _searches(mixed.join(bitmaps.select("node"), "node", "left_semi"))
-    members = searches.join(bitmaps, "node").withColumns(
+    members = members.withColumns(
         {
             "probe_blocks": tiles.block_count(F.col("probes"), similarity.tile_rows),
             "member_blocks": tiles.block_count(F.col("members"), similarity.tile_rows),
@@ -287,35 +314,40 @@ def _closest_strangers(
     )
     roles = F.expr("IF(component = largest, array(false), array(false, true))")
     dealt = tiles.deal_to_tiles(members.withColumn("is_probe", F.explode(roles)), "node")
-    pairs = tasks.map_groups(
+    return tasks.map_groups(
         dealt.drop("largest", "members", "probes"),
         ["search", *tiles.TILE_KEYS],
-        lambda tile: _search_tile(tile, allowance, similarity.percent),
-        "source bigint, target bigint, distance double",
+        lambda tile: function(tile, similarity),
+        schema,
     )
-    closest_first = Window.partitionBy("source").orderBy("distance", "target")
-    ranked = pairs.withColumn("place", F.row_number().over(closest_first))
-    return ranked.where(F.col("place") <= allowance)
 
 
-def _searches(members: DataFrame) -> DataFrame:
-    """List each ``search`` with its nodes, and the ``buckets`` that a node stands for in it.
+def _with_sizes(members: DataFrame, group: str, weight: Column) -> DataFrame:
+    """Add a group's ``largest`` component, and the weight of all ``members`` and of the ``probes``.
 
-    A crowd of near copies meets in nearly every table. So the buckets that have the same largest
-    component are pooled, with each node once, unless that would take more comparisons.
+    Groups that are a single component are left out.
     """
-    buckets = materialized(
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
+    sizes = materialized(
+        members.groupBy(group, "component")
+        .agg(F.sum(weight).alias("weight"))
+        .groupBy(group)
         .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.sum("count").alias("members"),
-            (F.sum("count") - F.max("count")).alias("probes"),
+            F.max_by("component", F.struct("weight", "component")).alias("largest"),
+            F.sum("weight").alias("members"),
+            (F.sum("weight") - F.max("weight")).alias("probes"),
         )
         .where("probes > 0")
     )
-    seats = materialized(members.join(buckets, "bucket"))
+    return members.join(sizes, group)
+
+
+def _searches(members: DataFrame) -> DataFrame:
+    """List each ``search`` with its nodes, and the ``buckets`` that a node stands for in it.
+
+    A crowd of near copies meets in nearly every table. So the buckets that have the same largest
+    component are pooled, with each node once, unless that would take more comparisons.
+    """
+    seats = materialized(_with_sizes(members, "bucket", F.lit(1)))
     pooled = materialized(
         seats.groupBy("largest", "node", "component").agg(
             F.collect_list("bucket").alias("buckets"), F.sum("probes").alias("comparisons")
@@ -333,17 +365,72 @@ def _searches(members: DataFrame) -> DataFrame:
     )
     alone = seats.join(pools, "largest", "left_anti").withColumn("buckets", F.array("bucket"))
     together = pooled.join(pools, "largest").drop("comparisons")
-    return together.unionByName(alone.withColumnRenamed("bucket", "search"))
+    return materialized(together.unionByName(alone.withColumnRenamed("bucket", "search")))
+
 
+def _unfinished(
+    searches: DataFrame, crowded: DataFrame, components: DataFrame, bitmaps: DataFrame
+) -> DataFrame:
+    """Narrow searches to the nodes that may have an untried partner in another component.
+
+    Both nodes of such a pair either had more partners than they tried, or did not probe. A large
+    set weighs as several rows, so that a tile of full sets is bounded too.
+    """
+    seats = (
+        searches.join(crowded.withColumn("had_more", F.lit(True)), "node", "left")
+        .where("had_more OR component = largest")
+        .join(bitmaps, "node")
+        .select("search", "node", "buckets", "n_shingles")
+    )
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_TILE_ROW)
+    return _with_sizes(_labelled(seats, components), "search", weight).drop("n_shingles")
 
-def _search_tile(tile: pa.RecordBatch, allowance: int, percent: int) -> tasks.Columns:
-    nodes, components, sizes = (tile[c].to_numpy() for c in ("node", "component", "n_shingles"))
+
+def _search_tile(tile: pa.RecordBatch, similarity: Similarity) -> tasks.Columns:
+    nodes, components = (tile[name].to_numpy() for name in ("node", "component"))
+    found = {"source": [], "target": [], "distance": []}
+    for probe, strangers, distances in _possible_partners(tile, components, similarity.percent):
+        closest = strangers[: similarity.first_wave]
+        found["source"] += [nodes[probe]] * len(closest)
+        found["target"] += nodes[closest].tolist()
+        found["distance"] += distances[: len(closest)].tolist()
+    return found
+
+
+def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> tasks.Columns:
+    """Compare full sets, and give one link for each two components that this joins."""
+    nodes, components = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
+    sets = [one.values.to_numpy().view(np.uint64) for one in tile["shingles"]]
+    links = {"source": [], "target": []}
+    for probe, strangers, _ in _possible_partners(tile, components, similarity.percent):
+        reach = similarity.first_wave
+        while len(strangers):
+            # Each wave of closest partners joins components, and so spares most of the next.
+            wave, strangers = strangers[:reach], strangers[reach:]
+            others = [sets[row] for row in wave]
+            for partner in wave[shingles.similar_to(sets[probe], others, similarity.percent)]:
+                if components[partner] != components[probe]:
+                    components[components == components[partner]] = components[probe]
+                    links["source"].append(nodes[probe])
+                    links["target"].append(nodes[partner])
+            strangers = strangers[components[strangers] != components[probe]]
+            reach = min(_GROWTH * reach, similarity.proposals)
+    return links
+
+
+def _possible_partners(
+    tile: pa.RecordBatch, components: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Give each probe's row, the strangers that it may link to, closest first, and their distances.
+
+    ``components`` is read anew for each probe, so the caller may merge them along the way.
+    """
+    sizes = tile["n_shingles"].to_numpy()
     halves = tile["halves"].flatten().to_numpy().reshape(len(tile), 2, -1)
     buckets, is_probe = tile["buckets"], tile["is_probe"].to_numpy(zero_copy_only=False)
     bitmaps = shingles.aligned_bitmaps(tile["bitmap"].to_pylist())
     members = np.flatnonzero(~is_probe)
     member_bitmaps, member_sizes = bitmaps.take(members, axis=1), sizes[members]
-    found = {"source": [], "target": [], "distance": []}
     for probe in np.flatnonzero(is_probe):
         flipped = np.bitwise_count(member_bitmaps ^ bitmaps[:, [probe]]).sum(axis=0, dtype=np.int64)
         differing = np.maximum(flipped, np.abs(member_sizes - sizes[probe]))
@@ -354,11 +441,8 @@ def _search_tile(tile: pa.RecordBatch, allowance: int, percent: int) -> tasks.Co
             reporters = _least_bucket(halves[probe], halves[members[strangers]])
             strangers = strangers[np.isin(reporters, buckets[probe].values.to_numpy())]
             distances = differing[strangers] / total[strangers]
-            closest = np.argsort(distances)[:allowance]
-            found["source"] += [nodes[probe]] * len(closest)
-            found["target"] += nodes[members[strangers[closest]]].tolist()
-            found["distance"] += distances[closest].tolist()
-    return found
+            closest_first = np.argsort(distances)
+            yield probe, members[strangers[closest_first]], distances[closest_first]
 
 
 def _least_bucket(own: np.ndarray, others: np.ndarray) -> np.ndarray:

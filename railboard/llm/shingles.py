@@ -66,6 +66,14 @@ def are_similar(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
     return 100 * (len(first) + len(second) - union) >= percent * union
 
 
+def similar_to(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Like ``are_similar``, for one sorted set and many others. None of them may be empty."""
+    sizes, theirs = np.array([len(one) for one in others]), np.concatenate(others)
+    is_common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+    common = np.add.reduceat(is_common, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * common >= percent * (len(own) + sizes - common)
+
+
 def parity_bitmap(shingles: np.ndarray) -> bytes:
     """Let each shingle flip one bit. Two sets differ in at least as many shingles as bits."""
     wanted = max(_MIN_BITMAP_BITS, _BITMAP_BITS_PER_SHINGLE * len(shingles))

@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from railboard.llm import queries, shingles, tiles
+from railboard.llm import queries, shingles, tasks, tiles
 from railboard.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
 from railboard.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.builders import tuples
@@ -59,6 +60,43 @@ def test_a_crowd_is_not_searched_once_per_table(spark, monkeypatch):
     assert 0 < sum(dealt_rows) < 40 * 300
 
 
+@pytest.mark.parametrize("words", [64, 75])
+def test_the_pairs_of_a_crowd_are_never_listed(spark, monkeypatch, words):
+    """Made-up copies with one word changed. At 64 words many just miss a link, at 75 they link."""
+    listed_pairs, map_groups = [], tasks.map_groups
+
+    def spy(*arguments):
+        listed_pairs.append(map_groups(*arguments).count())
+        return map_groups(*arguments)
+
+    original = [f"word{place}" for place in range(words)]
+    texts = [
+        " ".join([*original[:place], f"other{copy}", *original[place + 1 : -1], last])
+        for place in (10, 25, 40)
+        for copy in range(100)
+        for last in ("yes", "no")
+    ]
+    docs = documents(spark, enumerate(texts))
+    monkeypatch.setattr(tasks, "map_groups", spy)
+    groups = duplicate_groups(docs, Similarity(percent=85))
+    connection = sql_documents(docs.select("doc_id", "text").toArrow())
+    assert_same_rows(groups, connection, NEAR_DUPLICATE_GROUPS)
+    assert sum(listed_pairs) < 16 * len(texts)
+
+
+def test_links_beyond_the_closest_partners_are_found(spark):
+    """Made-up families of near copies, each linked with the next only by a looser likeness."""
+    words = [f"word{place}" for place in range(400)]
+    texts = [
+        " ".join([*words[start : start + 200], f"other{copy}"])
+        for start in (0, 14, 28, 42, 58, 72)
+        for copy in range(20)
+    ]
+    docs = documents(spark, enumerate(texts))
+    groups = duplicate_groups(docs, Similarity(percent=85, tile_rows=16, proposals=1))
+    assert tuples(groups.where("kept"), "doc_id") == [(0,), (80,)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rng = random.Random(2)
     first, second, third, fourth = (prose(rng, 200) for _ in range(4))
@@ -80,6 +118,13 @@ def test_the_threshold_itself_links():
     assert not shingles.are_similar(values[:84], values, 85)
 
 
+def test_a_set_is_compared_with_many_as_with_each():
+    values = np.arange(200, dtype=np.uint64) << np.uint64(56)
+    others = [values[start:end] for start in range(30, 70) for end in range(130, 170)]
+    one_by_one = [shingles.are_similar(values[50:150], other, 85) for other in others]
+    assert shingles.similar_to(values[50:150], others, 85).tolist() == one_by_one
+
+
 def test_table_keys_collide_as_often_as_promised():
     banding, rng = shingles.TensoredBanding(), np.random.default_rng(0)
     unions = rng.integers(2**64, size=(2000, 100), dtype=np.uint64)
