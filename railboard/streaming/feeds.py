@@ -21,7 +21,7 @@ from railboard.session import run_together
 from railboard.settings import DEFAULT_SETTINGS, Settings
 from railboard.sources.store import Load, Store
 from railboard.streaming.intake import Intake, admit
-from railboard.streaming.sink import Trigger, cached, staged, start_loading
+from railboard.streaming.sink import Trigger, staged, start_loading
 
 
 def start_position_stream(
@@ -75,7 +75,7 @@ def load_snapshot_messages(
     load: Load, messages: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> None:
     """Load one micro-batch of snapshots and relabel the board. No history is written."""
-    with cached(envelopes.open_snapshot_envelopes(messages)) as opened:
+    with staged(envelopes.open_snapshot_envelopes(messages)) as opened:
         intake = admit(load, opened, REFERENCE_FEED_NAMES)
         snapshots = envelopes.snapshot_log_rows(intake.messages)
 

@@ -7,8 +7,8 @@ import pytest
 
 from railboard import tables
 from railboard.streaming import sink
-from railboard.streaming.feeds import load_position_messages
-from tests.builders import messages, train, train_envelope
+from railboard.streaming.feeds import load_position_messages, load_snapshot_messages
+from tests.builders import envelope, messages, train, train_envelope
 from tests.metering import metered
 
 
@@ -21,6 +21,18 @@ def test_loading_messages_reads_less_than_their_text(spark, red_line_store):
     assert work.bytes_read < count * len(padding) / 2
 
 
+def test_loading_snapshots_reads_less_than_their_text(spark, red_line_store):
+    """The padding is made up for the test: it stands for the bulk of a long snapshot."""
+    count, padding = 20, "x" * 500_000
+    body = {"Lines": [{"LineCode": "BL", "DisplayName": "Blue"}], "Note": padding}
+    values = [envelope("lines", n, response_body=body) for n in range(count)]
+    with red_line_store.load("test") as load:
+        work = metered(spark, lambda: load_snapshot_messages(load, messages(spark, *values)))
+    assert red_line_store.read(tables.BRONZE).count() == count
+    assert red_line_store.read(tables.LINES).count() == 2
+    assert work.bytes_read < count * len(padding) / 2
+
+
 def test_a_staged_batch_is_removed_even_if_its_load_fails(spark):
     with pytest.raises(ZeroDivisionError), sink.staged(spark.range(3)) as rows:
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent
