@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railboard.functions.times import HOUR, period_number
 from railboard.session import new_work_folder
 from railboard.sources.files import MICRO_BATCH_BYTES, Folder, file_sizes
+from railboard.sources.splits import small_row_groups, stream_in_small_splits
 
 DEFAULT_SLICES = 3
 
@@ -22,13 +23,13 @@ class Replay:
         """``slice_number`` is an integer that never decreases along the order of arrival."""
         spark = rows.sparkSession
         self._folder = Folder(spark, new_work_folder(spark, "replay"))
-        sliced = rows.withColumn("slice", slice_number)
-        sliced.write.partitionBy("slice").parquet(self._folder / "waiting")
+        writer = rows.withColumn("slice", slice_number).write.options(**small_row_groups())
+        writer.partitionBy("slice").parquet(self._folder / "waiting")
         waiting = self._folder.subfolders("waiting", 1)
         self.waiting = sorted(int(name.rpartition("=")[2]) for name in waiting)
         self._folder.make("inbox")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._folder / "inbox")
+        options = {"recursiveFileLookup": "true"}
+        self.stream = stream_in_small_splits(spark, self._folder / "inbox", rows.schema, options)
 
     def release(self) -> None:
         """Make the next slice available to the stream."""

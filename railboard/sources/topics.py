@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard.sources.files import MICRO_BATCH_BYTES, Folder
+from railboard.sources.splits import small_row_groups, stream_in_small_splits
 from railboard.tables import MESSAGE_COLUMNS, as_ddl
 
 _KAFKA_READING = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "5000000"}
@@ -50,7 +51,8 @@ class FolderTopics:
                 "appended_at": F.current_timestamp(),
             }
         ).select(*MESSAGE_COLUMNS, F.col("topic").alias("log"))
-        logged.write.mode("append").partitionBy("log").parquet(self._root.path)
+        writer = logged.write.mode("append").options(**small_row_groups())
+        writer.partitionBy("log").parquet(self._root.path)
 
     def read(self) -> DataFrame:
         """Read everything that has been published so far."""
@@ -58,8 +60,8 @@ class FolderTopics:
         return reader.option("recursiveFileLookup", True).parquet(self._root.path)
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        reader = self._spark.readStream.schema(as_ddl(MESSAGE_COLUMNS)).options(**self._options)
-        return reader.parquet(self._root / f"log={{{','.join(topics)}}}")
+        logs = self._root / f"log={{{','.join(topics)}}}"
+        return stream_in_small_splits(self._spark, logs, as_ddl(MESSAGE_COLUMNS), self._options)
 
 
 class KafkaTopics:
